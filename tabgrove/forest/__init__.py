@@ -1,12 +1,26 @@
 """A random forest for 0/1 labels, grown by Spark aggregations one level at a time (Panda et al., PLANET, 2009).
 
 MLlib's forest does not tell which rows a tree sampled, so it has no out-of-bag score. It also rejects nulls, cannot
-add trees to a model, and grows other trees when the rows are partitioned differently. Here a tree's sample is a hash
-of the row's key, which settles all of that and lets the forests of several folds share each pass over the data.
+add trees to a model, and grows other trees when the rows are partitioned differently. Here a tree's sample follows from
+hashes of the rows' content, which settles all of that and lets the forests of several folds share each pass.
+
+Rows that agree in their label and in the bin of every feature are the same to a tree, so they are counted together
+first. From then on the work follows the number of distinct rows, which levels off as a table grows.
 """
 
 from tabgrove.forest.model import ForestModel
 from tabgrove.forest.settings import ForestSettings
-from tabgrove.forest.training import RandomForest, TrainingSet, spread_rows
+from tabgrove.forest.space import FeatureSpace
+from tabgrove.forest.training import RandomForest, grow_forest, grow_without_folds, trees_per_pass
+from tabgrove.forest.training_set import TrainingSet
 
-__all__ = ["ForestModel", "ForestSettings", "RandomForest", "TrainingSet", "spread_rows"]
+__all__ = [
+    "FeatureSpace",
+    "ForestModel",
+    "ForestSettings",
+    "RandomForest",
+    "TrainingSet",
+    "grow_forest",
+    "grow_without_folds",
+    "trees_per_pass",
+]

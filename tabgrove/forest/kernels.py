@@ -3,7 +3,6 @@
 This module travels to the executors with each job, so it imports nothing else from the library.
 """
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,22 +10,27 @@ import numpy as np
 import pyarrow as pa
 
 MISSING_BIN = 0
+ABOVE_ALL_BINS = 255
+
+# Equal rows are handled in lots of at most this many.
+LOT_BITS = 15
+LOT_ROWS = 2**LOT_BITS
+
+# How often a bootstrap sample holds a row is a Poisson(1) draw. For each tree, the rows of a lot read consecutive
+# draws from this fixed sequence, starting at a hashed place. A lot's total is then a difference of two running sums.
+_DRAWS = np.tile(np.random.RandomState(0).poisson(1.0, LOT_ROWS).astype(np.uint8), 2)
 
 # Blocks are sized to stay in the processor's cache.
-_PAIRS_PER_BLOCK = 2**15
+_PAIRS_PER_BLOCK = 2**14
 _BINS_PER_BLOCK = 2**21
 
-# The Poisson(1) distribution function, in 2^16 equal steps.
-_POISSON_STEPS = np.round(np.cumsum([math.exp(-1) / math.factorial(count) for count in range(9)]) * 2**16).astype(int)
-
 
 class Binning(NamedTuple):
-    """Per feature: the position of its source column, its category (NaN for a number) and its number of bins."""
+    """Per feature: the position of its source among a row's codes, its category (-1 for a number), and its bins."""
 
     sources: np.ndarray
     categories: np.ndarray
     widths: np.ndarray
-    thresholds: dict[int, np.ndarray]
 
 
 class Trees(NamedTuple):
@@ -34,25 +38,23 @@ class Trees(NamedTuple):
 
     roots: np.ndarray
     salts: np.ndarray
-    feature: np.ndarray
+    bin_column: np.ndarray
     last_left_bin: np.ndarray
-    missing_right: np.ndarray
     left: np.ndarray
     depth: int
 
 
-def _binned_blocks(values: pa.ListArray, binning: Binning) -> Iterator[tuple[slice, np.ndarray]]:
-    if len(values) == 0:
-        return
-    table = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+def _code_blocks(codes: pa.ListArray, binning: Binning) -> Iterator[tuple[slice, np.ndarray]]:
+    table = codes.flatten().to_numpy().reshape(len(codes), binning.sources.max() + 1)
     step = max(1, _BINS_PER_BLOCK // len(binning.sources))
-    for start in range(0, len(table), step):
-        block = table[start : start + step].take(binning.sources, axis=1)
-        bins = 1 + (block == binning.categories).astype(np.uint8)
-        for feature, thresholds in binning.thresholds.items():
-            numbers = block[:, feature]
-            bins[:, feature] = np.where(np.isnan(numbers), MISSING_BIN, 1 + np.searchsorted(thresholds, numbers))
-        yield slice(start, start + step), bins
+    return ((slice(start, start + step), table[start : start + step]) for start in range(0, len(table), step))
+
+
+def _bins(codes: np.ndarray, binning: Binning) -> np.ndarray:
+    """Each feature's bin, followed by the same again with missing values on top, for nodes that send them right."""
+    by_feature = codes.take(binning.sources, axis=1)
+    bins = np.where(binning.categories < 0, by_feature, np.int32(1) + (by_feature == binning.categories)).astype(np.uint8)
+    return np.hstack([bins, bins | (bins == MISSING_BIN) * np.uint8(ABOVE_ALL_BINS)])
 
 
 def _tree_blocks(trees: Trees, rows: int) -> Iterator[slice]:
@@ -60,20 +62,15 @@ def _tree_blocks(trees: Trees, rows: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, len(trees.roots), step))
 
 
-def _poisson_table() -> np.ndarray:
-    return np.repeat(np.arange(len(_POISSON_STEPS), dtype=np.uint8), np.diff(_POISSON_STEPS, prepend=0))
-
-
-def _draws(poisson: np.ndarray, salts: np.ndarray, row_hashes: np.ndarray) -> np.ndarray:
-    """How often each tree's bootstrap sample holds each row, by multiply-shift hashing."""
-    return poisson.take(((salts[:, None] * row_hashes.view(np.uint64)) >> np.uint64(48)).view(np.int64))
+def _first_draws(salts: np.ndarray, lot_hashes: np.ndarray) -> np.ndarray:
+    """Where each lot's draws start for each tree, by multiply-shift hashing."""
+    return ((salts[:, None] * lot_hashes.view(np.uint64)) >> np.uint64(64 - LOT_BITS)).view(np.int64)
 
 
 def _descend(trees: Trees, bins: np.ndarray, row_starts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     for _ in range(trees.depth):
-        found = bins.take(row_starts + trees.feature.take(nodes))
-        right = (found > trees.last_left_bin.take(nodes)) | ((found == MISSING_BIN) & trees.missing_right.take(nodes))
-        nodes = trees.left.take(nodes) + right
+        goes_right = bins.take(row_starts + trees.bin_column.take(nodes)) > trees.last_left_bin.take(nodes)
+        nodes = trees.left.take(nodes) + goes_right
     return nodes
 
 
@@ -85,61 +82,67 @@ def count_bins(
     open_nodes: np.ndarray,
     tried: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """Pre-aggregate a partition into one row of counts per open node, tried feature and occupied bin."""
+    """Pre-aggregate a partition of lots into one row of counts per open node, tried feature and occupied bin."""
     ends = np.cumsum(binning.widths[tried])
     starts = ends.reshape(tried.shape) - binning.widths[tried]
-    slot_of_node = np.full(len(trees.left), -1)
-    slot_of_node[open_nodes] = np.arange(len(open_nodes))
-    poisson = _poisson_table()
-    # One counter per bin and label holds the distinct rows in its high half and their draws in its low half.
-    counters = np.zeros(2 * ends[-1], np.int64)
+    # Lots that end in a closed node are counted in spare bins past the end, which is cheaper than finding them.
+    features_of, starts_of = (np.full((tried.shape[1], len(trees.left)), spare) for spare in (0, ends[-1]))
+    features_of[:, open_nodes], starts_of[:, open_nodes] = tried.T, starts.T
+    # One counter per label and bin holds the distinct sampled rows in its high half, and their draws in its low half.
+    counters = np.zeros((2, ends[-1] + ABOVE_ALL_BINS), np.int64)
+    running = np.cumsum(np.append(0, _DRAWS + (_DRAWS > 0) * np.int64(2**32)))
 
     for batch in batches:
-        hashes, labels, folds = (batch[name].to_numpy() for name in ("row_hash", "label", "fold"))
-        for part, bins in _binned_blocks(batch["values"], binning):
+        for part, codes in _code_blocks(batch["codes"], binning):
+            hashes, sizes, labels, folds = (batch[name].to_numpy()[part] for name in ("lot", "rows", "label", "fold"))
+            bins, label_starts = _bins(codes, binning), labels * np.int64(counters.shape[1])
             for block in _tree_blocks(trees, len(bins)):
-                draws = _draws(poisson, trees.salts[block], hashes[part]) * (held_out[block, None] != folds[part])
-                sampled = np.flatnonzero(draws > 0)
-                tree, row = np.divmod(sampled, len(bins))
-                row_starts = row * bins.shape[1]
-                slots = slot_of_node.take(_descend(trees, bins, row_starts, trees.roots[block].take(tree)))
-                live = np.flatnonzero(slots >= 0)
-                slots, row_starts, label = slots.take(live), row_starts.take(live), labels[part].take(row.take(live))
-                amounts = draws.take(sampled.take(live)) + np.int64(2**32)
-                for features, first_bins in zip(tried.take(slots, axis=0).T, starts.take(slots, axis=0).T):
-                    np.add.at(counters, 2 * (first_bins + bins.take(row_starts + features)) + label, amounts)
-
-    negative, positive = counters[0::2], counters[1::2]
-    occupied = np.flatnonzero(negative | positive)
+                first = _first_draws(trees.salts[block], hashes)
+                amounts = running.take(first + sizes) - running.take(first)
+                sampled = np.flatnonzero((amounts > 0) & (held_out[block, None] != folds))
+                tree = sampled // len(bins)
+                lot = sampled - tree * len(bins)
+                row_starts, label_start, amounts = lot * bins.shape[1], label_starts.take(lot), amounts.take(sampled)
+                nodes = _descend(trees, bins, row_starts, trees.roots[block].take(tree))
+                for feature_of, start_of in zip(features_of, starts_of):
+                    found = bins.take(row_starts + feature_of.take(nodes))
+                    np.add.at(counters.ravel(), label_start + start_of.take(nodes) + found, amounts)
+
+    occupied = np.flatnonzero(counters[:, : ends[-1]].any(axis=0))
     for cells in np.array_split(occupied, 1 + len(occupied) // 2**18):
-        trial = np.searchsorted(ends, cells, side="right")
+        trial, counts = np.searchsorted(ends, cells, side="right"), counters[:, cells]
         yield pa.record_batch(
             {
                 "node": open_nodes[trial // tried.shape[1]].astype(np.int32),
                 "feature": tried.take(trial).astype(np.int32),
                 "bin": (cells - starts.take(trial)).astype(np.int32),
-                "rows": (negative[cells] >> 32) + (positive[cells] >> 32),
-                "negatives": negative[cells] & (2**32 - 1),
-                "positives": positive[cells] & (2**32 - 1),
+                "rows": (counts >> 32).sum(axis=0),
+                "negatives": counts[0] & (2**32 - 1),
+                "positives": counts[1] & (2**32 - 1),
             }
         )
 
 
 def collect_votes(
-    values: pa.ListArray, row_hashes: pa.Array | None, binning: Binning, trees: Trees, leaf_rates: np.ndarray
+    binning: Binning, trees: Trees, leaf_rates: np.ndarray, codes: pa.ListArray, *lot_and_place: pa.Array
 ) -> pa.StructArray:
-    """Per row, the mean vote of all trees and, given row hashes, the count and summed vote of those that lack it."""
-    total, oob_votes, oob_trees = np.zeros(len(values)), np.zeros(len(values)), np.zeros(len(values), np.int32)
-    poisson = _poisson_table()
-    for part, bins in _binned_blocks(values, binning):
-        row_starts = np.arange(len(bins)) * bins.shape[1]
-        for block in _tree_blocks(trees, len(bins)):
-            roots = np.repeat(trees.roots[block, None], len(bins), axis=1)
-            votes = leaf_rates.take(_descend(trees, bins, row_starts, roots))
-            total[part] += votes.sum(axis=0)
-            if row_hashes is not None:
-                unseen = _draws(poisson, trees.salts[block], row_hashes.to_numpy()[part]) == 0
-                oob_trees[part] += unseen.sum(axis=0)
-                oob_votes[part] += (votes * unseen).sum(axis=0)
+    """Per row, the mean vote of all trees and, given its place in a lot, the count and sum of its out-of-bag votes.
+
+    A run of equal rows goes down each tree once.
+    """
+    total, oob_votes, oob_trees = np.zeros(len(codes)), np.zeros(len(codes)), np.zeros(len(codes), np.int32)
+    for part, table in _code_blocks(codes, binning):
+        starts_run = np.append(True, (table[1:] != table[:-1]).any(axis=1))
+        bins, run_of_row = _bins(table[starts_run], binning), np.cumsum(starts_run) - 1
+        row_starts, run_total = np.arange(len(bins)) * bins.shape[1], np.zeros(len(bins))
+        position = [column.to_numpy()[part] for column in lot_and_place]
+        for block in _tree_blocks(trees, len(table) if position else len(bins)):
+            votes = leaf_rates.take(_descend(trees, bins, row_starts, trees.roots[block, None].repeat(len(bins), axis=1)))
+            run_total += votes.sum(axis=0)
+            if position:
+                unseen = _DRAWS.take(_first_draws(trees.salts[block], position[0]) + position[1]) == 0
+                oob_trees[part] += unseen.sum(axis=0, dtype=np.int32)
+                oob_votes[part] += (votes.take(run_of_row, axis=1) * unseen).sum(axis=0)
+        total[part] = run_total.take(run_of_row)
     fields = {"probability": total / len(trees.roots), "oob_trees": oob_trees, "oob_votes": oob_votes}
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

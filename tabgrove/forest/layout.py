@@ -1,16 +1,10 @@
-"""Laying out features and trees as the flat arrays that tasks work with."""
-
-from collections.abc import Mapping, Sequence
+"""Laying out a table of nodes as the flat arrays that tasks work with."""
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tabgrove.forest import kernels
-from tabgrove.functions.columns import quoted
-from tabgrove.stages.matrix import Feature
 
 cloudpickle.register_pickle_by_value(kernels)
 
@@ -19,27 +13,6 @@ LEAF = -1
 NO_FOLD = 0
 
 
-def source_columns(features: Sequence[Feature]) -> list[str]:
-    return list(dict.fromkeys(feature.source for feature in features))
-
-
-def packed_values(features: Sequence[Feature]) -> Column:
-    """A row's source columns as one array. Single precision also merges values that differ only by rounding."""
-    return F.expr(f"array({', '.join(f'float({quoted(name)})' for name in source_columns(features))})")
-
-
-def binning_of(features: Sequence[Feature], thresholds: Mapping[str, Sequence[float]]) -> kernels.Binning:
-    """Bins for each feature: one for missing values, then one more than it has thresholds."""
-    position = {name: number for number, name in enumerate(source_columns(features))}
-    numbers = {n: np.array(thresholds[f.source], float) for n, f in enumerate(features) if f.category_no is None}
-    return kernels.Binning(
-        sources=np.array([position[feature.source] for feature in features]),
-        categories=np.array([feature.category_no for feature in features], np.float32),
-        widths=np.array([len(numbers[n]) + 2 if n in numbers else 3 for n in range(len(features))]),
-        thresholds=numbers,
-    )
-
-
 def random_bits(*parts: np.ndarray | int) -> np.ndarray:
     """64 pseudo-random bits per element that depend on nothing but `parts`, by the SplitMix64 mixing function."""
     bits = np.zeros(1, np.uint64)
@@ -51,7 +24,7 @@ def random_bits(*parts: np.ndarray | int) -> np.ndarray:
     return bits
 
 
-def trees_of(nodes: pd.DataFrame, seed: int) -> kernels.Trees:
+def trees_of(nodes: pd.DataFrame, feature_count: int, seed: int) -> kernels.Trees:
     """Link up nodes that are sorted by tree and node number; node n's children are 2n and 2n + 1."""
     node_no, feature = nodes["node_no"].to_numpy(np.int64), nodes["feature_no"].to_numpy(np.int64)
     is_leaf, roots = feature == LEAF, np.flatnonzero(node_no == 1)
@@ -59,9 +32,8 @@ def trees_of(nodes: pd.DataFrame, seed: int) -> kernels.Trees:
     return kernels.Trees(
         roots=roots,
         salts=random_bits(seed, nodes["held_out"].to_numpy()[roots], nodes["tree_no"].to_numpy()[roots]) | 1,
-        feature=np.where(is_leaf, 0, feature),
-        last_left_bin=np.where(is_leaf, 255, nodes["last_left_bin"]).astype(np.uint8),
-        missing_right=nodes["missing_right"].to_numpy(bool) & ~is_leaf,
+        bin_column=np.where(is_leaf, 0, feature + feature_count * nodes["missing_right"].to_numpy(np.int64)),
+        last_left_bin=np.where(is_leaf, kernels.ABOVE_ALL_BINS, nodes["last_left_bin"]).astype(np.uint8),
         left=np.where(is_leaf, np.arange(len(nodes)), np.searchsorted(addresses, addresses + node_no)),
         depth=int(node_no.max()).bit_length() - 1,
     )

@@ -9,20 +9,17 @@ import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from tabgrove.forest.kernels import collect_votes
-from tabgrove.forest.layout import LEAF, binning_of, packed_values, source_columns, trees_of
-from tabgrove.functions.columns import column, require_columns
+from tabgrove.forest.layout import LEAF, trees_of
+from tabgrove.forest.space import CODES, FeatureSpace
 from tabgrove.stages.base import Stage
-from tabgrove.stages.matrix import Feature
 
 # Leaf rates are multiples of this. Their sums are then exact, so a row's score is the same in any batch.
 _RATE_STEP = 2.0**-36
 
-
-def row_hash(key: str) -> Column:
-    """What decides, together with a tree's salt, how often the tree samples a row."""
-    return F.xxhash64(column(key))
+_VOTES = StructType().add("probability", DoubleType()).add("oob_trees", IntegerType()).add("oob_votes", DoubleType())
 
 
 def oob_probability(votes: Column) -> Column:
@@ -30,21 +27,24 @@ def oob_probability(votes: Column) -> Column:
     return F.try_divide(votes["oob_votes"], votes["oob_trees"])
 
 
-def oob_accuracy(probability: Column, label: Column) -> Column:
-    """Aggregate: of the rows with an out-of-bag probability, the share classified right, predicting 1 above one half."""
-    return F.avg(((probability > 0.5) == (label == 1)).cast("int"))
+def oob_hit(probability: Column, label: Column) -> Column:
+    """1 if an out-of-bag probability classifies its row right, predicting 1 above one half; null without one."""
+    return ((probability > 0.5) == (label == 1)).cast("int")
 
 
 @dataclass(eq=False, repr=False)
 class ForestModel(Stage, Model):
     """Writes the probability of label 1 to `output`. Rows with null features are scored like any other."""
 
-    features: list[Feature]
-    thresholds: dict[str, list[float]]
+    space: FeatureSpace
     nodes: pa.Table
     seed: int
     output: str = "probability"
 
+    @property
+    def feature_names(self) -> list[str]:
+        return [feature.name for feature in self.space.features]
+
     @property
     def tree_count(self) -> int:
         return len(self.nodes["tree_no"].unique())
@@ -53,22 +53,26 @@ class ForestModel(Stage, Model):
         """This forest plus later trees that were grown on the same training set."""
         return replace(self, nodes=pa.concat_tables([self.nodes, other.nodes.cast(self.nodes.schema)]))
 
-    def votes(self, key: str | None = None) -> Column:
-        """A struct of the row's `probability`, and for a train row's `key` its `oob_trees` and their `oob_votes`."""
+    def votes(self, out_of_bag: bool = False) -> Column:
+        """For rows with codes, a struct with their `probability`.
+
+        With `out_of_bag`, the rows must be members of the forest's `TrainingSet`, and the struct also counts the
+        `oob_trees` that did not sample the row and sums their `oob_votes`.
+        """
         nodes = self._sorted_nodes()
-        binning, trees, rates = binning_of(self.features, self.thresholds), trees_of(nodes, self.seed), _rates(nodes)
+        binning, trees, rates = self.space.binning(), trees_of(nodes, len(self.space.features), self.seed), _rates(nodes)
 
-        @F.arrow_udf("probability double, oob_trees int, oob_votes double")
+        @F.arrow_udf(_VOTES)
         def forest_votes(*inputs: pa.Array) -> pa.Array:
-            return collect_votes(inputs[0], inputs[1] if key else None, binning, trees, rates)
+            return collect_votes(binning, trees, rates, *inputs)
 
-        return forest_votes(packed_values(self.features), *([row_hash(key)] if key else []))
+        return forest_votes(CODES, "lot", "place") if out_of_bag else forest_votes(CODES)
 
     def importances(self) -> list[float]:
         """Each feature's share of the decrease in Gini impurity, averaged over the trees that have a split."""
         splits = self._sorted_nodes().query(f"feature_no != {LEAF}")
         shares = splits["gain"] / splits.groupby("tree_no")["gain"].transform("sum") / splits["tree_no"].nunique()
-        return np.bincount(splits["feature_no"], shares, minlength=len(self.features)).astype(float).tolist()
+        return np.bincount(splits["feature_no"], shares, minlength=len(self.space.features)).astype(float).tolist()
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """One row per node: a split's feature, standardized threshold and side for nulls, or a leaf's rate `p1`.
@@ -78,8 +82,8 @@ class ForestModel(Stage, Model):
         nodes = self._sorted_nodes()
         is_leaf = (nodes["feature_no"] == LEAF).to_numpy()
         tests = nodes.loc[~is_leaf, ["feature_no", "last_left_bin"]].drop_duplicates()
-        tests["threshold"] = [self._threshold(*test) for test in tests.itertuples(index=False)]
-        tests["feature"] = [self.features[number].name for number in tests["feature_no"]]
+        tests["threshold"] = [self.space.threshold(*test) for test in tests.itertuples(index=False)]
+        tests["feature"] = [self.space.features[number].name for number in tests["feature_no"]]
         named = nodes.merge(tests, how="left")
         table = {
             "tree_no": pa.array(named["tree_no"], pa.int32()),
@@ -91,17 +95,11 @@ class ForestModel(Stage, Model):
         }
         return spark.createDataFrame(pa.table(table))
 
-    def _threshold(self, feature_no: int, last_left_bin: int) -> float:
-        feature = self.features[feature_no]
-        unscaled = self.thresholds[feature.source][last_left_bin - 1] if feature.category_no is None else 0.5
-        return (unscaled - feature.scaling.mean) / feature.scaling.scale
-
     def _sorted_nodes(self) -> pd.DataFrame:
         return self.nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")]).to_pandas()
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        require_columns(rows, source_columns(self.features))
-        return rows.withColumn(self.output, self.votes()["probability"])
+        return self.space.with_codes(rows).withColumn(self.output, self.votes()["probability"]).drop(CODES)
 
 
 def _rates(nodes: pd.DataFrame) -> np.ndarray:

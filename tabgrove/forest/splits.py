@@ -13,13 +13,14 @@ from tabgrove.operators.quantiles import stack_numbers
 
 BIN_COUNTS_SCHEMA = "node int, feature int, bin int, rows bigint, negatives bigint, positives bigint"
 
-_COUNTS = ("rows", "negatives", "positives")
+COUNTS = ("rows", "negatives", "positives")
 
 
 def candidate_thresholds(rows: DataFrame, names: Sequence[str], max_bins: int) -> dict[str, list[float]]:
     """Per column, thresholds halfway between its distinct values or, if it has too many, between its quantiles.
 
-    They come from all rows rather than a sample, so they do not depend on partitioning.
+    They come from all rows rather than a sample, so they do not depend on partitioning. Values are taken in single
+    precision, which merges those that differ only by rounding.
     """
     if not names:
         return {}
@@ -35,7 +36,7 @@ def candidate_thresholds(rows: DataFrame, names: Sequence[str], max_bins: int) -
     return {name: [(low + high) / 2 for low, high in pairwise(found)] for name, found in values.items()}
 
 
-def best_splits(bin_counts: DataFrame, min_leaf_rows: int) -> DataFrame:
+def best_splits(bin_counts: DataFrame, min_leaf_rows: int, tasks: int) -> DataFrame:
     """Per node, its class weights and the split with the greatest decrease of Gini impurity; null if none is allowed.
 
     Rows that miss the feature are tried on both sides. If a node has none, later ones will go to its larger child.
@@ -44,21 +45,21 @@ def best_splits(bin_counts: DataFrame, min_leaf_rows: int) -> DataFrame:
     whole = "OVER (PARTITION BY node, feature ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     up_to = "OVER (PARTITION BY node, feature ORDER BY bin ROWS UNBOUNDED PRECEDING)"
     sums = (
-        bin_counts.repartition("node")
+        bin_counts.repartition(tasks, "node")
         .groupBy("node", "feature", "bin")
-        .agg(*(F.expr(f"sum({count}) AS {count}") for count in _COUNTS))
+        .agg(*(F.expr(f"sum({count}) AS {count}") for count in COUNTS))
         .selectExpr(
             "node",
             "feature",
             "bin",
-            *(f"sum({count}) {whole} AS all_{count}" for count in _COUNTS),
-            *(f"sum({count}) {up_to} AS low_{count}" for count in _COUNTS),
-            *(f"sum(IF(bin = {MISSING_BIN}, {count}, 0)) {up_to} AS missing_{count}" for count in _COUNTS),
+            *(f"sum({count}) {whole} AS all_{count}" for count in COUNTS),
+            *(f"sum({count}) {up_to} AS low_{count}" for count in COUNTS),
+            *(f"sum(IF(bin = {MISSING_BIN}, {count}, 0)) {up_to} AS missing_{count}" for count in COUNTS),
         )
     )
     candidates = sums.selectExpr(
         "*", "explode(IF(missing_rows > 0, array(false, true), array(2 * low_rows < all_rows))) AS missing_right"
-    ).selectExpr("*", *(f"low_{count} - IF(missing_right, missing_{count}, 0) AS left_{count}" for count in _COUNTS))
+    ).selectExpr("*", *(f"low_{count} - IF(missing_right, missing_{count}, 0) AS left_{count}" for count in COUNTS))
 
     left, right = "(left_negatives + left_positives)", "(all_negatives + all_positives - left_negatives - left_positives)"
     gap = f"try_divide(left_positives, {left}) - try_divide(all_positives - left_positives, {right})"
@@ -70,7 +71,7 @@ def best_splits(bin_counts: DataFrame, min_leaf_rows: int) -> DataFrame:
         .groupBy("node")
         .agg(
             F.expr(f"max({split}) FILTER (WHERE {allowed} AND gain > 0) AS best"),
-            *(F.expr(f"max(all_{count}) AS {count}") for count in _COUNTS),
+            *(F.expr(f"max(all_{count}) AS {count}") for count in COUNTS),
         )
-        .select("node", *_COUNTS, "best.*")
+        .select("node", *COUNTS, "best.*")
     )

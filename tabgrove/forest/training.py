@@ -1,6 +1,6 @@
 """Growing forests.
 
-A level costs one pass over the rows for all trees together. Tasks count their rows per node, feature and bin; Spark
+A level costs one pass over the lots for all trees together. Tasks count their rows per node, feature and bin; Spark
 shuffles those counts by node and picks the splits; and only the splits, one per node, are collected.
 """
 
@@ -8,144 +8,103 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
-from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabgrove.forest.kernels import count_bins
-from tabgrove.forest.layout import LEAF, NO_FOLD, binning_of, packed_values, random_bits, source_columns, trees_of
-from tabgrove.forest.model import ForestModel, row_hash
+from tabgrove.forest.layout import LEAF, NO_FOLD, random_bits, trees_of
+from tabgrove.forest.model import ForestModel
 from tabgrove.forest.settings import ForestSettings
-from tabgrove.forest.splits import BIN_COUNTS_SCHEMA, best_splits, candidate_thresholds
-from tabgrove.functions.columns import column, columns, require_columns
-from tabgrove.sources.scratch import materialize
+from tabgrove.forest.space import FeatureSpace
+from tabgrove.forest.splits import BIN_COUNTS_SCHEMA, COUNTS, best_splits
+from tabgrove.forest.training_set import TrainingSet
+from tabgrove.functions.columns import column, require_columns
 from tabgrove.stages.base import Stage
 from tabgrove.stages.matrix import Feature
 
-# A task sends as many counts for few rows as for many, so tasks are large; this limits what losing one costs.
-ROWS_PER_TASK = 8_000_000
-
 # About the number of bins that a task counts at once, at 16 bytes each. More trees take further passes.
 BINS_PER_PASS = 4_000_000
 
 _TREE = ["held_out", "tree_no"]
-_COUNTS = ["rows", "negatives", "positives"]
 _UNSPLIT = {"feature_no": LEAF, "last_left_bin": 0, "missing_right": False, "gain": 0.0}
 
 
-def spread_rows(rows: DataFrame, key: str, row_count: int | None = None) -> DataFrame:
-    """Store rows in even partitions for all cores. Growing and scoring cost far more per byte than Spark assumes."""
-    row_count = rows.count() if row_count is None else row_count
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
-    return materialize(rows.repartition(tasks, column(key)))
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled rows in the form that tasks read, and the thresholds at which trees may split them."""
-
-    rows: DataFrame
-    features: list[Feature]
-    thresholds: dict[str, list[float]]
-    settings: ForestSettings
-
-    @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        features: Sequence[Feature],
-        key: str,
-        label: str,
-        settings: ForestSettings,
-        fold: str | None = None,
-    ) -> Self:
-        """Prepare rows that come from `spread_rows`; those without a label are ignored."""
-        if not features:
-            raise ValueError("A forest needs at least one feature")
-        require_columns(rows, filter(None, [key, label, fold, *source_columns(features)]))
-        labelled = rows.where(column(label).isNotNull())
-        bad_label = F.raise_error(F.lit(f"Column {label} holds a label other than 0 or 1"))
-        packed = labelled.select(
-            row_hash(key).alias("row_hash"),
-            F.when(column(label).isin(0, 1), column(label).cast("int")).otherwise(bad_label).alias("label"),
-            (column(fold) if fold else F.lit(NO_FOLD + 1)).cast("int").alias("fold"),
-            packed_values(features).alias("values"),
-        )
-        numbers = source_columns([feature for feature in features if feature.category_no is None])
-        return cls(packed, list(features), candidate_thresholds(labelled, numbers, settings.max_bins), settings)
-
-    @property
-    def trees_per_pass(self) -> int:
-        mean_width = binning_of(self.features, self.thresholds).widths.mean()
-        trials = 2 ** (self.settings.max_depth - 1) * self.settings.features_tried(len(self.features))
-        return max(1, int(BINS_PER_PASS / (trials * mean_width)))
-
-    def grow(self, tree_numbers: Sequence[int] | None = None) -> ForestModel:
-        """Grow a forest on all rows, or just the trees with these numbers; a tree does not depend on the others."""
-        return self.grow_without_folds([NO_FOLD], tree_numbers)[NO_FOLD]
-
-    def grow_without_folds(
-        self, folds: Sequence[int], tree_numbers: Sequence[int] | None = None
-    ) -> dict[int, ForestModel]:
-        """For each fold, a forest grown on the rows outside it."""
-        wanted = pd.DataFrame(product(sorted(folds), tree_numbers or range(1, self.settings.trees + 1)), columns=_TREE)
-        passes = np.array_split(np.arange(len(wanted)), math.ceil(len(wanted) / self.trees_per_pass))
-        nodes = pd.concat([self._grow_together(wanted.iloc[chosen]) for chosen in passes])
-        return {
-            int(fold): ForestModel(
-                self.features, self.thresholds, pa.Table.from_pandas(part, preserve_index=False), self.settings.seed
-            )
-            for fold, part in nodes.groupby("held_out")
-        }
-
-    def _grow_together(self, trees: pd.DataFrame) -> pd.DataFrame:
-        nodes = trees.assign(node_no=1, **dict.fromkeys(_COUNTS, 0), **_UNSPLIT).reset_index(drop=True)
-        open_nodes = np.arange(len(nodes))
-        for depth in range(1, self.settings.max_depth + 1):
-            nodes = _with_children(nodes, self._split_level(nodes, open_nodes))
-            is_mixed = (nodes["negatives"] > 0) & (nodes["positives"] > 0)
-            is_large = nodes["rows"] >= 2 * self.settings.min_leaf_rows
-            open_nodes = np.flatnonzero((nodes["node_no"] >= 2**depth) & is_mixed & is_large)
-            if len(open_nodes) == 0:
-                break
-        return nodes
-
-    def _split_level(self, nodes: pd.DataFrame, open_nodes: np.ndarray) -> pd.DataFrame:
-        binning, trees = binning_of(self.features, self.thresholds), trees_of(nodes, self.settings.seed)
-        held_out = nodes["held_out"].to_numpy()[trees.roots]
-        tried = self._features_to_try(nodes.iloc[open_nodes])
-        bin_counts = self.rows.mapInArrow(
-            lambda batches: count_bins(batches, binning, trees, held_out, open_nodes, tried), BIN_COUNTS_SCHEMA
-        )
-        return best_splits(bin_counts, self.settings.min_leaf_rows).toArrow().to_pandas().set_index("node")
-
-    def _features_to_try(self, nodes: pd.DataFrame) -> np.ndarray:
-        """For each node a sample of distinct features, by Floyd's algorithm."""
-        identity = [nodes[name].to_numpy() for name in (*_TREE, "node_no")]
-        total = len(self.features)
-        chosen = np.empty((len(nodes), 0), np.int64)
-        for top in range(total - self.settings.features_tried(total), total):
-            pick = (random_bits(self.settings.seed, *identity, top) % (top + 1)).astype(np.int64)
-            chosen = np.column_stack([chosen, np.where((chosen == pick[:, None]).any(axis=1), top, pick)])
-        return chosen
+def trees_per_pass(space: FeatureSpace, settings: ForestSettings) -> int:
+    """How many trees can be grown together within a task's memory."""
+    trials = 2 ** (settings.max_depth - 1) * settings.features_tried(len(space.features))
+    return max(1, int(BINS_PER_PASS / (trials * space.binning().widths.mean())))
+
+
+def grow_forest(train: TrainingSet, settings: ForestSettings, tree_numbers: Sequence[int] | None = None) -> ForestModel:
+    """Grow a forest on all rows, or just the trees with these numbers; a tree does not depend on the others."""
+    return grow_without_folds(train, settings, [NO_FOLD], tree_numbers)[NO_FOLD]
+
+
+def grow_without_folds(
+    train: TrainingSet, settings: ForestSettings, folds: Sequence[int], tree_numbers: Sequence[int] | None = None
+) -> dict[int, ForestModel]:
+    """For each fold, a forest grown on the rows outside it."""
+    wanted = pd.DataFrame(product(sorted(folds), tree_numbers or range(1, settings.trees + 1)), columns=_TREE)
+    passes = np.array_split(np.arange(len(wanted)), math.ceil(len(wanted) / trees_per_pass(train.space, settings)))
+    nodes = pd.concat([_grow_together(train, settings, wanted.iloc[chosen]) for chosen in passes])
+    return {
+        int(fold): ForestModel(train.space, pa.Table.from_pandas(part, preserve_index=False), settings.seed)
+        for fold, part in nodes.groupby("held_out")
+    }
+
+
+def _grow_together(train: TrainingSet, settings: ForestSettings, trees: pd.DataFrame) -> pd.DataFrame:
+    nodes = trees.assign(node_no=1, **dict.fromkeys(COUNTS, 0), **_UNSPLIT).reset_index(drop=True)
+    open_nodes = np.arange(len(nodes))
+    for depth in range(1, settings.max_depth + 1):
+        nodes = _with_children(nodes, _split_level(train, settings, nodes, open_nodes))
+        is_mixed = (nodes["negatives"] > 0) & (nodes["positives"] > 0)
+        is_large = nodes["rows"] >= 2 * settings.min_leaf_rows
+        open_nodes = np.flatnonzero((nodes["node_no"] >= 2**depth) & is_mixed & is_large)
+        if len(open_nodes) == 0:
+            break
+    return nodes
+
+
+def _split_level(
+    train: TrainingSet, settings: ForestSettings, nodes: pd.DataFrame, open_nodes: np.ndarray
+) -> pd.DataFrame:
+    feature_count = len(train.space.features)
+    binning, trees = train.space.binning(), trees_of(nodes, feature_count, settings.seed)
+    held_out = nodes["held_out"].to_numpy(np.int32)[trees.roots]
+    tried = features_to_try(nodes.iloc[open_nodes], feature_count, settings)
+    bin_counts = train.lots.mapInArrow(
+        lambda batches: count_bins(batches, binning, trees, held_out, open_nodes, tried), BIN_COUNTS_SCHEMA
+    )
+    tasks = min(len(open_nodes), bin_counts.sparkSession.sparkContext.defaultParallelism)
+    return best_splits(bin_counts, settings.min_leaf_rows, tasks).toArrow().to_pandas().set_index("node")
+
+
+def features_to_try(nodes: pd.DataFrame, feature_count: int, settings: ForestSettings) -> np.ndarray:
+    """For each node a sample of distinct features, by Floyd's algorithm."""
+    identity = [nodes[name].to_numpy() for name in (*_TREE, "node_no")]
+    chosen = np.empty((len(nodes), 0), np.int64)
+    for top in range(feature_count - settings.features_tried(feature_count), feature_count):
+        pick = (random_bits(settings.seed, *identity, top) % (top + 1)).astype(np.int64)
+        chosen = np.column_stack([chosen, np.where((chosen == pick[:, None]).any(axis=1), top, pick)])
+    return chosen
 
 
 def _with_children(nodes: pd.DataFrame, level: pd.DataFrame) -> pd.DataFrame:
     """Enter a level's splits, which are indexed by node position, and add two leaves below each."""
     nodes = nodes.copy()
-    nodes.loc[level.index, _COUNTS] = level[_COUNTS]
+    nodes.loc[level.index, list(COUNTS)] = level[list(COUNTS)]
     splits = level.dropna(subset="gain").rename(columns={"feature": "feature_no", "bin": "last_left_bin"})
     for name in _UNSPLIT:
         nodes.loc[splits.index, name] = splits[name].astype(nodes[name].dtype)
 
     parents = nodes.loc[splits.index].assign(**_UNSPLIT)
-    left = {count: splits[f"left_{count}"].astype(np.int64) for count in _COUNTS}
-    right = {count: parents[count] - left[count] for count in _COUNTS}
+    left = {count: splits[f"left_{count}"].astype(np.int64) for count in COUNTS}
+    right = {count: parents[count] - left[count] for count in COUNTS}
     children = [parents.assign(node_no=2 * parents["node_no"] + n, **side) for n, side in enumerate((left, right))]
     return pd.concat([nodes, *children]).sort_values([*_TREE, "node_no"], ignore_index=True)
 
@@ -154,17 +113,14 @@ def _with_children(nodes: pd.DataFrame, level: pd.DataFrame) -> pd.DataFrame:
 class RandomForest(Stage, Estimator):
     """Learns a 0/1 `label` from `features`, which are names of number columns or the features of a `MatrixModel`.
 
-    `key` identifies a row. The same rows and settings give the same trees, however the rows are partitioned.
+    The same rows and settings give the same trees, however the rows are ordered or partitioned.
     """
 
     features: Sequence[str | Feature]
-    key: str
     label: str
     settings: ForestSettings = ForestSettings()
 
     def _fit(self, rows: DataFrame) -> ForestModel:
-        features = [Feature(feature, feature) if isinstance(feature, str) else feature for feature in self.features]
-        needed = list(dict.fromkeys([self.key, self.label, *source_columns(features)]))
-        require_columns(rows, needed)
-        spread = spread_rows(rows.select(columns(needed)), self.key)
-        return TrainingSet.of(spread, features, self.key, self.label, self.settings).grow()
+        require_columns(rows, [self.label])
+        space = FeatureSpace.learn(rows.where(column(self.label).isNotNull()), self.features, self.settings.max_bins)
+        return grow_forest(TrainingSet.of(rows, space, self.label), self.settings)

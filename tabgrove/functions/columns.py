@@ -1,6 +1,7 @@
 """Referring to columns whose names come from data and may hold dots, blanks or backticks."""
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@lru_cache(maxsize=4096)
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from tabgrove.functions.columns import column
+from tabgrove.functions.columns import column, quoted
 
 # Fields that CSV files use for a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "<NA>", "#N/A", "NULL", "null", "NaN", "nan", "None")
@@ -17,11 +17,9 @@ def null_if_in(value: Column, markers: tuple) -> Column:
 
 def present(rows: DataFrame, name: str, *markers: object) -> Column:
     """The named column of `rows`, with NaN and the given markers as null."""
-    value = column(name)
-    data_type = rows.schema[name].dataType
-    if isinstance(data_type, (DoubleType, FloatType)):
-        value = F.nanvl(value, F.lit(None).cast(data_type))
-    return null_if_in(value, markers)
+    if isinstance(rows.schema[name].dataType, (DoubleType, FloatType)):
+        return null_if_in(F.expr("IF(isnan({0}), NULL, {0})".format(quoted(name))), markers)
+    return null_if_in(column(name), markers)
 
 
 def with_nulls(rows: DataFrame, missing_text: tuple[str, ...] = ()) -> DataFrame:

@@ -22,19 +22,6 @@ def fixed_bins(value: Column, edges: Sequence[float], labels: Sequence[str]) ->
     return first_match([((value > low) & (value <= high), label) for (low, high), label in zip(bounds, labels)])
 
 
-def bin_number(value: Column, inner_edges: Sequence[float], right_closed: bool) -> Column:
-    """The bin of `value`, from 0, by binary search. A value on an edge goes down if `right_closed`, else up."""
-    is_below = operator.le if right_closed else operator.lt
-
-    def search(first: int, last: int) -> Column:
-        if first == last:
-            return F.lit(first)
-        middle = (first + last) // 2
-        return F.when(is_below(value, inner_edges[middle]), search(first, middle)).otherwise(search(middle + 1, last))
-
-    return F.when(value.isNotNull(), search(0, len(inner_edges)))
-
-
 def row_mean(*values: Column) -> Column:
     """The mean of several columns within a row; null if any of them is."""
     return reduce(operator.add, values) / len(values)

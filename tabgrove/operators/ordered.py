@@ -9,60 +9,57 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabgrove.functions.columns import column, columns
+from tabgrove.functions.columns import columns, quoted
 from tabgrove.sources.scratch import materialize
 
 SLICE = "_slice"
 
 
-def slice_by_range(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Add a `SLICE` number that never falls along the order of a group, with a task's share of rows in each slice.
+def running_totals(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], weights: Mapping[str, Column]
+) -> DataFrame:
+    """For each weight add `running_<name>`, its sum up to and including the row, and `total_<name>`, the group's sum.
 
-    Range boundaries are sampled anew whenever a plan runs, so the result is stored to give all readers the same ones.
+    `order` must tell the rows of a group apart, so aggregate ties first. The slices are Spark's range partitions. Their
+    boundaries are sampled anew whenever a plan runs, so the sliced rows are stored to give all readers the same ones.
     """
-    return materialize(rows.repartitionByRange(*columns(groups), *order).withColumn(SLICE, F.spark_partition_id()))
+    sliced = materialize(rows.repartitionByRange(*columns(groups), *order).withColumn(SLICE, F.spark_partition_id()))
+    if sliced.rdd.getNumPartitions() == 1:
+        # Spark found the rows few enough for one slice. Telling the planner so saves it every further shuffle.
+        sliced = sliced.coalesce(1)
+    return totals_over_slices(sliced, groups, order, weights)
 
 
 def totals_over_slices(
     sliced: DataFrame, groups: Sequence[str], order: Sequence[Column], weights: Mapping[str, Column]
 ) -> DataFrame:
-    """`running_totals` for rows that already carry a `SLICE` number."""
+    """`running_totals` for rows with a `SLICE` number that never falls along the order of a group."""
     # One struct key lets the window and the join share a shuffle, and makes null a group like any other.
-    parts = sliced.withColumn("_part", F.struct(*columns(groups), SLICE))
+    parts = sliced.withColumn("_part", F.struct(*columns([*groups, SLICE])))
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    whole_group = Window.partitionBy(*(F.col("_part")[name] for name in groups))
-    earlier_slices = whole_group.orderBy(F.col("_part")[SLICE]).rowsBetween(Window.unboundedPreceding, -1)
+    whole_group = f"PARTITION BY {', '.join(f'_part.{quoted(name)}' for name in groups)}" if groups else ""
+    earlier = f"{whole_group} ORDER BY _part.{SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
     carried = (
         parts.groupBy("_part")
         .agg(*(F.sum(weight).alias(f"_sum_{name}") for name, weight in weights.items()))
-        .select(
+        .selectExpr(
             "_part",
-            *(F.sum(f"_sum_{name}").over(earlier_slices).alias(f"_before_{name}") for name in weights),
-            *(F.sum(f"_sum_{name}").over(whole_group).alias(f"total_{name}") for name in weights),
+            *(f"coalesce(sum(_sum_{name}) OVER ({earlier}), 0) AS _before_{name}" for name in weights),
+            *(f"sum(_sum_{name}) OVER ({whole_group}) AS total_{name}" for name in weights),
         )
     )
     return (
         parts.withColumns({f"running_{name}": F.sum(weight).over(so_far) for name, weight in weights.items()})
-        .join(carried, "_part")
-        .select(
-            *columns(name for name in sliced.columns if name != SLICE),
-            *(F.expr(f"running_{name} + coalesce(_before_{name}, 0) AS running_{name}") for name in weights),
+        .join(carried.hint("merge"), "_part")
+        .selectExpr(
+            *(quoted(name) for name in sliced.columns if name != SLICE),
+            *(f"running_{name} + _before_{name} AS running_{name}" for name in weights),
             *(f"total_{name}" for name in weights),
         )
     )
 
 
-def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], weights: Mapping[str, Column]
-) -> DataFrame:
-    """For each weight add `running_<name>`, its sum up to and including the row, and `total_<name>`, the group's sum.
-
-    `order` must tell the rows of a group apart, so aggregate ties first.
-    """
-    return totals_over_slices(slice_by_range(rows, groups, order), groups, order, weights)
-
-
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], output: str) -> DataFrame:
     """Number the rows of each group from 1, in an order that tells them apart."""
     ranked = running_totals(rows, groups, order, {"rank": F.lit(1)})

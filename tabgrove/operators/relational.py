@@ -71,6 +71,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def content_digest(rows: DataFrame) -> str:
     """A short text that changes when the rows do, whatever their order or partitioning."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+    values = columns(rows.columns)
+    row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
     count, total = rows.agg(F.count("*"), F.sum(row_hash)).first()
     return f"{count}:{total}"

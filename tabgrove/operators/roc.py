@@ -42,6 +42,11 @@ def roc_steps(rows: DataFrame, groups: Sequence[str], label: str, score: str) ->
         .groupBy(*columns(groups), "threshold")
         .agg(F.expr("count_if(is_positive) AS positives"), F.expr("count_if(NOT is_positive) AS negatives"))
     )
+    return steps_of_counts(counts, groups)
+
+
+def steps_of_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """`roc_steps` for rows that already hold the `positives` and `negatives` of each group and `threshold`."""
     weights = {"positives": F.col("positives"), "negatives": F.col("negatives"), "points": F.lit(1)}
     return running_totals(counts, groups, [F.desc("threshold")], weights)
 
@@ -58,16 +63,17 @@ def roc_points(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def roc_areas(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group: `positives`, `negatives` and the trapezoid area `auc`, which is null if a class is absent."""
+def area_under_steps() -> Column:
+    """Aggregate over the steps of one curve: its trapezoid area, which is null if a class is absent."""
     # Pair counts pass 64 bits at a few billion rows; decimals keep their sum exact in any order.
-    doubled_wins = F.expr("sum(CAST(negatives AS DECIMAL(18, 0)) * (2 * running_positives - positives))")
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    return steps.groupBy(columns(groups)).agg(
-        positives.alias("positives"),
-        negatives.alias("negatives"),
-        F.try_divide(doubled_wins.cast("double"), 2.0 * positives * negatives).alias("auc"),
-    )
+    doubled_wins = "sum(CAST(negatives AS DECIMAL(18, 0)) * (2 * running_positives - positives))"
+    return F.expr(f"try_divide(double({doubled_wins}), 2D * sum(positives) * sum(negatives))")
+
+
+def roc_areas(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group: its `positives`, its `negatives` and the area `auc`."""
+    totals = [F.sum(count).alias(count) for count in ("positives", "negatives")]
+    return steps.groupBy(columns(groups)).agg(*totals, area_under_steps().alias("auc"))
 
 
 def resample_curves(steps: DataFrame, groups: Sequence[str], points: int = GRID_POINTS) -> DataFrame:

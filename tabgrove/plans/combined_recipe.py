@@ -110,8 +110,9 @@ def encode_features(derived: DataFrame) -> Matrix:
     rows = materialize(derived.withColumnsRenamed({f"{name}_bin": name for name in QUANTILE_BINS}))
     encoder = MatrixEncoder(ordinal=ORDINAL_FEATURES, one_hot=ONE_HOT_FEATURES, trailing=GROUP_FEATURES)
     model = encoder.fit(rows_of_split(rows, TRAIN))
-    model.one_hot.warn_of_unseen(rows_of_split(rows, TEST))
-    return Matrix(model.transform(rows), model)
+    encoded = model.transform(rows)
+    model.check_unseen(rows_of_split(encoded, TEST))
+    return Matrix(encoded, model)
 
 
 def combined_matrix(cleaned: DataFrame) -> Matrix:

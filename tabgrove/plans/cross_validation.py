@@ -1,19 +1,19 @@
 """Cross-validating forests on a matrix, with results that are kept so that a stopped run can resume."""
 
 import hashlib
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabgrove.forest import ForestModel, ForestSettings, TrainingSet, spread_rows
-from tabgrove.forest.model import oob_accuracy, oob_probability
+from tabgrove.forest import FeatureSpace, ForestModel, ForestSettings, TrainingSet, grow_without_folds, trees_per_pass
+from tabgrove.forest.model import oob_hit, oob_probability
 from tabgrove.functions.numeric import row_mean, threshold_predict
 from tabgrove.operators import roc
-from tabgrove.operators.ensemble import rank_by_mean
+from tabgrove.operators.ensemble import rank_by_mean, unpivot_folds
 from tabgrove.operators.folds import DEFAULT_FOLDS, DEFAULT_SEED, FOLD, stratified_folds
-from tabgrove.operators.relational import TEST, TRAIN, content_digest, rows_of_split, small_table, union_all
+from tabgrove.operators.relational import TEST, TRAIN, content_digest, rows_of_split, small_table
 from tabgrove.plans.combined_recipe import Matrix
 from tabgrove.session import run_concurrently
 from tabgrove.sources.journal import Journal
@@ -65,7 +65,7 @@ class CrossValidation:
 
     def validation_steps(self) -> DataFrame:
         """Each fold's validation curve, in the form of `roc_steps`."""
-        return self._read("validation_curves")
+        return self.journal.spark.read.parquet(*self._paths("validation_curves"))
 
     def mean_curve(self) -> DataFrame:
         """The mean validation curve with its band, its area `mean_auc`, and the deviation of the folds' areas."""
@@ -77,25 +77,31 @@ class CrossValidation:
 
     def test_votes(self) -> DataFrame:
         """One (passenger_id, fold, probability) row per test row and fold."""
-        return self._read("test_votes").select(ID, F.inline("votes"))
+        return unpivot_folds(self._vote_table(), [ID], self._vote_columns(), "probability")
 
     def predictions(self) -> DataFrame:
         """Per test row, the mean `probability` of the fold forests and the outcome that it predicts."""
-        folds = [fold[FOLD] for fold in self._folds()]
-        votes = [F.max(F.when(F.col(FOLD) == fold, F.col("probability"))) for fold in folds]
-        means = self.test_votes().groupBy(ID).agg(row_mean(*votes).alias("probability"))
-        return means.withColumn(LABEL, threshold_predict(F.col("probability")))
+        mean = row_mean(*map(F.col, self._vote_columns()))
+        return self._vote_table().select(ID, mean.alias("probability"), threshold_predict(mean).alias(LABEL))
 
     def _folds(self) -> list[dict]:
         return sorted((fold for entry in self.entries for fold in entry["folds"]), key=lambda fold: fold[FOLD])
 
-    def _read(self, output: str) -> DataFrame:
-        return self.journal.spark.read.parquet(*(f"{self.journal.path(e['name'])}/{output}" for e in self.entries))
+    def _paths(self, output: str) -> list[str]:
+        return [f"{self.journal.path(entry['name'])}/{output}" for entry in self.entries]
 
+    def _vote_columns(self) -> list[str]:
+        return [f"fold_{fold[FOLD]}" for fold in self._folds()]
 
-def run_identity(rows: DataFrame, *settings: object) -> str:
-    """What stored results must match to be reused: the same rows and the same settings."""
-    return hashlib.sha256(repr((content_digest(rows), settings)).encode()).hexdigest()
+    def _vote_table(self) -> DataFrame:
+        tables = map(self.journal.spark.read.parquet, self._paths("test_votes"))
+        return reduce(lambda left, right: left.join(right, ID), tables)
+
+
+def run_identity(*parts: object) -> str:
+    """What stored results must match to be reused: a digest of the given tables and settings."""
+    described = [content_digest(part) if isinstance(part, DataFrame) else part for part in parts]
+    return hashlib.sha256(repr(described).encode()).hexdigest()
 
 
 def cross_validate(
@@ -112,83 +118,73 @@ def cross_validate(
     By default as many folds are grown at once as can share a pass over the rows.
     """
     spark = matrix.rows.sparkSession
-    folded = stratified_folds(rows_of_split(matrix.rows, TRAIN), ID, LABEL, folds, seed)
-    rows = spread_rows(union_all([folded, rows_of_split(matrix.rows, TEST)]), ID, row_count=matrix.rows.count())
-    train, test = rows_of_split(rows, TRAIN), rows_of_split(rows, TEST)
-    identity, training_set = run_concurrently(
+    labelled = rows_of_split(matrix.rows, TRAIN)
+    space = FeatureSpace.learn(labelled, matrix.model.features, settings.max_bins)
+    train, test = run_concurrently(
         spark,
-        lambda: run_identity(rows, matrix.model.feature_names, settings, folds),
-        lambda: TrainingSet.of(train, matrix.model.features, ID, LABEL, settings, FOLD),
+        lambda: TrainingSet.of(stratified_folds(labelled, ID, LABEL, folds, seed), space, LABEL, FOLD),
+        lambda: materialize(space.clustered(rows_of_split(matrix.rows, TEST), ID)),
     )
-
     journal = Journal(spark, run_dir)
+    identity = run_identity(train.lots, test, matrix.model.feature_names, settings, folds)
 
-    def finished() -> list[dict]:
-        return [entry for entry in journal.newest_first() if entry["identity"] == identity]
-
-    done = {fold[FOLD] for entry in finished() for fold in entry["folds"]}
+    done = {fold[FOLD] for entry in journal.matching(identity=identity) for fold in entry["folds"]}
     pending = [fold for fold in range(1, folds + 1) if fold not in done]
-    step = folds_at_once or max(1, training_set.trees_per_pass // settings.trees)
+    step = folds_at_once or max(1, trees_per_pass(space, settings) // settings.trees)
     for start in range(0, len(pending), step):
-        forests = training_set.grow_without_folds(pending[start : start + step])
+        forests = grow_without_folds(train, settings, pending[start : start + step])
         name = journal.new_name("folds")
         journal.append(identity=identity, name=name, folds=_evaluate(forests, train, test, journal.path(name)))
-    return CrossValidation(journal, finished(), matrix.model.feature_names)
+    return CrossValidation(journal, journal.matching(identity=identity), matrix.model.feature_names)
 
 
-def _evaluate(forests: dict[int, ForestModel], train: DataFrame, test: DataFrame, folder: str) -> list[dict]:
+def _evaluate(forests: dict[int, ForestModel], train: TrainingSet, test: DataFrame, folder: str) -> list[dict]:
     """Write the forests' validation curves and test votes to `folder`, and return each fold's measures."""
-    spark = train.sparkSession
-    votes = F.col("votes")
-    scored = materialize(
-        train.select(LABEL, F.col(FOLD).alias("own_fold"), F.inline(_per_fold(forests, ID))).select(
-            FOLD,
-            (F.col(FOLD) == F.col("own_fold")).alias("held_out"),
-            LABEL,
-            votes["probability"].alias("probability"),
-            oob_probability(votes).alias("oob_probability"),
+    steps = materialize(roc.steps_of_counts(_count_scores(forests, train), [FOLD, "held_out"]))
+    curves = steps.where("held_out").drop("held_out", "oob_rows", "oob_hits")
+    votes = test.select(ID, *(forest.votes()["probability"].alias(f"fold_{fold}") for fold, forest in forests.items()))
+    measured, *_ = run_concurrently(
+        test.sparkSession,
+        _measure(steps).collect,
+        lambda: curves.write.parquet(f"{folder}/validation_curves"),
+        lambda: votes.write.parquet(f"{folder}/test_votes"),
+    )
+    return [row.asDict() | {"importances": forests[row[FOLD]].importances()} for row in measured]
+
+
+def _count_scores(forests: dict[int, ForestModel], train: TrainingSet) -> DataFrame:
+    """Score all train rows with every forest, and count them by forest, side of its fold and score."""
+    per_forest = [F.struct(F.lit(n).alias("forest"), f.votes(out_of_bag=True).alias("votes")) for n, f in forests.items()]
+    hit = oob_hit(oob_probability(F.col("votes")), F.col("label"))
+    return (
+        train.members()
+        .select("label", "fold", F.inline(F.array(*per_forest)))
+        .groupBy(F.expr("forest AS fold"), F.expr("forest = fold AS held_out"), F.expr("votes.probability AS threshold"))
+        .agg(
+            F.expr("count_if(label = 1) AS positives"),
+            F.expr("count_if(label = 0) AS negatives"),
+            F.count(hit).alias("oob_rows"),
+            F.sum(hit).alias("oob_hits"),
         )
     )
-    parts = [FOLD, "held_out"]
-
-    def measure_areas() -> list:
-        steps = roc.roc_steps(scored, parts, LABEL, "probability")
-        curves = steps.where("held_out").drop("held_out")
-        return run_concurrently(
-            spark, roc.roc_areas(steps, parts).collect, lambda: curves.write.parquet(f"{folder}/validation_curves")
-        )[0]
-
-    is_right = threshold_predict(F.col("probability")) == F.col(LABEL)
-    hits = scored.groupBy(parts).agg(
-        F.avg(is_right.cast("int")).alias("accuracy"),
-        oob_accuracy(F.col("oob_probability"), F.col(LABEL)).alias("oob_score"),
+
+
+def _measure(steps: DataFrame) -> DataFrame:
+    right = F.when(threshold_predict(F.col("threshold")) == 1, F.col("positives")).otherwise(F.col("negatives"))
+    sides = steps.groupBy(FOLD, "held_out").agg(
+        roc.area_under_steps().alias("auc"),
+        F.sum(right).alias("hits"),
+        F.expr("sum(positives) AS positives"),
+        F.expr("sum(positives + negatives) AS rows"),
+        F.expr("try_divide(sum(oob_hits), sum(oob_rows)) AS oob_score"),
     )
-    probabilities = F.expr("transform(votes, v -> struct(v.fold AS fold, v.votes.probability AS probability))")
-    test_votes = test.select(ID, _per_fold(forests).alias("votes")).withColumn("votes", probabilities)
-    areas, accuracies, _ = run_concurrently(
-        spark, measure_areas, hits.collect, lambda: test_votes.write.parquet(f"{folder}/test_votes")
+    measures = (
+        "sum(IF(held_out, 0, rows)) AS fit_rows",
+        "sum(IF(held_out, rows, 0)) AS validation_rows",
+        "sum(IF(held_out, positives, 0)) AS validation_positives",
+        "max(auc) FILTER (WHERE NOT held_out) AS train_auc",
+        "max(auc) FILTER (WHERE held_out) AS validation_auc",
+        "max(hits / rows) FILTER (WHERE held_out) AS accuracy",
+        "max(oob_score) FILTER (WHERE NOT held_out) AS oob_score",
     )
-    return [_fold_measures(fold, forest, [*areas, *accuracies]) for fold, forest in forests.items()]
-
-
-def _per_fold(forests: dict[int, ForestModel], key: str | None = None) -> Column:
-    return F.array([F.struct(F.lit(n).alias(FOLD), forest.votes(key).alias("votes")) for n, forest in forests.items()])
-
-
-def _fold_measures(fold: int, forest: ForestModel, measured: Sequence) -> dict:
-    def part(held_out: bool) -> dict:
-        rows = [row.asDict() for row in measured if (row[FOLD], row["held_out"]) == (fold, held_out)]
-        return {"positives": 0, "negatives": 0} | {name: value for row in rows for name, value in row.items()}
-
-    fit, validation = part(held_out=False), part(held_out=True)
-    return {
-        FOLD: fold,
-        "fit_rows": fit["positives"] + fit["negatives"],
-        "validation_rows": validation["positives"] + validation["negatives"],
-        "validation_positives": validation["positives"],
-        "train_auc": fit.get("auc"),
-        "validation_auc": validation.get("auc"),
-        "accuracy": validation.get("accuracy"),
-        "oob_score": fit.get("oob_score"),
-        "importances": forest.importances(),
-    }
+    return sides.groupBy(FOLD).agg(*map(F.expr, measures))

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabgrove.forest import ForestModel, ForestSettings, TrainingSet, spread_rows
-from tabgrove.forest.model import oob_accuracy, oob_probability
+from tabgrove.forest import FeatureSpace, ForestModel, ForestSettings, TrainingSet, grow_forest
+from tabgrove.forest.model import oob_hit, oob_probability
 from tabgrove.operators import roc
 from tabgrove.operators.folds import DEFAULT_FOLDS, DEFAULT_SEED, FOLD, stratified_folds
 from tabgrove.operators.relational import TRAIN, rows_of_split, small_table, stack_splits, tagged_union, union_all
@@ -21,20 +21,37 @@ from tabgrove.sources.scratch import materialize
 from tabgrove.sources.tables import ID, LABEL
 
 
+def _training_set(matrix: Matrix, settings: ForestSettings) -> TrainingSet:
+    labelled = rows_of_split(matrix.rows, TRAIN)
+    return TrainingSet.of(labelled, FeatureSpace.learn(labelled, matrix.model.features, settings.max_bins), LABEL)
+
+
 def out_of_bag_scores(matrix: Matrix, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Grow one forest, and score each train row by the trees that did not sample it; `oob_score` is their accuracy."""
-    train = spread_rows(rows_of_split(matrix.rows, TRAIN), ID)
-    votes = TrainingSet.of(train, matrix.model.features, ID, LABEL, settings).grow().votes(ID)
+    train = _training_set(matrix, settings)
+    forest, members = run_concurrently(
+        matrix.rows.sparkSession,
+        lambda: grow_forest(train, settings),
+        lambda: train.named_members(rows_of_split(matrix.rows, TRAIN), ID, LABEL),
+    )
+    votes = F.col("votes")
     scored = materialize(
-        train.select(
-            ID,
-            LABEL,
-            F.lit(settings.trees).alias("tree_count"),
+        members.withColumn("votes", forest.votes(out_of_bag=True)).select(
+            F.col("key").alias(ID),
+            F.col("label").alias(LABEL),
+            F.lit(forest.tree_count).alias("tree_count"),
             votes["oob_trees"].alias("oob_trees"),
             oob_probability(votes).alias("oob_probability"),
         )
     )
-    return scored.withColumn("oob_score", scored.agg(oob_accuracy(F.col("oob_probability"), F.col(LABEL))).scalar())
+    accuracy = scored.agg(F.avg(oob_hit(F.col("oob_probability"), F.col(LABEL))))
+    return scored.withColumn("oob_score", accuracy.scalar())
+
+
+def out_of_bag_accuracy(forest: ForestModel, train: TrainingSet) -> float | None:
+    """Of the train rows that some tree did not sample, the share that those trees classify right."""
+    voted = train.members().withColumn("votes", forest.votes(out_of_bag=True))
+    return voted.agg(F.avg(oob_hit(oob_probability(F.col("votes")), F.col("label")))).first()[0]
 
 
 def grow_until_settled(
@@ -47,27 +64,22 @@ def grow_until_settled(
     """Add trees until the out-of-bag accuracy changes by less than `tolerance`, or `settings.trees` is reached.
 
     Returns the forest and one row per step. Each step's trees are saved in `run_dir`, and a later call with the same
-    rows and settings goes on from there. Rows carry their out-of-bag votes along, so a step scores only its own trees.
+    rows and settings goes on from there.
     """
     spark = matrix.rows.sparkSession
-    train = spread_rows(rows_of_split(matrix.rows, TRAIN), ID)
-    identity, training_set = run_concurrently(
-        spark,
-        lambda: run_identity(train, matrix.model.feature_names, settings, trees_per_step, tolerance),
-        lambda: TrainingSet.of(train, matrix.model.features, ID, LABEL, settings),
-    )
-
+    train = _training_set(matrix, settings)
     journal = Journal(spark, run_dir)
-    history = [entry for entry in journal.newest_first() if entry["identity"] == identity][::-1]
+    identity = run_identity(
+        train.lots, train.space.thresholds, matrix.model.feature_names, settings, trees_per_step, tolerance
+    )
+    history = journal.matching(identity=identity)
     parts = [ForestModel.read().session(spark).load(journal.path(entry["name"])) for entry in history]
-    tallied, counted = train.withColumn("votes", F.expr("struct(0 AS oob_trees, 0D AS oob_votes)")), 0
 
     while not (history and history[-1]["is_last"]):
         grown, last_score = (history[-1]["tree_count"], history[-1]["oob_score"]) if history else (0, None)
         tree_count = min(grown + trees_per_step, settings.trees)
-        parts.append(training_set.grow(range(grown + 1, tree_count + 1)))
-        tallied, counted = _with_more_votes(tallied, reduce(ForestModel.with_trees_of, parts[counted:])), len(parts)
-        score = tallied.agg(oob_accuracy(oob_probability(F.col("votes")), F.col(LABEL))).first()[0]
+        parts.append(grow_forest(train, settings, range(grown + 1, tree_count + 1)))
+        score = out_of_bag_accuracy(reduce(ForestModel.with_trees_of, parts), train)
         change = None if last_score is None else score - last_score
         is_last = tree_count == settings.trees or (change is not None and abs(change) < tolerance)
 
@@ -81,12 +93,6 @@ def grow_until_settled(
     return reduce(ForestModel.with_trees_of, parts), small_table(spark, steps, schema)
 
 
-def _with_more_votes(tallied: DataFrame, forest: ForestModel) -> DataFrame:
-    earlier, later = F.col("votes"), forest.votes(ID)
-    summed = F.struct(*((earlier[name] + later[name]).alias(name) for name in ("oob_trees", "oob_votes")))
-    return materialize(tallied.withColumn("votes", summed))
-
-
 def out_of_fold_scores(
     train: DataFrame, settings: ForestSettings = ForestSettings(), folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -44,15 +44,9 @@ class FittedRecipe(Stage, Model):
     stages: list[Transformer]
     matrix: MatrixModel
 
-    def prepare(self, passengers: DataFrame) -> DataFrame:
-        """Derive, fill, bin and code families: everything short of the matrix encoding."""
-        return PipelineModel(self.stages).transform(_own_features().transform(passengers).drop(*_SPENT_TEXT))
-
-    def warn_of_unseen(self, passengers: DataFrame) -> None:
-        self.matrix.one_hot.warn_of_unseen(self.prepare(passengers))
-
     def _transform(self, passengers: DataFrame) -> DataFrame:
-        return self.matrix.transform(self.prepare(passengers))
+        rows = _own_features().transform(passengers).drop(*_SPENT_TEXT)
+        return PipelineModel([*self.stages, self.matrix]).transform(rows)
 
 
 def fit_recipe(train: DataFrame, on_unseen: str = "null") -> tuple[FittedRecipe, DataFrame]:
@@ -93,7 +87,7 @@ class PassengerModel(Stage, Model):
 def fit_model(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PassengerModel:
     """Learn the recipe and one forest from labelled passengers."""
     recipe, encoded = fit_recipe(train)
-    return PassengerModel(recipe, RandomForest(recipe.matrix.features, ID, LABEL, settings).fit(encoded))
+    return PassengerModel(recipe, RandomForest(recipe.matrix.features, LABEL, settings).fit(encoded))
 
 
 def publish_model(spark: SparkSession, model: PassengerModel, model_dir: str) -> None:

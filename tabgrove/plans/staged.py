@@ -77,6 +77,11 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.accepted_records(parsed)
 
 
+def read_input(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """The passengers of both splits: from the typed Parquet tables in `tables_dir` if given, else from the raw files."""
+    return tables.read_passengers(spark, tables_dir) if tables_dir else read_raw(spark, data_dir)
+
+
 def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output of the cleaning job. Missing values are empty fields there, so text such as `NA` is kept."""
     return read_csv(spark, f"{data_dir}/{ALL_CLEAN}", CLEAN_SCHEMA, keys=[SPLIT, ID], missing_words=("",))
@@ -85,7 +90,7 @@ def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_cleaning(spark: SparkSession, data_dir: str | None = None, tables_dir: str | None = None) -> None:
     """Clean the raw files, or the typed Parquet tables in `tables_dir`, into the interim folders."""
     data_dir = resolve_data_dir(spark, data_dir)
-    passengers = tables.read_passengers(spark, tables_dir) if tables_dir else read_raw(spark, data_dir)
+    passengers = read_input(spark, data_dir, tables_dir)
     per_split = {TRAIN: f"{data_dir}/{TRAIN_CLEAN}", TEST: f"{data_dir}/{TEST_CLEAN}"}
     write_split_csv(clean_passengers(passengers), f"{data_dir}/{ALL_CLEAN}", per_split)
 
@@ -135,33 +140,42 @@ def run_stages(
     if unknown := set(stages) - set(STAGE_OUTPUTS):
         raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}")
     root = resolve_data_dir(spark, data_dir)
-
-    def run_unless_finished(stage: str, inputs: Sequence[str], job: Callable[[], object]) -> bool:
-        journal = Journal(spark, f"{root}/_stages/{stage}")
-        outputs = [f"{root}/{output}" for output in STAGE_OUTPUTS[stage]]
-        before = run_concurrently(spark, lambda: _files_digest(spark, inputs), lambda: _files_digest(spark, outputs))
-        last = journal.latest()
-        if not force and last and [last["inputs"], last["outputs"]] == before:
-            logger.info("Stage %s is already finished", stage)
-            return False
-        job()
-        journal.append(inputs=before[0], outputs=_files_digest(spark, outputs))
-        return True
-
     ran = []
     if "clean" in stages:
         sources = [
-            f"{tables_dir}/passengers_{split}.parquet" if tables_dir else _raw_path(spark, root, split)
+            tables.table_path(tables_dir, f"passengers_{split}") if tables_dir else _raw_path(spark, root, split)
             for split in (TRAIN, TEST)
         ]
-        if run_unless_finished("clean", sources, lambda: run_cleaning(spark, root, tables_dir)):
-            ran.append("clean")
+        ran += _run_unless_finished(spark, root, "clean", sources, lambda: run_cleaning(spark, root, tables_dir), force)
     if "features" in stages:
-        if run_unless_finished("features", [f"{root}/{ALL_CLEAN}"], lambda: run_features(spark, root)):
-            ran.append("features")
+        cleaning = _journal(spark, root, "clean").latest()
+        if cleaning and not cleaning["finished"]:
+            raise RuntimeError(f"The cleaning stage in {root} was stopped before it finished; run it again first")
+        sources = [f"{root}/{ALL_CLEAN}"]
+        ran += _run_unless_finished(spark, root, "features", sources, lambda: run_features(spark, root), force)
     return ran
 
 
+def _journal(spark: SparkSession, data_dir: str, stage: str) -> Journal:
+    return Journal(spark, f"{data_dir}/_stages/{stage}")
+
+
+def _run_unless_finished(
+    spark: SparkSession, data_dir: str, stage: str, inputs: Sequence[str], job: Callable[[], object], force: bool
+) -> list[str]:
+    journal = _journal(spark, data_dir, stage)
+    outputs = [f"{data_dir}/{output}" for output in STAGE_OUTPUTS[stage]]
+    input_digest, last = _files_digest(spark, inputs), journal.latest()
+    if not force and last and last["finished"]:
+        if (last["inputs"], last["outputs"]) == (input_digest, _files_digest(spark, outputs)):
+            logger.info("Stage %s is already finished", stage)
+            return []
+    journal.append(finished=False)
+    job()
+    journal.append(finished=True, inputs=input_digest, outputs=_files_digest(spark, outputs))
+    return [stage]
+
+
 def _files_digest(spark: SparkSession, paths: Sequence[str]) -> str | None:
     """A digest of the names, sizes and times of the data files under the paths; None if a path is absent."""
     if not all(files.exists(spark, path) for path in paths):

@@ -18,7 +18,7 @@ REPORT_FOREST = ForestSettings(trees=20)
 
 def _grow(spark: SparkSession, tables_dir: str, settings: ForestSettings) -> ForestModel:
     matrix = full_matrix(spark, tables_dir)
-    return RandomForest(matrix.model.features, ID, LABEL, settings).fit(rows_of_split(matrix.rows, TRAIN))
+    return RandomForest(matrix.model.features, LABEL, settings).fit(rows_of_split(matrix.rows, TRAIN))
 
 
 def _validate(spark: SparkSession, tables_dir: str, settings: ForestSettings) -> CrossValidation:
@@ -36,7 +36,7 @@ def forest_fit(spark: SparkSession, tables_dir: str, settings: ForestSettings =
 def feature_importances(spark: SparkSession, tables_dir: str, settings: ForestSettings = REPORT_FOREST) -> DataFrame:
     """Each matrix feature's share of the impurity decrease in the forest of `forest_fit`."""
     forest = _grow(spark, tables_dir, settings)
-    rows = [(n, feature.name, share) for n, (feature, share) in enumerate(zip(forest.features, forest.importances()))]
+    rows = [(number, *pair) for number, pair in enumerate(zip(forest.feature_names, forest.importances()))]
     return small_table(spark, rows, "column_no int, feature string, importance double")
 
 

@@ -10,7 +10,7 @@ from tabgrove.plans.cleaning import clean_passengers
 from tabgrove.plans.combined_recipe import GROUP_FEATURES, ORDINAL_FEATURES, Matrix
 from tabgrove.plans.fitted_recipe import CODE_FOLD, fit_recipe
 from tabgrove.queries import shared_sql as sql
-from tabgrove.sources.scratch import scratch_folder
+from tabgrove.sources.scratch import materialize, scratch_folder
 from tabgrove.sources.tables import ID, LABEL, read_passengers, read_test, read_train
 
 # A matrix has a column for whatever categories train holds. Reports show the usual ones under fixed names, each
@@ -158,10 +158,10 @@ FROM described
 
 def fitted_preprocessor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The matrix of the fitted recipe: learned on train, whose family codes are cross-fitted, and applied to test."""
-    test = read_test(spark, tables_dir)
     recipe, train = fit_recipe(read_train(spark, tables_dir), on_unseen="error")
-    recipe.warn_of_unseen(test)
-    rows = stack_splits(train, recipe.transform(test)).withColumn(FOLD, F.col(CODE_FOLD))
+    test = materialize(recipe.transform(read_test(spark, tables_dir)))
+    recipe.matrix.check_unseen(test)
+    rows = stack_splits(train, test).withColumn(FOLD, F.col(CODE_FOLD))
     return recipe.matrix.expand_as(rows, [SPLIT, ID, FOLD], _report_layout(("family", *ORDINAL_FEATURES)))
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
 
+from tabgrove.functions.columns import require_columns
 from tabgrove.functions.missing import MISSING_WORDS, null_if_in
 from tabgrove.functions.numeric import first_match
 from tabgrove.operators.lookup import Lookup, attach
 from tabgrove.operators.relational import SPLIT, TRAIN, with_column_once
-from tabgrove.sources.tables import CSV_HEADINGS, ID, LABEL, TEST_SCHEMA, TRAIN_SCHEMA
+from tabgrove.sources.tables import CSV_HEADINGS, ID, LABEL, TRAIN_SCHEMA
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
@@ -65,34 +66,34 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Empty lines and headers are skipped. Only lines of the train split carry an outcome.
     """
+    require_columns(lines, [SPLIT, "line_text"])
     line, fields = F.col("line_text"), F.col("_fields")
     labelled = F.col(SPLIT) == TRAIN
 
+    # Each step is a projection of its own, which keeps the generated methods small enough to be compiled.
+    found = lines.withColumn("_fields", split_fields(line))
+    with_label = F.array_insert(fields, TRAIN_SCHEMA.names.index(LABEL) + 1, F.lit(None))
+    aligned = found.withColumn("_fields", F.when(labelled, fields).otherwise(with_label))
+
     values, bad_numbers = {}, []
     for position, field in enumerate(TRAIN_SCHEMA):
-        unlabelled_position = TEST_SCHEMA.names.index(field.name) if field.name != LABEL else None
-        text = F.get(fields, F.when(labelled, position).otherwise(unlabelled_position))
-        if isinstance(field.dataType, StringType):
-            values[field.name] = text
-        else:
+        values[field.name] = text = F.get(fields, position)
+        if not isinstance(field.dataType, StringType):
             values[field.name] = parse_number(text, field.dataType)
-            bad_numbers.append(text.isNotNull() & values[field.name].isNull())
+            bad_numbers.append(text.isNotNull() & F.isnull(field.name))
 
     reason = first_match(
         [
             (has_open_quote(line), "open_quote"),
-            (F.size(fields) != F.when(labelled, len(TRAIN_SCHEMA)).otherwise(len(TEST_SCHEMA)), "field_count"),
+            (F.size(fields) != len(TRAIN_SCHEMA), "field_count"),
             (reduce(operator.or_, bad_numbers), "bad_number"),
-            (values[ID].isNull(), "no_id"),
-            (labelled & ~F.coalesce(values[LABEL].isin(0, 1), F.lit(False)), "bad_label"),
+            (F.isnull(ID), "no_id"),
+            (labelled & ~F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False)), "bad_label"),
         ]
     )
-    record = F.struct(reason.alias("reason"), *(value.alias(name) for name, value in values.items()))
     is_skipped = (line == "") | line.startswith(f"{CSV_HEADINGS[ID]},")
-    status = F.when(is_skipped, SKIPPED).when(F.col("_record.reason").isNull(), ACCEPTED).otherwise(REJECTED)
-
-    parsed = with_column_once(with_column_once(lines, "_fields", split_fields(line)), "_record", record)
-    return parsed.select(*lines.columns, status.alias("status"), "_record.*")
+    status = F.when(is_skipped, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
+    return with_column_once(aligned.withColumns(values).withColumn("reason", reason).drop("_fields"), "status", status)
 
 
 def accepted_records(classified: DataFrame, keep: Sequence[str] = (SPLIT,)) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -18,6 +18,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # A file whose fields may hold line breaks cannot be split between tasks, so no file is allowed to grow large.
 RECORDS_PER_FILE = 1_000_000
 
+# What Spark calls a first column that has no heading.
+_BLANK_FIRST_HEADING = "_c0"
+
 
 def write_csv(rows: DataFrame, path: str, headings: Sequence[str] | None = None) -> None:
     """Write a folder of CSV files with headers, replacing the output of an earlier run."""
@@ -35,24 +38,30 @@ def read_csv(
     """Read a CSV file or folder with headers.
 
     The columns of `schema` are matched by name. Without one, types are inferred from all values, at the cost of one
-    more pass. `keys` must be present and come first; a blank first heading stands for the first of them.
+    more pass. `keys` must be present and come first; a blank first heading stands for the first of them. Files whose
+    headers disagree fail the job.
     """
-    text = read_csv_text(spark, path)
-    if keys and keys[0] not in text.columns:
-        text = text.withColumnRenamed("_c0", keys[0])
-    text = with_nulls(text, missing_words)
+    first, *others = read_csv_text(spark, path).columns
+    first_heading, first_name = ("", keys[0] if keys else first) if first == _BLANK_FIRST_HEADING else (first, first)
+    headings = StructType([StructField(heading, StringType()) for heading in (first_heading, *others)])
+    checked = _reader(spark).schema(headings).option("enforceSchema", False).csv(path)
+    text = with_nulls(checked.toDF(first_name, *others), missing_words)
     schema = schema or _infer_schema(text)
     require_columns(text, [*keys, *schema.names])
     return keys_first(text.select([column(field.name).cast(field.dataType) for field in schema]), keys)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or folder with every column as text. Files whose headers disagree fail the job."""
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False).csv(path)
+    """Read a CSV file or folder with every column as text. Headings that differ only by case get their position added."""
+    return _reader(spark).csv(path)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
 
 
 def _infer_schema(text: DataFrame) -> StructType:
-    def width(name: str):
+    def width(name: str) -> Column:
         value = column(name)
         is_integer = value.rlike(r"\A\s*[-+]?[0-9]+\s*\z") & value.try_cast("bigint").isNotNull()
         is_number = value.try_cast("double").isNotNull() & ~value.rlike(r"[0-9.][dDfF]\s*\z")

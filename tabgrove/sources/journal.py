@@ -39,5 +39,9 @@ class Journal:
     def latest(self) -> dict | None:
         return next(self.newest_first(), None)
 
+    def matching(self, **fields: object) -> list[dict]:
+        """The entries that have these values, oldest first."""
+        return [entry for entry in self.newest_first() if fields.items() <= entry.items()][::-1]
+
     def _entry_files(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path("_journal")) if not name.startswith(".")]

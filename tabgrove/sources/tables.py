@@ -53,9 +53,13 @@ VOTES_SCHEMA = "passenger_id bigint, fold int, p0 double, p1 double"
 AGE_NOT_GIVEN = -1.0
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read `<name>.parquet`; with a schema, check that its columns are there and keep just those."""
-    rows = spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    rows = spark.read.parquet(table_path(tables_dir, name))
     if schema is None:
         return rows
     require_columns(rows, schema.names)

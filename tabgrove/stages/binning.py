@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tabgrove.errors import DuplicateEdgesError
 from tabgrove.functions.columns import column, require_columns
-from tabgrove.functions.missing import present
-from tabgrove.functions.numeric import bin_number
+from tabgrove.operators.bins import with_bins
 from tabgrove.operators.quantiles import quantile_edges
 from tabgrove.stages.base import Stage
 
@@ -36,11 +35,11 @@ class BinningModel(Stage, Model):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.edges)
-        bins = {
-            name + self.suffix: bin_number(present(rows, name) if edges else F.lit(None), edges[1:-1], self.right_closed)
+        outputs = {
+            name + self.suffix: (column(name) if edges else F.lit(None), edges[1:-1])
             for name, edges in self.edges.items()
         }
-        return rows.withColumns(bins)
+        return with_bins(rows, outputs, self.right_closed)
 
 
 @dataclass(eq=False)

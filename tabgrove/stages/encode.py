@@ -78,6 +78,15 @@ class Indicator:
         return f"{self.source}_{NULL_CATEGORY if self.category is None else self.category}"
 
 
+def report_unseen(numbered: DataFrame, sources: Sequence[str], also_evaluate: Sequence[str] = ()) -> None:
+    """Warn of the rows whose category number is null. The same pass computes `also_evaluate`, so they can raise."""
+    counts = numbered.agg(
+        *(F.count_if(F.isnull(number)) for number in columns(sources)), *map(F.max, columns(also_evaluate))
+    ).first()
+    if found := ", ".join(f"{source} ({count} rows)" for source, count in zip(sources, counts) if count):
+        warnings.warn(f"Unseen categories are encoded as all zeros: {found}", UnseenCategoryWarning, stacklevel=3)
+
+
 def _feature_name(source: str, category: Column) -> Column:
     return F.concat(F.lit(f"{source}_"), F.coalesce(category.cast("string"), F.lit(NULL_CATEGORY)))
 
@@ -145,19 +154,10 @@ class OneHotModel(Stage, Model):
             )
         return self.category_numbers(rows, "_category_no").select(*columns(keys), F.inline(F.array(*cells)))
 
-    def count_unseen(self, rows: DataFrame) -> dict[str, int]:
-        """The number of rows with an unseen value, for each source that has any."""
-        if not self.sources:
-            return {}
-        unseen = [F.count_if(number.isNull()) for number in columns(self.sources)]
-        counts = self.category_numbers(rows).agg(*unseen).first()
-        return {source: count for source, count in zip(self.sources, counts) if count}
-
     def warn_of_unseen(self, rows: DataFrame) -> None:
         """Issue an `UnseenCategoryWarning` if the model is set to; this costs a pass over the source columns."""
-        if self.on_unseen == "warn" and not rows.isStreaming and (unseen := self.count_unseen(rows)):
-            found = ", ".join(f"{source} ({count} rows)" for source, count in unseen.items())
-            warnings.warn(f"Unseen categories are encoded as all zeros: {found}", UnseenCategoryWarning, stacklevel=2)
+        if self.on_unseen == "warn" and self.sources and not rows.isStreaming:
+            report_unseen(self.category_numbers(rows), self.sources)
 
     def _first_columns(self) -> list[int]:
         widths = (vocabulary.size + bool(vocabulary.null_rows) for vocabulary in self.vocabularies)

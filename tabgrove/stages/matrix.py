@@ -10,15 +10,17 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.functions.columns import columns, quoted, require_columns, resolvable_names
+from tabgrove.session import run_concurrently
 from tabgrove.stages.base import Stage
-from tabgrove.stages.encode import OneHotModel, OrdinalEncoder, OrdinalModel
+from tabgrove.stages.encode import OneHotModel, OrdinalEncoder, OrdinalModel, report_unseen
 from tabgrove.stages.scale import Scaling, StandardScaler
-from tabgrove.stages.vocabulary import learn_vocabularies
+from tabgrove.stages.vocabulary import Vocabulary, learn_vocabularies
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,12 @@ class MatrixModel(Stage, Model):
     def feature_names(self) -> list[str]:
         return [feature.name for feature in self.features]
 
+    def check_unseen(self, encoded: DataFrame) -> None:
+        """Warn of unseen categories in transformed rows, and raise now what an unseen ordinal value would raise later."""
+        ranked = [vocabulary.source for vocabulary in self.ordinal.vocabularies]
+        if ranked or self.one_hot.sources:
+            report_unseen(encoded, self.one_hot.sources, also_evaluate=ranked)
+
     def expand(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Transformed rows as the columns to `keep`, followed by every standardized feature."""
         names = resolvable_names(self.feature_names, taken=keep)
@@ -81,12 +89,16 @@ class MatrixEncoder(Stage, Estimator):
         OrdinalEncoder(self.ordinal, on_unseen=self.on_unseen)
 
     def _fit(self, rows: DataFrame) -> MatrixModel:
-        numbers = [*self.leading, *self.ordinal, *self.trailing]
-        require_columns(rows, [*numbers, *self.one_hot])
-        vocabularies = learn_vocabularies(rows, [*self.ordinal, *self.one_hot])
+        numbers = [*self.leading, *self.trailing]
+        require_columns(rows, [*numbers, *self.ordinal, *self.one_hot])
+        scaler, vocabularies = run_concurrently(
+            rows.sparkSession,
+            lambda: StandardScaler(numbers).fit(rows),
+            lambda: learn_vocabularies(rows, [*self.ordinal, *self.one_hot]),
+        )
         ordinal = OrdinalModel(vocabularies[: len(self.ordinal)], suffix="", on_unseen=self.on_unseen)
         one_hot = OneHotModel(vocabularies[len(self.ordinal) :], on_unseen="warn")
-        scalings = StandardScaler(numbers).fit(ordinal.transform(rows)).scalings
+        scalings = scaler.scalings | {ranks.source: _rank_scaling(ranks) for ranks in ordinal.vocabularies}
 
         def number_features(names: Sequence[str]) -> list[Feature]:
             return [Feature(name, name, scaling=scalings[name]) for name in names]
@@ -95,6 +107,19 @@ class MatrixEncoder(Stage, Estimator):
         return MatrixModel(ordinal, one_hot, features + number_features(self.trailing))
 
 
+def _rank_scaling(vocabulary: Vocabulary) -> Scaling:
+    """The scaling of a column's ranks, from the row count of each rank."""
+    if vocabulary.size == 0:
+        return Scaling(None, None)
+    if vocabulary.table is None:
+        ranks, rows = np.arange(vocabulary.size), [rows for _, rows in vocabulary.listed]
+        mean, mean_square = (float(np.average(ranks**power, weights=rows)) for power in (1, 2))
+    else:
+        moments = (f"sum(power(code, {power}) * rows) / sum(rows)" for power in (1, 2))
+        mean, mean_square = vocabulary.table.table.selectExpr(*moments).first()
+    return Scaling(mean, math.sqrt(mean_square - mean**2) or 1.0)
+
+
 def _indicator_features(one_hot: OneHotModel) -> list[Feature]:
     indicators = one_hot.indicators()
     total_rows = Counter()

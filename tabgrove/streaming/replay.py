@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabgrove.functions.numeric import bin_number
+from tabgrove.functions.numeric import first_match
 from tabgrove.sources.scratch import scratch_folder
 from tabgrove.streaming.job import StreamJob
 
@@ -12,9 +12,9 @@ DEFAULT_BATCHES = 3
 
 def arrival_batches(rows: DataFrame, arrival: Column, count: int = DEFAULT_BATCHES) -> list[DataFrame]:
     """Cut all rows into `count` batches of similar size by a numeric `arrival` order; a null comes first."""
-    cuts = rows.agg(F.percentile_approx(arrival, [step / count for step in range(count)])).first()[0] or [None]
-    batch_no = F.coalesce(bin_number(arrival, cuts[1:], right_closed=True), F.lit(0))
-    return [rows.where(batch_no == number) for number in range(len(cuts))]
+    ends = rows.agg(F.percentile_approx(arrival, [step / count for step in range(1, count + 1)])).first()[0] or [None]
+    batch_no = first_match([(arrival.isNull() | (arrival <= end), number) for number, end in enumerate(ends)])
+    return [rows.where(batch_no == number) for number in range(len(ends))]
 
 
 def replay(job: StreamJob, rows: DataFrame, arrival: Column, count: int = DEFAULT_BATCHES) -> DataFrame:
