@@ -6,40 +6,98 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabgrove import __version__
+from tabgrove import __version__, streaming
 from tabgrove.forest import ForestSettings
 from tabgrove.operators.relational import SPLIT, TEST, TRAIN, rows_of_split
-from tabgrove.plans import staged
+from tabgrove.plans import staged, training
+from tabgrove.plans.corrections import FamilyCodes, PassengerTable
 from tabgrove.plans.fitted_recipe import fit_model, load_model, publish_model
-from tabgrove.plans.training import train_and_predict
+from tabgrove.queries.catalog import all_queries
 from tabgrove.session import build_session
-from tabgrove.sources.csv_tables import write_submission
+from tabgrove.sources.csv_tables import write_csv, write_submission
+
+STREAM_JOBS = {
+    "ingest": streaming.LineIngest,
+    "clean": streaming.FeedCleaner,
+    "score": streaming.FeedScorer,
+    "tickets": streaming.TicketRateTracker,
+    "profile": streaming.FeedProfile,
+    "votes": streaming.VoteCombiner,
+}
 
 
 def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:
     staged.run_stages(spark, options.data_dir, options.stages, options.tables_dir, options.force)
 
 
-def _splits(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    passengers = staged.read_input(spark, options.data_dir, options.tables_dir)
-    return [rows_of_split(passengers, split).drop(SPLIT) for split in (TRAIN, TEST)]
+def _read(spark: SparkSession, options: argparse.Namespace, *splits: str) -> list[DataFrame]:
+    passengers = staged.read_input(spark, options.data_dir, options.tables_dir, splits)
+    return [rows_of_split(passengers, split).drop(SPLIT) for split in splits]
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
-    train_and_predict(*_splits(spark, options), f"{options.data_dir}/output", ForestSettings(trees=options.trees))
+    train, test = _read(spark, options, TRAIN, TEST)
+    output_dir = f"{options.data_dir}/output"
+    result = training.train_and_predict(train, test, output_dir, ForestSettings(trees=options.trees))
+    training.write_reports(result, output_dir)
 
 
 def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
-    train, _ = _splits(spark, options)
+    (train,) = _read(spark, options, TRAIN)
     publish_model(spark, fit_model(train, ForestSettings(trees=options.trees)), f"{options.data_dir}/model")
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     model = load_model(spark, f"{options.data_dir}/model")
-    _, test = _splits(spark, options)
+    (test,) = _read(spark, options, TEST)
     write_submission(model.transform(test), f"{options.data_dir}/output/scored", "prediction")
 
 
+def _ensemble(spark: SparkSession, options: argparse.Namespace) -> None:
+    training.predict_from_votes(spark.read.parquet(options.votes), f"{options.data_dir}/output/ensemble")
+
+
+def _current_passengers(spark: SparkSession, options: argparse.Namespace) -> PassengerTable:
+    passengers = PassengerTable(spark, f"{options.data_dir}/current/passengers")
+    if not passengers.stored.exists():
+        passengers.start_from(*_read(spark, options, TRAIN))
+    return passengers
+
+
+def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
+    passengers = _current_passengers(spark, options)
+    passengers.merge(spark.read.parquet(options.records))
+    FamilyCodes(passengers, f"{options.data_dir}/current/families").refresh()
+
+
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
+    passengers = _current_passengers(spark, options).current()
+    training.retrain(passengers, options.data_dir, ForestSettings(trees=options.trees))
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    job_type, output_dir = STREAM_JOBS[options.job], f"{options.data_dir}/streams/{options.job}"
+    match options.job:
+        case "clean" | "tickets":
+            job = job_type(spark, output_dir, *_read(spark, options, TRAIN))
+        case "score":
+            job = job_type(spark, output_dir, f"{options.data_dir}/model", options.max_delay)
+        case "profile":
+            job = job_type(spark, output_dir, options.max_delay)
+        case _:
+            job = job_type(spark, output_dir)
+    job.start(streaming.file_stream(spark, options.inbox, job.schema), options.every).awaitTermination()
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = all_queries()[options.query](spark, options.tables_dir or options.data_dir)
+    write_csv(rows, f"{options.data_dir}/reports/{options.query}")
+
+
+def _listing(named: dict[str, object]) -> str:
+    return "\n".join(f"{name}: {member.__doc__.splitlines()[0]}" for name, member in named.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabgrove", description="Features and random forests for passenger tables.")
     parser.add_argument("--version", action="version", version=__version__)
@@ -48,24 +106,45 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master (default: that of spark-submit, or all local cores)")
     commands = parser.add_subparsers(required=True, metavar="command")
 
+    def add_command(name: str, summary: str, details: str | None = None, **defaults) -> argparse.ArgumentParser:
+        layout = argparse.RawDescriptionHelpFormatter
+        command = commands.add_parser(name, help=summary, description=summary, epilog=details, formatter_class=layout)
+        command.set_defaults(**defaults)
+        return command
+
     for name, stages, summary in (
         ("clean", ["clean"], "fill missing values and write interim/"),
         ("features", ["features"], "turn interim/ into the matrices in processed/"),
-        ("prepare", ["clean", "features"], "both of the above, skipping what is finished"),
+        ("prepare", ["clean", "features"], "clean, then make the features, skipping what is finished"),
     ):
-        command = commands.add_parser(name, help=summary)
+        command = add_command(name, summary, run=_run_stages, stages=stages)
         command.add_argument("--force", action="store_true", help="also redo a finished stage")
-        command.set_defaults(run=_run_stages, stages=stages)
 
     for name, run, summary in (
-        ("predict", _predict, "cross-validate five forests and write output/submission"),
+        ("predict", _predict, "cross-validate five forests; write their predictions and reports to output/"),
         ("fit", _fit, "learn the train-only recipe and a forest, and publish them to model/"),
+        ("retrain", _retrain, "fit on current/ instead of train, and write predictions/ for those without an outcome"),
     ):
-        command = commands.add_parser(name, help=summary)
+        command = add_command(name, summary, run=run)
         command.add_argument("--trees", type=int, default=ForestSettings().trees, help="trees per forest")
-        command.set_defaults(run=run)
 
-    commands.add_parser("score", help="score the test rows with model/ into output/scored").set_defaults(run=_score)
+    add_command("score", "score the test rows with model/ into output/scored", run=_score)
+
+    command = add_command("ensemble", "average the logged votes of fold models into output/ensemble", run=_ensemble)
+    command.add_argument("votes", help="Parquet with passenger_id, fold and p1")
+
+    command = add_command("correct", "merge feed records into the passengers and families in current/", run=_correct)
+    command.add_argument("records", help="Parquet with a batch of feed records")
+
+    summary = "run a streaming job into streams/, going on from where it last stopped"
+    command = add_command("stream", summary, _listing(STREAM_JOBS), run=_stream)
+    command.add_argument("job", choices=STREAM_JOBS)
+    command.add_argument("inbox", help="the folder in which Parquet files arrive")
+    command.add_argument("--every", help="keep running at an interval such as '1 minute' (default: catch up and stop)")
+    command.add_argument("--max-delay", help="score and profile: forget record ids after a time such as '2 days'")
+
+    command = add_command("report", "write a query's result to reports/ as CSV", _listing(all_queries()), run=_report)
+    command.add_argument("query", choices=all_queries(), metavar="query", help="one of the names below")
     return parser
 
 

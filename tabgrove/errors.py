@@ -3,6 +3,12 @@
 from collections.abc import Sequence
 
 
+def check_choice(setting: str, value: str, choices: Sequence[str]) -> None:
+    """Raise a `ValueError` that names the setting, unless its value is one of the choices."""
+    if value not in choices:
+        raise ValueError(f"{setting} must be one of {', '.join(choices)}, not {value!r}")
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns that an operation needs."""
 

@@ -25,13 +25,13 @@ def candidate_thresholds(rows: DataFrame, names: Sequence[str], max_bins: int) -
     if not names:
         return {}
     numbers = stack_numbers(rows.select([column(name).cast("float") for name in names]), names)
-    counts = numbers.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
-    ordered = running_totals(counts, ["column_name"], [F.col("value")], {"rows": F.col("rows"), "values": F.lit(1)})
+    counts = numbers.groupBy("column_name", "value").agg(F.count("*").alias("rows"), F.lit(1).alias("levels"))
     ends_a_bin = f"running_rows * {max_bins} DIV total_rows > (running_rows - rows) * {max_bins} DIV total_rows"
-    marks = ordered.where(f"total_values <= {max_bins} OR {ends_a_bin}").select("column_name", "value")
+    is_mark = F.expr(f"total_levels <= {max_bins} OR {ends_a_bin}")
+    marks = running_totals(counts, ["column_name"], "value", ["rows", "levels"], wanted=is_mark)
 
     values = {name: [] for name in names}
-    for name, value in sorted(marks.collect()):
+    for name, value in sorted(marks.select("column_name", "value").collect()):
         values[name].append(value)
     return {name: [(low + high) / 2 for low, high in pairwise(found)] for name, found in values.items()}
 

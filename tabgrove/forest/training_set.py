@@ -11,7 +11,8 @@ from tabgrove.forest.layout import NO_FOLD
 from tabgrove.forest.space import CODES, FeatureSpace, task_count
 from tabgrove.functions.columns import column, require_columns
 from tabgrove.operators.ordered import with_rank
-from tabgrove.sources.scratch import materialize
+from tabgrove.operators.relational import digest_of
+from tabgrove.sources.scratch import materialize_measured
 
 _SAME = (CODES, "label", "fold")
 
@@ -23,24 +24,27 @@ _ROWS_PER_LOT_COST = 8
 class TrainingSet:
     """`lots` has one (codes, label, fold, lot, rows) row per lot of equal rows; `lot` is a hash that identifies it.
 
-    A large group of equal rows is cut into many lots, which spread over the tasks like any others.
+    A large group of equal rows is cut into many lots, which spread over the tasks like any others. The `digest` tells
+    whether stored results were made from the same lots.
     """
 
     space: FeatureSpace
     lots: DataFrame
+    digest: str
 
     @classmethod
     def of(cls, rows: DataFrame, space: FeatureSpace, label: str, fold: str | None = None) -> Self:
         """Count the rows that have a label, in one pass."""
-        groups = materialize(_coded(rows, space, label, fold).groupBy(*_SAME).agg(F.count("*").alias("copies")))
-        distinct, total = groups.agg(F.count("*"), F.sum("copies")).first()
+        counted = _coded(rows, space, label, fold).groupBy(*_SAME).agg(F.count("*").alias("copies"))
+        groups, (distinct, total) = materialize_measured(counted, F.count("*"), F.sum("copies"))
         if not distinct:
             raise ValueError("A forest needs at least one labelled row")
         lots = groups.withColumn("first_copy", F.expr(f"explode(sequence(0L, copies - 1, {LOT_ROWS}L))")).select(
             *_SAME, _lot(F.col("first_copy")), F.expr(f"least(copies - first_copy, {LOT_ROWS}) AS rows")
         )
         tasks = task_count(rows.sparkSession, max(distinct, total // _ROWS_PER_LOT_COST))
-        return cls(space, materialize(lots.repartition(tasks, "lot")))
+        stored, (digest,) = materialize_measured(lots.repartition(tasks, "lot"), digest_of(["lot", "rows"]))
+        return cls(space, stored, digest)
 
     def members(self) -> DataFrame:
         """One nameless row per train row, with its `lot` and its `place` there, as out-of-bag votes need them."""

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 def split_token(text: Column, separator: str, position: int) -> Column:
     """The piece at `position`, from 0, of `text` cut at a literal separator; null if there are too few pieces."""
-    if position == 0:
-        return F.substring_index(text, separator, 1)
-    return F.get(F.split(text, re.escape(separator), position + 2), position)
+    if position > 1:
+        return F.get(F.split(text, re.escape(separator), position + 2), position)
+    # `split` compiles its pattern anew for every row, so the first two pieces are found by plain searches.
+    rest = F.substr(text, F.nullif(F.instr(text, separator), F.lit(0)) + len(separator)) if position else text
+    return F.substring_index(rest, separator, 1)
 
 
 def strip_punctuation(text: Column) -> Column:

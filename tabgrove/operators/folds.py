@@ -4,28 +4,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.functions.columns import column, require_columns
-from tabgrove.operators.ordered import SLICE, totals_over_slices
+from tabgrove.functions.numeric import first_match
+from tabgrove.operators.ordered import SLICE, SLICES_PER_TASK, totals_over_slices
 from tabgrove.session import shuffle_width
 
 FOLD = "fold"
 DEFAULT_FOLDS = 5
 DEFAULT_SEED = 123
 
+# Classes times folds. Far beyond this, the label is not a class but a measurement.
+MAX_STRATA = 2000
+
 
 def stratified_folds(
     rows: DataFrame, key: str, label: str, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED, output: str = FOLD
 ) -> DataFrame:
     """Add a fold from 1 to `folds`, such that each label's row counts differ by at most one between folds.
 
-    Each class is ordered by a seeded hash of the unique `key` and dealt out in turn, so the result does not depend on
-    row order or partitioning. The leading bits of the hash cut that order into even slices, with no sampling pass.
+    Each class is ordered by a seeded hash of the unique `key` and cut into equal runs, so the result does not depend
+    on row order or partitioning. Two passes over keys and labels find the first row of each run. A row's fold then
+    follows from comparing it with those, and the table itself is never shuffled.
     """
     if folds < 2:
         raise ValueError(f"Need at least two folds, not {folds}")
     require_columns(rows, [key, label])
-    shuffled = F.xxhash64(F.lit(seed).cast("long"), column(key))
-    slice_bits = (8 * shuffle_width(rows.sparkSession)).bit_length()
-    sliced = rows.withColumn(SLICE, F.shiftright(shuffled, 64 - slice_bits))
-    dealt = totals_over_slices(sliced, [label], [shuffled, column(key)], {"dealt": F.lit(1)})
-    fold = F.pmod(F.col("running_dealt") - 1, F.lit(folds)) + 1
-    return dealt.withColumn(output, fold.cast("int")).drop("running_dealt", "total_dealt")
+    place = F.xxhash64(F.lit(seed).cast("long"), column(key))
+    placed = rows.select(column(label).alias("label"), place.alias("place"), column(key).alias("key"))
+    starts = _fold_starts(placed, folds).orderBy(F.desc(FOLD)).take(MAX_STRATA + 1)
+    if len(starts) > MAX_STRATA:
+        raise ValueError(f"Column {label} has too many classes to stratify by")
+
+    rules = []
+    for start in starts:
+        is_reached = (place > start["place"]) | ((place == start["place"]) & (column(key) >= start["key"]))
+        rules.append((column(label).eqNullSafe(start["label"]) & is_reached, start[FOLD]))
+    return rows.withColumn(output, first_match([*rules, (F.lit(True), 1)]))
+
+
+def _fold_starts(placed: DataFrame, folds: int) -> DataFrame:
+    """The first row of each class and fold. The leading bits of a hash cut its order into even slices."""
+    slice_bits = (SLICES_PER_TASK * shuffle_width(placed.sparkSession)).bit_length()
+    sliced = placed.selectExpr("*", f"shiftright(place, {64 - slice_bits}) AS {SLICE}", "1 AS rows")
+    last_fold = f"((running_rows - 1) * {folds} + total_rows) DIV total_rows"
+    fold_before = f"((running_rows - rows - 1) * {folds} + total_rows) DIV total_rows"
+    opens_fold = F.expr(f"{last_fold} > {fold_before}")
+    starts = totals_over_slices(sliced, ["label"], [F.col("place"), F.col("key")], ["rows"], wanted=opens_fold)
+    return starts.selectExpr("label", "place", "key", f"{last_fold} AS {FOLD}")

@@ -6,6 +6,7 @@ Groups are aggregated and joined back rather than windowed, so the rows of a hot
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,14 @@ from tabgrove.operators.lookup import Lookup, attach
 from tabgrove.operators.quantiles import group_quantiles
 from tabgrove.operators.relational import SPLIT, TEST, TRAIN, rows_of_split
 from tabgrove.operators.statistics import stack_text, with_whole_keys
-from tabgrove.session import map_concurrently
+from tabgrove.session import run_concurrently
 
 
 class Group:
     """What a rule of `group_transform` sees of a row's group. Each method returns a column to compute with."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows = with_whole_keys(rows, keys)
+        self._rows = rows
         self._keys = list(keys)
         self._aggregates: list[Column] = []
         self._quantiles: dict[tuple[str, Fraction], str] = {}
@@ -59,14 +60,21 @@ class Group:
     def median(self, name: str) -> Column:
         return self.quantile(name, 0.5)
 
-    def statistics(self) -> list[DataFrame]:
-        """Tables, with one row per group, of all the statistics asked for so far."""
-        tables = [self._rows.groupBy(columns(self._keys)).agg(*self._aggregates)] if self._aggregates else []
-        for (name, fraction), output in self._quantiles.items():
-            steps, parts = F.lit([fraction.numerator]), F.lit(fraction.denominator)
-            found = group_quantiles(self._rows, name, self._keys, steps, parts)
-            tables.append(found.drop("step").withColumnRenamed("quantile", output))
-        return tables
+    def lookups(self) -> list[Lookup]:
+        """Compute, side by side, all the statistics asked for so far."""
+        steps = [partial(self._quantile_lookup, *request, output) for request, output in self._quantiles.items()]
+        if self._aggregates:
+            steps.append(self._aggregate_lookup)
+        return run_concurrently(self._rows.sparkSession, *steps)
+
+    def _aggregate_lookup(self) -> Lookup:
+        table = self._rows.groupBy(columns(self._keys)).agg(F.count("*").alias("_group_size"), *self._aggregates)
+        return Lookup.of_groups(table, self._keys, "_group_size")
+
+    def _quantile_lookup(self, name: str, fraction: Fraction, output: str) -> Lookup:
+        steps, parts = F.lit([fraction.numerator]), F.lit(fraction.denominator)
+        found = group_quantiles(with_whole_keys(self._rows, self._keys), name, self._keys, steps, parts)
+        return Lookup.build(found.drop("step").withColumnRenamed("quantile", output), self._keys)
 
 
 def group_transform(rows: DataFrame, keys: Sequence[str], output: str, rule: Callable[[Group], Column]) -> DataFrame:
@@ -77,7 +85,7 @@ def group_transform(rows: DataFrame, keys: Sequence[str], output: str, rule: Cal
     require_columns(rows, keys)
     group = Group(rows, keys)
     result = rule(group)
-    lookups = map_concurrently(rows.sparkSession, lambda table: Lookup.build(table, keys), group.statistics())
+    lookups = group.lookups()
     helpers = [name for lookup in lookups for name in lookup.values]
     return attach(rows, *lookups).withColumn(output, result).drop(*helpers)
 
@@ -127,20 +135,20 @@ def group_outcome_rates(rows: DataFrame, keys: Sequence[RateKey], label: str) ->
     def rates_of(key: RateKey) -> Lookup:
         size = F.avg(F.when(in_train, present(rows, key.size))) if key.size else F.count("*")
         eligible = F.bool_or(F.col(SPLIT) == TEST) & (size > 1)
-        table = (
-            with_whole_keys(rows, [key.name])
-            .groupBy(column(key.name))
-            .agg(
-                F.count("*").alias(f"{key.name}_frequency"),
-                F.when(eligible, F.avg(F.when(in_train, column(label)))).alias(f"{key.name}_rate"),
-            )
+        frequency = f"{key.name}_frequency"
+        table = rows.groupBy(column(key.name)).agg(
+            F.count("*").alias(frequency),
+            F.when(eligible, F.avg(F.when(in_train, column(label)))).alias(f"{key.name}_rate"),
         )
-        return Lookup.build(table, [key.name])
+        # A row that is alone in its group needs no entry: its frequency is 1, and it has no rate.
+        return Lookup.of_groups(table.where(column(frequency) > 1), [key.name], frequency)
 
-    prior = rows_of_split(rows, TRAIN).agg(F.avg(column(label))).first()[0]
+    overall = rows_of_split(rows, TRAIN).agg(F.avg(column(label)))
+    (prior,), *lookups = run_concurrently(rows.sparkSession, overall.first, *(partial(rates_of, key) for key in keys))
     filled = {}
     for key in keys:
-        rate = column(f"{key.name}_rate")
+        frequency, rate = column(f"{key.name}_frequency"), column(f"{key.name}_rate")
+        filled[f"{key.name}_frequency"] = F.when(column(key.name).isNotNull(), F.coalesce(frequency, F.lit(1)))
         filled[f"{key.name}_rate"] = F.coalesce(rate, F.lit(prior))
         filled[f"{key.name}_flag"] = rate.isNotNull().cast("int")
-    return attach(rows, *map_concurrently(rows.sparkSession, rates_of, keys)).withColumns(filled)
+    return attach(rows, *lookups).withColumns(filled)

@@ -3,15 +3,41 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from functools import reduce
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType
 
-from tabgrove.functions.columns import column, columns, require_columns
+from tabgrove.functions.columns import column, columns, quoted, require_columns
 from tabgrove.session import broadcast_limit, shuffle_width
-from tabgrove.sources.scratch import materialize
+from tabgrove.sources.scratch import materialize_measured
+
+# The largest share of a lookup that one task holds as a hash table. Beyond it the join sorts, which can spill.
+HASH_TABLE_BYTES = 2**26
+
+_MAX_HOT_KEYS = 50_000
+_PROBED_SHARE = 0.01
+_TINY_BYTES = 2**16
+
+# A key bitmap has at most 2^20 words of 64 bits, however many keys it stands for.
+_BITMAP_WORD_BITS = 20
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Hashes of the keys that exceed half of a task's fair share, and the number of tasks to spread each over."""
+
+    hashes: Sequence[int] = ()
+    ways: int = 1
+
+    @classmethod
+    def among(cls, counts: DataFrame, key_hash: Column, rows: Column, total_rows: int | None) -> Self:
+        """The hot keys in a table with one row per key. By their definition they are fewer than twice the tasks."""
+        shares = min(2 * shuffle_width(counts.sparkSession), _MAX_HOT_KEYS)
+        hot = dict(counts.where(rows > (total_rows or 0) / shares).select(key_hash, rows).collect())
+        return cls(list(hot), math.ceil(2 * shares * max(hot.values()) / total_rows)) if hot else cls()
 
 
 @dataclass(frozen=True)
@@ -22,12 +48,25 @@ class Lookup:
     keys: list[str]
     size_bytes: int
     null_is_key: bool = False
+    hot_keys: HotKeys | None = None
 
     @classmethod
     def build(cls, table: DataFrame, keys: Sequence[str], null_is_key: bool = False) -> Self:
         """Compute `table` once, so that using the lookup never reads its source again."""
-        stored = materialize(table)
-        return cls(stored, list(keys), stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0, null_is_key)
+        stored, (size,) = materialize_measured(table, _total_bytes(table))
+        return cls(stored, list(keys), size, null_is_key)
+
+    @classmethod
+    def of_groups(cls, table: DataFrame, keys: Sequence[str], group_size: str) -> Self:
+        """`build` for aggregates of the very rows that they will be attached to.
+
+        The column `group_size` then tells which keys are hot, which saves `attach` a pass over those rows.
+        """
+        stored, (size, total_rows) = materialize_measured(table, _total_bytes(table), F.sum(column(group_size)))
+        lookup = cls(stored, list(keys), size)
+        if lookup.join_strategy(table.sparkSession) == "broadcast":
+            return lookup
+        return replace(lookup, hot_keys=HotKeys.among(stored, _key_hash(lookup, keys), column(group_size), total_rows))
 
     @property
     def values(self) -> list[str]:
@@ -38,12 +77,11 @@ class Lookup:
         """The same lookup with other names for its columns."""
         return replace(self, table=self.table.withColumnsRenamed(names), keys=[names.get(k, k) for k in self.keys])
 
-
-class HotKeys(NamedTuple):
-    """Hashes of the keys that would overload a task, and the number of tasks to spread each over."""
-
-    hashes: list[int]
-    ways: int
+    def join_strategy(self, spark: SparkSession) -> str:
+        """The hint for the cheapest kind of join that the lookup's size allows."""
+        if self.size_bytes <= broadcast_limit(spark):
+            return "broadcast"
+        return "shuffle_hash" if self.size_bytes <= HASH_TABLE_BYTES * shuffle_width(spark) else "merge"
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -52,17 +90,14 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     A lookup within the session's broadcast limit is broadcast. A larger one is joined by shuffle, after one pass over
     the keys of `rows` that finds the hot keys of all such lookups; the rows of a hot key are spread over many tasks.
     """
+    if not lookups:
+        return rows
     require_columns(rows, [key for lookup in lookups for key in lookup.keys])
-    limit = broadcast_limit(rows.sparkSession)
-    large = [lookup for lookup in lookups if lookup.size_bytes > limit]
-    small = [lookup for lookup in lookups if lookup.size_bytes <= limit]
-
-    joined = rows
-    for lookup, hot in zip(large, find_hot_keys(rows, large)):
-        joined = _salted_join(joined, lookup, hot)
-    for lookup in small:
-        entries, matches = _entries_and_matches(lookup)
-        joined = joined.join(F.broadcast(entries), matches, "left").drop(*_entry_keys(lookup))
+    strategies = [lookup.join_strategy(rows.sparkSession) for lookup in lookups]
+    large = [lookup for lookup, strategy in zip(lookups, strategies) if strategy != "broadcast"]
+    small = [lookup for lookup, strategy in zip(lookups, strategies) if strategy == "broadcast"]
+
+    joined = reduce(_broadcast_join, small, reduce(_salted_join, _with_hot_keys(rows, large), rows))
     order = [*rows.columns, *(name for lookup in lookups for name in lookup.values)]
     return joined if joined.columns == order else joined.select(columns(order))
 
@@ -84,29 +119,53 @@ def semi_join_keys(rows: DataFrame, members: DataFrame, keys: Sequence[str]) ->
     return membership_flag(rows, members, keys, "_member").where(F.col("_member") == 1).drop("_member")
 
 
-def find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[HotKeys]:
-    """For each lookup, the keys of `rows` that exceed half of a task's fair share.
+def rows_with_keys(rows: DataFrame, wanted: Lookup) -> DataFrame:
+    """Those rows of a large table with few rows per key whose key is `wanted`, without shuffling the others.
 
-    A frequent-items sketch of fixed size finds them without shuffling any rows. They decide only where rows are
-    joined, never the result, so the error of the sketch is harmless.
+    Keys too many to broadcast are first hashed into a bitmap of fixed size. It turns most other rows away as they
+    are read, and an exact join sorts out the rest.
     """
-    if not lookups or rows.isStreaming:
-        return [HotKeys([], 1) for _ in lookups]
-    most = min(2 * shuffle_width(rows.sparkSession), 50_000)
-    hashed = rows.select([_key_hash(lookup, lookup.keys).alias(f"hash_{n}") for n, lookup in enumerate(lookups)])
-    sketches = [F.expr(f"approx_top_k({name}, {most}, {16 * most})") for name in hashed.columns]
-    total, *frequent = hashed.agg(F.count("*"), *sketches).first()
-
-    found = []
-    for items in frequent:
-        hot = {item: count for item, count in items if count * most > total}
-        ways = math.ceil(2 * most * max(hot.values()) / total) if hot else 1
-        found.append(HotKeys(list(hot), ways))
-    return found
-
-
-def _salted_join(rows: DataFrame, lookup: Lookup, hot: HotKeys) -> DataFrame:
+    entries, matches = _entries_and_matches(wanted)
+    strategy = wanted.join_strategy(rows.sparkSession)
+    if strategy != "broadcast":
+        key_hash = _key_hash(wanted, wanted.keys)
+        word = F.shiftrightunsigned(key_hash, 64 - _BITMAP_WORD_BITS)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+        bitmap = wanted.table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        rows = rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return rows.join(entries.hint(strategy), matches, "left_semi")
+
+
+def _with_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[Lookup]:
+    """The lookups, each knowing its hot keys in `rows`.
+
+    A hot key stands out among random probes of the rows. It decides only where rows are joined, never the result.
+    """
+    known = [lookup for lookup in lookups if lookup.hot_keys]
+    unknown = [lookup for lookup in lookups if not lookup.hot_keys]
+    if not unknown or rows.isStreaming:
+        return known + [replace(lookup, hot_keys=HotKeys()) for lookup in unknown]
+    hashes = F.posexplode(F.array(*(_key_hash(lookup, lookup.keys) for lookup in unknown))).alias("lookup_no", "hash")
+    probed = rows.sample(_PROBED_SHARE, seed=0).select(hashes).groupBy("lookup_no", "hash").count()
+    counts, (probes,) = materialize_measured(probed, F.expr("sum(IF(lookup_no = 0, count, 0))"))
+    for number, lookup in enumerate(unknown):
+        own = counts.where(F.col("lookup_no") == number)
+        known.append(replace(lookup, hot_keys=HotKeys.among(own, F.col("hash"), F.col("count"), probes)))
+    return known
+
+
+def _broadcast_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    entries, matches = _entries_and_matches(lookup)
+    if lookup.size_bytes <= _TINY_BYTES:
+        # This removes nothing, but proves the keys unique: Catalyst then drops the join where no value is used.
+        entries = entries.coalesce(1).dropDuplicates(_entry_keys(lookup))
+    return rows.join(F.broadcast(entries), matches, "left").drop(*_entry_keys(lookup))
+
+
+def _salted_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     entries, matches = _entries_and_matches(lookup)
+    hot = lookup.hot_keys
     if hot.hashes:
         # The salt comes from the row's content, so a task that is run again sends each row to the same place.
         content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
@@ -115,7 +174,8 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot: HotKeys) -> DataFrame:
         last_copy = F.when(_key_hash(lookup, _entry_keys(lookup)).isin(hot.hashes), hot.ways - 1).otherwise(0)
         entries = entries.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))
         matches.append(F.col("_salt") == F.col("_copy"))
-    return rows.join(entries, matches, "left").drop("_salt", "_copy", *_entry_keys(lookup))
+    hinted = entries.hint(lookup.join_strategy(rows.sparkSession))
+    return rows.join(hinted, matches, "left").drop("_salt", "_copy", *_entry_keys(lookup))
 
 
 def _entry_keys(lookup: Lookup) -> list[str]:
@@ -137,11 +197,11 @@ def _key_hash(lookup: Lookup, names: Sequence[str]) -> Column:
     return F.xxhash64(*(column(name).try_cast(data_type) for name, data_type in zip(names, types)))
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    """Roughly the size of a row in a broadcast table: eight bytes a field, plus whatever has no fixed width."""
-    size = F.lit(8 * (len(table.columns) + 2)).cast("long")
+def _total_bytes(table: DataFrame) -> Column:
+    """Roughly the size of the table as a hash table: eight bytes a field, plus whatever has no fixed width."""
+    sizes = [str(8 * (len(table.columns) + 2))]
     for field in table.schema:
         if not isinstance(field.dataType, NumericType):
-            text_bytes = F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
-            size += text_bytes if isinstance(field.dataType, AtomicType) else 4 * text_bytes
-    return size
+            factor = 1 if isinstance(field.dataType, AtomicType) else 4
+            sizes.append(f"{factor}L * coalesce(octet_length(string({quoted(field.name)})), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")

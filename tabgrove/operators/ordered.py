@@ -4,63 +4,131 @@ A window partitioned by group sorts each group in one task. Here the sort order
 inside each slice, and the totals of earlier slices are carried over from a table with one row per group and slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabgrove.functions.columns import columns, quoted
-from tabgrove.sources.scratch import materialize
+from tabgrove.functions.columns import column, columns, quoted
+from tabgrove.operators.bins import with_bins
+from tabgrove.operators.lookup import Lookup
+from tabgrove.session import broadcast_limit, shuffle_width
+from tabgrove.sources.scratch import materialize_measured
 
 SLICE = "_slice"
 
+# Slices are dealt to tasks by hash, so it takes many per task to load the tasks evenly.
+SLICES_PER_TASK = 32
+
+# A table with no more rows than this makes a single slice, if the session would also broadcast as much.
+SINGLE_SLICE_ROWS = 100_000
+_ROW_BYTES = 100
+
+_PROBES_PER_SLICE = 8
+_MAX_SLICES = 2**16
+
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], weights: Mapping[str, Column]
+    rows: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    weights: Sequence[str],
+    descending: bool = False,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """For each weight add `running_<name>`, its sum up to and including the row, and `total_<name>`, the group's sum.
 
-    `order` must tell the rows of a group apart, so aggregate ties first. The slices are Spark's range partitions. Their
-    boundaries are sampled anew whenever a plan runs, so the sliced rows are stored to give all readers the same ones.
+    The rows are ordered by the number column `value`, which must be present and tell the rows of a group apart, so
+    aggregate ties first. `wanted` keeps some of the rows, as in `totals_over_slices`.
     """
-    sliced = materialize(rows.repartitionByRange(*columns(groups), *order).withColumn(SLICE, F.spark_partition_id()))
-    if sliced.rdd.getNumPartitions() == 1:
-        # Spark found the rows few enough for one slice. Telling the planner so saves it every further shuffle.
-        sliced = sliced.coalesce(1)
-    return totals_over_slices(sliced, groups, order, weights)
+    stored, (count,) = materialize_measured(rows, F.count("*"))
+    position = -column(value) if descending else column(value)
+    if _fits_one_slice(rows.sparkSession, count):
+        return _window_totals(stored.coalesce(1), groups, [position], weights, wanted)
+    # As in Spark's own range partitioning, random probes place the borders. They move work, never a result.
+    slices = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_SLICES)
+    share = min(1.0, _PROBES_PER_SLICE * slices / max(count, 1))
+    probes = stored.select(position.cast("double")).sample(share, seed=0).collect()
+    borders = sorted({probe for (probe,) in probes})[1:-1:_PROBES_PER_SLICE]
+    sliced = with_bins(stored, {SLICE: (position, borders)}, right_closed=False)
+    return totals_over_slices(sliced, groups, [position], weights, wanted)
+
+
+def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], output: str) -> DataFrame:
+    """Number the rows of each group from 1, in an order of any type that tells them apart.
+
+    The slices are Spark's range partitions. Their borders are drawn anew whenever a plan runs, so the sliced rows are
+    stored to give all readers the same ones.
+    """
+    ranged = rows.repartitionByRange(*columns(groups), *order).withColumn(SLICE, F.spark_partition_id())
+    stored, (count,) = materialize_measured(ranged, F.count("*"))
+    sliced = stored.withColumn("_row", F.lit(1))
+    if _fits_one_slice(rows.sparkSession, count):
+        ranked = _window_totals(sliced.coalesce(1), groups, order, ["_row"])
+    else:
+        ranked = totals_over_slices(sliced, groups, order, ["_row"])
+    return ranked.select(*columns(rows.columns), F.col("running__row").alias(output))
 
 
 def totals_over_slices(
-    sliced: DataFrame, groups: Sequence[str], order: Sequence[Column], weights: Mapping[str, Column]
+    sliced: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    weights: Sequence[str],
+    wanted: Column | None = None,
 ) -> DataFrame:
-    """`running_totals` for rows with a `SLICE` number that never falls along the order of a group."""
-    # One struct key lets the window and the join share a shuffle, and makes null a group like any other.
-    parts = sliced.withColumn("_part", F.struct(*columns([*groups, SLICE])))
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    whole_group = f"PARTITION BY {', '.join(f'_part.{quoted(name)}' for name in groups)}" if groups else ""
-    earlier = f"{whole_group} ORDER BY _part.{SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    carried = (
-        parts.groupBy("_part")
-        .agg(*(F.sum(weight).alias(f"_sum_{name}") for name, weight in weights.items()))
-        .selectExpr(
-            "_part",
-            *(f"coalesce(sum(_sum_{name}) OVER ({earlier}), 0) AS _before_{name}" for name in weights),
-            *(f"sum(_sum_{name}) OVER ({whole_group}) AS total_{name}" for name in weights),
-        )
+    """`running_totals` for rows with a `SLICE` number that never falls along the `order` of a group.
+
+    `wanted` is a condition on the groups, the weights and their totals. Where it holds for a row, it must also hold
+    for the row's slice taken as one row. The other slices are then neither shuffled nor sorted, so finding a few
+    positions in a group costs little more than reading it.
+    """
+    keys = columns([SLICE, *groups])
+    sums = sliced.groupBy(keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
+    per_slice = _window_totals(sums, groups, [F.col(SLICE)], weights, wanted).select(
+        F.struct(*keys).alias("_part"),
+        *(F.expr(f"running_{name} - {name} AS _before_{name}") for name in weights),
+        *(f"total_{name}" for name in weights),
     )
-    return (
-        parts.withColumns({f"running_{name}": F.sum(weight).over(so_far) for name, weight in weights.items()})
-        .join(carried.hint("merge"), "_part")
-        .selectExpr(
-            *(quoted(name) for name in sliced.columns if name != SLICE),
-            *(f"running_{name} + _before_{name} AS running_{name}" for name in weights),
-            *(f"total_{name}" for name in weights),
-        )
+    lookup = Lookup.build(per_slice, ["_part"])
+    strategy = lookup.join_strategy(sliced.sparkSession)
+    carried = lookup.table.hint(strategy)
+
+    def summed(rows: DataFrame, *partition: Column) -> DataFrame:
+        so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in weights})
+
+    # A struct key makes null a group like any other. Without a broadcast, the window and the join share its shuffle.
+    if strategy == "broadcast":
+        needed = sliced if wanted is None else sliced.join(carried, F.struct(*keys) == F.col("_part"), "left_semi")
+        parts = summed(needed, *keys).withColumn("_part", F.struct(*keys))
+    else:
+        parts = summed(sliced.withColumn("_part", F.struct(*keys)), F.col("_part"))
+    totals = parts.join(carried, "_part").selectExpr(
+        *(quoted(name) for name in sliced.columns if name != SLICE),
+        *(f"running_{name} + _before_{name} AS running_{name}" for name in weights),
+        *(f"total_{name}" for name in weights),
     )
+    return totals if wanted is None else totals.where(wanted)
 
 
-def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], output: str) -> DataFrame:
-    """Number the rows of each group from 1, in an order that tells them apart."""
-    ranked = running_totals(rows, groups, order, {"rank": F.lit(1)})
-    return ranked.withColumnRenamed("running_rank", output).drop("total_rank")
+def _fits_one_slice(spark: SparkSession, rows: int) -> bool:
+    return rows <= SINGLE_SLICE_ROWS and rows * _ROW_BYTES <= broadcast_limit(spark)
+
+
+def _window_totals(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    weights: Sequence[str],
+    wanted: Column | None = None,
+) -> DataFrame:
+    """Running totals by a plain window, for groups whose size has a known bound."""
+    ordered = Window.partitionBy(*(columns(groups) or [F.lit(0)])).orderBy(*order)
+    so_far, whole = (ordered.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    totals = rows.select(
+        "*",
+        *(F.sum(name).over(so_far).alias(f"running_{name}") for name in weights),
+        *(F.sum(name).over(whole).alias(f"total_{name}") for name in weights),
+    )
+    return totals if wanted is None else totals.where(wanted)

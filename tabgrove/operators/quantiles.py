@@ -1,7 +1,7 @@
 """Exact quantiles, with linear interpolation, of groups of any size.
 
 Spark's `percentile` gathers all distinct values of a group in one task. Here equal values are counted first, the
-counts are summed in order across many tasks, and only the values at the wanted positions are kept.
+counts are summed per slice of the value range, and only the slices that hold a wanted position are sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -34,20 +34,23 @@ def group_quantiles(rows: DataFrame, value: str, groups: Sequence[str], steps: C
         .groupBy(*columns(groups), "_value")
         .agg(F.count("*").alias("_rows"))
     )
+    # A value matters if a multiple of (total - 1) / parts lies less than one position away from its rows.
+    gap = F.expr("greatest(total__rows - 1, 1)")
+    is_near = F.pmod(F.col("running__rows") * parts - 1, gap) < (F.col("_rows") + 1) * parts
     positions = (
-        running_totals(counts, groups, [F.col("_value")], {"rows": F.col("_rows")})
+        running_totals(counts, groups, "_value", ["_rows"], wanted=is_near)
         .select("*", parts.alias("_parts"), F.explode(steps).alias("step"))
         .selectExpr(
             "*",
-            "step * (total_rows - 1) DIV _parts AS _below",
-            "(step * (total_rows - 1) + _parts - 1) DIV _parts AS _above",
+            "step * (total__rows - 1) DIV _parts AS _below",
+            "(step * (total__rows - 1) + _parts - 1) DIV _parts AS _above",
         )
-        .where("_below < running_rows AND _above >= running_rows - _rows")
+        .where("_below < running__rows AND _above >= running__rows - _rows")
     )
     neighbours = positions.groupBy(*columns(groups), "step").agg(
         F.min("_value").alias("_low"),
         F.max("_value").alias("_high"),
-        F.expr("max((step * (total_rows - 1) - _below * _parts) / _parts) AS _share"),
+        F.expr("max((step * (total__rows - 1) - _below * _parts) / _parts) AS _share"),
     )
     between = F.expr("IF(_low = _high, _low, _low * (1 - _share) + _high * _share)")
     return neighbours.select(*columns(groups), "step", between.alias("quantile"))

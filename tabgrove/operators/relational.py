@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabgrove.functions.columns import column, columns, require_columns
+from tabgrove.functions.columns import column, columns, quoted, require_columns
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
 
@@ -46,11 +46,11 @@ def keys_first(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if order == rows.columns else rows.select(columns(order))
 
 
-def same_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join of two tables with few rows per key, where null matches null."""
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Anti join of two tables with few rows per key, where null matches null."""
     renamed = others.select([column(key).alias(f"_other_{number}") for number, key in enumerate(keys)])
     matches = [column(key).eqNullSafe(F.col(other)) for key, other in zip(keys, renamed.columns)]
-    return rows.join(renamed, matches, how)
+    return rows.join(renamed, matches, "left_anti")
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -69,9 +69,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def digest_of(names: Sequence[str]) -> Column:
+    """Aggregate: a short text that changes when the named columns do, whatever the rows' order or partitioning."""
+    values = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in names)
+    return F.expr(f"concat_ws(':', count(*), sum(CAST(xxhash64({values}) AS DECIMAL(20, 0))))")
+
+
 def content_digest(rows: DataFrame) -> str:
-    """A short text that changes when the rows do, whatever their order or partitioning."""
-    values = columns(rows.columns)
-    row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
-    count, total = rows.agg(F.count("*"), F.sum(row_hash)).first()
-    return f"{count}:{total}"
+    """The `digest_of` a whole table."""
+    return rows.agg(digest_of(rows.columns)).first()[0]

@@ -14,6 +14,7 @@ from tabgrove.functions.columns import column, columns, require_columns
 from tabgrove.functions.missing import present
 from tabgrove.functions.numeric import threshold_predict
 from tabgrove.operators.ordered import running_totals
+from tabgrove.operators.sketches import for_sketching
 
 GRID_POINTS = 100
 
@@ -47,8 +48,8 @@ def roc_steps(rows: DataFrame, groups: Sequence[str], label: str, score: str) ->
 
 def steps_of_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """`roc_steps` for rows that already hold the `positives` and `negatives` of each group and `threshold`."""
-    weights = {"positives": F.col("positives"), "negatives": F.col("negatives"), "points": F.lit(1)}
-    return running_totals(counts, groups, [F.desc("threshold")], weights)
+    points = counts.withColumn("points", F.lit(1))
+    return running_totals(points, groups, "threshold", ["positives", "negatives", "points"], descending=True)
 
 
 def roc_points(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -155,7 +156,7 @@ def approx_areas(rows: DataFrame, groups: Sequence[str], label: str, score: str,
         return F.expr(f"percentile_approx(IF({condition}, threshold, NULL), array({fractions}), {4 * size})")
 
     summaries = (
-        _scored(rows, groups, label, score)
+        for_sketching(_scored(rows, groups, label, score))
         .groupBy(columns(groups))
         .agg(
             F.expr("count_if(is_positive) AS positives"),

@@ -17,7 +17,7 @@ from tabgrove.operators.groups import RateKey, group_outcome_rates
 from tabgrove.operators.relational import SPLIT, TEST, TRAIN, rows_of_split
 from tabgrove.plans.cleaning import CLEAN_SCHEMA
 from tabgrove.session import run_concurrently
-from tabgrove.sources.scratch import materialize
+from tabgrove.sources.scratch import materialize_columns
 from tabgrove.sources.tables import ID, LABEL
 from tabgrove.stages import MatrixEncoder, MatrixModel, QuantileCut
 
@@ -107,7 +107,7 @@ def encode_features(derived: DataFrame) -> Matrix:
 
     A class or bin found only in test fails the job; a category found only there gives zeros and a warning.
     """
-    rows = materialize(derived.withColumnsRenamed({f"{name}_bin": name for name in QUANTILE_BINS}))
+    rows = materialize_columns(derived.withColumnsRenamed({f"{name}_bin": name for name in QUANTILE_BINS}))
     encoder = MatrixEncoder(ordinal=ORDINAL_FEATURES, one_hot=ONE_HOT_FEATURES, trailing=GROUP_FEATURES)
     model = encoder.fit(rows_of_split(rows, TRAIN))
     encoded = model.transform(rows)

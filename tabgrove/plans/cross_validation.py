@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tabgrove.forest import FeatureSpace, ForestModel, ForestSettings, TrainingSet, grow_without_folds, trees_per_pass
 from tabgrove.forest.model import oob_hit, oob_probability
+from tabgrove.forest.space import CODES
 from tabgrove.functions.numeric import row_mean, threshold_predict
 from tabgrove.operators import roc
 from tabgrove.operators.ensemble import rank_by_mean, unpivot_folds
 from tabgrove.operators.folds import DEFAULT_FOLDS, DEFAULT_SEED, FOLD, stratified_folds
-from tabgrove.operators.relational import TEST, TRAIN, content_digest, rows_of_split, small_table
+from tabgrove.operators.relational import TEST, TRAIN, digest_of, rows_of_split, small_table
 from tabgrove.plans.combined_recipe import Matrix
 from tabgrove.session import run_concurrently
 from tabgrove.sources.journal import Journal
-from tabgrove.sources.scratch import materialize
+from tabgrove.sources.scratch import materialize, materialize_measured
 from tabgrove.sources.tables import ID, LABEL
 
 _METRICS = {
@@ -94,14 +95,16 @@ class CrossValidation:
         return [f"fold_{fold[FOLD]}" for fold in self._folds()]
 
     def _vote_table(self) -> DataFrame:
-        tables = map(self.journal.spark.read.parquet, self._paths("test_votes"))
+        tables = []
+        for entry, path in zip(self.entries, self._paths("test_votes")):
+            votes = ", ".join(f"fold_{fold[FOLD]} double" for fold in entry["folds"])
+            tables.append(self.journal.spark.read.schema(f"{ID} bigint, {votes}").parquet(path))
         return reduce(lambda left, right: left.join(right, ID), tables)
 
 
 def run_identity(*parts: object) -> str:
-    """What stored results must match to be reused: a digest of the given tables and settings."""
-    described = [content_digest(part) if isinstance(part, DataFrame) else part for part in parts]
-    return hashlib.sha256(repr(described).encode()).hexdigest()
+    """What stored results must match to be reused: a hash of the given digests and settings."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()
 
 
 def cross_validate(
@@ -119,14 +122,18 @@ def cross_validate(
     """
     spark = matrix.rows.sparkSession
     labelled = rows_of_split(matrix.rows, TRAIN)
-    space = FeatureSpace.learn(labelled, matrix.model.features, settings.max_bins)
-    train, test = run_concurrently(
+    space, folded = run_concurrently(
         spark,
-        lambda: TrainingSet.of(stratified_folds(labelled, ID, LABEL, folds, seed), space, LABEL, FOLD),
-        lambda: materialize(space.clustered(rows_of_split(matrix.rows, TEST), ID)),
+        lambda: FeatureSpace.learn(labelled, matrix.model.features, settings.max_bins),
+        lambda: stratified_folds(labelled, ID, LABEL, folds, seed),
+    )
+    train, (test, test_digest) = run_concurrently(
+        spark,
+        lambda: TrainingSet.of(folded, space, LABEL, FOLD),
+        lambda: materialize_measured(space.clustered(rows_of_split(matrix.rows, TEST), ID), digest_of([ID, CODES])),
     )
     journal = Journal(spark, run_dir)
-    identity = run_identity(train.lots, test, matrix.model.feature_names, settings, folds)
+    identity = run_identity(train.digest, test_digest, matrix.model.feature_names, settings, folds)
 
     done = {fold[FOLD] for entry in journal.matching(identity=identity) for fold in entry["folds"]}
     pending = [fold for fold in range(1, folds + 1) if fold not in done]

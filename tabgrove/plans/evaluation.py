@@ -70,7 +70,7 @@ def grow_until_settled(
     train = _training_set(matrix, settings)
     journal = Journal(spark, run_dir)
     identity = run_identity(
-        train.lots, train.space.thresholds, matrix.model.feature_names, settings, trees_per_step, tolerance
+        train.digest, train.space.thresholds, matrix.model.feature_names, settings, trees_per_step, tolerance
     )
     history = journal.matching(identity=identity)
     parts = [ForestModel.read().session(spark).load(journal.path(entry["name"])) for entry in history]
@@ -97,8 +97,7 @@ def out_of_fold_scores(
     train: DataFrame, settings: ForestSettings = ForestSettings(), folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Score every train row with a fitted recipe and a forest that were learned from the other folds alone."""
-    folded = materialize(stratified_folds(train.drop("ticket"), ID, LABEL, folds, seed))
-    return score_folds(folded, settings, folds)
+    return score_folds(stratified_folds(train, ID, LABEL, folds, seed), settings, folds)
 
 
 def score_folds(folded: DataFrame, settings: ForestSettings, folds: int) -> DataFrame:

@@ -15,7 +15,7 @@ from tabgrove.plans.cleaning import deck_stage, fit_imputers
 from tabgrove.plans.combined_recipe import ONE_HOT_FEATURES, ORDINAL_FEATURES, QUANTILE_BINS
 from tabgrove.session import run_concurrently
 from tabgrove.sources.journal import Journal
-from tabgrove.sources.scratch import materialize
+from tabgrove.sources.scratch import materialize_columns
 from tabgrove.sources.tables import ID, LABEL, TRAIN_SCHEMA
 from tabgrove.stages import FunctionTransformer, MatrixEncoder, MatrixModel, QuantileBinner, Stage, TargetEncoder
 
@@ -62,12 +62,12 @@ def fit_recipe(train: DataFrame, on_unseen: str = "null") -> tuple[FittedRecipe,
         return [*imputers.stages, QuantileBinner(QUANTILE_BINS, suffix="").fit(imputers.transform(rows))]
 
     def learn_families() -> tuple[Transformer, DataFrame]:
-        folded = materialize(stratified_folds(rows, ID, LABEL, output=CODE_FOLD))
+        folded = stratified_folds(rows, ID, LABEL, output=CODE_FOLD)
         return TargetEncoder("family", LABEL, output="family", fold=CODE_FOLD).fit(folded), folded
 
     number_stages, (family_stage, folded) = run_concurrently(train.sparkSession, learn_numbers, learn_families)
     stages = [*number_stages, family_stage]
-    prepared = materialize(PipelineModel(stages).transform(folded).drop("sibsp", "parch"))
+    prepared = materialize_columns(PipelineModel(stages).transform(folded).drop("sibsp", "parch"))
     matrix = MatrixEncoder(["family"], ORDINAL_FEATURES, ONE_HOT_FEATURES, on_unseen=on_unseen).fit(prepared)
     return FittedRecipe(stages, matrix), matrix.transform(prepared)
 

@@ -1,7 +1,7 @@
 """The cleaning and feature jobs over a data directory, which hand their work on as CSV folders.
 
     raw/train, raw/test      CSV files in a folder, or single files named train.csv and test.csv
-    interim/                 all_clean, train_clean, test_clean and the quarantine of rejected lines
+    interim/                 all_clean, train_clean, test_clean and each split's quarantine of rejected lines
     processed/               X_train, X_test and y_train
 """
 
@@ -29,7 +29,7 @@ from tabgrove.session import map_concurrently, run_concurrently
 from tabgrove.sources import csv_lines, files, tables
 from tabgrove.sources.csv_tables import read_csv, read_csv_text, write_csv, write_split_csv
 from tabgrove.sources.journal import Journal
-from tabgrove.sources.scratch import materialize
+from tabgrove.sources.scratch import materialize_columns, materialize_measured
 from tabgrove.sources.tables import ID, LABEL
 
 logger = logging.getLogger(__name__)
@@ -67,19 +67,36 @@ def restore_raw_files(lines: DataFrame, data_dir: str) -> None:
     map_concurrently(lines.sparkSession, write, (TRAIN, TEST))
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed passengers of the raw train and test files, stacked. Rejected lines are written to the quarantine."""
-    lines = stack_splits(*(csv_lines.read_lines(spark, _raw_path(spark, data_dir, split)) for split in (TRAIN, TEST)))
+def read_raw(spark: SparkSession, data_dir: str, splits: Sequence[str] = (TRAIN, TEST)) -> DataFrame:
+    """The typed passengers of the splits' raw files, stacked. Rejected lines are written to each split's quarantine."""
+    lines = tagged_union({split: csv_lines.read_lines(spark, _raw_path(spark, data_dir, split)) for split in splits})
     classified = csv_lines.classify_lines(lines)
     is_rejected = F.col("status") == csv_lines.REJECTED
-    parsed = materialize(classified.withColumns({n: F.when(is_rejected, F.col(n)) for n in ("file_name", "line_text")}))
-    write_csv(csv_lines.rejected_lines(parsed, keep=[SPLIT, "file_name"]), f"{data_dir}/{QUARANTINE}")
+    slimmed = {name: F.when(is_rejected, F.col(name)) for name in ("file_name", "line_text")}
+    parsed, (total, rejected, foreign_headers) = materialize_measured(
+        classified.withColumns({"is_foreign": csv_lines.is_foreign_header(), **slimmed}),
+        F.count("*"),
+        F.count(F.when(is_rejected, 1)),
+        F.count(F.when(F.col("is_foreign"), 1)),
+        columnar=True,
+    )
+    logger.info("Read %s raw lines, of which %s go to %s", total, rejected, QUARANTINE)
+    if foreign_headers:
+        logger.warning("%s raw headers differ from the declared columns, which are read by position", foreign_headers)
+
+    def set_aside(split: str) -> None:
+        bad_lines = csv_lines.rejected_lines(rows_of_split(parsed, split), keep=[SPLIT, "file_name"])
+        write_csv(bad_lines, f"{data_dir}/{QUARANTINE}/{split}")
+
+    map_concurrently(spark, set_aside, splits)
     return csv_lines.accepted_records(parsed)
 
 
-def read_input(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
-    """The passengers of both splits: from the typed Parquet tables in `tables_dir` if given, else from the raw files."""
-    return tables.read_passengers(spark, tables_dir) if tables_dir else read_raw(spark, data_dir)
+def read_input(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, splits: Sequence[str] = (TRAIN, TEST)
+) -> DataFrame:
+    """The splits' passengers: from the typed Parquet tables in `tables_dir` if given, else from the raw files."""
+    return tables.read_passengers(spark, tables_dir, splits) if tables_dir else read_raw(spark, data_dir, splits)
 
 
 def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +115,7 @@ def run_cleaning(spark: SparkSession, data_dir: str | None = None, tables_dir: s
 def run_features(spark: SparkSession, data_dir: str | None = None) -> Matrix:
     """Turn the cleaned passengers into the standardized train and test matrices, and the labels."""
     data_dir = resolve_data_dir(spark, data_dir)
-    matrix = combined_matrix(materialize(read_cleaned(spark, data_dir)))
+    matrix = combined_matrix(materialize_columns(read_cleaned(spark, data_dir)))
     write_matrices(matrix, data_dir)
     return matrix
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tabgrove.forest import ForestSettings
 from tabgrove.functions.missing import present
+from tabgrove.functions.numeric import threshold_predict
+from tabgrove.operators.ensemble import average_votes
 from tabgrove.operators.relational import TEST, TRAIN, stack_splits
 from tabgrove.plans.cleaning import clean_passengers
 from tabgrove.plans.combined_recipe import combined_matrix
@@ -47,6 +49,23 @@ def train_and_predict(
     return result
 
 
+def write_reports(result: CrossValidation, output_dir: str) -> None:
+    """Write the numbers behind the two usual charts as CSV under `output_dir`: `importances` and `mean_roc`."""
+    run_concurrently(
+        result.journal.spark,
+        lambda: write_csv(result.ranked_importances(), f"{output_dir}/importances"),
+        lambda: write_csv(result.mean_curve(), f"{output_dir}/mean_roc"),
+    )
+
+
+def predict_from_votes(votes: DataFrame, submission_path: str) -> DataFrame:
+    """Average the `p1` votes of fold models per passenger, write the prediction file, and return the details."""
+    averaged = average_votes(votes, ID, "p1")
+    predictions = materialize(averaged.withColumn(LABEL, threshold_predict(F.col("probability"))))
+    write_submission(predictions, submission_path)
+    return predictions
+
+
 def retrain(passengers: DataFrame, output_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Learn from the current passengers whose outcome is known, and predict the others.
 

@@ -14,7 +14,7 @@ from tabgrove.operators.relational import SPLIT, TRAIN, rows_of_split, stack_spl
 from tabgrove.plans.cleaning import age_imputer, fare_imputer
 from tabgrove.plans.combined_recipe import QUANTILE_BINS
 from tabgrove.queries import shared_sql as sql
-from tabgrove.sources.scratch import materialize, scratch_folder
+from tabgrove.sources.scratch import scratch_folder
 from tabgrove.sources.tables import ID, LABEL, read_feed, read_passengers, read_test, read_train
 from tabgrove.stages import (
     Branch,
@@ -164,7 +164,7 @@ def stratified_folds(
 
 def target_encode_crossfit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Family codes that are safe to train on: a train row is coded from the other folds, a test row from all."""
-    train = materialize(folds.stratified_folds(_families(read_train(spark, tables_dir), LABEL), ID, LABEL))
+    train = folds.stratified_folds(_families(read_train(spark, tables_dir), LABEL), ID, LABEL)
     model = TargetEncoder("family", LABEL, output="family_code", fold=FOLD).fit(train)
     coded = model.transform(stack_splits(train, _families(read_test(spark, tables_dir))))
     return coded.select(SPLIT, ID, "family", FOLD, "family_code")

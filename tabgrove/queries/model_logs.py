@@ -8,8 +8,9 @@ from tabgrove.functions import numeric
 from tabgrove.functions.missing import with_nulls
 from tabgrove.operators import ensemble, roc
 from tabgrove.operators.folds import DEFAULT_FOLDS, FOLD
-from tabgrove.sources.csv_tables import read_csv, write_submission
-from tabgrove.sources.scratch import materialize, scratch_folder
+from tabgrove.plans.training import predict_from_votes
+from tabgrove.sources.csv_tables import read_csv
+from tabgrove.sources.scratch import scratch_folder
 from tabgrove.sources.tables import ID, LABEL, read_table
 
 _RUN = "run_id"
@@ -169,15 +170,10 @@ GROUP BY passenger_id
 """
 
 
-def _predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold_ensemble(spark, tables_dir).withColumn(LABEL, numeric.threshold_predict(F.col("probability")))
-
-
 def ensemble_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average the fold votes, predict from one half upwards, write the prediction file, and return the details."""
-    predictions = materialize(_predicted(spark, tables_dir))
-    write_submission(predictions, f"{scratch_folder(spark, 'ensemble')}/submission")
-    return predictions
+    path = f"{scratch_folder(spark, 'ensemble')}/submission"
+    return predict_from_votes(read_table(spark, tables_dir, "fold_votes"), path)
 
 
 ENSEMBLE_SUBMISSION_SQL = f"SELECT *, (probability >= 0.5)::INT AS survived FROM ({FOLD_ENSEMBLE_SQL})"
@@ -186,7 +182,7 @@ ENSEMBLE_SUBMISSION_SQL = f"SELECT *, (probability >= 0.5)::INT AS survived FROM
 def prediction_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prediction file of `ensemble_submission`, as its recipient reads it."""
     path = f"{scratch_folder(spark, 'ensemble')}/submission"
-    write_submission(_predicted(spark, tables_dir), path)
+    predict_from_votes(read_table(spark, tables_dir, "fold_votes"), path)
     return read_csv(spark, path, StructType.fromDDL("PassengerId bigint, Survived int"))
 
 

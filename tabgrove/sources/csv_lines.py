@@ -106,6 +106,17 @@ def rejected_lines(classified: DataFrame, keep: Sequence[str]) -> DataFrame:
     return classified.where(F.col("status") == REJECTED).select(*keep, "reason", "line_text")
 
 
+def is_foreign_header() -> Column:
+    """For a row of `classify_lines`: true if it is a header that differs from the declared one of its split."""
+    declared = F.array_join(_required_headings(CSV_HEADINGS), ",")
+    return (F.col("status") == SKIPPED) & (F.col("line_text") != "") & (F.col("line_text") != declared)
+
+
+def _required_headings(headings: Mapping[str, str]) -> Column:
+    unlabelled = [heading for name, heading in headings.items() if name != LABEL]
+    return F.when(F.col(SPLIT) == TRAIN, F.lit(list(headings.values()))).otherwise(F.lit(unlabelled))
+
+
 def _file_headers(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     first_line = F.min_by("line_text", F.struct("line_no", "line_id"))
     return lines.groupBy(*file_keys).agg(first_line.alias("header"), F.count("*").alias("line_count"))
@@ -113,10 +124,7 @@ def _file_headers(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
 
 def check_headers(lines: DataFrame, headings: Mapping[str, str] = CSV_HEADINGS) -> DataFrame:
     """Per split and file, the required headings that its first line lacks. Only train files need the outcome."""
-    required = F.when(F.col(SPLIT) == TRAIN, F.lit(list(headings.values()))).otherwise(
-        F.lit([heading for name, heading in headings.items() if name != LABEL])
-    )
-    missing = F.array_except(required, F.split("header", ","))
+    missing = F.array_except(_required_headings(headings), F.split("header", ","))
     return _file_headers(lines, [SPLIT, "file_name"]).select(
         SPLIT,
         "file_name",

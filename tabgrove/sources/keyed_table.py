@@ -1,4 +1,4 @@
-"""Upserts into plain Parquet, at a cost that follows the batch and not the table."""
+"""Upserts into plain Parquet that write and shuffle in proportion to the batch, not the table."""
 
 from collections.abc import Sequence
 from itertools import takewhile
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabgrove.operators.relational import same_keys, union_all
+from tabgrove.functions.columns import columns
+from tabgrove.operators.lookup import Lookup, rows_with_keys
+from tabgrove.operators.relational import union_all, without_keys
 from tabgrove.sources.journal import Journal
 
 DELETED = "_deleted"
@@ -58,10 +60,11 @@ class KeyedTable:
             self._write(self.read(), "snapshot", version)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, just those whose key occurs there."""
+        """The current rows; with `only`, a table of distinct keys, just the rows that have those."""
+        keys = None if only is None else Lookup.build(only.select(columns(self.keys)), self.keys, null_is_key=True)
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else same_keys(rows, only, self.keys, "left_semi")
+            return rows_with_keys(rows, keys) if keys else rows
 
         *change_sets, snapshot = self._live_entries()
         stored = wanted(self._load(snapshot))
@@ -70,7 +73,7 @@ class KeyedTable:
         changes = union_all(self._load(entry).withColumn("_version", F.lit(entry["version"])) for entry in change_sets)
         recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         newest = wanted(changes).withColumn("_recency", recency).where((F.col("_recency") == 1) & ~F.col(DELETED))
-        return same_keys(stored, changes, self.keys, "left_anti").unionByName(newest.select(stored.columns))
+        return without_keys(stored, changes, self.keys).unionByName(newest.select(stored.columns))
 
     def changes_since(self, version: int) -> list[DataFrame]:
         """The change sets written after `version`, oldest first."""

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tabgrove.sources import files
 
@@ -32,3 +32,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """`materialize` as Parquet. It costs more to write, and pays off for rows of which many passes read a part."""
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, *measures: Column, columnar: bool = False) -> tuple[DataFrame, list]:
+    """The materialized rows, and the values of some aggregates over them that are taken in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(measure.alias(f"measure_{n}") for n, measure in enumerate(measures)))
+    stored = materialize_columns(observed) if columnar else materialize(observed)
+    return stored, list(observation.get.values())

@@ -1,5 +1,7 @@
 """The Parquet tables that the jobs read, and the layout of a passenger record."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
@@ -13,7 +15,8 @@ from pyspark.sql.types import (
 )
 
 from tabgrove.functions.columns import require_columns
-from tabgrove.operators.relational import stack_splits
+from tabgrove.operators.relational import TEST, TRAIN, tagged_union
+from tabgrove.session import map_concurrently
 
 ID = "passenger_id"
 LABEL = "survived"
@@ -76,9 +79,11 @@ def read_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "passengers_test", TEST_SCHEMA)
 
 
-def read_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_passengers(spark: SparkSession, tables_dir: str, splits: Sequence[str] = (TRAIN, TEST)) -> DataFrame:
     """Train and test passengers in one table, with a `split` column."""
-    return stack_splits(read_train(spark, tables_dir), read_test(spark, tables_dir))
+    readers = {TRAIN: read_train, TEST: read_test}
+    parts = map_concurrently(spark, lambda split: readers[split](spark, tables_dir), splits)
+    return tagged_union(dict(zip(splits, parts)))
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import Column, DataFrame
 
+from tabgrove.errors import check_choice
 from tabgrove.functions.columns import column, columns, require_columns
 from tabgrove.session import map_concurrently
 from tabgrove.stages.base import Stage
@@ -97,8 +98,7 @@ class ColumnTransformer(Stage, Estimator):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if self.remainder not in ("drop", "passthrough"):
-            raise ValueError(f"The remainder must be drop or passthrough, not {self.remainder!r}")
+        check_choice("remainder", self.remainder, ("drop", "passthrough"))
 
     def _fit(self, rows: DataFrame) -> ColumnTransformerModel:
         require_columns(rows, [*self.keys, *(name for branch in self.branches for name in branch.inputs)])

@@ -9,7 +9,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgrove.errors import UnseenCategoryWarning
+from tabgrove.errors import UnseenCategoryWarning, check_choice
 from tabgrove.functions.columns import column, columns, resolvable_names
 from tabgrove.functions.missing import present
 from tabgrove.operators.relational import small_table, union_all
@@ -20,11 +20,6 @@ from tabgrove.stages.vocabulary import Vocabulary, learn_vocabularies, with_code
 NULL_CATEGORY = "nan"
 
 
-def _check_choice(setting: str, value: str, choices: Sequence[str]) -> None:
-    if value not in choices:
-        raise ValueError(f"{setting} must be one of {', '.join(choices)}, not {value!r}")
-
-
 @dataclass(eq=False)
 class OrdinalModel(Stage, Model):
     """Writes each value's rank to `<column><suffix>`. Null and NaN give null."""
@@ -58,7 +53,7 @@ class OrdinalEncoder(Stage, Estimator):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        _check_choice("on_unseen", self.on_unseen, ("error", "null"))
+        check_choice("on_unseen", self.on_unseen, ("error", "null"))
 
     def _fit(self, rows: DataFrame) -> OrdinalModel:
         return OrdinalModel(learn_vocabularies(rows, self.inputs), self.suffix, self.on_unseen)
@@ -187,7 +182,7 @@ class OneHotEncoder(Stage, Estimator):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        _check_choice("on_unseen", self.on_unseen, ("warn", "ignore"))
+        check_choice("on_unseen", self.on_unseen, ("warn", "ignore"))
 
     def _fit(self, rows: DataFrame) -> OneHotModel:
         return OneHotModel(learn_vocabularies(rows, self.inputs), self.on_unseen)

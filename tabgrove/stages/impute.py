@@ -1,5 +1,6 @@
 """Filling missing values with a statistic of the row's group, or of the whole table."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,6 +8,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabgrove.errors import check_choice
 from tabgrove.functions.columns import column, columns, require_columns
 from tabgrove.functions.missing import present
 from tabgrove.operators.lookup import Lookup, attach
@@ -22,7 +24,8 @@ _STATISTIC = "_statistic"
 class ImputerModel(Stage, Model):
     """Fills `target` from stored statistics. Present values never change.
 
-    A missing value stays null if one of the row's group fields is null, or its group had no value at fit.
+    A row has no statistic if one of its group fields is null, or its group had no value at fit. A missing value then
+    takes the `overall` one if there is one, fails the job if `must_fill` is set, and otherwise stays null.
     """
 
     target: str
@@ -30,17 +33,23 @@ class ImputerModel(Stage, Model):
     missing_marker: float | str | None = None
     output: str | None = None
     filled_flag: str | None = None
+    overall: Lookup | None = None
+    must_fill: bool = False
 
     def with_statistic(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the value that each row would be filled with."""
         if not self.statistics.keys:
             return rows.withColumn(output, self.statistics.table.scalar())
-        return attach(rows, self.statistics.renamed({_STATISTIC: output}))
+        joined = attach(rows, self.statistics.renamed({_STATISTIC: output}))
+        if self.overall is None:
+            return joined
+        return joined.withColumn(output, F.coalesce(column(output), self.overall.table.scalar()))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, [self.target, *self.statistics.keys])
         value = present(rows, self.target, *_markers(self.missing_marker))
-        outputs = {self.output or self.target: F.coalesce(value, _STATISTIC)}
+        refusal = [F.raise_error(f"No statistic to fill column {self.target} with")] if self.must_fill else []
+        outputs = {self.output or self.target: F.coalesce(value, _STATISTIC, *refusal)}
         if self.filled_flag:
             outputs[self.filled_flag] = value.isNull() & column(_STATISTIC).isNotNull()
         return self.with_statistic(rows, _STATISTIC).withColumns(outputs).drop(_STATISTIC)
@@ -57,16 +66,33 @@ class _Imputer(Stage, Estimator):
     missing_marker: float | str | None = None
     output: str | None = None
     filled_flag: str | None = None
+    on_unseen: str = "null"
 
-    def _statistics(self, values: DataFrame) -> DataFrame:
-        raise NotImplementedError
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        check_choice("on_unseen", self.on_unseen, ("null", "overall", "error"))
+
+    @abstractmethod
+    def _statistics(self, values: DataFrame, groups: Sequence[str]) -> DataFrame:
+        """One row per group of the present values, with its statistic."""
 
     def _fit(self, rows: DataFrame) -> ImputerModel:
         require_columns(rows, [self.target, *self.groups])
         value = present(rows, self.target, *_markers(self.missing_marker))
-        values = with_whole_keys(rows, self.groups).select(*columns(self.groups), value.alias(self.target))
-        statistics = Lookup.build(self._statistics(values.where(column(self.target).isNotNull())), self.groups)
-        return ImputerModel(self.target, statistics, self.missing_marker, self.output, self.filled_flag)
+        values = rows.where(value.isNotNull()).select(columns([*self.groups, self.target]))
+
+        def learn(groups: Sequence[str]) -> Lookup:
+            return Lookup.build(self._statistics(with_whole_keys(values, groups), groups), groups)
+
+        return ImputerModel(
+            self.target,
+            learn(self.groups),
+            self.missing_marker,
+            self.output,
+            self.filled_flag,
+            overall=learn([]) if self.groups and self.on_unseen == "overall" else None,
+            must_fill=self.on_unseen == "error",
+        )
 
 
 @dataclass(eq=False)
@@ -76,6 +102,9 @@ class GroupImputer(_Imputer):
     Null, NaN and `missing_marker` count as missing, both when learning and when filling. The result replaces `target`
     unless `output` is given, and `filled_flag` names a column that tells where a value was put in. Medians are exact
     unless a `rank_error` is given, which trades the sort of each group's distinct values for a sketch.
+
+    Where a row's group has no statistic, a missing value stays `on_unseen="null"`, takes the `"overall"` statistic of
+    all rows, or raises an `"error"`.
     """
 
     strategy: str = "mean"
@@ -83,22 +112,21 @@ class GroupImputer(_Imputer):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if self.strategy not in ("mean", "median"):
-            raise ValueError(f"The strategy must be mean or median, not {self.strategy!r}")
+        check_choice("strategy", self.strategy, ("mean", "median"))
         if self.rank_error is not None:
             sketch_accuracy(self.rank_error)
 
-    def _statistics(self, values: DataFrame) -> DataFrame:
+    def _statistics(self, values: DataFrame, groups: Sequence[str]) -> DataFrame:
         if self.strategy == "mean":
-            return group_means(values, {self.target: _STATISTIC}, self.groups)
+            return group_means(values, {self.target: _STATISTIC}, groups)
         if self.rank_error is None:
-            return group_medians(values, self.target, self.groups, _STATISTIC)
-        return approx_group_medians(values, self.target, self.groups, _STATISTIC, self.rank_error)
+            return group_medians(values, self.target, groups, _STATISTIC)
+        return approx_group_medians(values, self.target, groups, _STATISTIC, self.rank_error)
 
 
 @dataclass(eq=False)
 class ModeImputer(_Imputer):
     """Like `GroupImputer`, for a column of any type: learns its commonest value, ties going to the smallest."""
 
-    def _statistics(self, values: DataFrame) -> DataFrame:
-        return group_modes(values, self.target, self.groups, _STATISTIC)
+    def _statistics(self, values: DataFrame, groups: Sequence[str]) -> DataFrame:
+        return group_modes(values, self.target, groups, _STATISTIC)

@@ -15,10 +15,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabgrove.errors import check_choice
 from tabgrove.functions.columns import columns, quoted, require_columns, resolvable_names
 from tabgrove.session import run_concurrently
 from tabgrove.stages.base import Stage
-from tabgrove.stages.encode import OneHotModel, OrdinalEncoder, OrdinalModel, report_unseen
+from tabgrove.stages.encode import OneHotModel, OrdinalModel, report_unseen
 from tabgrove.stages.scale import Scaling, StandardScaler
 from tabgrove.stages.vocabulary import Vocabulary, learn_vocabularies
 
@@ -51,7 +52,7 @@ class MatrixModel(Stage, Model):
         return [feature.name for feature in self.features]
 
     def check_unseen(self, encoded: DataFrame) -> None:
-        """Warn of unseen categories in transformed rows, and raise now what an unseen ordinal value would raise later."""
+        """Warn of unseen categories in transformed rows, and fail now, not later, on an unseen ordinal value."""
         ranked = [vocabulary.source for vocabulary in self.ordinal.vocabularies]
         if ranked or self.one_hot.sources:
             report_unseen(encoded, self.one_hot.sources, also_evaluate=ranked)
@@ -86,7 +87,7 @@ class MatrixEncoder(Stage, Estimator):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        OrdinalEncoder(self.ordinal, on_unseen=self.on_unseen)
+        check_choice("on_unseen", self.on_unseen, ("error", "null"))
 
     def _fit(self, rows: DataFrame) -> MatrixModel:
         numbers = [*self.leading, *self.trailing]

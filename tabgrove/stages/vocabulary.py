@@ -13,7 +13,7 @@ from tabgrove.operators.lookup import Lookup, attach
 from tabgrove.operators.ordered import with_rank
 from tabgrove.operators.relational import small_table
 from tabgrove.session import map_concurrently
-from tabgrove.sources.scratch import materialize
+from tabgrove.sources.scratch import materialize_measured
 
 # Up to this many values, searching a literal array is cheaper than a join.
 MAX_LISTED_VALUES = 128
@@ -62,18 +62,19 @@ def learn_vocabularies(rows: DataFrame, names: Sequence[str]) -> list[Vocabulary
     if not names:
         return []
     slots = [f"value_{number}" for number in range(len(names))]
-    slot_of_row = F.coalesce(*(F.when(F.grouping(slot) == 0, slot) for slot in slots))
-    counts = materialize(
+    slot_of_row = F.coalesce(*(F.expr(f"IF(grouping({slot}) = 0, '{slot}', NULL)") for slot in slots))
+    per_slot = [F.expr(f"array(count({s}), sum(IF(slot = '{s}' AND {s} IS NULL, rows, 0)))") for s in slots]
+    counts, totals = materialize_measured(
         rows.select([present(rows, name).alias(slot) for name, slot in zip(names, slots)])
         .groupingSets([[slot] for slot in slots], *slots)
-        .agg(slot_of_row.alias("slot"), F.count("*").alias("rows"))
-    ).withColumn("text", F.coalesce(*(F.col(slot).cast("string") for slot in slots)))
-
-    totals = counts.groupBy("slot").agg(F.count("text"), F.expr("sum(IF(text IS NULL, rows, 0))")).collect()
-    sizes = dict.fromkeys(slots, (0, 0)) | {slot: (size, null_rows) for slot, size, null_rows in totals}
-    values = counts.where("text IS NOT NULL")
+        .agg(slot_of_row.alias("slot"), F.count("*").alias("rows")),
+        *per_slot,
+    )
+    sizes = {slot: (size, null_rows or 0) for slot, (size, null_rows) in zip(slots, totals)}
+    text = F.coalesce(*(F.expr(f"string({slot})") for slot in slots))
+    values = counts.withColumn("text", text).where("text IS NOT NULL")
     short = [slot for slot in slots if sizes[slot][0] <= MAX_LISTED_VALUES]
-    listed = values.where(F.col("slot").isin(short)).collect()
+    listed = values.where(F.col("slot").isin(short)).collect() if short else []
 
     def vocabulary(number: int) -> Vocabulary:
         name, slot = names[number], slots[number]

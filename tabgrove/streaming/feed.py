@@ -16,6 +16,7 @@ from tabgrove.sources.keyed_table import KeyedTable
 from tabgrove.sources.scratch import materialize
 from tabgrove.sources.tables import AGE_NOT_GIVEN, FEED_SCHEMA, ID
 from tabgrove.streaming.job import StreamJob
+from tabgrove.streaming.repeats import first_deliveries
 
 # A record is late if it is received more than this long after it was made.
 LATE_AFTER_SECONDS = 3600
@@ -74,12 +75,16 @@ class TicketRateTracker(StreamJob):
 
 
 class FeedProfile(StreamJob):
-    """Counts, per UTC day of recording, the distinct records, their missing values and those that came late."""
+    """Counts, per UTC day of recording, the distinct records, their missing values and those that came late.
+
+    `max_delay` bounds the state, as in `first_deliveries`.
+    """
 
     schema = FEED_SCHEMA
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, max_delay: str | None = None):
         super().__init__(spark, output_dir)
+        self.max_delay = max_delay
         self.days = KeyedTable(spark, f"{output_dir}/days", ["recorded_on"])
 
     def result(self) -> DataFrame:
@@ -90,10 +95,9 @@ class FeedProfile(StreamJob):
         flags = {f"missing_{name}": present(stream, name, *words).isNull() for name, words in markers.items()}
         flags["late_records"] = F.unix_micros("received_at") - F.unix_micros("recorded_at") > LATE_AFTER_SECONDS * 10**6
         utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("recorded_at") / 86400).cast("int"))
+        dated = stream.where("recorded_at IS NOT NULL").withColumns({"recorded_on": utc_day, **flags})
         counts = (
-            stream.where("recorded_at IS NOT NULL")
-            .select("record_id", utc_day.alias("recorded_on"), *(flag.alias(name) for name, flag in flags.items()))
-            .dropDuplicates(["record_id"])
+            first_deliveries(dated.select("record_id", "received_at", "recorded_on", *flags), self.max_delay)
             .groupBy("recorded_on")
             .agg(F.count("*").alias("record_count"), *(F.count_if(name).alias(name) for name in flags))
         )
@@ -103,14 +107,16 @@ class FeedProfile(StreamJob):
 class FeedScorer(StreamJob):
     """Scores each record that is not a withdrawal once, with the model published in `model_dir`.
 
-    A record whose class the model never saw cannot be ranked, and goes to the quarantine instead.
+    A record whose class the model never saw cannot be ranked, and goes to the quarantine instead. `max_delay` bounds
+    the state, as in `first_deliveries`.
     """
 
     schema = FEED_SCHEMA
     _SCORES = "record_id bigint, passenger_id bigint, probability double, prediction int"
 
-    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str, max_delay: str | None = None):
         super().__init__(spark, output_dir)
+        self.max_delay = max_delay
         self.model = load_model(spark, model_dir)
         for table in ("scores", "quarantine"):
             files.make_folder(spark, f"{output_dir}/{table}")
@@ -128,7 +134,7 @@ class FeedScorer(StreamJob):
         return scored.unionByName(set_aside, allowMissingColumns=True)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        fresh = stream.where("withdrawn IS NOT TRUE").dropDuplicates(["record_id"])
+        fresh = first_deliveries(stream.where("withdrawn IS NOT TRUE"), self.max_delay)
         return fresh.writeStream.foreachBatch(self._score)
 
     def _score(self, batch: DataFrame, batch_no: int) -> None:

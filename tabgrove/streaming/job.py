@@ -16,7 +16,7 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType | str, batc
 
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoint all lie under `output_dir`, so a new instance resumes where the last stopped."""
+    """A job whose tables and checkpoint lie under `output_dir`, so a new instance resumes where the last stopped."""
 
     schema: StructType | str
 
@@ -38,7 +38,7 @@ class StreamJob(ABC):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         if self.spark.conf.get(_STATE_STORE_SETTING, None):
             return writer.start()
-        # Records count however late they are, so no watermark trims the state, and it must not live on the heap.
+        # Records count however late they are, so the state can be large and must not live on the heap.
         self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
         try:
             return writer.start()

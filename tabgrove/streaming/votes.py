@@ -10,6 +10,7 @@ from tabgrove.operators.folds import DEFAULT_FOLDS, FOLD
 from tabgrove.sources.keyed_table import KeyedTable
 from tabgrove.sources.tables import ID, LABEL, VOTES_SCHEMA
 from tabgrove.streaming.job import StreamJob
+from tabgrove.streaming.repeats import first_occurrences
 
 
 class VoteCombiner(StreamJob):
@@ -31,10 +32,11 @@ class VoteCombiner(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         fold_votes = [F.avg(F.when(F.col(FOLD) == fold, F.col("p1"))) for fold in range(1, self.folds + 1)]
+        # Adding zero turns -0.0 into 0.0, which the state would otherwise take for another value.
+        votes = stream.select(ID, FOLD, (present(stream, "p1") + 0.0).alias("p1"))
+        usable = votes.where(F.col("p1").isNotNull() & F.col(FOLD).between(1, self.folds))
         complete = (
-            stream.where(present(stream, "p1").isNotNull() & F.col(FOLD).between(1, self.folds))
-            .select(ID, FOLD, "p1")
-            .dropDuplicates()
+            first_occurrences(usable, votes.columns)
             .groupBy(ID)
             .agg(row_mean(*fold_votes).alias("probability"))
             .where("probability IS NOT NULL")

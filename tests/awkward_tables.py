@@ -111,6 +111,7 @@ def write_awkward_tables(folder: Path) -> None:
     scores += [(1, 2, 2, 1, 0.5), (2, 2, 2, 0, 0.5), (1, 2, 3, 1, 0.1), (1, 3, 1, 0, 0.9), (1, 4, 1, None, 0.2)]
     votes = [(pick.choice([0, n % 12, n % 12]), pick.randrange(1, 7), None, _cell(pick)) for n in range(300)]
     votes += [(20, 1, 0.5, None), (20, 2, 0.5, NAN)] + [(21, fold, 0.5, 0.5) for fold in range(1, 6)]
+    votes += [(22, fold, None, p1) for fold in range(1, 6) for p1 in (0.0, -0.0, 1.0)]
     features = ["age", "Age", "a.b", "é", " ", "", "😀", "～"]
     importances = [(run, name, *(_cell(pick) for _ in range(5))) for run in (1, 2) for name in features]
     importances += [(3, name, 0.0, 0.0, None, 0.0, NAN) for name in features] + [(4, "unfinished", *[None] * 5)]

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabgrove.operators import lookup, ordered
 from tabgrove.operators.bins import with_bins
 from tabgrove.operators.folds import stratified_folds
-from tabgrove.operators.groups import RateKey, group_outcome_rates, group_transform
-from tabgrove.operators.lookup import Lookup, attach, lookup_join
-from tabgrove.operators.ordered import running_totals
+from tabgrove.operators.groups import RateKey, group_frequency, group_outcome_rates, group_transform
+from tabgrove.operators.lookup import Lookup, attach, lookup_join, rows_with_keys
+from tabgrove.operators.ordered import running_totals, with_rank
 from tabgrove.operators.quantiles import group_quantiles, quantile_edges
 from tabgrove.operators.relational import content_digest, small_table
 from tests.helpers import NAN, assert_rows, physical_plan, rows_of
@@ -51,14 +52,52 @@ def test_hot_keys_are_joined_by_many_tasks(spread_out):
     assert largest_partition(joined) < 10_000
 
 
+def test_hot_groups_get_their_own_aggregates_from_many_tasks(spread_out):
+    counted = group_frequency(skewed(spread_out), ["key"], "rows")
+    assert largest_partition(counted) < 10_000
+    assert_rows(counted.groupBy("rows").count(), [(1, 10_000), (10_000, 10_000), (None, 10_000)])
+
+
+def test_a_lookup_too_large_to_hash_is_joined_by_sorting(spread_out, monkeypatch):
+    def joined():
+        return lookup_join(skewed(spread_out, 300), skewed(spread_out, 300).groupBy("key").count(), ["key"])
+
+    hashed = joined()
+    monkeypatch.setattr(lookup, "HASH_TABLE_BYTES", 100)
+    merged = joined()
+    assert "ShuffledHashJoin" in physical_plan(hashed) and "SortMergeJoin" in physical_plan(merged)
+    assert_rows(merged, hashed)
+
+
+def test_a_tiny_lookup_is_not_joined_unless_its_values_are_used(spark):
+    joined = lookup_join(skewed(spark, 9), skewed(spark, 9).groupBy("key").count(), ["key"])
+    assert "Join" in physical_plan(joined) and "Join" not in physical_plan(joined.select("id"))
+
+
+def test_rows_are_found_by_key_exactly_even_through_a_crowded_bitmap(any_session, monkeypatch):
+    monkeypatch.setattr(lookup, "_BITMAP_WORD_BITS", 1)
+    rows = any_session.range(2000).selectExpr("nullif(id, 7) AS key")
+    keys = [(None,), *((number,) for number in range(-50, 3000, 50))]
+    wanted = Lookup.build(small_table(any_session, keys, "key int"), ["key"], null_is_key=True)
+    assert_rows(rows_with_keys(rows, wanted), [(None,), *((number,) for number in range(0, 2000, 50))])
+
+
 def test_a_hot_group_is_ranked_by_many_tasks(spread_out):
-    rows = spread_out.range(30_000).selectExpr("id", "0 AS key")
-    assert largest_partition(running_totals(rows, ["key"], [F.col("id")], {"rows": F.lit(1)})) < 20_000
+    rows = spread_out.range(30_000).selectExpr("id", "0 AS key", "1 AS rows")
+    assert largest_partition(running_totals(rows, ["key"], "id", ["rows"])) < 10_000
+    assert largest_partition(with_rank(rows, ["key"], [F.col("id")], "rank")) < 20_000
+
+
+@pytest.fixture(params=["one slice", "broadcast totals", "shuffled totals"])
+def any_slicing(request, spark, spread_out, monkeypatch):
+    if request.param == "broadcast totals":
+        monkeypatch.setattr(ordered, "SINGLE_SLICE_ROWS", 0)
+    return spread_out if request.param == "shuffled totals" else spark
 
 
 @pytest.mark.parametrize("groups", [["key"], []])
-def test_running_totals_carry_over_between_slices(any_session, groups):
-    rows = skewed(any_session, 600)
+def test_running_totals_and_ranks_carry_over_between_slices(any_slicing, groups):
+    rows = skewed(any_slicing, 600)
     members = defaultdict(list)
     for number, key in rows_of(rows):
         members[key if groups else None].append((number, key))
@@ -67,10 +106,20 @@ def test_running_totals_carry_over_between_slices(any_session, groups):
         for group in members.values()
         for number, key in group
     ]
-    assert_rows(running_totals(rows, groups, [F.desc("id")], {"ids": F.col("id")}), expected)
+    assert_rows(running_totals(rows, groups, "id", ["id"], descending=True), expected)
+    ranks = [(*row, rank) for group in members.values() for rank, row in enumerate(group, 1)]
+    assert_rows(with_rank(rows, groups, [F.col("id")], "rank"), ranks)
+
+
+def test_an_empty_table_has_no_totals_ranks_or_folds(any_slicing):
+    rows = skewed(any_slicing, 0)
+    assert running_totals(rows, ["key"], "id", ["id"]).isEmpty()
+    assert with_rank(rows, ["key"], [F.col("id")], "rank").isEmpty()
+    assert stratified_folds(rows, "id", "key").isEmpty()
+    assert group_frequency(rows, ["key"], "rows").isEmpty()
 
 
-def test_quantiles_match_numpy(any_session):
+def test_quantiles_match_numpy(any_slicing):
     pick = random.Random(1)
     values = {
         "ties": [float(pick.randrange(4)) for _ in range(200)],
@@ -80,7 +129,7 @@ def test_quantiles_match_numpy(any_session):
         None: [5.0],
     }
     rows = [(key, value) for key, group in values.items() for value in [*group, None, NAN]] + [("empty", None)]
-    table = small_table(any_session, rows, "key string, value double")
+    table = small_table(any_slicing, rows, "key string, value double")
     found = group_quantiles(table, "value", ["key"], F.sequence(F.lit(0), F.lit(7)), F.lit(7))
     assert_rows(found, [(key, n, np.quantile(group, n / 7)) for key, group in values.items() for n in range(8)])
 
@@ -136,6 +185,20 @@ def test_folds_depend_on_the_seed_and_not_on_the_layout(spark, spread_out):
     assert 0.1 < np.mean([ours == theirs for ours, theirs in zip(folds, reseeded)]) < 0.3
 
 
+def test_rare_classes_and_text_keys_are_folded_without_a_shuffle(spark):
+    rows = spark.range(60).selectExpr("string(id) AS key", "CASE WHEN id < 3 THEN 'rare' WHEN id > 9 THEN 'x' END AS y")
+    folded = stratified_folds(rows, "key", "y")
+    sizes = Counter(row[1:] for row in rows_of(folded))
+    per_class = {label: sorted(sizes[label, fold] for fold in range(1, 6)) for label in ("rare", None, "x")}
+    assert per_class == {"rare": [0, 0, 1, 1, 1], None: [1, 1, 1, 2, 2], "x": [10] * 5}
+    assert "Exchange" not in physical_plan(folded)
+
+
+def test_a_measurement_cannot_be_stratified_by(spark):
+    with pytest.raises(ValueError, match="too many classes"):
+        stratified_folds(spark.range(3000).selectExpr("id", "id / 7 AS fare"), "id", "fare")
+
+
 def test_a_digest_ignores_order_but_not_the_place_of_a_null(spark):
     def digest(rows):
         return content_digest(small_table(spark, rows, "a int, b int"))

@@ -10,8 +10,10 @@ from tabgrove import cli
 from tabgrove.errors import MissingColumnsError, UnseenCategoryWarning
 from tabgrove.plans import staged
 from tabgrove.plans.cleaning import clean_passengers
-from tabgrove.sources.tables import CSV_HEADINGS, read_passengers
-from tests.helpers import csv_records
+from tabgrove.queries import feeds
+from tabgrove.sources.tables import CSV_HEADINGS, read_feed, read_passengers
+from tabgrove.streaming import FeedScorer
+from tests.helpers import assert_rows, csv_records, duck
 
 
 class Stopped(Exception):
@@ -59,7 +61,8 @@ def test_stages_resume_after_a_stop_and_redo_only_what_changed(spark, data_dir,
     append_line(data_dir / "raw/train.csv", '900001,1,1,"New, Mr. Comer",male,30,0,0,T,9,,S\n900002,1,1,"Cut')
     assert staged.run_stages(spark, str(data_dir)) == ["clean", "features"]
     assert len(csv_records(data_dir / staged.X_TRAIN)[1]) == len(train) + 1
-    assert csv_records(data_dir / staged.QUARANTINE)[1] == [["train", "train.csv", "open_quote", '900002,1,1,"Cut']]
+    set_aside = [csv_records(data_dir / staged.QUARANTINE / split)[1] for split in ("train", "test")]
+    assert set_aside == [[["train", "train.csv", "open_quote", '900002,1,1,"Cut']], []]
 
     next((data_dir / staged.TEST_CLEAN).glob("*.csv")).write_text("passenger_id\n")
     assert staged.run_stages(spark, str(data_dir), ["clean"]) == ["clean"]
@@ -113,3 +116,37 @@ def test_commands_lead_from_raw_files_to_predictions(spark, data_dir, monkeypatc
     assert set(averaged) == set(single) == test_ids
     assert sum(averaged[key] == single[key] for key in test_ids) > 0.8 * len(test_ids)
     assert len(csv_records(data_dir / "output/fold_metrics")[1]) == 5
+    assert len(csv_records(data_dir / "output/mean_roc")[1]) == 100
+    assert "importance_rank" in csv_records(data_dir / "output/importances")[0]
+
+
+def test_commands_lead_from_corrections_to_scored_arrivals(spark, awkward_tables, tmp_path):
+    read_feed(spark, awkward_tables).write.parquet(f"{tmp_path}/inbox")
+    for command in (
+        ["correct", f"{tmp_path}/inbox"],
+        ["retrain", "--trees", "3"],
+        ["stream", "score", f"{tmp_path}/inbox"],
+    ):
+        cli.main(["--data-dir", str(tmp_path), "--tables-dir", awkward_tables, *command])
+
+    tables = duck(awkward_tables)
+    unknown = tables.sql(f"SELECT passenger_id FROM ({feeds.CORRECTIONS_UPSERT_SQL}) WHERE survived IS NULL").fetchall()
+    assert sorted((int(key),) for key, _ in csv_records(tmp_path / "predictions")[1]) == sorted(unknown)
+    arrived = tables.sql("SELECT DISTINCT record_id FROM passenger_feed WHERE withdrawn IS NOT TRUE").fetchall()
+    job = FeedScorer(spark, f"{tmp_path}/streams/score", f"{tmp_path}/model")
+    assert_rows(job.result().select("record_id"), arrived)
+
+
+def test_the_ensemble_command_and_its_report_write_the_same_predictions(spark, awkward_tables, tmp_path):
+    cli.main(["--data-dir", str(tmp_path), "ensemble", f"{awkward_tables}/fold_votes.parquet"])
+    cli.main(["--data-dir", str(tmp_path), "--tables-dir", awkward_tables, "report", "prediction_csv_sink"])
+    header, records = csv_records(tmp_path / "output/ensemble")
+    assert header == ["PassengerId", "Survived"] and ["21", "1"] in records
+    assert sorted(csv_records(tmp_path / "reports/prediction_csv_sink")[1]) == sorted(records)
+
+
+def test_a_header_in_another_order_is_reported(spark, tmp_path, caplog):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/test.csv").write_text("PassengerId,Pclass,Sex,Name,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\n")
+    assert staged.read_raw(spark, str(tmp_path), ["test"]).isEmpty()
+    assert "1 raw headers differ" in caplog.text

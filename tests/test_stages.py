@@ -47,6 +47,18 @@ def test_group_imputer(any_session, strategy, fill):
     assert_rows(filled, [("a", fill, True)] * 2 + [(*row, False) for row in unfilled])
 
 
+def test_a_group_without_a_statistic_may_take_the_overall_one_or_fail(spark):
+    train = small_table(spark, [("a", 1.0), ("b", 5.0), (None, 9.0)], "key string, x double")
+    later = small_table(spark, [("a", None), ("new", None), ("new", 2.0), (None, None)], "key string, x double")
+    lenient = GroupImputer("x", ["key"], strategy="median", on_unseen="overall").fit(train)
+    assert_rows(lenient.transform(later), [("a", 1.0), ("new", 5.0), ("new", 2.0), (None, 5.0)])
+
+    strict = GroupImputer("x", ["key"], on_unseen="error").fit(train)
+    assert_rows(strict.transform(later.where("key = 'a' OR x = 2")), [("a", 1.0), ("new", 2.0)])
+    with pytest.raises(Exception, match="No statistic to fill column x"):
+        strict.transform(later).collect()
+
+
 @pytest.mark.parametrize("imputer", [GroupImputer("x"), GroupImputer("x", strategy="median"), ModeImputer("x")])
 def test_nothing_to_learn_leaves_nulls(values, imputer):
     assert_rows(imputer.fit(values([None])).transform(values([None, 1.0])), [(None,), (1.0,)])
@@ -61,6 +73,7 @@ def test_bad_settings_are_refused():
     for build in (
         lambda: GroupImputer("x", strategy="mode"),
         lambda: GroupImputer("x", rank_error=0),
+        lambda: ModeImputer("x", on_unseen="zero"),
         lambda: OrdinalEncoder(["x"], on_unseen="warn"),
         lambda: OneHotEncoder(["x"], on_unseen="null"),
         lambda: ColumnTransformer([], remainder="keep"),

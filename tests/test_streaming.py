@@ -9,7 +9,16 @@ from tabgrove.forest import ForestSettings
 from tabgrove.plans.fitted_recipe import fit_model, publish_model
 from tabgrove.queries import csv_files, feeds
 from tabgrove.sources.tables import read_feed, read_table, read_train
-from tabgrove.streaming import FeedCleaner, FeedProfile, FeedScorer, LineIngest, TicketRateTracker, VoteCombiner
+from tabgrove.streaming import (
+    FeedCleaner,
+    FeedProfile,
+    FeedScorer,
+    LineIngest,
+    TicketRateTracker,
+    VoteCombiner,
+    file_stream,
+    repeats,
+)
 from tabgrove.streaming.replay import arrival_batches
 from tests.helpers import assert_rows, duck, frame, rows_of
 
@@ -101,6 +110,23 @@ def test_ingested_lines_end_up_as_a_batch_read_would_have_them(spark, awkward_ta
     assert_rows(job.quarantine(), csv_files.csv_quarantine(spark, awkward_tables))
 
 
+def test_a_bounded_state_still_counts_old_redeliveries_once(spark, awkward_tables, tmp_path):
+    feed, job = read_feed(spark, awkward_tables), FeedProfile(spark, f"{tmp_path}/output", max_delay="1 hour")
+    for batch in [*arrival_batches(feed, F.unix_seconds("received_at"), 2), feed]:
+        batch.write.parquet(f"{tmp_path}/inbox", mode="append")
+        query = job.start(file_stream(spark, f"{tmp_path}/inbox", job.schema))
+        query.awaitTermination()
+    assert_rows(job.result(), duck(awkward_tables).sql(feeds.STREAM_NULL_PROFILE_SQL).to_arrow_table())
+    remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert remembered["dedupe"] < 10
+
+
+def test_copies_of_a_record_are_dropped_before_the_shuffle(spark):
+    rows = spark.range(30_000, numPartitions=2).selectExpr("IF(id % 3 = 0, 0, id) AS record_id")
+    thinned = repeats._thinned(rows, ["record_id"])
+    assert thinned.where("record_id = 0").count() < 10 and thinned.distinct().count() == 20_001
+
+
 def test_arrival_batches_hold_every_row_once(spark):
     batches = arrival_batches(spark.range(30), F.expr("nullif(id, 29)"))
     assert [len(rows_of(batch)) for batch in batches] == [11, 10, 9]
