@@ -53,7 +53,8 @@ def _code_blocks(codes: pa.ListArray, binning: Binning) -> Iterator[tuple[slice,
 def _bins(codes: np.ndarray, binning: Binning) -> np.ndarray:
     """Each feature's bin, followed by the same again with missing values on top, for nodes that send them right."""
     by_feature = codes.take(binning.sources, axis=1)
-    bins = np.where(binning.categories < 0, by_feature, np.int32(1) + (by_feature == binning.categories)).astype(np.uint8)
+    indicator_bins = np.int32(1) + (by_feature == binning.categories)
+    bins = np.where(binning.categories < 0, by_feature, indicator_bins).astype(np.uint8)
     return np.hstack([bins, bins | (bins == MISSING_BIN) * np.uint8(ABOVE_ALL_BINS)])
 
 
@@ -137,7 +138,8 @@ def collect_votes(
         row_starts, run_total = np.arange(len(bins)) * bins.shape[1], np.zeros(len(bins))
         position = [column.to_numpy()[part] for column in lot_and_place]
         for block in _tree_blocks(trees, len(table) if position else len(bins)):
-            votes = leaf_rates.take(_descend(trees, bins, row_starts, trees.roots[block, None].repeat(len(bins), axis=1)))
+            roots = trees.roots[block, None].repeat(len(bins), axis=1)
+            votes = leaf_rates.take(_descend(trees, bins, row_starts, roots))
             run_total += votes.sum(axis=0)
             if position:
                 unseen = _DRAWS.take(_first_draws(trees.salts[block], position[0]) + position[1]) == 0

@@ -60,7 +60,8 @@ class ForestModel(Stage, Model):
         `oob_trees` that did not sample the row and sums their `oob_votes`.
         """
         nodes = self._sorted_nodes()
-        binning, trees, rates = self.space.binning(), trees_of(nodes, len(self.space.features), self.seed), _rates(nodes)
+        trees = trees_of(nodes, len(self.space.features), self.seed)
+        binning, rates = self.space.binning(), _rates(nodes)
 
         @F.arrow_udf(_VOTES)
         def forest_votes(*inputs: pa.Array) -> pa.Array:

@@ -36,42 +36,63 @@ def candidate_thresholds(rows: DataFrame, names: Sequence[str], max_bins: int) -
     return {name: [(low + high) / 2 for low, high in pairwise(found)] for name, found in values.items()}
 
 
+_BEST_SPLITS = """
+WITH cells AS (
+    SELECT node, feature, bin, sum(rows) AS rows, sum(negatives) AS negatives, sum(positives) AS positives
+    FROM {bin_counts} GROUP BY node, feature, bin
+),
+sums AS (
+    SELECT node, feature, bin,
+        sum(rows) OVER whole AS all_rows,
+        sum(negatives) OVER whole AS all_negatives,
+        sum(positives) OVER whole AS all_positives,
+        sum(rows) OVER up_to AS low_rows,
+        sum(negatives) OVER up_to AS low_negatives,
+        sum(positives) OVER up_to AS low_positives,
+        sum(IF(bin = {missing_bin}, rows, 0)) OVER up_to AS missing_rows,
+        sum(IF(bin = {missing_bin}, negatives, 0)) OVER up_to AS missing_negatives,
+        sum(IF(bin = {missing_bin}, positives, 0)) OVER up_to AS missing_positives
+    FROM cells
+    WINDOW up_to AS (PARTITION BY node, feature ORDER BY bin ROWS UNBOUNDED PRECEDING),
+        whole AS (PARTITION BY node, feature ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+candidates AS (
+    SELECT *,
+        low_rows - IF(missing_right, missing_rows, 0) AS left_rows,
+        low_negatives - IF(missing_right, missing_negatives, 0) AS left_negatives,
+        low_positives - IF(missing_right, missing_positives, 0) AS left_positives
+    FROM sums
+    LATERAL VIEW explode(IF(missing_rows > 0, array(false, true), array(2 * low_rows < all_rows))) AS missing_right
+),
+gains AS (
+    SELECT *,
+        left_negatives + left_positives AS left_weight,
+        all_negatives + all_positives - left_weight AS right_weight,
+        try_divide(left_positives, left_weight) - try_divide(all_positives - left_positives, right_weight) AS gap,
+        2D * left_weight * right_weight / (left_weight + right_weight) * power(gap, 2) AS gain
+    FROM candidates
+),
+chosen AS (
+    SELECT node, max(all_rows) AS rows, max(all_negatives) AS negatives, max(all_positives) AS positives,
+        max(struct(gain, feature, bin, missing_right, left_rows, left_negatives, left_positives)) FILTER (
+            WHERE bin <> {missing_bin} AND low_rows < all_rows AND gain > 0
+                AND least(left_rows, all_rows - left_rows) >= {min_leaf_rows}
+        ) AS best
+    FROM gains GROUP BY node
+)
+SELECT node, rows, negatives, positives, best.* FROM chosen
+"""
+
+
 def best_splits(bin_counts: DataFrame, min_leaf_rows: int, tasks: int) -> DataFrame:
     """Per node, its class weights and the split with the greatest decrease of Gini impurity; null if none is allowed.
 
     Rows that miss the feature are tried on both sides. If a node has none, later ones will go to its larger child.
     The sums, the windows and the choice all run on one shuffle by node.
     """
-    whole = "OVER (PARTITION BY node, feature ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    up_to = "OVER (PARTITION BY node, feature ORDER BY bin ROWS UNBOUNDED PRECEDING)"
-    sums = (
-        bin_counts.repartition(tasks, "node")
-        .groupBy("node", "feature", "bin")
-        .agg(*(F.expr(f"sum({count}) AS {count}") for count in COUNTS))
-        .selectExpr(
-            "node",
-            "feature",
-            "bin",
-            *(f"sum({count}) {whole} AS all_{count}" for count in COUNTS),
-            *(f"sum({count}) {up_to} AS low_{count}" for count in COUNTS),
-            *(f"sum(IF(bin = {MISSING_BIN}, {count}, 0)) {up_to} AS missing_{count}" for count in COUNTS),
-        )
-    )
-    candidates = sums.selectExpr(
-        "*", "explode(IF(missing_rows > 0, array(false, true), array(2 * low_rows < all_rows))) AS missing_right"
-    ).selectExpr("*", *(f"low_{count} - IF(missing_right, missing_{count}, 0) AS left_{count}" for count in COUNTS))
-
-    left, right = "(left_negatives + left_positives)", "(all_negatives + all_positives - left_negatives - left_positives)"
-    gap = f"try_divide(left_positives, {left}) - try_divide(all_positives - left_positives, {right})"
-    gain = f"2D * {left} * {right} / (all_negatives + all_positives) * power({gap}, 2)"
-    allowed = f"bin <> {MISSING_BIN} AND low_rows < all_rows AND least(left_rows, all_rows - left_rows) >= {min_leaf_rows}"
-    split = "struct(gain, feature, bin, missing_right, left_rows, left_negatives, left_positives)"
-    return (
-        candidates.selectExpr("*", f"{gain} AS gain")
-        .groupBy("node")
-        .agg(
-            F.expr(f"max({split}) FILTER (WHERE {allowed} AND gain > 0) AS best"),
-            *(F.expr(f"max(all_{count}) AS {count}") for count in COUNTS),
-        )
-        .select("node", *COUNTS, "best.*")
+    return bin_counts.sparkSession.sql(
+        _BEST_SPLITS,
+        bin_counts=bin_counts.repartition(tasks, "node"),
+        missing_bin=MISSING_BIN,
+        min_leaf_rows=min_leaf_rows,
     )

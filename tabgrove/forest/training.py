@@ -29,6 +29,10 @@ from tabgrove.stages.matrix import Feature
 # About the number of bins that a task counts at once, at 16 bytes each. More trees take further passes.
 BINS_PER_PASS = 4_000_000
 
+# Less work than this does not pay for starting a task: lots led down a tree, and features tried at a node.
+_MIN_DESCENTS_PER_TASK = 2**19
+_MIN_TRIALS_PER_TASK = 2**11
+
 _TREE = ["held_out", "tree_no"]
 _UNSPLIT = {"feature_no": LEAF, "last_left_bin": 0, "missing_right": False, "gain": 0.0}
 
@@ -77,10 +81,11 @@ def _split_level(
     binning, trees = train.space.binning(), trees_of(nodes, feature_count, settings.seed)
     held_out = nodes["held_out"].to_numpy(np.int32)[trees.roots]
     tried = features_to_try(nodes.iloc[open_nodes], feature_count, settings)
-    bin_counts = train.lots.mapInArrow(
+    useful_tasks = math.ceil(train.lot_count * len(trees.roots) / _MIN_DESCENTS_PER_TASK)
+    bin_counts = train.lots.coalesce(min(useful_tasks, train.partitions)).mapInArrow(
         lambda batches: count_bins(batches, binning, trees, held_out, open_nodes, tried), BIN_COUNTS_SCHEMA
     )
-    tasks = min(len(open_nodes), bin_counts.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(math.ceil(tried.size / _MIN_TRIALS_PER_TASK), bin_counts.sparkSession.sparkContext.defaultParallelism)
     return best_splits(bin_counts, settings.min_leaf_rows, tasks).toArrow().to_pandas().set_index("node")
 
 

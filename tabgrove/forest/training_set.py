@@ -11,7 +11,7 @@ from tabgrove.forest.layout import NO_FOLD
 from tabgrove.forest.space import CODES, FeatureSpace, task_count
 from tabgrove.functions.columns import column, require_columns
 from tabgrove.operators.ordered import with_rank
-from tabgrove.operators.relational import digest_of
+from tabgrove.operators.relational import digest_of, in_large_tasks
 from tabgrove.sources.scratch import materialize_measured
 
 _SAME = (CODES, "label", "fold")
@@ -30,6 +30,8 @@ class TrainingSet:
 
     space: FeatureSpace
     lots: DataFrame
+    lot_count: int
+    partitions: int
     digest: str
 
     @classmethod
@@ -43,8 +45,9 @@ class TrainingSet:
             *_SAME, _lot(F.col("first_copy")), F.expr(f"least(copies - first_copy, {LOT_ROWS}) AS rows")
         )
         tasks = task_count(rows.sparkSession, max(distinct, total // _ROWS_PER_LOT_COST))
-        stored, (digest,) = materialize_measured(lots.repartition(tasks, "lot"), digest_of(["lot", "rows"]))
-        return cls(space, stored, digest)
+        spread = lots.repartition(tasks, "lot")
+        stored, (lot_count, digest) = materialize_measured(spread, F.count("*"), digest_of(["lot", "rows"]))
+        return cls(space, stored, lot_count, tasks, digest)
 
     def members(self) -> DataFrame:
         """One nameless row per train row, with its `lot` and its `place` there, as out-of-bag votes need them."""
@@ -66,7 +69,9 @@ def _lot(first_copy: Column) -> Column:
 def _coded(rows: DataFrame, space: FeatureSpace, label: str, fold: str | None, *keep: Column) -> DataFrame:
     require_columns(rows, filter(None, [label, fold]))
     bad_label = F.raise_error(F.lit(f"Column {label} holds a label other than 0 or 1"))
-    return space.with_codes(rows.where(column(label).isNotNull())).select(
+    # Merging tasks also parts the code generated for encoding and for binning, which is too long to compile as one.
+    labelled = in_large_tasks(rows.where(column(label).isNotNull()))
+    return space.with_codes(labelled).select(
         *keep,
         CODES,
         F.when(column(label).isin(0, 1), column(label).cast("int")).otherwise(bad_label).alias("label"),

@@ -28,17 +28,17 @@ def stratified_folds(
     if folds < 2:
         raise ValueError(f"Need at least two folds, not {folds}")
     require_columns(rows, [key, label])
-    place = F.xxhash64(F.lit(seed).cast("long"), column(key))
-    placed = rows.select(column(label).alias("label"), place.alias("place"), column(key).alias("key"))
-    starts = _fold_starts(placed, folds).orderBy(F.desc(FOLD)).take(MAX_STRATA + 1)
+    placed, place = rows.withColumn("_place", F.xxhash64(F.lit(seed).cast("long"), column(key))), F.col("_place")
+    narrow = placed.select(column(label), place, column(key)).toDF("label", "place", "key")
+    starts = _fold_starts(narrow, folds).orderBy(F.desc(FOLD), "label").take(MAX_STRATA + 1)
     if len(starts) > MAX_STRATA:
         raise ValueError(f"Column {label} has too many classes to stratify by")
 
     rules = []
-    for start in starts:
+    for start in (start for start in starts if start[FOLD] > 1):
         is_reached = (place > start["place"]) | ((place == start["place"]) & (column(key) >= start["key"]))
         rules.append((column(label).eqNullSafe(start["label"]) & is_reached, start[FOLD]))
-    return rows.withColumn(output, first_match([*rules, (F.lit(True), 1)]))
+    return placed.withColumn(output, first_match([*rules, (F.lit(True), 1)])).drop("_place")
 
 
 def _fold_starts(placed: DataFrame, folds: int) -> DataFrame:

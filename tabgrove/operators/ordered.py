@@ -1,19 +1,21 @@
 """Running totals and ranks within groups of any size.
 
-A window partitioned by group sorts each group in one task. Here the sort order is cut into slices, a window runs
-inside each slice, and the totals of earlier slices are carried over from a table with one row per group and slice.
+A window partitioned by group sorts each group in one task, so only small groups get one. The sort order of a large
+group is cut into slices. A window runs inside each slice, and the totals of earlier slices are carried over from a
+table with one row per group and slice.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabgrove.functions.columns import column, columns, quoted
 from tabgrove.operators.bins import with_bins
 from tabgrove.operators.lookup import Lookup
 from tabgrove.session import broadcast_limit, shuffle_width
-from tabgrove.sources.scratch import materialize_measured
+from tabgrove.sources.scratch import materialize, materialize_measured
 
 SLICE = "_slice"
 
@@ -24,8 +26,11 @@ SLICES_PER_TASK = 32
 SINGLE_SLICE_ROWS = 100_000
 _ROW_BYTES = 100
 
-_PROBES_PER_SLICE = 8
 _MAX_SLICES = 2**16
+_PROBES_PER_SLICE = 8
+
+# A group is large if it would fill this many slices.
+_LARGE_GROUP_SLICES = 8
 
 
 def running_totals(
@@ -41,32 +46,23 @@ def running_totals(
     The rows are ordered by the number column `value`, which must be present and tell the rows of a group apart, so
     aggregate ties first. `wanted` keeps some of the rows, as in `totals_over_slices`.
     """
-    stored, (count,) = materialize_measured(rows, F.count("*"))
     position = -column(value) if descending else column(value)
-    if _fits_one_slice(rows.sparkSession, count):
-        return _window_totals(stored.coalesce(1), groups, [position], weights, wanted)
-    # As in Spark's own range partitioning, random probes place the borders. They move work, never a result.
-    slices = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_SLICES)
-    share = min(1.0, _PROBES_PER_SLICE * slices / max(count, 1))
-    probes = stored.select(position.cast("double")).sample(share, seed=0).collect()
-    borders = sorted({probe for (probe,) in probes})[1:-1:_PROBES_PER_SLICE]
-    sliced = with_bins(stored, {SLICE: (position, borders)}, right_closed=False)
-    return totals_over_slices(sliced, groups, [position], weights, wanted)
+
+    def cut(large: DataFrame, probed: list[float]) -> DataFrame:
+        borders = sorted(set(probed))[1:-1:_PROBES_PER_SLICE]
+        return with_bins(large, {SLICE: (position, borders)}, right_closed=False)
+
+    return _totals(rows, groups, [position], weights, wanted, position.cast("double"), cut)
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], output: str) -> DataFrame:
-    """Number the rows of each group from 1, in an order of any type that tells them apart.
+    """Number the rows of each group from 1, in an order of any type that tells them apart."""
 
-    The slices are Spark's range partitions. Their borders are drawn anew whenever a plan runs, so the sliced rows are
-    stored to give all readers the same ones.
-    """
-    ranged = rows.repartitionByRange(*columns(groups), *order).withColumn(SLICE, F.spark_partition_id())
-    stored, (count,) = materialize_measured(ranged, F.count("*"))
-    sliced = stored.withColumn("_row", F.lit(1))
-    if _fits_one_slice(rows.sparkSession, count):
-        ranked = _window_totals(sliced.coalesce(1), groups, order, ["_row"])
-    else:
-        ranked = totals_over_slices(sliced, groups, order, ["_row"])
+    def cut(large: DataFrame, _probed: list) -> DataFrame:
+        # Spark draws the borders of its ranges anew whenever a plan runs. Storing gives all readers the same ones.
+        return materialize(large.repartitionByRange(*columns(groups), *order).withColumn(SLICE, F.spark_partition_id()))
+
+    ranked = _totals(rows.withColumn("_row", F.lit(1)), groups, order, ["_row"], None, F.lit(0), cut)
     return ranked.select(*columns(rows.columns), F.col("running__row").alias(output))
 
 
@@ -91,39 +87,58 @@ def totals_over_slices(
         *(f"total_{name}" for name in weights),
     )
     lookup = Lookup.build(per_slice, ["_part"])
-    strategy = lookup.join_strategy(sliced.sparkSession)
-    carried = lookup.table.hint(strategy)
-
-    def summed(rows: DataFrame, *partition: Column) -> DataFrame:
-        so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in weights})
-
-    # A struct key makes null a group like any other. Without a broadcast, the window and the join share its shuffle.
-    if strategy == "broadcast":
-        needed = sliced if wanted is None else sliced.join(carried, F.struct(*keys) == F.col("_part"), "left_semi")
-        parts = summed(needed, *keys).withColumn("_part", F.struct(*keys))
-    else:
-        parts = summed(sliced.withColumn("_part", F.struct(*keys)), F.col("_part"))
-    totals = parts.join(carried, "_part").selectExpr(
-        *(quoted(name) for name in sliced.columns if name != SLICE),
-        *(f"running_{name} + _before_{name} AS running_{name}" for name in weights),
-        *(f"total_{name}" for name in weights),
+    carried = lookup.table.hint(lookup.join_strategy(sliced.sparkSession))
+    # Comparing structs makes null a group like any other.
+    same_part = F.struct(*keys) == F.col("_part")
+
+    needed = sliced if wanted is None else sliced.join(carried, same_part, "left_semi")
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = (
+        needed.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in weights})
+        .join(carried, same_part)
+        .selectExpr(
+            *(quoted(name) for name in sliced.columns if name != SLICE),
+            *(f"running_{name} + _before_{name} AS running_{name}" for name in weights),
+            *(f"total_{name}" for name in weights),
+        )
     )
     return totals if wanted is None else totals.where(wanted)
 
 
-def _fits_one_slice(spark: SparkSession, rows: int) -> bool:
-    return rows <= SINGLE_SLICE_ROWS and rows * _ROW_BYTES <= broadcast_limit(spark)
-
-
-def _window_totals(
+def _totals(
     rows: DataFrame,
     groups: Sequence[str],
     order: Sequence[Column],
     weights: Sequence[str],
-    wanted: Column | None = None,
+    wanted: Column | None,
+    probe: Column,
+    cut: Callable[[DataFrame, list], DataFrame],
+) -> DataFrame:
+    """Tell large groups from small ones. `cut` slices the rows of the large ones, given some values of `probe`."""
+    spark = rows.sparkSession
+    stored, (count,) = materialize_measured(rows, F.count("*"))
+    if count <= SINGLE_SLICE_ROWS and count * _ROW_BYTES <= broadcast_limit(spark):
+        return _window_totals(stored.coalesce(1), groups, order, weights, wanted)
+
+    # As in Spark's own range partitioning, random probes lay out the work. They never change a result.
+    slices = min(SLICES_PER_TASK * shuffle_width(spark), _MAX_SLICES)
+    group = F.xxhash64(F.lit(0), *columns(groups))
+    probes = stored.sample(min(1.0, _PROBES_PER_SLICE * slices / max(count, 1)), seed=0).select(group, probe).collect()
+    sizes = Counter(found for found, _ in probes)
+    large = {found for found, size in sizes.items() if size * slices >= _LARGE_GROUP_SLICES * len(probes)}
+    if not large:
+        return _window_totals(stored, groups, order, weights, wanted)
+
+    is_large = group.isin(sorted(large))
+    sliced = cut(stored.where(is_large), [value for found, value in probes if found in large])
+    of_small_groups = _window_totals(stored.where(~is_large), groups, order, weights, wanted)
+    return totals_over_slices(sliced, groups, order, weights, wanted).unionByName(of_small_groups)
+
+
+def _window_totals(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], weights: Sequence[str], wanted: Column | None
 ) -> DataFrame:
-    """Running totals by a plain window, for groups whose size has a known bound."""
+    """Running totals by a plain window, for groups that are known to be small."""
     ordered = Window.partitionBy(*(columns(groups) or [F.lit(0)])).orderBy(*order)
     so_far, whole = (ordered.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
     totals = rows.select(

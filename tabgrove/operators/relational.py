@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabgrove.functions.columns import column, columns, quoted, require_columns
+from tabgrove.session import shuffle_width
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
 
@@ -62,6 +63,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def in_large_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in at most a few tasks per core, without a shuffle.
+
+    This suits aggregates such as sketches, where each task sends about as much for few rows as for many.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(4 * max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of rows that are already in memory, such as a model's parameters, built without a Spark job."""
     struct = StructType.fromDDL(schema)

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabgrove.functions.columns import column, columns, require_columns
+from tabgrove.functions.columns import columns, require_columns
 from tabgrove.functions.missing import present
 from tabgrove.functions.numeric import threshold_predict
 from tabgrove.operators.ordered import running_totals
-from tabgrove.operators.sketches import for_sketching
+from tabgrove.operators.relational import in_large_tasks
 
 GRID_POINTS = 100
 
@@ -90,8 +90,8 @@ def resample_curves(steps: DataFrame, groups: Sequence[str], points: int = GRID_
         "*",
         f"(running_negatives - negatives) * {last} AS start",
         "(start + total_negatives - 1) DIV greatest(total_negatives, 1) AS first_point",
-        f"""IF(running_points = total_points, {last},
-               (running_negatives * {last} + total_negatives - 1) DIV greatest(total_negatives, 1) - 1) AS last_point""",
+        f"(running_negatives * {last} + total_negatives - 1) DIV greatest(total_negatives, 1) AS next_point",
+        f"IF(running_points = total_points, {last}, next_point - 1) AS last_point",
     )
     climbed = f"positives * ((point_no * total_negatives - start) / (negatives * {last}))"
     height = f"(running_positives - positives + {climbed}) / total_positives"
@@ -156,7 +156,7 @@ def approx_areas(rows: DataFrame, groups: Sequence[str], label: str, score: str,
         return F.expr(f"percentile_approx(IF({condition}, threshold, NULL), array({fractions}), {4 * size})")
 
     summaries = (
-        for_sketching(_scored(rows, groups, label, score))
+        in_large_tasks(_scored(rows, groups, label, score))
         .groupBy(columns(groups))
         .agg(
             F.expr("count_if(is_positive) AS positives"),

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tabgrove.functions.columns import column, require_columns
 from tabgrove.functions.missing import present
-from tabgrove.operators.relational import small_table
-from tabgrove.session import shuffle_width
+from tabgrove.operators.relational import in_large_tasks, small_table
 
 DEFAULT_RANK_ERROR = 0.001
 
@@ -24,12 +23,6 @@ def sketch_accuracy(rank_error: float) -> int:
     return math.ceil(4 / rank_error)
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in a few tasks per core. One task merges the sketches of all others, so they must not be many."""
-    spark = rows.sparkSession
-    return rows.coalesce(4 * max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
-
-
 def approx_bins(rows: DataFrame, bins: Mapping[str, int], rank_error: float = DEFAULT_RANK_ERROR) -> DataFrame:
     """Nearly equal-frequency, right-closed bins of each column, with the exact number of values in each.
 
@@ -38,7 +31,7 @@ def approx_bins(rows: DataFrame, bins: Mapping[str, int], rank_error: float = DE
     require_columns(rows, bins)
     accuracy = sketch_accuracy(rank_error)
     values = {name: present(rows, name).cast("double") for name in bins}
-    sketched = for_sketching(rows).agg(
+    sketched = in_large_tasks(rows).agg(
         *(
             F.percentile_approx(values[name], [step / count for step in range(1, count + 1)], accuracy)
             for name, count in bins.items()
@@ -90,4 +83,4 @@ def approx_category_counts(rows: DataFrame, names: Sequence[str], frequency_erro
                 F.coalesce(top["count"], F.least(F.count(value), F.lit(1))).alias("top_frequency"),
             )
         )
-    return for_sketching(rows).agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    return in_large_tasks(rows).agg(F.array(*cells).alias("cells")).select(F.inline("cells"))

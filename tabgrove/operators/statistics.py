@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tabgrove.functions.columns import column, columns, quoted, require_columns
 from tabgrove.functions.missing import present
 from tabgrove.operators.quantiles import group_medians
-from tabgrove.operators.relational import SPLIT, TEST, TRAIN, rows_of_split, tagged_union
-from tabgrove.operators.sketches import DEFAULT_RANK_ERROR, for_sketching, sketch_accuracy
+from tabgrove.operators.relational import SPLIT, TEST, TRAIN, in_large_tasks, rows_of_split, tagged_union
+from tabgrove.operators.sketches import DEFAULT_RANK_ERROR, sketch_accuracy
 from tabgrove.sources.scratch import materialize
 
 
@@ -30,7 +30,7 @@ def approx_group_medians(
     """Per group, a value whose rank is within `rank_error` times the group's size of the middle; needs no sort."""
     require_columns(rows, [value, *groups])
     median = F.percentile_approx(present(rows, value).cast("double"), 0.5, sketch_accuracy(rank_error))
-    return for_sketching(rows).groupBy(columns(groups)).agg(median.alias(output))
+    return in_large_tasks(rows).groupBy(columns(groups)).agg(median.alias(output))
 
 
 def describe_groups(rows: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:

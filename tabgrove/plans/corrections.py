@@ -96,7 +96,7 @@ class FamilyCodes(OutcomeTallies):
         super().__init__(passengers, path, "family", passenger.surname(F.col("full_name")))
 
     def current(self) -> DataFrame:
-        """Every code depends on the overall rate, so the counts are stored and the codes follow from them on reading."""
+        """Every code depends on the overall rate, so only counts are stored, and codes follow on reading."""
         tallies = self.stored.read().where("labelled_rows > 0")
         prior = tallies.agg(F.try_divide(F.sum("positives"), F.sum("labelled_rows"))).first()[0]
         code = shrunk_rate(F.col("labelled_rows"), F.col("positives"), F.lit(prior).cast("double"))

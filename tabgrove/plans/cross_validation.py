@@ -161,12 +161,15 @@ def _evaluate(forests: dict[int, ForestModel], train: TrainingSet, test: DataFra
 
 def _count_scores(forests: dict[int, ForestModel], train: TrainingSet) -> DataFrame:
     """Score all train rows with every forest, and count them by forest, side of its fold and score."""
-    per_forest = [F.struct(F.lit(n).alias("forest"), f.votes(out_of_bag=True).alias("votes")) for n, f in forests.items()]
+    per_forest = [
+        F.struct(F.lit(fold).alias("forest"), forest.votes(out_of_bag=True).alias("votes"))
+        for fold, forest in forests.items()
+    ]
     hit = oob_hit(oob_probability(F.col("votes")), F.col("label"))
     return (
         train.members()
         .select("label", "fold", F.inline(F.array(*per_forest)))
-        .groupBy(F.expr("forest AS fold"), F.expr("forest = fold AS held_out"), F.expr("votes.probability AS threshold"))
+        .groupBy(*map(F.expr, ("forest AS fold", "forest = fold AS held_out", "votes.probability AS threshold")))
         .agg(
             F.expr("count_if(label = 1) AS positives"),
             F.expr("count_if(label = 0) AS negatives"),

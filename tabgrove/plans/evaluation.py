@@ -14,10 +14,10 @@ from tabgrove.operators.relational import TRAIN, rows_of_split, small_table, sta
 from tabgrove.plans.cleaning import clean_passengers
 from tabgrove.plans.combined_recipe import Matrix, combined_matrix
 from tabgrove.plans.cross_validation import cross_validate, run_identity
-from tabgrove.plans.fitted_recipe import fit_model
+from tabgrove.plans.fitted_recipe import fit_model, without_raw_text
 from tabgrove.session import map_concurrently, run_concurrently
 from tabgrove.sources.journal import Journal
-from tabgrove.sources.scratch import materialize
+from tabgrove.sources.scratch import materialize, materialize_columns
 from tabgrove.sources.tables import ID, LABEL
 
 
@@ -97,7 +97,8 @@ def out_of_fold_scores(
     train: DataFrame, settings: ForestSettings = ForestSettings(), folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Score every train row with a fitted recipe and a forest that were learned from the other folds alone."""
-    return score_folds(stratified_folds(train, ID, LABEL, folds, seed), settings, folds)
+    folded = materialize_columns(without_raw_text(stratified_folds(train, ID, LABEL, folds, seed)))
+    return score_folds(folded, settings, folds)
 
 
 def score_folds(folded: DataFrame, settings: ForestSettings, folds: int) -> DataFrame:

@@ -11,30 +11,37 @@ from tabgrove.functions import passenger
 from tabgrove.functions.columns import require_columns
 from tabgrove.functions.numeric import threshold_predict
 from tabgrove.operators.folds import stratified_folds
-from tabgrove.plans.cleaning import deck_stage, fit_imputers
+from tabgrove.plans.cleaning import fit_imputers
 from tabgrove.plans.combined_recipe import ONE_HOT_FEATURES, ORDINAL_FEATURES, QUANTILE_BINS
 from tabgrove.session import run_concurrently
 from tabgrove.sources.journal import Journal
 from tabgrove.sources.scratch import materialize_columns
-from tabgrove.sources.tables import ID, LABEL, TRAIN_SCHEMA
-from tabgrove.stages import FunctionTransformer, MatrixEncoder, MatrixModel, QuantileBinner, Stage, TargetEncoder
+from tabgrove.sources.tables import ID, LABEL
+from tabgrove.stages import MatrixEncoder, MatrixModel, QuantileBinner, Stage, TargetEncoder
 
 # The folds by which train rows get family codes that lack their own outcome.
 CODE_FOLD = "code_fold"
 
-_INPUTS = [name for name in TRAIN_SCHEMA.names if name != "ticket"]
-_SPENT_TEXT = ("full_name", "ticket", "cabin")
+_OWN_FEATURES = ("deck", "family", "title", "family_size_group")
+_INPUTS = (ID, LABEL, "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked", *_OWN_FEATURES)
 
 
-def _own_features() -> PipelineModel:
-    return PipelineModel(
-        [
-            deck_stage(),
-            FunctionTransformer(passenger.surname, ["full_name"], "family"),
-            FunctionTransformer(passenger.title, ["full_name"], "title"),
-            FunctionTransformer(passenger.family_size_group, ["sibsp", "parch"], "family_size_group"),
-        ]
-    )
+def without_raw_text(passengers: DataFrame) -> DataFrame:
+    """Swap name, ticket and cabin for the features that follow from a passenger's own fields.
+
+    Nothing is learned here, and rows that have been through this step are returned as they are. A caller who fits
+    several recipes on parts of one table can therefore take it once, up front.
+    """
+    if "full_name" not in passengers.columns and set(_OWN_FEATURES) <= set(passengers.columns):
+        return passengers
+    require_columns(passengers, ["full_name", "cabin", "sibsp", "parch"])
+    features = {
+        "deck": passenger.deck(F.col("cabin")),
+        "family": passenger.surname(F.col("full_name")),
+        "title": passenger.title(F.col("full_name")),
+        "family_size_group": passenger.family_size_group(F.col("sibsp"), F.col("parch")),
+    }
+    return passengers.withColumns(features).drop("full_name", "ticket", "cabin")
 
 
 @dataclass(eq=False, repr=False)
@@ -45,8 +52,7 @@ class FittedRecipe(Stage, Model):
     matrix: MatrixModel
 
     def _transform(self, passengers: DataFrame) -> DataFrame:
-        rows = _own_features().transform(passengers).drop(*_SPENT_TEXT)
-        return PipelineModel([*self.stages, self.matrix]).transform(rows)
+        return PipelineModel([*self.stages, self.matrix]).transform(without_raw_text(passengers))
 
 
 def fit_recipe(train: DataFrame, on_unseen: str = "null") -> tuple[FittedRecipe, DataFrame]:
@@ -54,8 +60,9 @@ def fit_recipe(train: DataFrame, on_unseen: str = "null") -> tuple[FittedRecipe,
 
     `on_unseen` says what a later class or bin that train lacks does: count as `"null"`, or raise an `"error"`.
     """
-    require_columns(train, _INPUTS)
-    rows = _own_features().transform(train.select(_INPUTS)).drop(*_SPENT_TEXT)
+    parsed = without_raw_text(train)
+    require_columns(parsed, _INPUTS)
+    rows = parsed.select(*_INPUTS)
 
     def learn_numbers() -> list[Transformer]:
         imputers = fit_imputers(rows)

@@ -25,11 +25,11 @@ from tabgrove.operators.relational import (
 )
 from tabgrove.plans.cleaning import CLEAN_SCHEMA, clean_passengers
 from tabgrove.plans.combined_recipe import Matrix, combined_matrix
-from tabgrove.session import map_concurrently, run_concurrently
+from tabgrove.session import map_concurrently
 from tabgrove.sources import csv_lines, files, tables
 from tabgrove.sources.csv_tables import read_csv, read_csv_text, write_csv, write_split_csv
 from tabgrove.sources.journal import Journal
-from tabgrove.sources.scratch import materialize_columns, materialize_measured
+from tabgrove.sources.scratch import materialize_columns
 from tabgrove.sources.tables import ID, LABEL
 
 logger = logging.getLogger(__name__)
@@ -73,13 +73,8 @@ def read_raw(spark: SparkSession, data_dir: str, splits: Sequence[str] = (TRAIN,
     classified = csv_lines.classify_lines(lines)
     is_rejected = F.col("status") == csv_lines.REJECTED
     slimmed = {name: F.when(is_rejected, F.col(name)) for name in ("file_name", "line_text")}
-    parsed, (total, rejected, foreign_headers) = materialize_measured(
-        classified.withColumns({"is_foreign": csv_lines.is_foreign_header(), **slimmed}),
-        F.count("*"),
-        F.count(F.when(is_rejected, 1)),
-        F.count(F.when(F.col("is_foreign"), 1)),
-        columnar=True,
-    )
+    parsed = materialize_columns(classified.withColumns({"is_foreign": csv_lines.is_foreign_header(), **slimmed}))
+    total, rejected, foreign_headers = parsed.agg(F.count("*"), *map(F.count_if, (is_rejected, "is_foreign"))).first()
     logger.info("Read %s raw lines, of which %s go to %s", total, rejected, QUARANTINE)
     if foreign_headers:
         logger.warning("%s raw headers differ from the declared columns, which are read by position", foreign_headers)

@@ -13,10 +13,10 @@ from tabgrove.operators.relational import TEST, TRAIN, stack_splits
 from tabgrove.plans.cleaning import clean_passengers
 from tabgrove.plans.combined_recipe import combined_matrix
 from tabgrove.plans.cross_validation import CrossValidation, cross_validate
-from tabgrove.plans.fitted_recipe import fit_model, publish_model
+from tabgrove.plans.fitted_recipe import fit_model, publish_model, without_raw_text
 from tabgrove.session import run_concurrently
 from tabgrove.sources.csv_tables import write_csv, write_submission
-from tabgrove.sources.scratch import materialize
+from tabgrove.sources.scratch import materialize, materialize_columns
 from tabgrove.sources.tables import AGE_NOT_GIVEN, ID, LABEL
 
 logger = logging.getLogger(__name__)
@@ -72,7 +72,8 @@ def retrain(passengers: DataFrame, output_dir: str, settings: ForestSettings = F
     Publishes the model to `model` and writes `predictions` as CSV, both under `output_dir`.
     """
     spark = passengers.sparkSession
-    rows = materialize(passengers.drop("ticket").withColumn("age", present(passengers, "age", AGE_NOT_GIVEN)))
+    given = passengers.withColumn("age", present(passengers, "age", AGE_NOT_GIVEN))
+    rows = materialize_columns(without_raw_text(given))
     model = fit_model(rows.where(F.col(LABEL).isNotNull()), settings)
 
     def predict() -> DataFrame:

@@ -54,7 +54,9 @@ classified AS (
             WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status
     FROM typed
 ),
-accepted AS (SELECT * EXCLUDE (file_name, line_no, line_text, reason, status) FROM classified WHERE status = 'accepted')"""
+accepted AS (
+    SELECT * EXCLUDE (file_name, line_no, line_text, reason, status) FROM classified WHERE status = 'accepted'
+)"""
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

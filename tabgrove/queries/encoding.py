@@ -145,7 +145,9 @@ def target_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TARGET_ENCODE_SQL = f"""
-WITH families AS (SELECT {sql.FAMILY_SPACED} AS known, count(*) AS n, avg(survived) AS m FROM passengers_train GROUP BY 1),
+WITH families AS (
+    SELECT {sql.FAMILY_SPACED} AS known, count(*) AS n, avg(survived) AS m FROM passengers_train GROUP BY 1
+),
 wanted AS (
     SELECT passenger_id, {sql.FAMILY_SPACED} AS family, (SELECT avg(survived) FROM passengers_train) AS p
     FROM passengers_test

@@ -15,7 +15,8 @@ from tabgrove.stages import FunctionTransformer
 
 
 def _per_passenger(spark: SparkSession, tables_dir: str, **features: Column) -> DataFrame:
-    return read_passengers(spark, tables_dir).select(SPLIT, ID, *(value.alias(name) for name, value in features.items()))
+    named = [value.alias(name) for name, value in features.items()]
+    return read_passengers(spark, tables_dir).select(SPLIT, ID, *named)
 
 
 def _per_passenger_sql(features: str) -> str:
@@ -181,11 +182,15 @@ GROUP_FREQUENCY_SQL = _per_passenger_sql(
 )
 
 
+def age_offset(group: groups.Group) -> Column:
+    """How much older a passenger is than the median of their group."""
+    return group.value("age") - group.median("age")
+
+
 def group_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each passenger's age relative to the median age on their ticket, as an example of a rule over a whole group."""
     ages = read_passengers(spark, tables_dir).select(SPLIT, ID, "ticket", "age")
-    rows = groups.group_transform(ages, ["ticket"], "age_offset", lambda group: group.value("age") - group.median("age"))
-    return rows.drop("ticket", "age")
+    return groups.group_transform(ages, ["ticket"], "age_offset", age_offset).drop("ticket", "age")
 
 
 GROUP_TRANSFORM_SQL = _per_passenger_sql(f"age - {sql.group_median('age', 'ticket', among='true')} AS age_offset")

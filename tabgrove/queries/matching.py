@@ -40,7 +40,8 @@ SPLIT_FEATURES_LABEL_SQL = f"WITH {sql.PASSENGERS} SELECT * EXCLUDE (survived) F
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train without the columns that identify a person, under the headings of the raw files."""
-    return with_nulls(read_train(spark, tables_dir)).drop("full_name", "ticket", "cabin").withColumnsRenamed(CSV_HEADINGS)
+    nameless = read_train(spark, tables_dir).drop("full_name", "ticket", "cabin")
+    return with_nulls(nameless).withColumnsRenamed(CSV_HEADINGS)
 
 
 PROJECT_COLUMNS_SQL = f"""
@@ -72,7 +73,8 @@ keyed AS (
     SELECT split, 'ticket' AS key_kind, ticket AS key_text FROM passengers
     UNION ALL SELECT split, 'family', {sql.FAMILY} FROM passengers
 )
-SELECT key_kind, key_text, count(*) FILTER (split = 'train') AS train_rows, count(*) FILTER (split = 'test') AS test_rows
+SELECT key_kind, key_text,
+    count(*) FILTER (split = 'train') AS train_rows, count(*) FILTER (split = 'test') AS test_rows
 FROM keyed WHERE key_text IS NOT NULL GROUP BY ALL HAVING train_rows > 0 AND test_rows > 0
 """
 

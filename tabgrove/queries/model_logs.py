@@ -90,7 +90,10 @@ def roc_interpolate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ROC_INTERPOLATE_SQL = f"""
 WITH {_POINTS},
-grid AS (SELECT DISTINCT run_id, fold, unnest(range(100)) AS place FROM points WHERE point_no = 0 AND positives * negatives > 0)
+grid AS (
+    SELECT DISTINCT run_id, fold, unnest(range(100)) AS place
+    FROM points WHERE point_no = 0 AND positives * negatives > 0
+)
 SELECT grid.run_id, grid.fold, place::INT AS point_no, place / 99 AS fpr,
     CASE place WHEN 0 THEN 0 WHEN 99 THEN 1
         ELSE (tp - hits * (fp - place * negatives / 99) / misses) / positives END AS tpr

@@ -137,8 +137,8 @@ def outcome_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
 OUTCOME_BY_FEATURE_SQL = f"""
 WITH {DERIVED},
 spelled AS (SELECT survived AS outcome, COLUMNS(* EXCLUDE (survived))::VARCHAR FROM derived)
-SELECT feature, category, count(*) FILTER (split = 'train') AS train_rows, count(*) FILTER (split = 'test') AS test_rows,
-    avg(outcome) AS outcome_rate
+SELECT feature, category, count(*) FILTER (split = 'train') AS train_rows,
+    count(*) FILTER (split = 'test') AS test_rows, avg(outcome) AS outcome_rate
 FROM spelled UNPIVOT INCLUDE NULLS (
     category FOR feature IN (pclass, sex, age_bin, fare_bin, embarked, deck, family_size_group, title, is_married)
 )

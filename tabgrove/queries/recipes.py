@@ -94,7 +94,8 @@ _UNSCALED = (
 
 ENCODE_MATRIX_SQL = f"""
 WITH {_RANKED}
-SELECT split, passenger_id, survived, {", ".join(f"{sql.z_score(value)} AS {name}" for name, value in _UNSCALED.items())}
+SELECT split, passenger_id, survived,
+    {", ".join(f"{sql.z_score(value)} AS {name}" for name, value in _UNSCALED.items())}
 FROM ranked
 """
 

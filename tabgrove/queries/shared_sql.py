@@ -144,4 +144,5 @@ rated AS (
 
 def rank(value: str, among: str = "true") -> str:
     """The rank, from 0, of the value among the distinct non-null values of the rows `among` the same table."""
-    return f"CASE WHEN {value} IS NOT NULL THEN count(DISTINCT {value}) FILTER ({among}) OVER (ORDER BY {value}) - 1 END"
+    up_to = f"count(DISTINCT {value}) FILTER ({among}) OVER (ORDER BY {value})"
+    return f"CASE WHEN {value} IS NOT NULL THEN {up_to} - 1 END"

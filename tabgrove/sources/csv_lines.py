@@ -2,31 +2,31 @@
 
 Spark's CSV reader can drop or null a malformed line, but cannot say why it is malformed, and it accepts numbers such
 as `1e3` or `7d`. These functions take a table with a `line_text` column, batch or streaming, and work on it with
-built-in expressions.
+built-in expressions: Spark's parser reads the lines that pass a check of their form, and a slower split explains
+the rest.
 """
 
-import operator
+import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from tabgrove.functions.columns import require_columns
 from tabgrove.functions.missing import MISSING_WORDS, null_if_in
 from tabgrove.functions.numeric import first_match
 from tabgrove.operators.lookup import Lookup, attach
 from tabgrove.operators.relational import SPLIT, TRAIN, with_column_once
-from tabgrove.sources.tables import CSV_HEADINGS, ID, LABEL, TRAIN_SCHEMA
+from tabgrove.sources.tables import CSV_HEADINGS, ID, LABEL, TEST_SCHEMA, TRAIN_SCHEMA
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
-_INTEGER = r"\A-?[0-9]++\z"
-_DECIMAL = r"\A-?[0-9]++(\.[0-9]++)?\z"
+_INTEGER = r"-?[0-9]++"
+_DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,6 +37,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _is_wholly(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
+
+
 def has_open_quote(line: Column) -> Column:
     """True if a line has an odd number of double quotes."""
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).bitwiseAND(1) == 1
@@ -47,53 +51,90 @@ def split_fields(line: Column) -> Column:
 
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+        return F.when(field.startswith('"') & _is_wholly(field, _QUOTED), inner).otherwise(field)
 
     pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.transform(F.transform(pieces, unquote), lambda field: null_if_in(field, MISSING_WORDS))
 
 
-def parse_number(text: Column, data_type: DataType) -> Column:
-    """Plain digits with an optional minus (and fraction, for doubles) that fit the type; anything else is null."""
-    number = text.try_cast(data_type)
-    if isinstance(data_type, DoubleType):
-        return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
-    return F.when(text.rlike(_INTEGER), number)
+def _number_pattern(data_type: DataType) -> str:
+    return _DECIMAL if isinstance(data_type, DoubleType) else _INTEGER
+
+
+def _is_regular(line: Column, schema: StructType) -> Column:
+    """True if a line has just the schema's fields, quoted properly or not at all, and its numbers are plain digits."""
+    patterns = []
+    for field in schema:
+        number = "|".join([_number_pattern(field.dataType), *map(re.escape, MISSING_WORDS)])
+        is_text = isinstance(field.dataType, StringType)
+        patterns.append(f'(?:{_QUOTED}|[^,"]*+)' if is_text else f'(?:{number}|"(?:{number})")')
+    return _is_wholly(line, ",".join(patterns))
+
+
+def _with_field_texts(lines: DataFrame) -> DataFrame:
+    """Add each passenger field as text, null where it is missing, and `_regular` and `_field_count`.
+
+    Regular lines, which are nearly all, go through Spark's fast CSV parser. The others are split by `split_fields`.
+    """
+    line, regular, labelled = F.col("line_text"), F.col("_regular"), F.col(SPLIT) == TRAIN
+    fits = F.when(labelled, _is_regular(line, TRAIN_SCHEMA)).otherwise(_is_regular(line, TEST_SCHEMA))
+
+    def parsed(schema: StructType) -> Column:
+        return F.from_csv(line, ", ".join(f"{name} string" for name in schema.names), {"escape": '"'})
+
+    # Spark's parser gives these two characters a meaning of its own.
+    checked = lines.withColumn("_regular", fits & ~line.contains("\0") & ~line.contains("￿"))
+    ways = {
+        "_train": F.when(regular & labelled, parsed(TRAIN_SCHEMA)),
+        "_test": F.when(regular & ~labelled, parsed(TEST_SCHEMA)),
+        "_other": F.when(~regular, split_fields(line)),
+    }
+    with_label = F.array_insert("_other", TRAIN_SCHEMA.names.index(LABEL) + 1, None)
+    texts = {"_field_count": F.coalesce(F.array_size("_other"), F.lit(len(TRAIN_SCHEMA)))}
+    for position, name in enumerate(TRAIN_SCHEMA.names):
+        of_test = f"_test.{name}" if name in TEST_SCHEMA.names else "NULL"
+        texts[name] = F.expr(f"coalesce(_train.{name}, {of_test}, get(_other, {position}))")
+    # Each step is a projection of its own, which keeps the generated methods small enough to be compiled.
+    return (
+        checked.withColumns(ways)
+        .withColumn("_other", F.when(labelled, F.col("_other")).otherwise(with_label))
+        .withColumns(texts)
+        .drop(*ways)
+        .withColumns({name: null_if_in(F.col(name), MISSING_WORDS) for name in TRAIN_SCHEMA.names})
+    )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add to each (split, line_text) row its typed passenger columns, a `status` and the `reason` for a rejection.
 
-    Empty lines and headers are skipped. Only lines of the train split carry an outcome.
+    Empty lines and headers are skipped. Only lines of the train split carry an outcome. A number must fit its type
+    and be plain digits, with an optional minus and, for doubles, an optional fraction.
     """
     require_columns(lines, [SPLIT, "line_text"])
-    line, fields = F.col("line_text"), F.col("_fields")
-    labelled = F.col(SPLIT) == TRAIN
-
-    # Each step is a projection of its own, which keeps the generated methods small enough to be compiled.
-    found = lines.withColumn("_fields", split_fields(line))
-    with_label = F.array_insert(fields, TRAIN_SCHEMA.names.index(LABEL) + 1, F.lit(None))
-    aligned = found.withColumn("_fields", F.when(labelled, fields).otherwise(with_label))
-
-    values, bad_numbers = {}, []
-    for position, field in enumerate(TRAIN_SCHEMA):
-        values[field.name] = text = F.get(fields, position)
+    line, labelled = F.col("line_text"), F.col(SPLIT) == TRAIN
+    numbers = {}
+    for field in TRAIN_SCHEMA:
         if not isinstance(field.dataType, StringType):
-            values[field.name] = parse_number(text, field.dataType)
-            bad_numbers.append(text.isNotNull() & F.isnull(field.name))
+            text = F.col(field.name)
+            is_plain = F.col("_regular") | _is_wholly(text, _number_pattern(field.dataType))
+            numbers[field.name] = F.when(is_plain, text.try_cast(field.dataType))
+    given = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in numbers))
+    usable = F.expr(" + ".join(f"IF(abs(double({name})) < double('inf'), 1, 0)" for name in numbers))
+    typed = _with_field_texts(lines).withColumns({"_given": given, **numbers})
 
     reason = first_match(
         [
             (has_open_quote(line), "open_quote"),
-            (F.size(fields) != len(TRAIN_SCHEMA), "field_count"),
-            (reduce(operator.or_, bad_numbers), "bad_number"),
+            (F.col("_field_count") != len(TRAIN_SCHEMA), "field_count"),
+            (usable < F.col("_given"), "bad_number"),
             (F.isnull(ID), "no_id"),
             (labelled & ~F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False)), "bad_label"),
         ]
     )
     is_skipped = (line == "") | line.startswith(f"{CSV_HEADINGS[ID]},")
     status = F.when(is_skipped, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
-    return with_column_once(aligned.withColumns(values).withColumn("reason", reason).drop("_fields"), "status", status)
+    judged = typed.withColumn("reason", reason).drop("_regular", "_field_count", "_given")
+    return with_column_once(judged, "status", status)
 
 
 def accepted_records(classified: DataFrame, keep: Sequence[str] = (SPLIT,)) -> DataFrame:
@@ -153,8 +194,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("data_lines"),
             F.count(value).alias("values"),
-            F.count(F.when(value.rlike(_INTEGER), value.try_cast("bigint"))).alias("integers"),
-            F.count_if(value.rlike(_DECIMAL)).alias("numbers"),
+            F.count(F.when(_is_wholly(value, _INTEGER), value.try_cast("bigint"))).alias("integers"),
+            F.count_if(_is_wholly(value, _DECIMAL)).alias("numbers"),
         )
     )
     inferred = (

@@ -52,7 +52,7 @@ def read_csv(
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or folder with every column as text. Headings that differ only by case get their position added."""
+    """Read CSV with every column as text. Headings that differ only by case get their position added."""
     return _reader(spark).csv(path)
 
 

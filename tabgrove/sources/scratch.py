@@ -1,9 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import json
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tabgrove.sources import files
 
@@ -41,9 +42,11 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, *measures: Column, columnar: bool = False) -> tuple[DataFrame, list]:
-    """The materialized rows, and the values of some aggregates over them that are taken in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(f"measure_{n}") for n, measure in enumerate(measures)))
-    stored = materialize_columns(observed) if columnar else materialize(observed)
-    return stored, list(observation.get.values())
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """`materialize`, and the JSON values of some aggregates over the rows that are taken in the same pass."""
+    name = f"measures_{uuid.uuid4().hex}"
+    observed = rows.observe(name, *(measure.alias(f"measure_{n}") for n, measure in enumerate(measures)))
+    stored = materialize(observed)
+    # An `Observation` would be neater, but in Spark 4.1 it leaves the session unserializable, and MLlib models fail.
+    measured = observed._jdf.queryExecution().observedMetrics().apply(name)
+    return stored, list(json.loads(measured.json()).values())

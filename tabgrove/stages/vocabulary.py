@@ -82,9 +82,10 @@ def learn_vocabularies(rows: DataFrame, names: Sequence[str]) -> list[Vocabulary
         if slot in short:
             entries = sorted((row for row in listed if row["slot"] == slot), key=lambda row: row[slot])
             return Vocabulary(*header, listed=[(row["text"], row["rows"]) for row in entries])
-        distinct = values.where(F.col("slot") == slot).select("slot", F.col(slot).alias("value"), "rows")
-        ranked = with_rank(distinct, ["slot"], [F.col("value")], "rank")
-        return Vocabulary(*header, table=Lookup.build(ranked.selectExpr("value", "rank - 1 AS code", "rows"), ["value"]))
+        distinct = values.where(F.col("slot") == slot).select(F.col(slot).alias("value"), "rows")
+        ranked = with_rank(distinct, [], [F.col("value")], "rank")
+        codes = ranked.selectExpr("value", "rank - 1 AS code", "rows")
+        return Vocabulary(*header, table=Lookup.build(codes, ["value"]))
 
     return map_concurrently(rows.sparkSession, vocabulary, range(len(names)))
 

@@ -29,7 +29,8 @@ class LineIngest(StreamJob):
         """Per split and file, the number of lines of each kind and of distinct passengers."""
         status = F.col("status")
         counts = [F.count_if(status == kind).alias(f"{kind}_lines") for kind in (ACCEPTED, REJECTED, SKIPPED)]
-        return self._stored().groupBy(SPLIT, "file_name").agg(*counts, F.count_distinct(ID).alias("distinct_passengers"))
+        counts.append(F.count_distinct(ID).alias("distinct_passengers"))
+        return self._stored().groupBy(SPLIT, "file_name").agg(*counts)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         sink = _routed(stream).writeStream.format("parquet").partitionBy("status")

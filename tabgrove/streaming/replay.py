@@ -18,7 +18,7 @@ def arrival_batches(rows: DataFrame, arrival: Column, count: int = DEFAULT_BATCH
 
 
 def replay(job: StreamJob, rows: DataFrame, arrival: Column, count: int = DEFAULT_BATCHES) -> DataFrame:
-    """Deliver the rows to the job batch by batch, restarting it from its checkpoint each time, and return its result."""
+    """Deliver the rows batch by batch, restarting the job from its checkpoint each time, and return its result."""
     inbox = scratch_folder(rows.sparkSession, "inbox")
     for batch in arrival_batches(rows, arrival, count):
         batch.write.parquet(inbox, mode="append")

@@ -24,15 +24,28 @@ def texts(awkward: str):
     return st.text(st.sampled_from(awkward) | st.characters(codec="utf-8", exclude_characters="\r\n"), max_size=8)
 
 
+def line_of(fields, quote_all: bool) -> str:
+    buffer = io.StringIO()
+    csv.writer(buffer, lineterminator="", quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerow(fields)
+    return buffer.getvalue()
+
+
+@EXAMPLES
+@given(st.lists(texts('",\\ \t\r#\0\ufeff\uffff'), min_size=60, max_size=80), st.booleans())
+def test_a_passenger_keeps_any_text_whichever_parser_reads_the_line(spark, values, quote_all):
+    values = [*values, *MISSING_WORDS]
+    records = [[n, 1, text, text, 2.5, 0, "NA", text, 7, text, text] for n, text in enumerate(values)]
+    lines = [("test", line_of(record, quote_all)) for record in records]
+    classified = csv_lines.classify_lines(small_table(spark, lines, "split string, line_text string"))
+    kept = [None if text in MISSING_WORDS else text for text in values]
+    expected = [(n, None, 1, text, text, 2.5, 0, None, text, 7.0, text, text) for n, text in enumerate(kept)]
+    assert_rows(csv_lines.accepted_records(classified, keep=[]), expected)
+
+
 @EXAMPLES
 @given(st.lists(st.lists(texts('",\\ '), min_size=2, max_size=5), min_size=20, max_size=30), st.booleans())
 def test_lines_split_as_they_were_joined(spark, records, quote_all):
-    def line_of(fields):
-        buffer = io.StringIO()
-        csv.writer(buffer, lineterminator="", quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerow(fields)
-        return buffer.getvalue()
-
-    lines = small_table(spark, enumerate(map(line_of, records)), "n int, line string")
+    lines = small_table(spark, enumerate(line_of(record, quote_all) for record in records), "n int, line string")
     found = [fields for _, fields in sorted(lines.select("n", csv_lines.split_fields(F.col("line"))).collect())]
     assert found == [[None if field in MISSING_WORDS else field for field in fields] for fields in records]
 

@@ -29,7 +29,8 @@ def largest_partition(rows) -> int:
 
 @pytest.mark.parametrize("null_is_key", [False, True])
 def test_lookups_keep_every_row(any_session, null_is_key):
-    entries = small_table(any_session, [(0, "hot"), (4, "cold"), (None, "none"), (5, "unused")], "key int, found string")
+    pairs = [(0, "hot"), (4, "cold"), (None, "none"), (5, "unused")]
+    entries = small_table(any_session, pairs, "key int, found string")
     joined = attach(skewed(any_session, 300), Lookup.build(entries, ["key"], null_is_key))
     names = {0: "hot", 4: "cold"} | ({None: "none"} if null_is_key else {})
     assert_rows(joined, [(number, key, names.get(key)) for number, key in rows_of(skewed(any_session, 300))])
@@ -144,11 +145,13 @@ def test_an_edge_that_falls_on_a_value_is_exactly_that_value(spark):
 def test_values_on_an_edge(spark, right_closed, expected):
     rows = small_table(spark, enumerate([-9.0, -0.0, 0.0, 3.0, 1e300, NAN, None]), "n int, x double")
     binned = with_bins(rows, {"bin": (F.col("x"), [0.0, 3.0]), "only": (F.col("x"), [])}, right_closed)
-    assert_rows(binned.drop("x"), [*((n, number, 0) for n, number in enumerate(expected)), (5, None, None), (6, None, None)])
+    unbinned = [(5, None, None), (6, None, None)]
+    assert_rows(binned.drop("x"), [(n, number, 0) for n, number in enumerate(expected)] + unbinned)
 
 
 def test_a_group_rule_may_mix_statistics(any_session):
-    rows = small_table(any_session, [("a", 1.0), ("a", 2.0), ("a", 9.0), ("a", NAN), (None, 4.0)], "key string, x double")
+    pairs = [("a", 1.0), ("a", 2.0), ("a", 9.0), ("a", NAN), (None, 4.0)]
+    rows = small_table(any_session, pairs, "key string, x double")
 
     def rule(group):
         return (group.value("x") - group.mean("x")) / group.deviation("x") + group.quantile("x", 0.25) * group.size()
