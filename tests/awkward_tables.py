@@ -11,9 +11,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tabgrove.sources.tables import FEED_SCHEMA, TEST_SCHEMA, TRAIN_SCHEMA
 from tests.helpers import NAN
 
-SURNAMES = ["Hot"] * 6 + ["O'Tam-Vel", "OTamVel", "hot", " Hot", "St. Ives", "Ñandú", "D’Or", "", "?!", "𝔘rs", "x" * 5000]
+SURNAMES = ["Hot"] * 6 + ["O'Tam-Vel", "OTamVel", "hot", " Hot", "St. Ives"]
+SURNAMES += ["Ñandú", "D’Or", "", "?!", "𝔘rs", "x" * 5000]
 TITLES = ["Mr", "Mr", "Mrs", "Miss", "Master", "mr", "the Countess", "Rev", "Prof", "nan", "a`b", ""]
-NAME_FORMS = ["{0}, {1}. Ann"] * 6 + ['{0}, {1}. "Bo" \\ Lee\r\nJr', "{0},{1}. Cy", "{0}, {1} Di", "{0}", "{0}, Jr, {1}. E"]
+NAME_FORMS = ["{0}, {1}. Ann"] * 6 + ['{0}, {1}. "Bo" \\ Lee\r\nJr']
+NAME_FORMS += ["{0},{1}. Cy", "{0}, {1} Di", "{0}", "{0}, Jr, {1}. E"]
 TICKETS = ["BLOCK"] * 6 + ["007", "7", "7 ", "a/1", "A/1", "", "NA", 'q"t', "～", "😀", None]
 CABINS = [None] * 5 + ["", "A1", "C2 C4", " B3", "T", "E9  E10 ", "F G7", "c5", "H2", "😀1", "NULL"]
 

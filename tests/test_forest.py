@@ -53,7 +53,8 @@ def members(spark, train):
 def draws_of(forest, members):
     """How often each tree samples each row."""
     salts = trees_of(forest.nodes.to_pandas(), len(FEATURES), forest.seed).salts
-    return kernels._DRAWS[kernels._first_draws(salts, members["lot"].to_numpy()) + members["place"].to_numpy()].astype(int)
+    first_draws = kernels._first_draws(salts, members["lot"].to_numpy())
+    return kernels._DRAWS[first_draws + members["place"].to_numpy()].astype(int)
 
 
 def walk(nodes: pd.DataFrame, row) -> float:
@@ -87,7 +88,8 @@ def test_every_node_has_the_best_split_of_its_sampled_rows(forest, members):
                         sides = (left, here & ~left)
                         if all(side.sum() >= 6 and np.isfinite(values[side]).any() for side in sides):
                             left_over = sum(impurity(weights[side], labels[side]) for side in sides)
-                            gains[number, last_bin, missing_right] = impurity(weights[here], labels[here]) - left_over, sides
+                            gain = impurity(weights[here], labels[here]) - left_over
+                            gains[number, last_bin, missing_right] = gain, sides
             assert node.gain == pytest.approx(max((gain for gain, _ in gains.values()), default=0), abs=1e-9)
             if node.feature_no != LEAF:
                 gain, sides = gains[node.feature_no, node.last_left_bin, node.missing_right]

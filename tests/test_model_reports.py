@@ -12,6 +12,8 @@ from tabgrove.operators.folds import stratified_folds
 from tabgrove.plans import cross_validation, evaluation
 from tabgrove.plans.fitted_recipe import fit_model, load_model, publish_model
 from tabgrove.queries import feeds, forests, recipes
+from tabgrove.queries.catalog import all_queries
+from tabgrove.session import map_concurrently
 from tabgrove.sources.tables import read_test, read_train
 from tests.helpers import assert_rows, duck, frame, pair_auc, rows_of
 
@@ -36,6 +38,14 @@ def stop_at_call(monkeypatch, module, name, number):
     return calls
 
 
+@pytest.fixture(scope="module")
+def reports(spark, small_tables):
+    """The result of each query that grows forests, by query."""
+    queries = [query for query in all_queries().values() if query.__module__ == forests.__name__]
+    queries.append(feeds.retrain_on_corrections)
+    return dict(zip(queries, map_concurrently(spark, lambda query: frame(query(spark, small_tables)), queries)))
+
+
 @pytest.fixture(scope="module")
 def train(spark, small_tables):
     return frame(read_train(spark, small_tables))
@@ -61,50 +71,54 @@ def sex_gap(rows: pd.DataFrame, name: str) -> float:
     return means["female"] - means["male"]
 
 
-@pytest.mark.parametrize(("query", "name"), [(forests.train_and_predict, "probability"), (forests.predict_probability, "p1")])
-def test_every_test_passenger_gets_a_plausible_prediction(spark, small_tables, train, query, name):
-    rows = frame(read_test(spark, small_tables)).merge(frame(query(spark, small_tables)), how="outer", validate="1:1")
+@pytest.mark.parametrize(
+    ("query", "name"), [(forests.train_and_predict, "probability"), (forests.predict_probability, "p1")]
+)
+def test_every_test_passenger_gets_a_plausible_prediction(reports, spark, small_tables, train, query, name):
+    rows = frame(read_test(spark, small_tables)).merge(reports[query], how="outer", validate="1:1")
     assert rows[name].between(0, 1).all() and ((rows[name] >= 0.5) == rows["survived"]).all()
     assert rows[name].mean() == pytest.approx(train["survived"].mean(), abs=0.1)
     assert sex_gap(rows, name) >= sex_gap(train, "survived") / 2
 
 
-def test_cross_validation_accounts_for_every_row(spark, small_tables, train, sex_auc, majority_share):
-    folds = frame(forests.cross_validate(spark, small_tables))
+def test_cross_validation_accounts_for_every_row(reports, train, sex_auc, majority_share):
+    folds = reports[forests.cross_validate]
     assert list(folds["fold"]) == [1, 2, 3, 4, 5] and set(folds["fit_rows"] + folds["validation_rows"]) == {len(train)}
-    assert folds["validation_rows"].sum() == len(train) and folds["validation_positives"].sum() == train["survived"].sum()
+    assert folds["validation_rows"].sum() == len(train)
+    assert folds["validation_positives"].sum() == train["survived"].sum()
     assert folds["train_auc"].mean() > folds["validation_auc"].mean() > sex_auc
     assert list(folds["mean_oob_score"]) == pytest.approx([folds["oob_score"].mean()] * 5)
     assert folds["oob_score"].min() > majority_share
 
 
-def test_importance_report(spark, small_tables):
-    rows = frame(forests.importance_report(spark, small_tables))
+def test_importance_report(reports):
+    rows = reports[forests.importance_report]
     assert list(rows.groupby("fold")["importance"].sum()) == pytest.approx([1] * 5)
-    assert list(rows["mean_importance"]) == pytest.approx(list(rows.groupby("column_no")["importance"].transform("mean")))
+    means = rows.groupby("column_no")["importance"].transform("mean")
+    assert list(rows["mean_importance"]) == pytest.approx(list(means))
     ranked = rows.query("fold == 1").sort_values(["mean_importance", "column_no"], ascending=[False, True])
     assert list(ranked["importance_rank"]) == list(range(1, len(ranked) + 1))
     assert "survival_rate" in list(ranked["feature"][:5])
 
 
-def test_importances_of_one_forest(spark, small_tables):
-    shares = frame(forests.feature_importances(spark, small_tables)).set_index("feature")["importance"]
+def test_importances_of_one_forest(reports):
+    shares = reports[forests.feature_importances].set_index("feature")["importance"]
     assert shares.sum() == pytest.approx(1) and shares.filter(like="sex_").sum() > shares.filter(like="embarked_").sum()
 
 
-def test_roc_report(spark, small_tables, sex_auc):
-    curve = frame(forests.roc_report(spark, small_tables)).sort_values("point_no")
+def test_roc_report(reports, sex_auc):
+    curve = reports[forests.roc_report].sort_values("point_no")
     assert list(curve["point_no"]) == list(range(100)) and curve.notna().all(axis=None)
     assert curve["mean_tpr"].is_monotonic_increasing and list(curve["mean_tpr"].iloc[[0, -1]]) == [0, 1]
     assert list(curve["mean_auc"]) == pytest.approx([np.trapezoid(curve["mean_tpr"], curve["fpr"])] * 100)
     assert curve["mean_auc"].min() > sex_auc
 
 
-def test_published_trees_apply_to_the_standardized_matrix(spark, small_tables, sex_auc):
+def test_published_trees_apply_to_the_standardized_matrix(reports, spark, small_tables, sex_auc):
     matrix = recipes.full_matrix(spark, small_tables)
     rows = frame(matrix.model.expand(matrix.rows, keep=["survived"])).dropna()
     total = np.zeros(len(rows))
-    for _, tree in frame(forests.forest_fit(spark, small_tables)).sort_values("node_no").groupby("tree_no"):
+    for _, tree in reports[forests.forest_fit].sort_values("node_no").groupby("tree_no"):
         place = np.ones(len(rows), int)
         for node in tree.dropna(subset="feature").itertuples():
             place = np.where(place == node.node_no, 2 * place + (rows[node.feature] > node.threshold), place)
@@ -112,8 +126,8 @@ def test_published_trees_apply_to_the_standardized_matrix(spark, small_tables, s
     assert pair_auc(rows["survived"], total) > sex_auc
 
 
-def test_out_of_bag_scores(spark, small_tables, train, majority_share):
-    rows = frame(forests.oob_score(spark, small_tables))
+def test_out_of_bag_scores(reports, train, majority_share):
+    rows = reports[forests.oob_score]
     assert len(rows.merge(train)) == len(rows) == len(train)
     assert (rows["oob_trees"] / rows["tree_count"]).mean() == pytest.approx(1 / np.e, abs=0.02)
     assert rows["oob_probability"].isna().equals(rows["oob_trees"] == 0)
@@ -122,21 +136,21 @@ def test_out_of_bag_scores(spark, small_tables, train, majority_share):
     assert list(rows["oob_score"].unique()) == pytest.approx([accuracy]) and accuracy > majority_share
 
 
-def test_growth_ends_once_the_score_settles(spark, small_tables, majority_share):
-    steps = frame(forests.forest_growth(spark, small_tables))
+def test_growth_ends_once_the_score_settles(reports, majority_share):
+    steps = reports[forests.forest_growth]
     assert list(steps["tree_count"]) == [25 * number for number in range(1, len(steps) + 1)]
     np.testing.assert_allclose(steps["score_change"], steps["oob_score"].diff())
     assert list(steps["is_last"]) == list(steps["score_change"].abs() < 0.005) == [False] * (len(steps) - 1) + [True]
     assert steps["oob_score"].iloc[-1] > majority_share
 
 
-def test_out_of_fold_scores_are_those_that_the_comparison_reports(spark, small_tables, train, sex_auc):
-    scores = frame(forests.out_of_fold_scores(spark, small_tables))
+def test_out_of_fold_scores_are_those_that_the_comparison_reports(reports, train, sex_auc):
+    scores = reports[forests.out_of_fold_scores]
     assert len(scores.merge(train)) == len(scores) == len(train)
     assert scores["probability"].mean() == pytest.approx(train["survived"].mean(), abs=0.05)
     assert pair_auc(scores["survived"], scores["probability"]) > sex_auc
 
-    compared = frame(forests.recipe_comparison(spark, small_tables)).set_index(["recipe", "fold"]).sort_index()
+    compared = reports[forests.recipe_comparison].set_index(["recipe", "fold"]).sort_index()
     for fold, rows in scores.groupby("fold"):
         accuracy = ((rows["probability"] >= 0.5) == rows["survived"]).mean()
         expected = [len(rows), pair_auc(rows["survived"], rows["probability"]), accuracy]
@@ -153,9 +167,9 @@ def test_out_of_fold_scores_ignore_the_labels_of_their_fold(spark, awkward_table
     assert rows_of(before) != rows_of(after)
 
 
-def test_retraining_scores_exactly_the_current_passengers_without_an_outcome(spark, small_tables):
+def test_retraining_scores_exactly_the_current_passengers_without_an_outcome(reports, small_tables):
     current = duck(small_tables).sql(feeds.CORRECTIONS_UPSERT_SQL).to_arrow_table().to_pandas()
-    predicted = frame(feeds.retrain_on_corrections(spark, small_tables))
+    predicted = reports[feeds.retrain_on_corrections]
     rows = current[current["survived"].isna()].merge(predicted, how="outer", validate="1:1")
     assert len(rows) == len(predicted) == current["survived"].isna().sum()
     assert ((rows["probability"] >= 0.5) == rows["prediction"]).all()
@@ -197,8 +211,8 @@ def test_cross_validation_resumes_without_regrowing_finished_folds(awkward_matri
 
 def test_growth_resumes_from_the_last_finished_step(awkward_matrix, tmp_path, monkeypatch):
     def run(name):
-        settings = replace(TINY, trees=5)
-        return evaluation.grow_until_settled(awkward_matrix, f"{tmp_path}/{name}", settings, trees_per_step=2, tolerance=0)
+        run_dir, settings = f"{tmp_path}/{name}", replace(TINY, trees=5)
+        return evaluation.grow_until_settled(awkward_matrix, run_dir, settings, trees_per_step=2, tolerance=0)
 
     _, unbroken = run("unbroken")
     calls = stop_at_call(monkeypatch, evaluation, "grow_forest", 2)

@@ -24,7 +24,8 @@ def assert_bins(found, values, count):
     assert len(edges) == count and edges[-1] == values.max() and (np.diff(edges) >= 0).all()
     for number, edge in enumerate(edges, 1):
         assert_near_rank(edge, values, number / count)
-    assert list(found.sort_values("bin_no")["row_count"]) == list(np.bincount(np.searchsorted(edges, values), None, count))
+    per_bin = np.bincount(np.searchsorted(edges, values), minlength=count)
+    assert list(found.sort_values("bin_no")["row_count"]) == list(per_bin)
     assert set(found["value_count"]) == {len(values)}
 
 
@@ -81,7 +82,8 @@ def test_approximate_reports(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)
     passengers = frame(read_passengers(spark, tables_dir))
 
-    estimates, areas = (rows_of(query(spark, tables_dir)) for query in (model_logs.approx_fold_auc, model_logs.fold_auc))
+    estimates = rows_of(model_logs.approx_fold_auc(spark, tables_dir))
+    areas = rows_of(model_logs.fold_auc(spark, tables_dir))
     assert estimates == [pytest.approx(row, abs=0.002) for row in areas]
 
     for name, part in frame(profiles.approx_quantile_cut(spark, tables_dir)).groupby("column_name"):

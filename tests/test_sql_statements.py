@@ -1,34 +1,45 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
-import importlib
-import pkgutil
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import tabgrove.queries
-from tabgrove.session import map_concurrently
+from tabgrove.queries.catalog import all_queries
 from tests.helpers import assert_rows, duck, physical_plan
 
-
-def _queries_with_statements():
-    for found in pkgutil.iter_modules(tabgrove.queries.__path__):
-        module = importlib.import_module(f"tabgrove.queries.{found.name}")
-        for constant, statement in vars(module).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                yield pytest.param(getattr(module, name), statement, id=name)
-
-
-@pytest.mark.parametrize(("query", "statement"), list(_queries_with_statements()))
-def test_query_matches_its_statement(query, statement, spark, spread_out, small_tables, awkward_tables):
-    def check(case):
-        session, tables_dir = case
-        result = query(session, tables_dir)
-        actual, expected = result.toArrow(), duck(tables_dir).sql(statement).to_arrow_table()
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, spread_out, small_tables, awkward_tables):
+    """Per selected query and folder of tables, its coming rows and plan. Tiny jobs mostly wait, so many run at once."""
+
+    def run(name, session, tables_dir):
+        result = QUERIES[name](session, tables_dir)
+        return result.toArrow(), physical_plan(result)
+
+    sessions = {small_tables: spark, awkward_tables: spread_out}
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(8) as pool:
+        yield {
+            name: {folder: pool.submit(run, name, session, folder) for folder, session in sessions.items()}
+            for name in names
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(runs, name):
+    for tables_dir, run in runs[name].items():
+        actual, plan = run.result()
+        expected = duck(tables_dir).sql(STATEMENTS[name]).to_arrow_table()
         assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
         assert actual.num_rows > 0
         assert_rows(actual, expected)
-        plan = physical_plan(result)
         assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
-
-    map_concurrently(spark, check, [(spark, small_tables), (spread_out, awkward_tables)])

@@ -8,9 +8,14 @@ import pytest
 
 from tabgrove import cli
 from tabgrove.errors import MissingColumnsError, UnseenCategoryWarning
+from tabgrove.forest import ForestSettings
+from tabgrove.operators.relational import rows_of_split
 from tabgrove.plans import staged
 from tabgrove.plans.cleaning import clean_passengers
+from tabgrove.plans.fitted_recipe import fit_model
+from tabgrove.plans.training import validate_forests
 from tabgrove.queries import feeds
+from tabgrove.session import run_concurrently
 from tabgrove.sources.tables import CSV_HEADINGS, read_feed, read_passengers
 from tabgrove.streaming import FeedScorer
 from tests.helpers import assert_rows, csv_records, duck
@@ -27,7 +32,8 @@ def data_dir(tmp_path, small_tables) -> Path:
     for split in ("train", "test"):
         table = pq.read_table(f"{small_tables}/passengers_{split}.parquet")
         with (tmp_path / "raw" / f"{split}.csv").open("w", newline="", encoding="utf-8") as file:
-            csv.writer(file).writerows([map(CSV_HEADINGS.get, table.column_names), *map(dict.values, table.to_pylist())])
+            header = map(CSV_HEADINGS.get, table.column_names)
+            csv.writer(file).writerows([header, *map(dict.values, table.to_pylist())])
     return tmp_path
 
 
@@ -114,7 +120,17 @@ def test_commands_lead_from_raw_files_to_predictions(spark, data_dir, monkeypatc
     test_ids = {record[0] for record in csv_records(data_dir / staged.TEST_CLEAN)[1]}
     averaged, single = (dict(csv_records(data_dir / "output" / name)[1]) for name in ("submission", "scored"))
     assert set(averaged) == set(single) == test_ids
-    assert sum(averaged[key] == single[key] for key in test_ids) > 0.8 * len(test_ids)
+
+    raw, settings = staged.read_raw(spark, str(data_dir)), ForestSettings(trees=10)
+    train, test = (rows_of_split(raw, split).drop("split") for split in ("train", "test"))
+    made_again = run_concurrently(
+        spark,
+        lambda: validate_forests(train, test, f"{data_dir}/again", settings).predictions().drop("probability"),
+        lambda: fit_model(train, settings).transform(test).select("passenger_id", "prediction"),
+    )
+    for written, expected in zip((averaged, single), made_again):
+        assert written == {str(key): str(outcome) for key, outcome in expected.collect()}
+        assert set(written.values()) == {"0", "1"}
     assert len(csv_records(data_dir / "output/fold_metrics")[1]) == 5
     assert len(csv_records(data_dir / "output/mean_roc")[1]) == 100
     assert "importance_rank" in csv_records(data_dir / "output/importances")[0]

@@ -166,7 +166,8 @@ def test_scaling_uses_the_population_deviation(values):
 
 
 def test_a_constant_column_is_only_centred(values):
-    assert rows_of(StandardScaler(["x"]).fit(values([0.1] * 3)).transform(values([0.1, 2.1]))) == [(0.1, 0.0), (2.1, 2.0)]
+    model = StandardScaler(["x"]).fit(values([0.1] * 3))
+    assert rows_of(model.transform(values([0.1, 2.1]))) == [(0.1, 0.0), (2.1, 2.0)]
 
 
 def test_target_codes_shrink_mixed_categories(any_session):
@@ -178,8 +179,10 @@ def test_target_codes_shrink_mixed_categories(any_session):
 
 def test_a_cross_fitted_code_ignores_the_label_of_its_own_row(spark):
     def codes(first_label):
-        rows = spark.range(30).selectExpr("id", "id % 2 AS x", "id % 5 + 1 AS fold", f"IF(id = 0, {first_label}, id % 3 DIV 2) AS y")
-        return dict(TargetEncoder("x", "y", "code", fold="fold").fit(rows).transform(rows).select("id", "code").collect())
+        label = f"IF(id = 0, {first_label}, id % 3 DIV 2) AS y"
+        rows = spark.range(30).selectExpr("id", "id % 2 AS x", "id % 5 + 1 AS fold", label)
+        model = TargetEncoder("x", "y", "code", fold="fold").fit(rows)
+        return dict(model.transform(rows).select("id", "code").collect())
 
     before, after = codes(0), codes(1)
     assert before[0] == after[0] and before[2] != after[2]
@@ -191,7 +194,8 @@ def test_the_matrix_equals_a_chain_of_the_single_stages(spark, either_vocabulary
     )
     model = MatrixEncoder(ordinal=["o"], one_hot=["c", "k"], trailing=["n"]).fit(rows)
     assert model.feature_names == ["o", "c_1", "c_2", "c_3", "c_nan", "k_only", "n"]
-    stages = [OrdinalEncoder(["o"], suffix=""), OneHotEncoder(["c", "k"]), StandardScaler(model.feature_names, suffix="")]
+    scaler = StandardScaler(model.feature_names, suffix="")
+    stages = [OrdinalEncoder(["o"], suffix=""), OneHotEncoder(["c", "k"]), scaler]
     chained = Pipeline(stages=stages).fit(rows).transform(rows).select("id", *model.feature_names)
     assert_rows(model.expand(model.transform(rows), keep=["id"]), chained)
 
@@ -206,8 +210,14 @@ def test_a_rule_may_be_a_pandas_udf(values):
 
 @pytest.mark.parametrize(("remainder", "rest"), [("drop", []), ("passthrough", ["note"])])
 def test_sibling_stages_see_only_the_raw_input(spark, remainder, rest):
-    rows = small_table(spark, [("p", 1.0, 1, "a"), ("q", None, 2, "b"), ("r", 3.0, 3, "a")], "note string, x double, id int, c string")
-    branches = [Branch(GroupImputer("x"), ["x"]), Branch(StandardScaler(["x"]), ["x"]), Branch(OneHotEncoder(["c"]), ["c"]), Branch(None, ["c"])]
+    records = [("p", 1.0, 1, "a"), ("q", None, 2, "b"), ("r", 3.0, 3, "a")]
+    rows = small_table(spark, records, "note string, x double, id int, c string")
+    branches = [
+        Branch(GroupImputer("x"), ["x"]),
+        Branch(StandardScaler(["x"]), ["x"]),
+        Branch(OneHotEncoder(["c"]), ["c"]),
+        Branch(None, ["c"]),
+    ]
     model = ColumnTransformer(branches, keys=["id"], remainder=remainder).fit(rows)
     result = model.transform(rows)
     assert result.columns == model.output_names(rows.columns) == ["id", "x", "x_z", "c_a", "c_b", "c", *rest]
@@ -222,7 +232,8 @@ def test_siblings_may_not_share_an_output(values):
 
 def test_every_stage_is_saved_and_loaded_beside_those_of_spark(spark, tmp_path):
     rows = spark.range(300).selectExpr("id", "nullif(id % 9, 0) / 2 AS x", "concat('c.', id % 3) AS c", "id % 2 AS y")
-    siblings = [Branch(StandardScaler(["x"]), ["x"]), Branch(Binarizer(inputCol="x", outputCol="big", threshold=2), ["x"])]
+    binarizer = Binarizer(inputCol="x", outputCol="big", threshold=2)
+    siblings = [Branch(StandardScaler(["x"]), ["x"]), Branch(binarizer, ["x"])]
     chain = Pipeline(
         stages=[
             FunctionTransformer(strip_punctuation, ["c"], "c"),
