@@ -78,7 +78,7 @@ def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job_type, output_dir = STREAM_JOBS[options.job], f"{options.data_dir}/streams/{options.job}"
     match options.job:
-        case "clean" | "tickets":
+        case "clean" | "tickets" if not job_type.has_started(spark, output_dir):
             job = job_type(spark, output_dir, *_read(spark, options, TRAIN))
         case "score":
             job = job_type(spark, output_dir, f"{options.data_dir}/model", options.max_delay)

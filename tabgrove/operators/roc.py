@@ -77,11 +77,10 @@ def roc_areas(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
     return steps.groupBy(columns(groups)).agg(*totals, area_under_steps().alias("auc"))
 
 
-def resample_curves(steps: DataFrame, groups: Sequence[str], points: int = GRID_POINTS) -> DataFrame:
-    """Each two-class curve's (point_no, fpr, tpr) at evenly spaced false positive rates, starting at height 0.
+def _steps_and_grid(steps: DataFrame, points: int) -> tuple[DataFrame, Column]:
+    """The steps of two-class curves, and the array of (point_no, fpr, tpr) that lie under a step; null if none do.
 
-    Every step lists the grid points that lie under it, so no join with the grid is needed. A point on a vertical
-    stretch belongs to the step that leaves from its top.
+    No join with the grid is then needed. A point on a vertical stretch belongs to the step that leaves from its top.
     """
     if points < 2:
         raise ValueError(f"A grid needs at least two points, not {points}")
@@ -93,18 +92,18 @@ def resample_curves(steps: DataFrame, groups: Sequence[str], points: int = GRID_
         f"(running_negatives * {last} + total_negatives - 1) DIV greatest(total_negatives, 1) AS next_point",
         f"IF(running_points = total_points, {last}, next_point - 1) AS last_point",
     )
-    climbed = f"positives * ((point_no * total_negatives - start) / (negatives * {last}))"
-    height = f"(running_positives - positives + {climbed}) / total_positives"
-    return (
-        spans.where("first_point <= last_point")
-        .selectExpr("*", "explode(sequence(int(first_point), int(last_point))) AS point_no")
-        .select(
-            *columns(groups),
-            "point_no",
-            F.expr(f"point_no / {last} AS fpr"),
-            F.expr(f"CASE point_no WHEN 0 THEN 0D WHEN {last} THEN 1D ELSE {height} END AS tpr"),
-        )
-    )
+    numbers = "IF(first_point <= last_point, sequence(int(first_point), int(last_point)), NULL)"
+    climbed = f"positives * try_divide(n * total_negatives - start, negatives * {last})"
+    height = f"try_divide(running_positives - positives + {climbed}, total_positives)"
+    tpr = f"CASE n WHEN 0 THEN 0D WHEN {last} THEN 1D ELSE {height} END"
+    point = f"named_struct('point_no', n, 'fpr', n / {last}, 'tpr', {tpr})"
+    return spans, F.expr(f"transform({numbers}, n -> {point})")
+
+
+def resample_curves(steps: DataFrame, groups: Sequence[str], points: int = GRID_POINTS) -> DataFrame:
+    """Each two-class curve's (point_no, fpr, tpr) at evenly spaced false positive rates, starting at height 0."""
+    two_class, grid = _steps_and_grid(steps, points)
+    return two_class.select(*columns(groups), F.inline(grid))
 
 
 def mean_band(resampled: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -125,16 +124,19 @@ def mean_band(resampled: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def summarize_areas(steps: DataFrame, groups: Sequence[str], fold: str, points: int = GRID_POINTS) -> DataFrame:
     """Per group: the area under the mean of its folds' curves, and the mean and deviation of their own areas."""
-    curves = [*groups, fold]
-    strip = F.col("tpr") * F.when(F.col("point_no").isin(0, points - 1), 0.5).otherwise(1.0) / (points - 1)
-    strips = resample_curves(steps, curves, points).select(*columns(groups), strip.alias("strip"))
-    areas = roc_areas(steps, curves).where("auc IS NOT NULL").select(*columns(groups), "auc")
+    two_class, grid = _steps_and_grid(steps, points)
+
+    def add_strip(area: Column, point: Column) -> Column:
+        width = F.when(point["point_no"].isin(0, points - 1), 0.5).otherwise(1.0) / (points - 1)
+        return area + point["tpr"] * width
+
     return (
-        areas.unionByName(strips, allowMissingColumns=True)
+        two_class.groupBy(columns([*groups, fold]))
+        .agg(area_under_steps().alias("auc"), F.sum(F.aggregate(grid, F.lit(0.0), add_strip)).alias("grid_auc"))
         .groupBy(columns(groups))
         .agg(
-            F.count("auc").cast("int").alias("fold_count"),
-            F.try_divide(F.sum("strip"), F.count("auc")).alias("mean_curve_auc"),
+            F.count("*").cast("int").alias("fold_count"),
+            F.avg("grid_auc").alias("mean_curve_auc"),
             F.avg("auc").alias("mean_fold_auc"),
             F.stddev_pop("auc").alias("std_auc"),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabgrove.functions.columns import column, columns, quoted, require_columns
 from tabgrove.functions.missing import present
+from tabgrove.operators.lookup import membership_flag
 from tabgrove.operators.quantiles import group_medians
 from tabgrove.operators.relational import SPLIT, TEST, TRAIN, in_large_tasks, rows_of_split, tagged_union
 from tabgrove.operators.sketches import DEFAULT_RANK_ERROR, sketch_accuracy
@@ -84,13 +85,13 @@ def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def unseen_values(rows: DataFrame, known: DataFrame, names: Sequence[str], key: str) -> DataFrame:
     """Per column and non-null value that `rows` have and `known` lacks: the count of distinct keys, and the first."""
-    found = (
-        stack_text(rows, names, keep=[key])
-        .where("category IS NOT NULL")
-        .groupBy("column_name", "category")
+    values, cell = stack_text(rows, names, keep=[key]).where("category IS NOT NULL"), ["column_name", "category"]
+    return (
+        membership_flag(values, stack_text(known, names), cell, "is_known")
+        .where("is_known = 0")
+        .groupBy(cell)
         .agg(F.count_distinct(column(key)).alias("key_count"), F.min(column(key)).alias("first_key"))
     )
-    return found.join(stack_text(known, names).distinct(), ["column_name", "category"], "left_anti")
 
 
 def count_missing(rows: DataFrame, names: Sequence[str], output: str) -> DataFrame:

@@ -4,7 +4,7 @@ import hashlib
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabgrove.forest import FeatureSpace, ForestModel, ForestSettings, TrainingSet, grow_without_folds, trees_per_pass
@@ -147,15 +147,17 @@ def cross_validate(
 
 def _evaluate(forests: dict[int, ForestModel], train: TrainingSet, test: DataFrame, folder: str) -> list[dict]:
     """Write the forests' validation curves and test votes to `folder`, and return each fold's measures."""
-    steps = materialize(roc.steps_of_counts(_count_scores(forests, train), [FOLD, "held_out"]))
-    curves = steps.where("held_out").drop("held_out", "oob_rows", "oob_hits")
-    votes = test.select(ID, *(forest.votes()["probability"].alias(f"fold_{fold}") for fold, forest in forests.items()))
-    measured, *_ = run_concurrently(
-        test.sparkSession,
-        _measure(steps).collect,
-        lambda: curves.write.parquet(f"{folder}/validation_curves"),
-        lambda: votes.write.parquet(f"{folder}/test_votes"),
-    )
+
+    def validate() -> list[Row]:
+        steps = materialize(roc.steps_of_counts(_count_scores(forests, train), [FOLD, "held_out"]))
+        steps.where("held_out").drop("held_out", "oob_rows", "oob_hits").write.parquet(f"{folder}/validation_curves")
+        return _measure(steps).collect()
+
+    def score_test() -> None:
+        votes = [forest.votes()["probability"].alias(f"fold_{fold}") for fold, forest in forests.items()]
+        test.select(ID, *votes).write.parquet(f"{folder}/test_votes")
+
+    measured, _ = run_concurrently(test.sparkSession, validate, score_test)
     return [row.asDict() | {"importances": forests[row[FOLD]].importances()} for row in measured]
 
 

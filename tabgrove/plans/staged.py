@@ -120,10 +120,10 @@ def write_matrices(matrix: Matrix, data_dir: str) -> None:
     train, labels = split_features_label(rows_of_split(matrix.rows, TRAIN), ID, LABEL)
     headings = [ID, *matrix.model.feature_names]
     outputs = [
-        (matrix.model.expand(train, keep=[ID]), f"{data_dir}/{X_TRAIN}", headings),
-        (matrix.model.expand(rows_of_split(matrix.rows, TEST), keep=[ID]), f"{data_dir}/{X_TEST}", headings),
-        (labels, f"{data_dir}/{Y_TRAIN}", None),
+        (matrix.model.expand(rows, keep=[ID], as_text=True), f"{data_dir}/{name}", headings)
+        for name, rows in ((X_TRAIN, train), (X_TEST, rows_of_split(matrix.rows, TEST)))
     ]
+    outputs.append((labels, f"{data_dir}/{Y_TRAIN}", None))
     map_concurrently(matrix.rows.sparkSession, lambda output: write_csv(*output), outputs)
 
 

@@ -1,8 +1,10 @@
 """Creating a Spark session, and reading the settings that the library adapts to."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +28,8 @@ SESSION_DEFAULTS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; without `master`, spark-submit decides where it runs."""
@@ -33,6 +37,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str], defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings`, and those `defaults` that the session leaves unset, and put everything back afterwards."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in (*defaults, *settings)}
+        try:
+            for name, value in before.items():
+                spark.conf.set(name, settings.get(name) or value or defaults[name])
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that share the output of a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -1,6 +1,7 @@
 """A record of the finished steps of a job, which is what lets the job resume after a stop."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,13 +29,13 @@ class Journal:
         return f"{self.folder}/{name}"
 
     def append(self, **entry: object) -> None:
-        number = len(self._entry_files())
-        files.write_json(self.spark, self.path(f"_journal/{number:010d}.json"), {"number": number, **entry})
+        number = self._length()
+        files.write_json(self.spark, self._entry_path(number), {"number": number, **entry})
 
     def newest_first(self) -> Iterator[dict]:
         """The entries, each with its `number` from 0, read only as far as the caller goes."""
-        for name in reversed(self._entry_files()):
-            yield files.read_json(self.spark, self.path(f"_journal/{name}"))
+        for number in reversed(range(self._length())):
+            yield files.read_json(self.spark, self._entry_path(number))
 
     def latest(self) -> dict | None:
         return next(self.newest_first(), None)
@@ -43,5 +44,16 @@ class Journal:
         """The entries that have these values, oldest first."""
         return [entry for entry in self.newest_first() if fields.items() <= entry.items()][::-1]
 
-    def _entry_files(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.path("_journal")) if not name.startswith(".")]
+    def _entry_path(self, number: int) -> str:
+        return self.path(f"_journal/{number:010d}.json")
+
+    def _length(self) -> int:
+        """The first unused number. A stream adds entries for ever, so it is searched for and not listed."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._entry_path(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=is_unused)

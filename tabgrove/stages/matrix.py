@@ -38,6 +38,13 @@ class Feature:
         unscaled = source if self.category_no is None else f"{source} <=> {self.category_no}"
         return self.scaling.apply(F.expr(f"double({unscaled})"))
 
+    def text(self) -> Column:
+        """`value` in decimal digits. A 0/1 column has just two values, which are spelled out once and not per row."""
+        if self.category_no is None:
+            return self.value().cast("string")
+        off, on = ((flag - self.scaling.mean) / self.scaling.scale for flag in (0, 1))
+        return F.expr(f"IF({quoted(self.source)} <=> {self.category_no}, '{on}', '{off}')")
+
 
 @dataclass(eq=False)
 class MatrixModel(Stage, Model):
@@ -57,10 +64,11 @@ class MatrixModel(Stage, Model):
         if ranked or self.one_hot.sources:
             report_unseen(encoded, self.one_hot.sources, also_evaluate=ranked)
 
-    def expand(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Transformed rows as the columns to `keep`, followed by every standardized feature."""
+    def expand(self, encoded: DataFrame, keep: Sequence[str], as_text: bool = False) -> DataFrame:
+        """Transformed rows as the columns to `keep`, followed by every standardized feature; `as_text` is for CSV."""
+        values = map(Feature.text if as_text else Feature.value, self.features)
         names = resolvable_names(self.feature_names, taken=keep)
-        return encoded.select(*columns(keep), *(feature.value() for feature in self.features)).toDF(*keep, *names)
+        return encoded.select(*columns(keep), *values).toDF(*keep, *names)
 
     def expand_as(self, encoded: DataFrame, keep: Sequence[str], layout: Mapping[str, str]) -> DataFrame:
         """`expand` in a fixed `layout` of column name to feature name; a category not seen at fit is all zeros."""

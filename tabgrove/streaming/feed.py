@@ -25,24 +25,27 @@ LATE_AFTER_SECONDS = 3600
 class FeedCleaner(StreamJob):
     """Keeps each feed passenger's current row, cleaned with statistics of `train`.
 
-    The statistics are learned once and saved with the table, so a restart cleans as the first run did.
+    The statistics are learned once and saved with the table, so a restart needs no `train` and cleans as before.
     """
 
     schema = FEED_SCHEMA
     _FIELDS = ("age", "fare", "embarked", "deck")
 
-    def __init__(self, spark: SparkSession, output_dir: str, train: DataFrame):
+    def __init__(self, spark: SparkSession, output_dir: str, train: DataFrame | None = None):
         super().__init__(spark, output_dir)
         journal = Journal(spark, f"{output_dir}/cleaner")
         if saved := journal.latest():
             self.cleaner = PipelineModel.load(journal.path(saved["name"]))
+        elif train is None:
+            raise FileNotFoundError(f"{output_dir} holds no statistics, so the job needs train rows")
         else:
             self.cleaner = PipelineModel([*fit_imputers(train, AGE_NOT_GIVEN).stages, deck_stage()])
             name = journal.new_name("stages")
             self.cleaner.save(journal.path(name))
             journal.append(name=name)
         self.passengers = PassengerTable(spark, f"{output_dir}/passengers")
-        self.passengers.start_from(deck_stage().transform(train.limit(0)).select(ID, *self._FIELDS))
+        if train is not None:
+            self.passengers.start_from(deck_stage().transform(train.limit(0)).select(ID, *self._FIELDS))
 
     def result(self) -> DataFrame:
         return self.passengers.current().select(ID, "record_id", *self._FIELDS)
@@ -52,14 +55,18 @@ class FeedCleaner(StreamJob):
 
 
 class TicketRateTracker(StreamJob):
-    """Keeps every ticket's frequency and outcome rate current, starting from the passengers of `train`."""
+    """Keeps every ticket's frequency and outcome rate current, starting from the passengers of `train`.
+
+    A restart needs no `train`.
+    """
 
     schema = FEED_SCHEMA
 
-    def __init__(self, spark: SparkSession, output_dir: str, train: DataFrame):
+    def __init__(self, spark: SparkSession, output_dir: str, train: DataFrame | None = None):
         super().__init__(spark, output_dir)
         self.passengers = PassengerTable(spark, f"{output_dir}/passengers")
-        self.passengers.start_from(train.select(ID, "survived", "ticket"))
+        if train is not None:
+            self.passengers.start_from(train.select(ID, "survived", "ticket"))
         self.rates = TicketRates(self.passengers, f"{output_dir}/tickets")
         self.rates.refresh()
 

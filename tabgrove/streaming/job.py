@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+from tabgrove.session import temporary_settings
+from tabgrove.sources import files
+
+_CHECKPOINT = "checkpoint"
+
+# Records count however late they are, so the state can be large and must not live on the heap.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAM_DEFAULTS = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = 2**36) -> DataFrame:
@@ -24,6 +30,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_dir = output_dir
 
+    @staticmethod
+    def has_started(spark: SparkSession, output_dir: str) -> bool:
+        """Whether a job has run in this folder before."""
+        return files.exists(spark, f"{output_dir}/{_CHECKPOINT}")
+
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and its sink."""
@@ -32,19 +43,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of `schema`: at an interval such as `"1 minute"`, or else until it has caught up."""
-        writer = self._writer(stream).option("checkpointLocation", f"{self.output_dir}/checkpoint")
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start on a stream of `schema`: at an interval such as `"1 minute"`, or else until it has caught up.
+
+        The state has as many `partitions` as a shuffle of the session, unless given. The first start fixes the number.
+        """
+        writer = self._writer(stream).option("checkpointLocation", f"{self.output_dir}/{_CHECKPOINT}")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        # Records count however late they are, so the state can be large and must not live on the heap.
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
+        settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        # A query takes its own copy of the settings as it starts.
+        with temporary_settings(self.spark, settings, _STREAM_DEFAULTS):
             return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self, inbox: str, partitions: int | None = None) -> None:
         """Process the Parquet files that have arrived in a folder since the last run, then stop."""
-        self.start(file_stream(self.spark, inbox, self.schema)).awaitTermination()
+        self.start(file_stream(self.spark, inbox, self.schema), partitions=partitions).awaitTermination()

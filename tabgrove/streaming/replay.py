@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.functions.numeric import first_match
+from tabgrove.session import shuffle_width
 from tabgrove.sources.scratch import scratch_folder
 from tabgrove.streaming.job import StreamJob
 
 DEFAULT_BATCHES = 3
 
+_STATE_PARTITIONS_PER_SPLIT = 4
+
 
 def arrival_batches(rows: DataFrame, arrival: Column, count: int = DEFAULT_BATCHES) -> list[DataFrame]:
     """Cut all rows into `count` batches of similar size by a numeric `arrival` order; a null comes first."""
@@ -20,7 +23,9 @@ def arrival_batches(rows: DataFrame, arrival: Column, count: int = DEFAULT_BATCH
 def replay(job: StreamJob, rows: DataFrame, arrival: Column, count: int = DEFAULT_BATCHES) -> DataFrame:
     """Deliver the rows batch by batch, restarting the job from its checkpoint each time, and return its result."""
     inbox = scratch_folder(rows.sparkSession, "inbox")
+    # Spark never merges the partitions of a state, and each has a store to open, so they follow the history's size.
+    partitions = min(_STATE_PARTITIONS_PER_SPLIT * max(rows.rdd.getNumPartitions(), 1), shuffle_width(job.spark))
     for batch in arrival_batches(rows, arrival, count):
         batch.write.parquet(inbox, mode="append")
-        job.catch_up(inbox)
+        job.catch_up(inbox, partitions)
     return job.result()

@@ -24,6 +24,14 @@ def test_a_resampled_curve_starts_at_zero(steps):
     assert_rows(roc.resample_curves(steps, [], points=5), [(n, n / 4, height) for n, height in enumerate(heights)])
 
 
+def test_a_curve_with_one_class_is_left_out_of_the_grid_and_the_summary(any_session):
+    scores = [(1, 0.9, 1), (1, 0.1, 0), (2, 0.4, 0), (2, 0.6, 0), (3, 0.4, 1), (3, 0.6, 1)]
+    rows = small_table(any_session, scores, "fold int, score double, label int")
+    steps = roc.roc_steps(rows, ["fold"], "label", "score")
+    assert_rows(roc.resample_curves(steps, ["fold"], points=3), [(1, 0, 0.0, 0.0), (1, 1, 0.5, 1.0), (1, 2, 1.0, 1.0)])
+    assert_rows(roc.summarize_areas(steps, [], "fold", points=3), [(1, 0.75, 1.0, 0.0)])
+
+
 def test_trillions_of_rows_overflow_nothing(spark):
     many = 10**13
     counts = [(0.9, many, 0), (0.8, many, many), (0.3, 0, many)]

@@ -197,7 +197,9 @@ def test_the_matrix_equals_a_chain_of_the_single_stages(spark, either_vocabulary
     scaler = StandardScaler(model.feature_names, suffix="")
     stages = [OrdinalEncoder(["o"], suffix=""), OneHotEncoder(["c", "k"]), scaler]
     chained = Pipeline(stages=stages).fit(rows).transform(rows).select("id", *model.feature_names)
-    assert_rows(model.expand(model.transform(rows), keep=["id"]), chained)
+    numbers, texts = (model.expand(model.transform(rows), ["id"], as_text) for as_text in (False, True))
+    assert_rows(numbers, chained)
+    assert [tuple(map(float, row)) for row in rows_of(texts)] == rows_of(numbers)
 
 
 def test_a_rule_may_be_a_pandas_udf(values):

@@ -7,6 +7,7 @@ import pytest
 
 from tabgrove.operators.relational import small_table
 from tabgrove.plans.corrections import PassengerTable, TicketRates
+from tabgrove.sources.journal import Journal
 from tabgrove.sources.keyed_table import DELETED, KeyedTable
 from tabgrove.sources.scratch import scratch_folder, shared_folder
 from tests.helpers import assert_rows
@@ -38,6 +39,15 @@ def test_a_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path):
     assert table.version() == 5 and [changes.count() for changes in table.changes_since(1)] == [2, 2, 1, 1]
 
 
+def test_a_journal_finds_its_end_at_any_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    assert journal.latest() is None
+    for step in range(19):
+        journal.append(step=step)
+        assert journal.latest() == {"number": step, "step": step}
+    assert [entry["step"] for entry in journal.matching()] == list(range(19))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.create(spark.range(2))

@@ -19,7 +19,7 @@ from tabgrove.streaming import (
     file_stream,
     repeats,
 )
-from tabgrove.streaming.replay import arrival_batches
+from tabgrove.streaming.replay import arrival_batches, replay
 from tests.helpers import assert_rows, duck, frame, rows_of
 
 
@@ -73,7 +73,7 @@ def test_state_survives_a_stop(spark, awkward_tables, run_with_a_crash, job_type
 )
 def test_a_restart_does_not_read_train_again(spark, awkward_tables, run_with_a_crash, job_type, statement):
     train = read_train(spark, awkward_tables)
-    trains = iter([train, train.limit(0), train.limit(0)])
+    trains = iter([train, train.limit(0), None])
     job = run_with_a_crash(lambda folder: job_type(spark, folder, next(trains)), read_feed(spark, awkward_tables))
     assert_rows(job.result(), duck(awkward_tables).sql(statement).to_arrow_table())
 
@@ -121,6 +121,15 @@ def test_a_bounded_state_still_counts_old_redeliveries_once(spark, awkward_table
     assert remembered["dedupe"] < 10
 
 
+def test_a_replay_sizes_its_state_by_the_history_and_leaves_the_session_as_it_was(spark, awkward_tables, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    before = session.conf.getAll
+    replay(FeedProfile(session, str(tmp_path)), read_feed(session, awkward_tables), F.col("record_id"), count=1)
+    assert len(list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))) == 4
+    assert session.conf.getAll == before
+
+
 def test_copies_of_a_record_are_dropped_before_the_shuffle(spark):
     rows = spark.range(30_000, numPartitions=2).selectExpr("IF(id % 3 = 0, 0, id) AS record_id")
     thinned = repeats._thinned(rows, ["record_id"])
