@@ -17,6 +17,9 @@ from tabgrove.sources.scratch import materialize_measured
 # The largest share of a lookup that one task holds as a hash table. Beyond it the join sorts, which can spill.
 HASH_TABLE_BYTES = 2**26
 
+# A lookup with more bytes than this for each row that it is attached to is mostly not needed.
+_OVERSIZE_BYTES_PER_ROW = 2**10
+
 _MAX_HOT_KEYS = 50_000
 _PROBED_SHARE = 0.01
 _TINY_BYTES = 2**16
@@ -27,17 +30,21 @@ _BITMAP_WORD_BITS = 20
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that exceed half of a task's fair share, and the number of tasks to spread each over."""
+    """For the hash of each key that exceeds half of a task's fair share, the number of ways to spread its rows."""
 
-    hashes: Sequence[int] = ()
-    ways: int = 1
+    ways: dict[int, int]
 
     @classmethod
-    def among(cls, counts: DataFrame, key_hash: Column, rows: Column, total_rows: int | None) -> Self:
+    def among(cls, counts: DataFrame, key_hash: Column, rows: Column, total_rows: int) -> Self:
         """The hot keys in a table with one row per key. By their definition they are fewer than twice the tasks."""
-        shares = min(2 * shuffle_width(counts.sparkSession), _MAX_HOT_KEYS)
-        hot = dict(counts.where(rows > (total_rows or 0) / shares).select(key_hash, rows).collect())
-        return cls(list(hot), math.ceil(2 * shares * max(hot.values()) / total_rows)) if hot else cls()
+        share = total_rows / min(2 * shuffle_width(counts.sparkSession), _MAX_HOT_KEYS)
+        hot = counts.where(rows > max(share, 1)).select(rows, key_hash).collect()
+        return cls({found: math.ceil(2 * size / share) for size, found in sorted(hot, reverse=True)})
+
+    def ways_of(self, key_hash: Column) -> Column:
+        """The ways to spread a key; 1 unless it is hot. Spark searches a map in order, so the hottest come first."""
+        ways = F.expr(f"map({', '.join(f'{found}L, {count}' for found, count in self.ways.items())})")
+        return F.when(key_hash.isin(list(self.ways)), ways[key_hash]).otherwise(1)
 
 
 @dataclass(frozen=True)
@@ -66,7 +73,8 @@ class Lookup:
         lookup = cls(stored, list(keys), size)
         if lookup.join_strategy(table.sparkSession) == "broadcast":
             return lookup
-        return replace(lookup, hot_keys=HotKeys.among(stored, _key_hash(lookup, keys), column(group_size), total_rows))
+        hot_keys = HotKeys.among(stored, _key_hash(lookup, keys), column(group_size), total_rows or 0)
+        return replace(lookup, hot_keys=hot_keys)
 
     @property
     def values(self) -> list[str]:
@@ -97,7 +105,7 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     large = [lookup for lookup, strategy in zip(lookups, strategies) if strategy != "broadcast"]
     small = [lookup for lookup, strategy in zip(lookups, strategies) if strategy == "broadcast"]
 
-    joined = reduce(_broadcast_join, small, reduce(_salted_join, _with_hot_keys(rows, large), rows))
+    joined = reduce(_broadcast_join, small, reduce(_salted_join, _prepared_for(rows, large), rows))
     order = [*rows.columns, *(name for lookup in lookups for name in lookup.values)]
     return joined if joined.columns == order else joined.select(columns(order))
 
@@ -137,22 +145,28 @@ def rows_with_keys(rows: DataFrame, wanted: Lookup) -> DataFrame:
     return rows.join(entries.hint(strategy), matches, "left_semi")
 
 
-def _with_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[Lookup]:
-    """The lookups, each knowing its hot keys in `rows`.
+def _prepared_for(rows: DataFrame, lookups: Sequence[Lookup]) -> list[Lookup]:
+    """The lookups, each knowing its hot keys in `rows`, and cut down to their keys if the rows are far fewer.
 
-    A hot key stands out among random probes of the rows. It decides only where rows are joined, never the result.
+    Random probes of the rows tell both. They decide only how rows are joined, never the result.
     """
-    known = [lookup for lookup in lookups if lookup.hot_keys]
-    unknown = [lookup for lookup in lookups if not lookup.hot_keys]
-    if not unknown or rows.isStreaming:
-        return known + [replace(lookup, hot_keys=HotKeys()) for lookup in unknown]
-    hashes = F.posexplode(F.array(*(_key_hash(lookup, lookup.keys) for lookup in unknown))).alias("lookup_no", "hash")
+    ready = [lookup for lookup in lookups if lookup.hot_keys]
+    others = [lookup for lookup in lookups if not lookup.hot_keys]
+    if not others or rows.isStreaming:
+        return ready + [replace(lookup, hot_keys=HotKeys({})) for lookup in others]
+    hashes = F.posexplode(F.array(*(_key_hash(lookup, lookup.keys) for lookup in others))).alias("lookup_no", "hash")
     probed = rows.sample(_PROBED_SHARE, seed=0).select(hashes).groupBy("lookup_no", "hash").count()
-    counts, (probes,) = materialize_measured(probed, F.expr("sum(IF(lookup_no = 0, count, 0))"))
-    for number, lookup in enumerate(unknown):
-        own = counts.where(F.col("lookup_no") == number)
-        known.append(replace(lookup, hot_keys=HotKeys.among(own, F.col("hash"), F.col("count"), probes)))
-    return known
+    counts, (probes,) = materialize_measured(probed, F.expr("coalesce(sum(IF(lookup_no = 0, count, 0)), 0)"))
+    for number, lookup in enumerate(others):
+        hot_keys = HotKeys.among(counts.where(F.col("lookup_no") == number), F.col("hash"), F.col("count"), probes)
+        is_oversize = lookup.size_bytes > max(HASH_TABLE_BYTES, _OVERSIZE_BYTES_PER_ROW * probes / _PROBED_SHARE)
+        ready.append(replace(_cut_down(lookup, rows) if is_oversize else lookup, hot_keys=hot_keys))
+    return ready
+
+
+def _cut_down(lookup: Lookup, rows: DataFrame) -> Lookup:
+    used = Lookup.build(rows.select(columns(lookup.keys)).distinct(), lookup.keys, lookup.null_is_key)
+    return Lookup.build(rows_with_keys(lookup.table, used), lookup.keys, lookup.null_is_key)
 
 
 def _broadcast_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
@@ -166,13 +180,12 @@ def _broadcast_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
 def _salted_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     entries, matches = _entries_and_matches(lookup)
     hot = lookup.hot_keys
-    if hot.hashes:
+    if hot.ways:
         # The salt comes from the row's content, so a task that is run again sends each row to the same place.
         content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        salt = F.pmod(F.hash(*columns(content)), F.lit(hot.ways))
-        rows = rows.withColumn("_salt", F.when(_key_hash(lookup, lookup.keys).isin(hot.hashes), salt).otherwise(0))
-        last_copy = F.when(_key_hash(lookup, _entry_keys(lookup)).isin(hot.hashes), hot.ways - 1).otherwise(0)
-        entries = entries.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*columns(content)), hot.ways_of(_key_hash(lookup, lookup.keys))))
+        copies = hot.ways_of(_key_hash(lookup, _entry_keys(lookup)))
+        entries = entries.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
         matches.append(F.col("_salt") == F.col("_copy"))
     hinted = entries.hint(lookup.join_strategy(rows.sparkSession))
     return rows.join(hinted, matches, "left").drop("_salt", "_copy", *_entry_keys(lookup))

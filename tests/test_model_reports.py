@@ -99,6 +99,8 @@ def test_importance_report(reports):
     ranked = rows.query("fold == 1").sort_values(["mean_importance", "column_no"], ascending=[False, True])
     assert list(ranked["importance_rank"]) == list(range(1, len(ranked) + 1))
     assert "survival_rate" in list(ranked["feature"][:5])
+    shares = ranked.set_index("feature")["mean_importance"]
+    assert shares.filter(like="sex_").sum() > shares.filter(like="embarked_").sum()
 
 
 def test_importances_of_one_forest(reports):

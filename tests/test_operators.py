@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from tabgrove.operators import lookup, ordered
 from tabgrove.operators.bins import with_bins
 from tabgrove.operators.folds import stratified_folds
 from tabgrove.operators.groups import RateKey, group_frequency, group_outcome_rates, group_transform
-from tabgrove.operators.lookup import Lookup, attach, lookup_join, rows_with_keys
+from tabgrove.operators.lookup import HotKeys, Lookup, attach, lookup_join, rows_with_keys
 from tabgrove.operators.ordered import running_totals, with_rank
 from tabgrove.operators.quantiles import group_quantiles, quantile_edges
 from tabgrove.operators.relational import content_digest, small_table
@@ -70,6 +71,20 @@ def test_a_lookup_too_large_to_hash_is_joined_by_sorting(spread_out, monkeypatch
     assert_rows(merged, hashed)
 
 
+@pytest.mark.parametrize("null_is_key", [False, True])
+def test_a_few_rows_do_not_shuffle_a_large_lookup(spark, null_is_key):
+    table = spark.range(5000).selectExpr("nullif(id, 9) AS key", "id * 2 AS found")
+    huge = replace(Lookup.build(table, ["key"], null_is_key), size_bytes=2**40)
+    joined = attach(small_table(spark, [(3,), (3,), (None,), (-1,)], "key int"), huge)
+    assert_rows(joined, [(3, 6), (3, 6), (None, 18 if null_is_key else None), (-1, None)])
+    assert "hashpartitioning" not in physical_plan(joined)
+
+
+def test_each_hot_key_is_spread_in_proportion_to_its_rows(spread_out):
+    counts = small_table(spread_out, [(1, 120), (2, 500), (3, 99)], "key long, rows long")
+    assert list(HotKeys.among(counts, F.col("key"), F.col("rows"), 1000).ways.items()) == [(2, 10), (1, 3)]
+
+
 def test_a_tiny_lookup_is_not_joined_unless_its_values_are_used(spark):
     joined = lookup_join(skewed(spark, 9), skewed(spark, 9).groupBy("key").count(), ["key"])
     assert "Join" in physical_plan(joined) and "Join" not in physical_plan(joined.select("id"))

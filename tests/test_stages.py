@@ -199,7 +199,8 @@ def test_the_matrix_equals_a_chain_of_the_single_stages(spark, either_vocabulary
     chained = Pipeline(stages=stages).fit(rows).transform(rows).select("id", *model.feature_names)
     numbers, texts = (model.expand(model.transform(rows), ["id"], as_text) for as_text in (False, True))
     assert_rows(numbers, chained)
-    assert [tuple(map(float, row)) for row in rows_of(texts)] == rows_of(numbers)
+    read_back = [tuple(None if text is None else float(text) for text in row) for row in rows_of(texts)]
+    assert read_back == rows_of(numbers)
 
 
 def test_a_rule_may_be_a_pandas_udf(values):
