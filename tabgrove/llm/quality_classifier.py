@@ -1,8 +1,9 @@
 """A quality classifier on averaged subword embeddings (Joulin et al., 2016; Bojanowski et al., 2017).
 
 Words, word pairs and character n-grams are hashed into a table of learned vectors. A document is the mean of the
-vectors of all of them, and a softmax layer turns that into the probability of label 1. Training is stochastic gradient
-descent in NumPy: in each epoch every task runs through its own shard of the examples, and Spark averages the results.
+vectors of all of them, with each kind weighing the same, and a softmax layer turns that into the probability of label
+1. Training is stochastic gradient descent in NumPy: in each epoch every task runs through its own shard of the
+examples, and Spark averages the results.
 """
 
 import math
@@ -145,9 +146,7 @@ def _descend(weights: np.ndarray, shard: pa.Table, epoch: int, settings: Classif
     output, progress = weights[-_CLASSES:], epoch / settings.epochs
     for _ in range(passes):
         shuffled = shard.take(random.permutation(len(shard)))
-        for label, buckets in zip(shuffled["label"].to_pylist(), _buckets_by_text(shuffled["text"], settings)):
-            rows, counts = np.unique(buckets, return_counts=True)
-            shares = (counts / len(buckets)).astype(np.float32)
+        for label, (rows, shares) in zip(shuffled["label"].to_pylist(), _shares_by_text(shuffled["text"], settings)):
             vectors = weights.take(rows, axis=0)
             mean = shares @ vectors
             logits = output @ mean
@@ -160,21 +159,29 @@ def _descend(weights: np.ndarray, shard: pa.Table, epoch: int, settings: Classif
             progress += 1 / (settings.epochs * passes * len(shard))
 
 
-def _buckets_by_text(texts: pa.ChunkedArray, settings: ClassifierSettings) -> Iterator[np.ndarray]:
+def _shares_by_text(texts: pa.ChunkedArray, settings: ClassifierSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text, its distinct buckets and the share that each has in its mean."""
+    totals = np.zeros(2**settings.bucket_bits, np.float32)
     for run in arrays.row_runs(texts):
         kinds = list(_features(texts[run].combine_chunks(), settings))
         for row in range(run.stop - run.start):
-            yield np.concatenate([buckets[starts[row] : stops[row]] for buckets, starts, stops in kinds])
+            own = [buckets[starts[row] : stops[row]] for buckets, starts, stops in kinds]
+            for buckets in filter(len, own):
+                np.add.at(totals, buckets, np.float32(1 / (len(buckets) * len(kinds))))
+            ordered = np.sort(np.concatenate(own))
+            distinct = ordered[np.append(True, ordered[1:] != ordered[:-1])]
+            yield distinct, totals[distinct]
+            totals[distinct] = 0
 
 
 def _score(texts: pa.Array, margins: np.ndarray, settings: ClassifierSettings) -> np.ndarray:
-    total, counts = 0.0, []
+    means, counts = [], []
     for buckets, starts, stops in _features(texts, settings):
         values = np.append(margins.take(buckets), np.float32(0))
         sums = np.add.reduceat(values, np.column_stack([starts, stops]).ravel())[::2]
-        total += np.where(stops > starts, sums.astype(float), 0)
         counts.append(stops - starts)
-    return np.where(counts[0] > 0, (1 + np.tanh(total / np.maximum(sum(counts), 1) / 2)) / 2, 0.0)
+        means.append(np.divide(sums, counts[-1], out=np.zeros(len(texts)), where=stops > starts))
+    return np.where(counts[0] > 0, (1 + np.tanh(sum(means) / len(means) / 2)) / 2, 0.0)
 
 
 def _features(texts: pa.Array, settings: ClassifierSettings) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
