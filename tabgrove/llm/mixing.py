@@ -63,7 +63,7 @@ def mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings
     """Every row, unchanged, as often as `plan_mix` takes it."""
     decisions = _decisions(store(_sized(docs, settings)), weights, settings)
     decided = attach(docs.select(whole_row(docs), _fingerprint(settings)), decisions)
-    return decided.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    return decided.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def _key(value: Column) -> Column:

@@ -60,9 +60,8 @@ def find_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -
 def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """The documents with the `text` that `find_repeats` leaves. Those that lose all of their words are dropped."""
     is_used_up = (F.col("cut.n_removed") > 0) & (F.col("cut.n_removed") == F.col("cut.n_words"))
-    shortened = F.col("row").withField("text", F.col("cut.text"))
-    # A filter would be pushed below the cut and compute it a second time.
-    return _with_cut(docs, settings).select(F.inline(F.when(~is_used_up, F.array(shortened))))
+    shortened = F.col("row").withField("text", F.col("cut.text")).alias("row")
+    return _with_cut(docs, settings).where(~is_used_up).select(shortened).select("row.*")
 
 
 def _with_cut(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
@@ -76,7 +75,8 @@ def _with_cut(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
     span = F.struct((F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end"), "origin")
     spans = store(placed.groupBy("doc_id", "variant").agg(F.collect_set(span).alias("spans")))
 
-    cut = F.arrow_udf(_cut_batch, _CUT_SCHEMA)("row.text", "spans")
+    # The mark keeps Spark from pushing a filter on the result below it, which would cut every text twice.
+    cut = F.arrow_udf(_cut_batch, _CUT_SCHEMA).asNondeterministic()("row.text", "spans")
     return texts.drop("text").join(spans, ["doc_id", "variant"], "left").select("row", "doc_id", cut.alias("cut"))
 
 
