@@ -3,6 +3,7 @@
 This module travels to the executors with each job, so it imports nothing else from the library.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -13,18 +14,40 @@ MISSING_BIN = 0
 ABOVE_ALL_BINS = 255
 
 # Equal rows are handled in lots of at most this many.
-LOT_BITS = 15
-LOT_ROWS = 2**LOT_BITS
+LOT_ROWS = 2**15
 
-# How often a bootstrap sample holds a row is a Poisson(1) draw. For each tree, the rows of a lot read consecutive
-# draws from this fixed sequence, starting at a hashed place. A lot's total is then a difference of two running sums.
-_DRAWS = np.tile(np.random.RandomState(0).poisson(1.0, LOT_ROWS).astype(np.uint8), 2)
+# How often a bootstrap sample holds a row is a Poisson(1) draw. A hash of the tree, the lot and the place gives each
+# stretch of a lot its own start in a far longer table of draws, so a stretch's total is a difference of running sums.
+_STRETCH_ROWS = 2**7
+_TABLE_BITS = 18
 
 # Blocks are sized to stay in the processor's cache.
 _PAIRS_PER_BLOCK = 2**14
 _BINS_PER_BLOCK = 2**21
 
 
+def random_bits(*parts: np.ndarray | int) -> np.ndarray:
+    """64 pseudo-random bits per element that depend on nothing but `parts`, by the SplitMix64 mixing function."""
+    bits = np.zeros(1, np.uint64)
+    for part in parts:
+        bits = (bits ^ np.asarray(part, np.int64).astype(np.uint64)) + 0x9E3779B97F4A7C15
+        bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+        bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+        bits ^= bits >> 31
+    return bits
+
+
+def _draw_table() -> np.ndarray:
+    """Evenly spaced quantiles of the Poisson distribution in random order, with the first stretch again at the end."""
+    size = 2**_TABLE_BITS
+    at_most = np.cumsum([1 / math.e / math.factorial(count) for count in range(12)])
+    draws = np.searchsorted(at_most, (random_bits(np.arange(size)).argsort() + 0.5) / size).astype(np.uint8)
+    return np.append(draws, draws[:_STRETCH_ROWS])
+
+
+_DRAWS = _draw_table()
+
+
 class Binning(NamedTuple):
     """Per feature: the position of its source among a row's codes, its category (-1 for a number), and its bins."""
 
@@ -34,20 +57,60 @@ class Binning(NamedTuple):
 
 
 class Trees(NamedTuple):
-    """Per tree its root and sampling salt; per node its test and its left child. A leaf is its own left child."""
+    """Per tree its root and sampling salt; per node its test and its left child. A leaf is its own left child.
+
+    Rows are binned only for the `features` that a job needs; `binning` describes those, and tests refer to its order.
+    """
 
     roots: np.ndarray
     salts: np.ndarray
+    features: np.ndarray
+    binning: Binning
     bin_column: np.ndarray
     last_left_bin: np.ndarray
     left: np.ndarray
     depth: int
 
 
+class Trials(NamedTuple):
+    """The features to try, node by node. A node's later `draws` matter only if its earlier ones allow no split."""
+
+    nodes: np.ndarray
+    features: np.ndarray
+    draws: np.ndarray
+
+
+def bootstrap_draws(salts: np.ndarray, lots: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Per tree and row, how often the tree's sample holds the row at this place of this lot."""
+    return _DRAWS.take(_first_draws(salts, random_bits(lots, places // _STRETCH_ROWS)) + places % _STRETCH_ROWS)
+
+
+def _first_draws(salts: np.ndarray, stretch_hashes: np.ndarray) -> np.ndarray:
+    """Where each stretch's draws start for each tree, by multiply-shift hashing."""
+    return ((salts[:, None] * stretch_hashes) >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
+
+
+def _lot_samples(
+    trees: Trees, lots: np.ndarray, sizes: np.ndarray, running: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For blocks of trees: per tree and lot, the number of distinct rows that are sampled, and their draws."""
+    counts = -(-sizes // _STRETCH_ROWS)
+    firsts, lot = np.cumsum(counts) - counts, np.repeat(np.arange(len(lots)), counts)
+    stretch = np.arange(len(lot)) - firsts[lot]
+    hashes, lengths = random_bits(lots[lot], stretch), np.minimum(sizes[lot] - stretch * _STRETCH_ROWS, _STRETCH_ROWS)
+    for block in _tree_blocks(trees, len(lot)):
+        first = _first_draws(trees.salts[block], hashes)
+        totals = running.take(first + lengths, axis=0) - running.take(first, axis=0)
+        if len(lot) > len(lots):
+            totals = np.add.reduceat(totals, firsts, axis=1)
+        yield block, totals[..., 0].astype(np.int64), totals[..., 1].astype(np.int64)
+
+
 def _code_blocks(codes: pa.ListArray, binning: Binning) -> Iterator[tuple[slice, np.ndarray]]:
-    table = codes.flatten().to_numpy().reshape(len(codes), binning.sources.max() + 1)
     step = max(1, _BINS_PER_BLOCK // len(binning.sources))
-    return ((slice(start, start + step), table[start : start + step]) for start in range(0, len(table), step))
+    for start in range(0, len(codes), step):
+        block = codes[start : start + step]
+        yield slice(start, start + step), block.flatten().to_numpy().reshape(len(block), -1)
 
 
 def _bins(codes: np.ndarray, binning: Binning) -> np.ndarray:
@@ -63,11 +126,6 @@ def _tree_blocks(trees: Trees, rows: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, len(trees.roots), step))
 
 
-def _first_draws(salts: np.ndarray, lot_hashes: np.ndarray) -> np.ndarray:
-    """Where each lot's draws start for each tree, by multiply-shift hashing."""
-    return ((salts[:, None] * lot_hashes.view(np.uint64)) >> np.uint64(64 - LOT_BITS)).view(np.int64)
-
-
 def _descend(trees: Trees, bins: np.ndarray, row_starts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     for _ in range(trees.depth):
         goes_right = bins.take(row_starts + trees.bin_column.take(nodes)) > trees.last_left_bin.take(nodes)
@@ -76,65 +134,80 @@ def _descend(trees: Trees, bins: np.ndarray, row_starts: np.ndarray, nodes: np.n
 
 
 def count_bins(
-    batches: Iterator[pa.RecordBatch],
-    binning: Binning,
-    trees: Trees,
-    held_out: np.ndarray,
-    open_nodes: np.ndarray,
-    tried: np.ndarray,
+    batches: Iterator[pa.RecordBatch], trees: Trees, held_out: np.ndarray, trials: Trials
 ) -> Iterator[pa.RecordBatch]:
-    """Pre-aggregate a partition of lots into one row of counts per open node, tried feature and occupied bin."""
-    ends = np.cumsum(binning.widths[tried])
-    starts = ends.reshape(tried.shape) - binning.widths[tried]
-    # Lots that end in a closed node are counted in spare bins past the end, which is cheaper than finding them.
-    features_of, starts_of = (np.full((tried.shape[1], len(trees.left)), spare) for spare in (0, ends[-1]))
-    features_of[:, open_nodes], starts_of[:, open_nodes] = tried.T, starts.T
-    # One counter per label and bin holds the distinct sampled rows in its high half, and their draws in its low half.
-    counters = np.zeros((2, ends[-1] + ABOVE_ALL_BINS), np.int64)
-    running = np.cumsum(np.append(0, _DRAWS + (_DRAWS > 0) * np.int64(2**32)))
+    """Pre-aggregate a partition of lots into one row of counts per trial and occupied bin."""
+    columns = np.searchsorted(trees.features, trials.features)
+    ends = np.cumsum(trees.binning.widths[columns])
+    starts = ends - trees.binning.widths[columns]
+    trial_counts = np.bincount(trials.nodes, minlength=len(trees.left))
+    first_trials, last_slots = np.cumsum(trial_counts) - trial_counts, set(trial_counts.tolist())
+    row_counters, draw_counters = np.zeros(ends[-1], np.int64), np.zeros((2, ends[-1]), np.int64)
+    running = np.cumsum(np.vstack([(0, 0), np.column_stack([_DRAWS > 0, _DRAWS])]), axis=0, dtype=np.int32)
 
     for batch in batches:
-        for part, codes in _code_blocks(batch["codes"], binning):
-            hashes, sizes, labels, folds = (batch[name].to_numpy()[part] for name in ("lot", "rows", "label", "fold"))
-            bins, label_starts = _bins(codes, binning), labels * np.int64(counters.shape[1])
-            for block in _tree_blocks(trees, len(bins)):
-                first = _first_draws(trees.salts[block], hashes)
-                amounts = running.take(first + sizes) - running.take(first)
-                sampled = np.flatnonzero((amounts > 0) & (held_out[block, None] != folds))
-                tree = sampled // len(bins)
-                lot = sampled - tree * len(bins)
-                row_starts, label_start, amounts = lot * bins.shape[1], label_starts.take(lot), amounts.take(sampled)
+        for part, codes in _code_blocks(batch["codes"], trees.binning):
+            lots, sizes, labels, folds = (batch[name].to_numpy()[part] for name in ("lot", "rows", "label", "fold"))
+            bins, label_starts = _bins(codes, trees.binning), labels * ends[-1]
+            for block, rows, draws in _lot_samples(trees, lots, sizes, running):
+                sampled = np.flatnonzero((rows > 0) & (held_out[block, None] != folds))
+                tree, lot = np.divmod(sampled, len(bins))
+                row_starts = lot * bins.shape[1]
                 nodes = _descend(trees, bins, row_starts, trees.roots[block].take(tree))
-                for feature_of, start_of in zip(features_of, starts_of):
-                    found = bins.take(row_starts + feature_of.take(nodes))
-                    np.add.at(counters.ravel(), label_start + start_of.take(nodes) + found, amounts)
-
-    occupied = np.flatnonzero(counters[:, : ends[-1]].any(axis=0))
+                pairs = nodes, row_starts, label_starts.take(lot), rows.take(sampled), draws.take(sampled)
+                for slot in range(trial_counts.max()):
+                    if slot == 0 or slot in last_slots:
+                        goes_on = np.flatnonzero(trial_counts.take(pairs[0]) > slot)
+                        pairs = nodes, row_starts, label_start, rows, draws = [each.take(goes_on) for each in pairs]
+                        trial = first_trials.take(nodes)
+                    cells = starts[slot:].take(trial) + bins.take(row_starts + columns[slot:].take(trial))
+                    np.add.at(row_counters, cells, rows)
+                    np.add.at(draw_counters.ravel(), label_start + cells, draws)
+
+    occupied = np.flatnonzero(row_counters)
     for cells in np.array_split(occupied, 1 + len(occupied) // 2**18):
-        trial, counts = np.searchsorted(ends, cells, side="right"), counters[:, cells]
+        trial = np.searchsorted(ends, cells, side="right")
         yield pa.record_batch(
             {
-                "node": open_nodes[trial // tried.shape[1]].astype(np.int32),
-                "feature": tried.take(trial).astype(np.int32),
-                "bin": (cells - starts.take(trial)).astype(np.int32),
-                "rows": (counts >> 32).sum(axis=0),
-                "negatives": counts[0] & (2**32 - 1),
-                "positives": counts[1] & (2**32 - 1),
+                "node": trials.nodes[trial].astype(np.int32),
+                "draw": trials.draws[trial].astype(np.int32),
+                "feature": trials.features[trial].astype(np.int32),
+                "bin": (cells - starts[trial]).astype(np.int32),
+                "rows": row_counters[cells],
+                "negatives": draw_counters[0, cells],
+                "positives": draw_counters[1, cells],
             }
         )
 
 
-def collect_votes(
-    binning: Binning, trees: Trees, leaf_rates: np.ndarray, codes: pa.ListArray, *lot_and_place: pa.Array
-) -> pa.StructArray:
+def count_visits(batches: Iterator[pa.RecordBatch], trees: Trees) -> Iterator[pa.RecordBatch]:
+    """Pre-aggregate a partition of lots into the rows that reach each inner node, and those that lack its feature."""
+    size = len(trees.left)
+    visits = np.zeros((2, size), np.int64)
+    for batch in batches:
+        for part, codes in _code_blocks(batch["codes"], trees.binning):
+            bins, sizes = _bins(codes, trees.binning), batch["rows"].to_numpy()[part]
+            for block in _tree_blocks(trees, len(bins)):
+                nodes = trees.roots[block].repeat(len(bins))
+                lot = np.arange(len(nodes)) % len(bins)
+                for _ in range(trees.depth):
+                    found = bins[lot, trees.bin_column.take(nodes)]
+                    is_missing = (found == MISSING_BIN) | (found == ABOVE_ALL_BINS)
+                    np.add.at(visits.ravel(), is_missing * size + nodes, sizes.take(lot))
+                    nodes = trees.left.take(nodes) + (found > trees.last_left_bin.take(nodes))
+    inner = np.flatnonzero((trees.left != np.arange(size)) & visits.any(axis=0))
+    yield pa.record_batch({"node": inner, "train_rows": visits[:, inner].sum(axis=0), "null_rows": visits[1, inner]})
+
+
+def collect_votes(trees: Trees, leaf_rates: np.ndarray, codes: pa.ListArray, *lot_and_place: pa.Array) -> pa.Array:
     """Per row, the mean vote of all trees and, given its place in a lot, the count and sum of its out-of-bag votes.
 
     A run of equal rows goes down each tree once.
     """
     total, oob_votes, oob_trees = np.zeros(len(codes)), np.zeros(len(codes)), np.zeros(len(codes), np.int32)
-    for part, table in _code_blocks(codes, binning):
+    for part, table in _code_blocks(codes, trees.binning):
         starts_run = np.append(True, (table[1:] != table[:-1]).any(axis=1))
-        bins, run_of_row = _bins(table[starts_run], binning), np.cumsum(starts_run) - 1
+        bins, run_of_row = _bins(table[starts_run], trees.binning), np.cumsum(starts_run) - 1
         row_starts, run_total = np.arange(len(bins)) * bins.shape[1], np.zeros(len(bins))
         position = [column.to_numpy()[part] for column in lot_and_place]
         for block in _tree_blocks(trees, len(table) if position else len(bins)):
@@ -142,7 +215,7 @@ def collect_votes(
             votes = leaf_rates.take(_descend(trees, bins, row_starts, roots))
             run_total += votes.sum(axis=0)
             if position:
-                unseen = _DRAWS.take(_first_draws(trees.salts[block], position[0]) + position[1]) == 0
+                unseen = bootstrap_draws(trees.salts[block], *position) == 0
                 oob_trees[part] += unseen.sum(axis=0, dtype=np.int32)
                 oob_votes[part] += (votes.take(run_of_row, axis=1) * unseen).sum(axis=0)
         total[part] = run_total.take(run_of_row)

@@ -1,5 +1,7 @@
 """Laying out a table of nodes as the flat arrays that tasks work with."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
@@ -12,27 +14,26 @@ cloudpickle.register_pickle_by_value(kernels)
 LEAF = -1
 NO_FOLD = 0
 
+# What tells trees apart, and the test of a node that has none.
+TREE = ["held_out", "tree_no"]
+UNSPLIT = {"feature_no": LEAF, "last_left_bin": 0, "missing_right": False, "gain": 0.0}
 
-def random_bits(*parts: np.ndarray | int) -> np.ndarray:
-    """64 pseudo-random bits per element that depend on nothing but `parts`, by the SplitMix64 mixing function."""
-    bits = np.zeros(1, np.uint64)
-    for part in parts:
-        bits = (bits ^ np.asarray(part, np.int64).astype(np.uint64)) + 0x9E3779B97F4A7C15
-        bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-        bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-        bits ^= bits >> 31
-    return bits
 
+def trees_of(nodes: pd.DataFrame, binning: kernels.Binning, seed: int, tried: Sequence[int] = (0,)) -> kernels.Trees:
+    """Link up nodes that are sorted by tree and node number; node n's children are 2n and 2n + 1.
 
-def trees_of(nodes: pd.DataFrame, feature_count: int, seed: int) -> kernels.Trees:
-    """Link up nodes that are sorted by tree and node number; node n's children are 2n and 2n + 1."""
+    Tasks will bin the features that the nodes test, and those to be `tried`.
+    """
     node_no, feature = nodes["node_no"].to_numpy(np.int64), nodes["feature_no"].to_numpy(np.int64)
     is_leaf, roots = feature == LEAF, np.flatnonzero(node_no == 1)
     addresses = (np.cumsum(node_no == 1) << 32) + node_no
+    needed = np.union1d(feature[~is_leaf], tried)
     return kernels.Trees(
         roots=roots,
-        salts=random_bits(seed, nodes["held_out"].to_numpy()[roots], nodes["tree_no"].to_numpy()[roots]) | 1,
-        bin_column=np.where(is_leaf, 0, feature + feature_count * nodes["missing_right"].to_numpy(np.int64)),
+        salts=kernels.random_bits(seed, *(nodes[name].to_numpy()[roots] for name in TREE)) | 1,
+        features=needed,
+        binning=kernels.Binning(*(values[needed] for values in binning)),
+        bin_column=np.searchsorted(needed, feature) + len(needed) * nodes["missing_right"].to_numpy(np.int64),
         last_left_bin=np.where(is_leaf, kernels.ABOVE_ALL_BINS, nodes["last_left_bin"]).astype(np.uint8),
         left=np.where(is_leaf, np.arange(len(nodes)), np.searchsorted(addresses, addresses + node_no)),
         depth=int(node_no.max()).bit_length() - 1,

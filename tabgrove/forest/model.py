@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from tabgrove.forest.kernels import collect_votes
-from tabgrove.forest.layout import LEAF, trees_of
+from tabgrove.forest.kernels import Trees, collect_votes, count_visits
+from tabgrove.forest.layout import LEAF, UNSPLIT, trees_of
 from tabgrove.forest.space import CODES, FeatureSpace
+from tabgrove.forest.training_set import TrainingSet
 from tabgrove.stages.base import Stage
 
 # Leaf rates are multiples of this. Their sums are then exact, so a row's score is the same in any batch.
@@ -53,6 +54,13 @@ class ForestModel(Stage, Model):
         """This forest plus later trees that were grown on the same training set."""
         return replace(self, nodes=pa.concat_tables([self.nodes, other.nodes.cast(self.nodes.schema)]))
 
+    def pruned(self, max_depth: int) -> Self:
+        """The forest that a smaller `max_depth` would have grown: no node's split depends on that setting."""
+        nodes = self.nodes.to_pandas().query(f"node_no < {2 ** (max_depth + 1)}").copy()
+        for name, value in UNSPLIT.items():
+            nodes.loc[nodes["node_no"] >= 2**max_depth, name] = value
+        return replace(self, nodes=pa.Table.from_pandas(nodes, preserve_index=False))
+
     def votes(self, out_of_bag: bool = False) -> Column:
         """For rows with codes, a struct with their `probability`.
 
@@ -60,12 +68,11 @@ class ForestModel(Stage, Model):
         `oob_trees` that did not sample the row and sums their `oob_votes`.
         """
         nodes = self._sorted_nodes()
-        trees = trees_of(nodes, len(self.space.features), self.seed)
-        binning, rates = self.space.binning(), _rates(nodes)
+        trees, rates = self._trees(nodes), _rates(nodes)
 
         @F.arrow_udf(_VOTES)
         def forest_votes(*inputs: pa.Array) -> pa.Array:
-            return collect_votes(binning, trees, rates, *inputs)
+            return collect_votes(trees, rates, *inputs)
 
         return forest_votes(CODES, "lot", "place") if out_of_bag else forest_votes(CODES)
 
@@ -80,6 +87,25 @@ class ForestModel(Stage, Model):
 
         The root is node 1. Values at or below the threshold go from node n to 2n, and the others to 2n + 1.
         """
+        return spark.createDataFrame(self._described_nodes())
+
+    def null_routes(self, train: TrainingSet) -> DataFrame:
+        """Per inner node, the `null_child` that takes rows without its feature.
+
+        `train_rows` counts the rows of `train` that reach the node, sampled or not, and `null_rows` those among them
+        that lack the feature.
+        """
+        trees, nodes = self._trees(self._sorted_nodes()), self._described_nodes()
+        counts = ("train_rows", "null_rows")
+        visits = train.lots.mapInArrow(
+            lambda batches: count_visits(batches, trees), "node long, train_rows long, null_rows long"
+        )
+        totals = visits.groupBy("node").agg(*(F.sum(count).alias(count) for count in counts))
+        described = visits.sparkSession.createDataFrame(nodes.append_column("node", pa.array(range(len(nodes)))))
+        null_child = F.expr("2 * node_no + int(missing_right) AS null_child")
+        return totals.join(described, "node").select("tree_no", "node_no", "feature", "threshold", null_child, *counts)
+
+    def _described_nodes(self) -> pa.Table:
         nodes = self._sorted_nodes()
         is_leaf = (nodes["feature_no"] == LEAF).to_numpy()
         tests = nodes.loc[~is_leaf, ["feature_no", "last_left_bin"]].drop_duplicates()
@@ -94,7 +120,10 @@ class ForestModel(Stage, Model):
             "missing_right": pa.array(named["missing_right"], mask=is_leaf),
             "p1": pa.array(_rates(nodes), mask=~is_leaf),
         }
-        return spark.createDataFrame(pa.table(table))
+        return pa.table(table)
+
+    def _trees(self, sorted_nodes: pd.DataFrame) -> Trees:
+        return trees_of(sorted_nodes, self.space.binning(), self.seed)
 
     def _sorted_nodes(self) -> pd.DataFrame:
         return self.nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")]).to_pandas()

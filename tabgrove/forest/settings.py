@@ -14,7 +14,8 @@ class ForestSettings:
     """How many trees to grow, and how far.
 
     `min_leaf_rows` counts distinct sampled rows. A number column is split at up to `max_bins - 1` thresholds, which
-    loses nothing if it has no more distinct values than that.
+    loses nothing if it has no more distinct values than that. A node draws `features_per_split` of the features that
+    are common enough to fill a leaf, and draws again while none of them allows a split.
     """
 
     trees: int = 1750

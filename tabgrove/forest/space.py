@@ -13,6 +13,7 @@ from tabgrove.forest.kernels import MISSING_BIN, Binning
 from tabgrove.forest.splits import candidate_thresholds
 from tabgrove.functions.columns import column, quoted, require_columns
 from tabgrove.operators.bins import with_bins
+from tabgrove.sources.scratch import materialize_measured
 from tabgrove.stages.matrix import Feature
 
 CODES = "codes"
@@ -62,7 +63,8 @@ class FeatureSpace:
     def clustered(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows as (key, `CODES`), with equal codes next to each other, so that many trees score them cheaply."""
         coded = self.with_codes(rows).select(column(key), CODES, F.xxhash64(CODES).alias("_order"))
-        spread = coded.repartitionByRange(task_count(rows.sparkSession, rows.count()), "_order", column(key))
+        stored, (count,) = materialize_measured(coded, F.count("*"))
+        spread = stored.repartitionByRange(task_count(rows.sparkSession, count), "_order", column(key))
         return spread.sortWithinPartitions("_order").drop("_order")
 
     def binning(self) -> Binning:

@@ -1,5 +1,6 @@
 """Where trees may split, and where they do."""
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -8,41 +9,70 @@ from pyspark.sql import functions as F
 
 from tabgrove.forest.kernels import MISSING_BIN
 from tabgrove.functions.columns import column
+from tabgrove.operators.bins import with_bins
 from tabgrove.operators.ordered import running_totals
 from tabgrove.operators.quantiles import stack_numbers
+from tabgrove.sources.scratch import materialize
 
-BIN_COUNTS_SCHEMA = "node int, feature int, bin int, rows bigint, negatives bigint, positives bigint"
+BIN_COUNTS_SCHEMA = "node int, draw int, feature int, bin int, rows bigint, negatives bigint, positives bigint"
 
 COUNTS = ("rows", "negatives", "positives")
+_CELL = ("node", "draw", "feature", "bin")
+
+# The most rows of counts that one task adds up, and the most cells among which one task picks splits.
+_COUNTS_PER_TASK = 2**20
+_CELLS_PER_TASK = 2**16
 
 
 def candidate_thresholds(rows: DataFrame, names: Sequence[str], max_bins: int) -> dict[str, list[float]]:
-    """Per column, thresholds halfway between its distinct values or, if it has too many, between its quantiles.
+    """Per column, up to `max_bins - 1` thresholds, each halfway between two neighbouring distinct values.
 
-    They come from all rows rather than a sample, so they do not depend on partitioning. Values are taken in single
+    A column is first cut on both sides of every quantile of its rows and of its distinct values. The two neighbours
+    with the fewest rows are then merged until `max_bins` are left, so a heavy value keeps a bin of its own and the
+    other values share the rest. All rows count, so partitioning changes nothing. Values are taken in single
     precision, which merges those that differ only by rounding.
     """
     if not names:
         return {}
     numbers = stack_numbers(rows.select([column(name).cast("float") for name in names]), names)
-    counts = numbers.groupBy("column_name", "value").agg(F.count("*").alias("rows"), F.lit(1).alias("levels"))
-    ends_a_bin = f"running_rows * {max_bins} DIV total_rows > (running_rows - rows) * {max_bins} DIV total_rows"
-    is_mark = F.expr(f"total_levels <= {max_bins} OR {ends_a_bin}")
-    marks = running_totals(counts, ["column_name"], "value", ["rows", "levels"], wanted=is_mark)
+    finite = numbers.where(F.abs("value") < math.inf).groupBy("column_name", "value")
+    counts = materialize(finite.agg(F.count("*").alias("rows"), F.lit(1).alias("levels")))
 
-    values = {name: [] for name in names}
+    def ends_a_quantile(weight: str) -> str:
+        before, through = f"(running_{weight} - {weight})", f"running_{weight}"
+        return f"{before} * {max_bins} DIV total_{weight} < {through} * {max_bins} DIV total_{weight}"
+
+    is_mark = F.expr(f"{ends_a_quantile('rows')} OR {ends_a_quantile('levels')}")
+    marks = running_totals(counts, ["column_name"], "value", ["rows", "levels"], wanted=is_mark)
+    edges = {name: [] for name in names}
     for name, value in sorted(marks.select("column_name", "value").collect()):
-        values[name].append(value)
-    return {name: [(low + high) / 2 for low, high in pairwise(found)] for name, found in values.items()}
+        edges[name] += [value, math.nextafter(value, math.inf)]
+
+    own_value = {name: F.when(F.col("column_name") == name, F.col("value")) for name in names}
+    cuts = {f"piece_{number}": (own_value[name], edges[name]) for number, name in enumerate(names)}
+    cut = with_bins(counts, cuts, right_closed=False).groupBy("column_name", F.coalesce(*cuts))
+    pieces = {name: [] for name in names}
+    for name, _, *piece in sorted(cut.agg(F.min("value"), F.max("value"), F.sum("rows")).collect()):
+        pieces[name].append(piece)
+    return {name: _merged_borders(found, max_bins) for name, found in pieces.items()}
+
+
+def _merged_borders(pieces: list[Sequence], max_bins: int) -> list[float]:
+    """`pieces` are the (lowest value, highest value, rows) of consecutive runs of values."""
+    while len(pieces) > max_bins:
+        sizes = [left + right for (_, _, left), (_, _, right) in pairwise(pieces)]
+        at = sizes.index(min(sizes))
+        pieces[at : at + 2] = [(pieces[at][0], pieces[at + 1][1], sizes[at])]
+    return [(low + high) / 2 for (_, low, _), (high, _, _) in pairwise(pieces)]
 
 
 _BEST_SPLITS = """
 WITH cells AS (
-    SELECT node, feature, bin, sum(rows) AS rows, sum(negatives) AS negatives, sum(positives) AS positives
-    FROM {bin_counts} GROUP BY node, feature, bin
+    SELECT node, draw, feature, bin, sum(rows) AS rows, sum(negatives) AS negatives, sum(positives) AS positives
+    FROM {bin_counts} GROUP BY node, draw, feature, bin
 ),
 sums AS (
-    SELECT node, feature, bin,
+    SELECT node, draw, feature, bin,
         sum(rows) OVER whole AS all_rows,
         sum(negatives) OVER whole AS all_negatives,
         sum(positives) OVER whole AS all_positives,
@@ -53,8 +83,10 @@ sums AS (
         sum(IF(bin = {missing_bin}, negatives, 0)) OVER up_to AS missing_negatives,
         sum(IF(bin = {missing_bin}, positives, 0)) OVER up_to AS missing_positives
     FROM cells
-    WINDOW up_to AS (PARTITION BY node, feature ORDER BY bin ROWS UNBOUNDED PRECEDING),
-        whole AS (PARTITION BY node, feature ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+    WINDOW up_to AS (PARTITION BY node, draw, feature ORDER BY bin ROWS UNBOUNDED PRECEDING),
+        whole AS (
+            PARTITION BY node, draw, feature ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+        )
 ),
 candidates AS (
     SELECT *,
@@ -74,7 +106,7 @@ gains AS (
 ),
 chosen AS (
     SELECT node, max(all_rows) AS rows, max(all_negatives) AS negatives, max(all_positives) AS positives,
-        max(struct(gain, feature, bin, missing_right, left_rows, left_negatives, left_positives)) FILTER (
+        max(struct(-draw, gain, feature, bin, missing_right, left_rows, left_negatives, left_positives)) FILTER (
             WHERE bin <> {missing_bin} AND low_rows < all_rows AND gain > 0
                 AND least(left_rows, all_rows - left_rows) >= {min_leaf_rows}
         ) AS best
@@ -84,15 +116,22 @@ SELECT node, rows, negatives, positives, best.* FROM chosen
 """
 
 
-def best_splits(bin_counts: DataFrame, min_leaf_rows: int, tasks: int) -> DataFrame:
+def best_splits(bin_counts: DataFrame, min_leaf_rows: int, cells: int, map_tasks: int) -> DataFrame:
     """Per node, its class weights and the split with the greatest decrease of Gini impurity; null if none is allowed.
 
-    Rows that miss the feature are tried on both sides. If a node has none, later ones will go to its larger child.
-    The sums, the windows and the choice all run on one shuffle by node.
+    The split comes from the node's first draw that allows one. Rows that miss the feature are tried on both sides. If
+    a node has none, later ones will go to its larger child.
+
+    Each of the `map_tasks` sends up to `cells` counts. Where that is too much for the tasks that pick the splits, the
+    counts are first added up cell by cell, over as many tasks as it takes.
     """
+    picking_tasks, adding_tasks = math.ceil(cells / _CELLS_PER_TASK), math.ceil(cells * map_tasks / _COUNTS_PER_TASK)
+    if adding_tasks > picking_tasks:
+        sums = (F.sum(count).alias(count) for count in COUNTS)
+        bin_counts = bin_counts.repartition(adding_tasks, *_CELL).groupBy(*_CELL).agg(*sums)
     return bin_counts.sparkSession.sql(
         _BEST_SPLITS,
-        bin_counts=bin_counts.repartition(tasks, "node"),
+        bin_counts=bin_counts.repartition(picking_tasks, "node"),
         missing_bin=MISSING_BIN,
         min_leaf_rows=min_leaf_rows,
     )

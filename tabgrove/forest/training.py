@@ -1,7 +1,8 @@
 """Growing forests.
 
-A level costs one pass over the lots for all trees together. Tasks count their rows per node, feature and bin; Spark
-shuffles those counts by node and picks the splits; and only the splits, one per node, are collected.
+One pass over the lots splits the open nodes of all trees together. Tasks count their rows per node, feature and bin;
+Spark adds up those counts and picks the splits; and only the splits, one per node, are collected. A node whose features
+allow no split stays open and draws further ones in the next pass, until it has tried them all.
 """
 
 import math
@@ -15,8 +16,8 @@ import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
-from tabgrove.forest.kernels import count_bins
-from tabgrove.forest.layout import LEAF, NO_FOLD, random_bits, trees_of
+from tabgrove.forest.kernels import Binning, Trials, count_bins, random_bits
+from tabgrove.forest.layout import LEAF, NO_FOLD, TREE, UNSPLIT, trees_of
 from tabgrove.forest.model import ForestModel
 from tabgrove.forest.settings import ForestSettings
 from tabgrove.forest.space import FeatureSpace
@@ -26,15 +27,14 @@ from tabgrove.functions.columns import column, require_columns
 from tabgrove.stages.base import Stage
 from tabgrove.stages.matrix import Feature
 
-# About the number of bins that a task counts at once, at 16 bytes each. More trees take further passes.
+# About the number of bins that a task counts at once, at 24 bytes each. More trees or nodes take further passes.
 BINS_PER_PASS = 4_000_000
 
-# Less work than this does not pay for starting a task: lots led down a tree, and features tried at a node.
+# Fewer lots led down a tree than this do not pay for starting a task.
 _MIN_DESCENTS_PER_TASK = 2**19
-_MIN_TRIALS_PER_TASK = 2**11
 
-_TREE = ["held_out", "tree_no"]
-_UNSPLIT = {"feature_no": LEAF, "last_left_bin": 0, "missing_right": False, "gain": 0.0}
+# A node without a split makes at least so many further draws in one pass.
+_REDRAWS_AT_ONCE = 16
 
 
 def trees_per_pass(space: FeatureSpace, settings: ForestSettings) -> int:
@@ -52,7 +52,7 @@ def grow_without_folds(
     train: TrainingSet, settings: ForestSettings, folds: Sequence[int], tree_numbers: Sequence[int] | None = None
 ) -> dict[int, ForestModel]:
     """For each fold, a forest grown on the rows outside it."""
-    wanted = pd.DataFrame(product(sorted(folds), tree_numbers or range(1, settings.trees + 1)), columns=_TREE)
+    wanted = pd.DataFrame(product(sorted(folds), tree_numbers or range(1, settings.trees + 1)), columns=TREE)
     passes = np.array_split(np.arange(len(wanted)), math.ceil(len(wanted) / trees_per_pass(train.space, settings)))
     nodes = pd.concat([_grow_together(train, settings, wanted.iloc[chosen]) for chosen in passes])
     return {
@@ -62,56 +62,89 @@ def grow_without_folds(
 
 
 def _grow_together(train: TrainingSet, settings: ForestSettings, trees: pd.DataFrame) -> pd.DataFrame:
-    nodes = trees.assign(node_no=1, **dict.fromkeys(COUNTS, 0), **_UNSPLIT).reset_index(drop=True)
-    open_nodes = np.arange(len(nodes))
-    for depth in range(1, settings.max_depth + 1):
-        nodes = _with_children(nodes, _split_level(train, settings, nodes, open_nodes))
-        is_mixed = (nodes["negatives"] > 0) & (nodes["positives"] > 0)
-        is_large = nodes["rows"] >= 2 * settings.min_leaf_rows
-        open_nodes = np.flatnonzero((nodes["node_no"] >= 2**depth) & is_mixed & is_large)
-        if len(open_nodes) == 0:
-            break
-    return nodes
-
-
-def _split_level(
-    train: TrainingSet, settings: ForestSettings, nodes: pd.DataFrame, open_nodes: np.ndarray
+    binning, usable = train.space.binning(), train.usable_features(settings.min_leaf_rows)
+    draws = FeatureDraws(usable, settings.features_tried(len(train.space.features)), settings.seed)
+    nodes = trees.assign(node_no=1, **dict.fromkeys(COUNTS, 0), **UNSPLIT, drawn=0).reset_index(drop=True)
+    while len(waiting := nodes[_may_split(nodes, settings) & (nodes["drawn"] < draws.count)]):
+        done = waiting["drawn"].to_numpy()
+        wanted = np.where(done == 0, 1, np.minimum(np.maximum(done, _REDRAWS_AT_ONCE), draws.count - done))
+        bins = wanted * draws.size * binning.widths[usable].mean()
+        fits = np.cumsum(bins) - bins < BINS_PER_PASS
+        trials = draws.trials(waiting[fits], done[fits], wanted[fits])
+        nodes.loc[waiting.index[fits], "drawn"] += wanted[fits]
+        nodes = _with_children(nodes, _try_splits(train, settings, binning, nodes, trials))
+    return nodes.drop(columns="drawn")
+
+
+def _may_split(nodes: pd.DataFrame, settings: ForestSettings) -> pd.Series:
+    is_uncounted = (nodes["node_no"] == 1) & (nodes["drawn"] == 0)
+    is_mixed = (nodes["negatives"] > 0) & (nodes["positives"] > 0)
+    has_room = (nodes["rows"] >= 2 * settings.min_leaf_rows) & (nodes["node_no"] < 2**settings.max_depth)
+    return is_uncounted | ((nodes["feature_no"] == LEAF) & is_mixed & has_room)
+
+
+def _try_splits(
+    train: TrainingSet, settings: ForestSettings, binning: Binning, nodes: pd.DataFrame, trials: Trials
 ) -> pd.DataFrame:
-    feature_count = len(train.space.features)
-    binning, trees = train.space.binning(), trees_of(nodes, feature_count, settings.seed)
-    held_out = nodes["held_out"].to_numpy(np.int32)[trees.roots]
-    tried = features_to_try(nodes.iloc[open_nodes], feature_count, settings)
-    useful_tasks = math.ceil(train.lot_count * len(trees.roots) / _MIN_DESCENTS_PER_TASK)
-    bin_counts = train.lots.coalesce(min(useful_tasks, train.partitions)).mapInArrow(
-        lambda batches: count_bins(batches, binning, trees, held_out, open_nodes, tried), BIN_COUNTS_SCHEMA
+    """One pass over the lots for the trees that have trials. The result is indexed like `nodes`."""
+    tree = (nodes["node_no"] == 1).cumsum()
+    growing = nodes[tree.isin(tree[trials.nodes].unique())]
+    trees = trees_of(growing, binning, settings.seed, trials.features)
+    held_out = growing["held_out"].to_numpy(np.int32)[trees.roots]
+    placed = trials._replace(nodes=growing.index.get_indexer(trials.nodes))
+
+    tasks = min(math.ceil(train.lot_count * len(trees.roots) / _MIN_DESCENTS_PER_TASK), train.partitions)
+    bin_counts = train.lots.coalesce(tasks).mapInArrow(
+        lambda batches: count_bins(batches, trees, held_out, placed), BIN_COUNTS_SCHEMA
     )
-    tasks = min(math.ceil(tried.size / _MIN_TRIALS_PER_TASK), bin_counts.sparkSession.sparkContext.defaultParallelism)
-    return best_splits(bin_counts, settings.min_leaf_rows, tasks).toArrow().to_pandas().set_index("node")
+    cells = int(binning.widths[trials.features].sum())
+    found = best_splits(bin_counts, settings.min_leaf_rows, cells, tasks).toArrow().to_pandas()
+    return found.set_index(growing.index[found["node"]])
 
 
-def features_to_try(nodes: pd.DataFrame, feature_count: int, settings: ForestSettings) -> np.ndarray:
-    """For each node a sample of distinct features, by Floyd's algorithm."""
-    identity = [nodes[name].to_numpy() for name in (*_TREE, "node_no")]
-    chosen = np.empty((len(nodes), 0), np.int64)
-    for top in range(feature_count - settings.features_tried(feature_count), feature_count):
-        pick = (random_bits(settings.seed, *identity, top) % (top + 1)).astype(np.int64)
-        chosen = np.column_stack([chosen, np.where((chosen == pick[:, None]).any(axis=1), top, pick)])
-    return chosen
+class FeatureDraws:
+    """The features that nodes try: `size` of the `usable` ones per draw, from hashes of the node and the draw."""
+
+    def __init__(self, usable: np.ndarray, size: int, seed: int):
+        self._shuffled, self._seed = usable[random_bits(seed, usable).argsort()], seed
+        self.size = min(size, len(usable))
+        self.count = 1 if self.size == len(usable) else 1 + math.ceil(len(usable) / self.size)
+
+    def trials(self, nodes: pd.DataFrame, first: np.ndarray, counts: np.ndarray) -> Trials:
+        """For each node, by its index, the features of `counts` draws from the `first` on.
+
+        Draw 0 is a sample by Floyd's algorithm. The others go once round all features, from a random start.
+        """
+        row = np.repeat(np.arange(len(nodes)), counts)
+        draw = first[row] + np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+        identity, total = [nodes[name].to_numpy()[row] for name in (*TREE, "node_no")], len(self._shuffled)
+
+        def pick_up_to(top: int) -> np.ndarray:
+            return (random_bits(self._seed, *identity, top) % (top + 1)).astype(np.int64)[:, None]
+
+        sample = np.empty((len(row), 0), np.int64)
+        for top in range(total - self.size, total):
+            pick = pick_up_to(top)
+            sample = np.hstack([sample, np.where((sample == pick).any(axis=1, keepdims=True), top, pick)])
+        steps = (draw[:, None] - 1) * self.size + np.arange(self.size)
+        places = np.where(steps < 0, sample, (pick_up_to(total) + steps) % total)
+        trial, slot = np.nonzero(steps < total)
+        return Trials(nodes.index.to_numpy()[row[trial]], self._shuffled[places[trial, slot]], draw[trial])
 
 
 def _with_children(nodes: pd.DataFrame, level: pd.DataFrame) -> pd.DataFrame:
-    """Enter a level's splits, which are indexed by node position, and add two leaves below each."""
+    """Enter a pass's splits, which are indexed by node position, and add two leaves below each."""
     nodes = nodes.copy()
     nodes.loc[level.index, list(COUNTS)] = level[list(COUNTS)]
     splits = level.dropna(subset="gain").rename(columns={"feature": "feature_no", "bin": "last_left_bin"})
-    for name in _UNSPLIT:
+    for name in UNSPLIT:
         nodes.loc[splits.index, name] = splits[name].astype(nodes[name].dtype)
 
-    parents = nodes.loc[splits.index].assign(**_UNSPLIT)
+    parents = nodes.loc[splits.index].assign(**UNSPLIT, drawn=0)
     left = {count: splits[f"left_{count}"].astype(np.int64) for count in COUNTS}
     right = {count: parents[count] - left[count] for count in COUNTS}
     children = [parents.assign(node_no=2 * parents["node_no"] + n, **side) for n, side in enumerate((left, right))]
-    return pd.concat([nodes, *children]).sort_values([*_TREE, "node_no"], ignore_index=True)
+    return pd.concat([nodes, *children]).sort_values([*TREE, "node_no"], ignore_index=True)
 
 
 @dataclass(eq=False)

@@ -1,8 +1,10 @@
 """Labelled rows, with equal ones counted together."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,24 @@ class TrainingSet:
         stored, (lot_count, digest) = materialize_measured(spread, F.count("*"), digest_of(["lot", "rows"]))
         return cls(space, stored, lot_count, tasks, digest)
 
+    def usable_features(self, min_leaf_rows: int) -> np.ndarray:
+        """The numbers of the features that can leave enough rows on both sides, or else just the first.
+
+        Drawing the others, such as thousands of one-off categories, would leave most nodes with nothing to split by.
+        """
+        binning, (total, counts) = self.space.binning(), self._category_rows
+        rows = np.array([counts.get(category, 0) for category in zip(binning.sources, binning.categories)])
+        is_common = np.minimum(rows, total - rows) >= min_leaf_rows
+        usable = np.flatnonzero(np.where(binning.categories < 0, binning.widths > 2, is_common))
+        return usable if len(usable) else np.zeros(1, np.int64)
+
+    @cached_property
+    def _category_rows(self) -> tuple[int, dict[tuple[int, int], int]]:
+        """The number of rows, and that of each source position and code. There are no more codes than bins."""
+        codes = self.lots.select("rows", F.posexplode(CODES)).groupBy("pos", "col").sum("rows").collect()
+        counts = {(source, code): rows for source, code, rows in codes}
+        return sum(rows for (source, _), rows in counts.items() if source == 0), counts
+
     def members(self) -> DataFrame:
         """One nameless row per train row, with its `lot` and its `place` there, as out-of-bag votes need them."""
         return self.lots.select(*_SAME, "lot", F.expr("explode(sequence(0L, rows - 1)) AS place"))

@@ -1,5 +1,6 @@
 """The forest against trees grown row by row, and against MLlib's forest on held-out rows."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -11,10 +12,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
 from tabgrove.forest import FeatureSpace, ForestModel, ForestSettings, RandomForest, TrainingSet, kernels, training
+from tabgrove.forest import splits as split_choice
 from tabgrove.forest.layout import LEAF, trees_of
-from tabgrove.forest.training import features_to_try, grow_forest, grow_without_folds
+from tabgrove.forest.training import FeatureDraws, grow_forest, grow_without_folds
 from tabgrove.stages import Feature
-from tests.helpers import frame, pair_auc, rows_of
+from tests.helpers import assert_rows, frame, pair_auc, physical_plan, rows_of
 
 FEATURES = ["a", "b", "noise", *(Feature(f"c_{number}", "c", number) for number in range(3))]
 SETTINGS = ForestSettings(trees=6, max_depth=4, max_bins=16)
@@ -52,9 +54,14 @@ def members(spark, train):
 
 def draws_of(forest, members):
     """How often each tree samples each row."""
-    salts = trees_of(forest.nodes.to_pandas(), len(FEATURES), forest.seed).salts
-    first_draws = kernels._first_draws(salts, members["lot"].to_numpy())
-    return kernels._DRAWS[first_draws + members["place"].to_numpy()].astype(int)
+    salts = trees_of(forest.nodes.to_pandas(), forest.space.binning(), forest.seed).salts
+    return kernels.bootstrap_draws(salts, members["lot"].to_numpy(), members["place"].to_numpy()).astype(int)
+
+
+def all_trials(nodes, features, size):
+    """Every draw of every node, as rows of `nodes`, `features` and `draws`."""
+    draws = FeatureDraws(np.arange(features), size, SETTINGS.seed)
+    return pd.DataFrame(draws.trials(nodes, np.zeros(len(nodes), int), np.full(len(nodes), draws.count))._asdict())
 
 
 def walk(nodes: pd.DataFrame, row) -> float:
@@ -73,13 +80,16 @@ def test_every_node_has_the_best_split_of_its_sampled_rows(forest, members):
     labels = members["y"].to_numpy()
     for (_, nodes), weights in zip(forest.nodes.to_pandas().groupby("tree_no"), draws_of(forest, members)):
         reaching = {1: weights > 0}
-        for node, tried in zip(nodes.itertuples(), features_to_try(nodes, len(FEATURES), SETTINGS)):
+        for node, (_, tried) in zip(nodes.itertuples(), all_trials(nodes, len(FEATURES), 2).groupby("nodes")):
             here = reaching[node.node_no]
             counted = (here.sum(), weights[here & (labels == 0)].sum(), weights[here & (labels == 1)].sum())
             assert (node.rows, node.negatives, node.positives) == counted
 
-            gains = {}
-            for number in tried if node.node_no < 2**SETTINGS.max_depth else ():
+            gains, current_draw = {}, 0
+            for _, number, draw in tried.itertuples(index=False) if node.node_no < 2**SETTINGS.max_depth else ():
+                if draw > current_draw and any(gain > 1e-9 for gain, _ in gains.values()):
+                    break
+                current_draw = draw
                 name = forest.feature_names[number]
                 values = members[name].to_numpy(float)
                 for last_bin, threshold in enumerate(forest.space.thresholds.get(name, [0.5]), 1):
@@ -118,13 +128,86 @@ def test_samples_look_like_independent_bootstraps(forest, members):
 
 def test_tried_features_are_distinct_and_evenly_drawn():
     nodes = pd.DataFrame({"held_out": 0, "tree_no": np.arange(6000) // 60, "node_no": np.arange(6000) % 60})
-    tried = features_to_try(nodes, 30, ForestSettings())
+    tried = all_trials(nodes, 30, 5).query("draws == 0")["features"].to_numpy().reshape(6000, 5)
     assert {len(set(row)) for row in tried} == {5}
     assert np.abs(np.bincount(tried.ravel()) - 1000).max() < 130
+    further = all_trials(nodes[:50], 33, 5).query("draws > 0")
+    assert all(sorted(features) == list(range(33)) for _, features in further.groupby("nodes")["features"])
+
+
+@pytest.mark.parametrize("levels", [64, 65, 10_000])
+def test_a_heavy_value_is_separated_however_many_others_there_are(any_session, levels):
+    rows = any_session.range(1_000_000).selectExpr(f"IF(id % 100 = 0, 1 + id DIV 100 % {levels - 1}, 0) AS x")
+    thresholds = FeatureSpace.learn(rows, ["x"], 64).thresholds["x"]
+    assert len(thresholds) == 63 and thresholds[0] == 0.5 and {threshold % 1 for threshold in thresholds} == {0.5}
+    assert np.diff(thresholds).max() <= 2.1 * levels / 63
+
+
+def test_thresholds_lie_on_both_sides_of_heavy_values_and_between_all_of_few(spark):
+    rows = spark.range(1000).selectExpr("IF(id < 700, 500, id * 2 - 1300) AS x", "pow(id % 3, 2) AS y", "1e300 AS z")
+    thresholds = FeatureSpace.learn(rows, ["x", "y", "z"], 3).thresholds
+    assert thresholds == {"x": [499.0, 501.0], "y": [0.5, 2.5], "z": []}
+
+
+@pytest.mark.parametrize("size", [kernels.LOT_ROWS, kernels.LOT_ROWS // 2, 100])
+def test_the_weight_of_equal_rows_varies_between_trees_like_a_sum_of_draws(spark, size):
+    rows = spark.range(size).selectExpr("0 AS x", "1 AS y")
+    roots = RandomForest(["x"], "y", ForestSettings(trees=2000, max_depth=1)).fit(rows).nodes.to_pandas()
+    sampled = 1 - 1 / np.e
+    assert [roots["positives"].mean(), roots["rows"].mean()] == pytest.approx([size, size * sampled], rel=0.01)
+    deviations = np.sqrt([size, size * sampled * (1 - sampled)])
+    assert [roots["positives"].std(), roots["rows"].std()] == pytest.approx(deviations, rel=0.05)
+
+
+def test_counts_beyond_32_bits_are_exact(spark):
+    def root_of(lots):
+        columns = ("array(1) AS codes", "1 AS label", "1 AS fold", "7L AS lot", f"{kernels.LOT_ROWS}L AS rows")
+        space = FeatureSpace([Feature("x", "x")], {"x": []})
+        train = TrainingSet(space, spark.range(lots, numPartitions=1).selectExpr(*columns), lots, 1, "")
+        return grow_forest(train, ForestSettings(trees=1)).nodes.to_pandas().loc[0, ["rows", "positives"]]
+
+    many = root_of(250_000)
+    assert many.min() > 2**32 and list(many) == list(250_000 * root_of(1))
+
+
+def test_trees_keep_growing_among_thousands_of_rare_categories(spark):
+    rows = sample(spark, 0, 6000).selectExpr("*", "CASE WHEN id < 2000 THEN id WHEN id < 5000 THEN id % 400 END AS d")
+    features = [*FEATURES, *(Feature(f"d_{number}", "d", number) for number in range(2000))]
+    forest = RandomForest(features, "y", ForestSettings(trees=20, max_depth=3)).fit(rows)
+    assert len(forest.feature_names) == 2006
+    assert (forest.nodes.to_pandas().groupby("tree_no")["node_no"].max() >= 8).all()
+
+
+def test_the_tasks_that_add_up_counts_grow_with_the_tasks_that_send_them(spark):
+    def reducers(map_tasks):
+        counts = spark.createDataFrame([(0,) * 7], split_choice.BIN_COUNTS_SCHEMA)
+        plan = physical_plan(split_choice.best_splits(counts, 6, cells=2**10, map_tasks=map_tasks))
+        return max(map(int, re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)), default=1)
+
+    assert [reducers(map_tasks) for map_tasks in (8, 2**13, 2**17)] == [1, 8, 128]
+
+
+def test_a_pruned_forest_is_the_one_grown_less_deep(train, forest):
+    assert forest.pruned(2).nodes.equals(grow_forest(train, replace(SETTINGS, max_depth=2)).nodes)
+
+
+def test_null_routes_count_all_rows_that_pass(spark, train, forest, members):
+    expected = []
+    for tree_no, nodes in frame(forest.node_table(spark)).dropna(subset="feature").groupby("tree_no"):
+        place = np.ones(len(members), int)
+        for node in nodes.sort_values("node_no").itertuples():
+            here, values = place == node.node_no, members[node.feature]
+            route = (2 * node.node_no + node.missing_right, here.sum(), values[here].isna().sum())
+            expected.append((tree_no, node.node_no, node.feature, node.threshold, *route))
+            goes_right = np.where(values.isna(), node.missing_right, values > node.threshold)
+            place = np.where(here, 2 * place + goes_right, place)
+    assert any(null_rows for *_, null_rows in expected)
+    assert_rows(forest.null_routes(train), expected)
 
 
 def test_trees_do_not_depend_on_layout_or_on_how_they_are_batched(spread_out, forest, monkeypatch):
     monkeypatch.setattr(training, "BINS_PER_PASS", 200)
+    monkeypatch.setattr(split_choice, "_COUNTS_PER_TASK", 20)
     rows = sample(spread_out).repartition(11)
     other = TrainingSet.of(rows, FeatureSpace.learn(rows, FEATURES, SETTINGS.max_bins), "y", "fold")
     regrown = grow_forest(other, SETTINGS, range(1, 5)).with_trees_of(grow_forest(other, SETTINGS, range(5, 7)))
