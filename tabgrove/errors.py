@@ -17,6 +17,13 @@ class MissingColumnsError(ValueError):
         self.missing = list(missing)
 
 
+class RepeatedKeyError(ValueError):
+    """A table that must have one row per key has several."""
+
+    def __init__(self, keys: Sequence[str], values: Sequence[object]):
+        super().__init__(f"Several rows have the key {dict(zip(keys, values))}")
+
+
 class DuplicateEdgesError(ValueError):
     """A column has so many equal values that two of its quantile edges coincide."""
 

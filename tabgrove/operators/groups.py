@@ -3,6 +3,7 @@
 Groups are aggregated and joined back rather than windowed, so the rows of a hot group never meet in one task.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -19,6 +20,9 @@ from tabgrove.operators.relational import SPLIT, TEST, TRAIN, rows_of_split
 from tabgrove.operators.statistics import stack_text, with_whole_keys
 from tabgrove.session import run_concurrently
 
+# Positions are worked out in whole multiples of a quantile's denominator, which must leave room for the row count.
+MAX_DENOMINATOR = 10**6
+
 
 class Group:
     """What a rule of `group_transform` sees of a row's group. Each method returns a column to compute with."""
@@ -51,11 +55,13 @@ class Group:
         return self.aggregate(F.stddev_pop(self.value(name)))
 
     def quantile(self, name: str, fraction: float) -> Column:
-        """The exact quantile, interpolated linearly."""
+        """The exact quantile, interpolated linearly. The fraction's denominator may be up to `MAX_DENOMINATOR`."""
         if not 0 <= fraction <= 1:
             raise ValueError(f"A quantile lies between 0 and 1, not at {fraction}")
-        request = (name, Fraction(fraction).limit_denominator(10_000))
-        return F.col(self._quantiles.setdefault(request, f"_quantile_{len(self._quantiles)}"))
+        ratio = Fraction(fraction).limit_denominator(MAX_DENOMINATOR)
+        if not math.isclose(ratio, fraction, rel_tol=1e-15):
+            raise ValueError(f"{fraction} is no fraction with a denominator up to {MAX_DENOMINATOR}")
+        return F.col(self._quantiles.setdefault((name, ratio), f"_quantile_{len(self._quantiles)}"))
 
     def median(self, name: str) -> Column:
         return self.quantile(name, 0.5)
@@ -74,7 +80,7 @@ class Group:
     def _quantile_lookup(self, name: str, fraction: Fraction, output: str) -> Lookup:
         steps, parts = F.lit([fraction.numerator]), F.lit(fraction.denominator)
         found = group_quantiles(with_whole_keys(self._rows, self._keys), name, self._keys, steps, parts)
-        return Lookup.build(found.drop("step").withColumnRenamed("quantile", output), self._keys)
+        return Lookup.of_unique(found.drop("step").withColumnRenamed("quantile", output), self._keys)
 
 
 def group_transform(rows: DataFrame, keys: Sequence[str], output: str, rule: Callable[[Group], Column]) -> DataFrame:

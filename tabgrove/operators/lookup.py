@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType
 
+from tabgrove.errors import RepeatedKeyError
 from tabgrove.functions.columns import column, columns, quoted, require_columns
 from tabgrove.session import broadcast_limit, shuffle_width
 from tabgrove.sources.scratch import materialize_measured
@@ -59,7 +60,18 @@ class Lookup:
 
     @classmethod
     def build(cls, table: DataFrame, keys: Sequence[str], null_is_key: bool = False) -> Self:
-        """Compute `table` once, so that using the lookup never reads its source again."""
+        """Compute `table` once, so that using the lookup never reads its source again. A repeated key is refused."""
+        lookup = cls.of_unique(table, keys, null_is_key)
+        is_whole = reduce(lambda so_far, key: so_far & column(key).isNotNull(), keys, F.lit(True))
+        usable = lookup.table if null_is_key else lookup.table.where(is_whole)
+        counts = usable.groupBy(F.struct(*columns(keys)).alias("key")).count()
+        if repeated := counts.where("count > 1").first():
+            raise RepeatedKeyError(keys, repeated["key"])
+        return lookup
+
+    @classmethod
+    def of_unique(cls, table: DataFrame, keys: Sequence[str], null_is_key: bool = False) -> Self:
+        """`build` without the check, for a table that was grouped by its keys."""
         stored, (size,) = materialize_measured(table, _total_bytes(table))
         return cls(stored, list(keys), size, null_is_key)
 
@@ -111,7 +123,7 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], suffix: str = "_right") -> DataFrame:
-    """Left join to a table with one row per key; its columns get `suffix` where `rows` has the same name."""
+    """Left join to a table that must have one row per key; its columns get `suffix` where `rows` has the same name."""
     clashes = {name: name + suffix for name in table.columns if name in rows.columns and name not in keys}
     return attach(rows, Lookup.build(table.withColumnsRenamed(clashes), keys))
 
@@ -119,7 +131,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], suffix:
 def membership_flag(rows: DataFrame, members: DataFrame, keys: Sequence[str], output: str) -> DataFrame:
     """Add `output`: 1 where the row's key occurs in `members`, else 0. A null key occurs nowhere."""
     marked = members.select(columns(keys)).distinct().withColumn(output, F.lit(1))
-    return attach(rows, Lookup.build(marked, keys)).withColumn(output, F.coalesce(column(output), F.lit(0)))
+    return attach(rows, Lookup.of_unique(marked, keys)).withColumn(output, F.coalesce(column(output), F.lit(0)))
 
 
 def semi_join_keys(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -135,14 +147,20 @@ def rows_with_keys(rows: DataFrame, wanted: Lookup) -> DataFrame:
     """
     entries, matches = _entries_and_matches(wanted)
     strategy = wanted.join_strategy(rows.sparkSession)
-    if strategy != "broadcast":
+    suspects, _ = screen_by_keys(rows, wanted)
+    return suspects if strategy == "broadcast" else suspects.join(entries.hint(strategy), matches, "left_semi")
+
+
+def screen_by_keys(rows: DataFrame, wanted: Lookup) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, part the rows into those whose key may be `wanted` and those whose key surely is not."""
+    screen, passes = _entries_and_matches(wanted)
+    if wanted.join_strategy(rows.sparkSession) != "broadcast":
         key_hash = _key_hash(wanted, wanted.keys)
         word = F.shiftrightunsigned(key_hash, 64 - _BITMAP_WORD_BITS)
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
-        bitmap = wanted.table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-        rows = rows.join(F.broadcast(bitmap), is_marked, "left_semi")
-    return rows.join(entries.hint(strategy), matches, "left_semi")
+        screen = wanted.table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(screen), passes, "left_semi"), rows.join(F.broadcast(screen), passes, "left_anti")
 
 
 def _prepared_for(rows: DataFrame, lookups: Sequence[Lookup]) -> list[Lookup]:
@@ -165,8 +183,8 @@ def _prepared_for(rows: DataFrame, lookups: Sequence[Lookup]) -> list[Lookup]:
 
 
 def _cut_down(lookup: Lookup, rows: DataFrame) -> Lookup:
-    used = Lookup.build(rows.select(columns(lookup.keys)).distinct(), lookup.keys, lookup.null_is_key)
-    return Lookup.build(rows_with_keys(lookup.table, used), lookup.keys, lookup.null_is_key)
+    used = Lookup.of_unique(rows.select(columns(lookup.keys)).distinct(), lookup.keys, lookup.null_is_key)
+    return Lookup.of_unique(rows_with_keys(lookup.table, used), lookup.keys, lookup.null_is_key)
 
 
 def _broadcast_join(rows: DataFrame, lookup: Lookup) -> DataFrame:

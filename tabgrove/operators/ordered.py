@@ -86,7 +86,7 @@ def totals_over_slices(
         *(F.expr(f"running_{name} - {name} AS _before_{name}") for name in weights),
         *(f"total_{name}" for name in weights),
     )
-    lookup = Lookup.build(per_slice, ["_part"])
+    lookup = Lookup.of_unique(per_slice, ["_part"])
     carried = lookup.table.hint(lookup.join_strategy(sliced.sparkSession))
     # Comparing structs makes null a group like any other.
     same_part = F.struct(*keys) == F.col("_part")

@@ -82,7 +82,7 @@ class _Imputer(Stage, Estimator):
         values = rows.where(value.isNotNull()).select(columns([*self.groups, self.target]))
 
         def learn(groups: Sequence[str]) -> Lookup:
-            return Lookup.build(self._statistics(with_whole_keys(values, groups), groups), groups)
+            return Lookup.of_unique(self._statistics(with_whole_keys(values, groups), groups), groups)
 
         return ImputerModel(
             self.target,

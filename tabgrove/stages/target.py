@@ -71,6 +71,7 @@ class TargetEncoder(Stage, Estimator):
             counts.append(F.count_if(in_basis & (column(self.label) == 1)).alias(f"_positives_{number}"))
 
         labelled = rows.where(column(self.label).isNotNull())
-        tallies = Lookup.build(labelled.groupBy(column(self.source)).agg(*counts), [self.source], null_is_key=True)
+        per_category = labelled.groupBy(column(self.source)).agg(*counts)
+        tallies = Lookup.of_unique(per_category, [self.source], null_is_key=True)
         rates = [F.expr(f"try_divide(sum(_positives_{number}), sum(_rows_{number}))") for number in range(len(bases))]
         return TargetModel(self.output, tallies, list(tallies.table.agg(*rates).first()), self.fold, self.rows_output)

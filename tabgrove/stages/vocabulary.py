@@ -85,7 +85,7 @@ def learn_vocabularies(rows: DataFrame, names: Sequence[str]) -> list[Vocabulary
         distinct = values.where(F.col("slot") == slot).select(F.col(slot).alias("value"), "rows")
         ranked = with_rank(distinct, [], [F.col("value")], "rank")
         codes = ranked.selectExpr("value", "rank - 1 AS code", "rows")
-        return Vocabulary(*header, table=Lookup.build(codes, ["value"]))
+        return Vocabulary(*header, table=Lookup.of_unique(codes, ["value"]))
 
     return map_concurrently(rows.sparkSession, vocabulary, range(len(names)))
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabgrove.errors import RepeatedKeyError
 from tabgrove.operators import lookup, ordered
 from tabgrove.operators.bins import with_bins
 from tabgrove.operators.folds import stratified_folds
@@ -222,3 +223,19 @@ def test_a_digest_ignores_order_but_not_the_place_of_a_null(spark):
         return content_digest(small_table(spark, rows, "a int, b int"))
 
     assert digest([(1, None), (2, 3)]) == digest([(2, 3), (1, None)]) != digest([(None, 1), (2, 3)])
+
+
+@pytest.mark.parametrize("keys", [10, 5000])
+def test_a_lookup_with_repeated_keys_is_refused_at_any_size(any_session, keys):
+    table = any_session.range(keys + 1).selectExpr("greatest(id, 1) AS key", "id AS value")
+    with pytest.raises(RepeatedKeyError, match="'key': 1"):
+        lookup_join(skewed(any_session, 10), table, ["key"])
+    assert lookup_join(skewed(any_session, 10), table.replace(1, None, "key"), ["key"]).count() == 10
+
+
+def test_a_fine_quantile_is_exact_or_refused(spark):
+    rows = spark.range(50).selectExpr("0 AS key", "double(id * id) AS value")
+    found = group_transform(rows, ["key"], "top", lambda group: group.quantile("value", 0.99999))
+    assert found.first()["top"] == pytest.approx(np.quantile(np.arange(50) ** 2, 0.99999), rel=1e-12)
+    with pytest.raises(ValueError, match="denominator"):
+        group_transform(rows, ["key"], "top", lambda group: group.quantile("value", 0.999999999))
