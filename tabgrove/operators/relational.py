@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabgrove.functions.columns import column, columns, quoted, require_columns
+from tabgrove.functions.columns import columns, quoted, require_columns
 from tabgrove.session import shuffle_width
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
@@ -47,13 +47,6 @@ def keys_first(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if order == rows.columns else rows.select(columns(order))
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Anti join of two tables with few rows per key, where null matches null."""
-    renamed = others.select([column(key).alias(f"_other_{number}") for number, key in enumerate(keys)])
-    matches = [column(key).eqNullSafe(F.col(other)) for key, other in zip(keys, renamed.columns)]
-    return rows.join(renamed, matches, "left_anti")
-
-
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 

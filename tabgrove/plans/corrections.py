@@ -7,22 +7,30 @@ from tabgrove.functions import passenger
 from tabgrove.functions.columns import require_columns
 from tabgrove.functions.missing import with_nulls
 from tabgrove.functions.numeric import shrunk_rate
+from tabgrove.operators.relational import tagged_union, union_all
 from tabgrove.sources.keyed_table import DELETED, KeyedTable
 from tabgrove.sources.scratch import materialize
 from tabgrove.sources.tables import ID, LABEL
 
 _BOOKKEEPING = ("record_id", "recorded_at", "withdrawn")
+_RECENCY = ("recorded_at", "record_id")
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """Each passenger's record with the greatest `recorded_at`, null being oldest, and then the greatest `record_id`."""
+    record = F.struct(*(name for name in records.columns if name != ID))
+    return records.groupBy(ID).agg(F.max_by(record, F.struct(*_RECENCY)).alias("latest")).select(ID, "latest.*")
 
 
 class PassengerTable:
-    """Each passenger's latest record: the one with the greatest `recorded_at`, null being oldest, then `record_id`.
+    """The `latest_records` of all batches so far.
 
     Batches may come in any order and any number of times. A withdrawal erases the passenger's fields but keeps its
     place in the order, so that an older record that arrives late cannot bring the passenger back.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.stored = KeyedTable(spark, path, [ID])
+        self.stored = KeyedTable(spark, path, [ID], order=_RECENCY)
 
     def start_from(self, passengers: DataFrame) -> None:
         """Store rows that any record supersedes, unless the table already exists."""
@@ -31,25 +39,13 @@ class PassengerTable:
             self.stored.create(with_nulls(passengers).withColumns({name: F.expr(v) for name, v in origin.items()}))
 
     def merge(self, records: DataFrame) -> None:
-        """Apply a batch of records. Each change is stored with the row that it replaced, as `previous`."""
+        """Apply a batch of records, without reading the stored passengers."""
         fields = [name for name in self.stored.schema().names if name not in (ID, *_BOOKKEEPING)]
         require_columns(records, [ID, *_BOOKKEEPING, *fields])
         withdrawn = F.coalesce("withdrawn", F.lit(False))
-        record = F.struct(
-            *(F.when(~withdrawn, F.col(name)).alias(name) for name in fields),
-            "record_id",
-            "recorded_at",
-            withdrawn.alias("withdrawn"),
-        )
-        newest = F.max_by(record, F.struct("recorded_at", "record_id"))
-        latest = materialize(with_nulls(records).groupBy(ID).agg(newest.alias("record")))
-        known = self.stored.read(only=latest).select(ID, F.struct(*fields, *_BOOKKEEPING).alias("previous"))
-
-        def order_of(name: str) -> Column:
-            return F.struct(f"{name}.recorded_at", f"{name}.record_id")
-
-        changes = latest.join(known, ID, "left").where(order_of("record") > order_of("previous"))
-        self.stored.upsert(changes.select(ID, "record.*", "previous"))
+        erased = {name: F.when(~withdrawn, F.col(name)) for name in fields}
+        given = with_nulls(records.select(ID, *_BOOKKEEPING, *fields)).withColumns({**erased, "withdrawn": withdrawn})
+        self.stored.upsert(latest_records(given))
 
     def current(self) -> DataFrame:
         """The passengers on the list, with the `record_id` that their row came from; null for an untouched row."""
@@ -59,8 +55,8 @@ class PassengerTable:
 class OutcomeTallies:
     """Per value of `key`: the number of `passengers`, of `labelled_rows` and of `positives` in a `PassengerTable`.
 
-    The tallies follow the table's change sets, so an update costs as much as the change, and a stop between writing
-    the two tables is made good by the next `refresh`.
+    An update looks up the changed passengers as they were and as they are, and applies the difference. A stop between
+    writing the two tables is made good by the next `refresh`.
     """
 
     _COUNTS = ("passengers", "labelled_rows", "positives")
@@ -75,13 +71,14 @@ class OutcomeTallies:
         source = self.passengers.stored
         if not self.stored.exists():
             self.stored.create(self._tally(self.passengers.current().withColumn("sign", F.lit(1))), source.version())
-        for changes in source.changes_since(self.stored.version()):
-            added = changes.drop(ID, "previous", DELETED).withColumn("sign", F.lit(1))
-            removed = changes.select("previous.*", F.lit(-1).alias("sign"))
-            deltas = self._tally(added.unionByName(removed).where("NOT withdrawn"))
+        tallied = self.stored.version()
+        if change_sets := source.changes_since(tallied):
+            changed = source.keys_of(union_all(change_sets))
+            signed = tagged_union({1: source.read(changed), -1: source.read(changed, tallied)}, tag="sign")
+            deltas = materialize(self._tally(signed.where("NOT withdrawn")))
             sums = [F.sum(count).alias(count) for count in self._COUNTS]
-            updated = self.stored.read(only=deltas).unionByName(deltas).groupBy(self.name).agg(*sums)
-            self.stored.upsert(updated.withColumn(DELETED, F.col("passengers") == 0))
+            updated = self.stored.read(self.stored.keys_of(deltas)).unionByName(deltas).groupBy(self.name).agg(*sums)
+            self.stored.upsert(updated.withColumn(DELETED, F.col("passengers") == 0), source.version())
 
     def _tally(self, signed: DataFrame) -> DataFrame:
         conditions = ("true", f"{LABEL} IS NOT NULL", f"{LABEL} = 1")

@@ -21,6 +21,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

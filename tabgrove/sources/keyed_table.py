@@ -1,35 +1,46 @@
-"""Upserts into plain Parquet that write and shuffle in proportion to the batch, not the table."""
+"""Upserts into plain Parquet that read, write and shuffle in proportion to the batch, not the table."""
 
 from collections.abc import Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabgrove.functions.columns import columns
-from tabgrove.operators.lookup import Lookup, rows_with_keys
-from tabgrove.operators.relational import union_all, without_keys
+from tabgrove.functions.columns import column, columns
+from tabgrove.operators.lookup import Lookup, rows_with_keys, screen_by_keys
+from tabgrove.sources import files
 from tabgrove.sources.journal import Journal
 
 DELETED = "_deleted"
+_VERSION = "_version"
+
+# The snapshot is written anew only once the changes have this share of its size, so each byte changed pays for a few.
+REWRITE_SHARE = 0.25
+
+# Up to so many wanted keys are named to the scan, which then skips the Parquet pages that cannot hold them.
+_PUSHED_KEYS = 256
 
 
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot plus the change sets written since.
+    """A table with one row per key, stored as a snapshot plus the change sets written since, each sorted by key.
 
-    Every write becomes visible at once or not at all. After `compact_after` change sets they are folded into a new
-    snapshot, which bounds the work of a read. Older folders are left for the storage's retention rules.
+    Of a key's rows, the one with the greatest `order` columns counts, null being least; without any, the latest.
+    Every write becomes visible at once or not at all. After `compact_after` change sets they are folded into one,
+    which bounds the work of a read. Older folders are left for the storage's retention rules.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = (), compact_after: int = 16
+    ):
         self.spark = spark
         self.keys = list(keys)
+        self.order = list(order)
         self.compact_after = compact_after
         self._journal = Journal(spark, path)
 
     def version(self) -> int | None:
-        """The number of change sets written so far; None if the table has not been created."""
+        """The number of the latest change set; None if the table has not been created."""
         latest = self._journal.latest()
         return latest and latest["version"]
 
@@ -37,62 +48,99 @@ class KeyedTable:
         return self.version() is not None
 
     def schema(self) -> StructType:
-        return StructType.fromJson(self._live_entries()[-1]["schema"])
+        return StructType.fromJson(self._state()["schema"])
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Store the first rows, one per key."""
         if self.exists():
             raise FileExistsError(f"{self._journal.folder} already holds a table")
-        self._write(rows, "snapshot", version)
+        snapshot = self._write(rows, "snapshot")
+        self._journal.append(version=version, schema=rows.schema.jsonValue(), snapshot=snapshot, changes=[], added=[])
 
-    def upsert(self, changes: DataFrame) -> None:
+    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Add or replace one row per key, or remove the key where the optional `DELETED` column is true.
 
-        Columns that the table lacks are kept with the change set, for readers of `changes_since`.
+        The snapshot is not read. The change set gets the next `version`, unless a later one is given.
         """
         if not self.exists():
             self.create(changes.drop(DELETED).limit(0))
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        version = self.version() + 1
-        self._write(changes, "changes", version)
-        if version - self._live_entries()[-1]["version"] >= self.compact_after:
-            self._write(self.read(), "snapshot", version)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, a table of distinct keys, just the rows that have those."""
-        keys = None if only is None else Lookup.build(only.select(columns(self.keys)), self.keys, null_is_key=True)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows_with_keys(rows, keys) if keys else rows
-
-        *change_sets, snapshot = self._live_entries()
-        stored = wanted(self._load(snapshot))
-        if not change_sets:
-            return stored
-        changes = union_all(self._load(entry).withColumn("_version", F.lit(entry["version"])) for entry in change_sets)
-        recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        newest = wanted(changes).withColumn("_recency", recency).where((F.col("_recency") == 1) & ~F.col(DELETED))
-        return without_keys(stored, changes, self.keys).unionByName(newest.select(stored.columns))
+        state = self._state()
+        version = version or state["version"] + 1
+        is_deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        stamped = changes.select(*columns(self.schema().names), is_deleted.alias(DELETED))
+        stamped = stamped.withColumn(_VERSION, F.lit(version).cast("long"))
+        if self.order and state["changes"]:
+            # Rows that lose to a recent change, as all of a repeated batch do, are not worth storing.
+            recent = self._change_rows(state, state["changes"])
+            stamped = self._winners(recent.unionByName(stamped)).where(F.col(_VERSION) == version)
+        added = [self._write(stamped, "changes")]
+        state |= {"version": version, "changes": state["changes"] + added, "added": added}
+        if len(state["changes"]) >= self.compact_after:
+            state |= self._compacted(state)
+        self._journal.append(**state)
+
+    def read(self, only: Lookup | None = None, version: int | None = None) -> DataFrame:
+        """The rows as they are, or as they were at a `version`; with `only`, just those with these `keys_of` rows."""
+        return self._read(self._state(version), only)
+
+    def keys_of(self, rows: DataFrame) -> Lookup:
+        """The distinct keys among some rows."""
+        return Lookup.of_unique(rows.select(columns(self.keys)).distinct(), self.keys, null_is_key=True)
 
     def changes_since(self, version: int) -> list[DataFrame]:
         """The change sets written after `version`, oldest first."""
-        later = takewhile(lambda entry: entry["version"] > version, self._journal.newest_first())
-        return [self._load(entry) for entry in later if entry["kind"] == "changes"][::-1]
+        later = takewhile(lambda state: state["version"] > version, self._journal.newest_first())
+        return [self._change_rows(state, state["added"]) for state in later if state["added"]][::-1]
 
-    def _live_entries(self) -> list[dict]:
-        """The journal entries back to the latest snapshot, which comes last."""
-        entries = []
+    def _state(self, version: int | None = None) -> dict:
         for entry in self._journal.newest_first():
-            entries.append(entry)
-            if entry["kind"] == "snapshot":
-                return entries
+            if version is None or entry["version"] <= version:
+                return {name: value for name, value in entry.items() if name != "number"}
         raise FileNotFoundError(f"{self._journal.folder} holds no table")
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _read(self, state: dict, only: Lookup | None = None) -> DataFrame:
+        snapshot = self._load(StructType.fromJson(state["schema"]), [state["snapshot"]])
+        changes = self._change_rows(state, state["changes"])
+
+        def resolved(rows: DataFrame) -> DataFrame:
+            return self._winners(rows).where(f"{DELETED} IS NOT TRUE").select(columns(snapshot.columns))
+
+        if only:
+            return resolved(rows_with_keys(changes.unionByName(snapshot, True).where(_scan_filter(only)), only))
+        if not state["changes"]:
+            return snapshot
+        touched, untouched = screen_by_keys(snapshot, self.keys_of(changes))
+        return untouched.unionByName(resolved(changes.unionByName(touched, True)))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        best_first = [*(key.desc() for key in columns(self.order)), _VERSION] if self.order else [F.desc(_VERSION)]
+        rank = F.row_number().over(Window.partitionBy(*columns(self.keys)).orderBy(*best_first))
+        return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+    def _compacted(self, state: dict) -> dict:
+        def size(name: str) -> int:
+            return files.size_bytes(self.spark, self._journal.path(name))
+
+        if sum(map(size, state["changes"])) >= REWRITE_SHARE * size(state["snapshot"]):
+            return {"snapshot": self._write(self._read(state), "snapshot"), "changes": []}
+        return {"changes": [self._write(self._winners(self._change_rows(state, state["changes"])), "changes")]}
+
+    def _write(self, rows: DataFrame, kind: str) -> str:
         name = self._journal.new_name(kind)
-        rows.write.parquet(self._journal.path(name))
-        self._journal.append(kind=kind, name=name, version=version, schema=rows.schema.jsonValue())
+        rows.sortWithinPartitions(columns(self.keys)).write.parquet(self._journal.path(name))
+        return name
+
+    def _change_rows(self, state: dict, names: Sequence[str]) -> DataFrame:
+        return self._load(StructType.fromJson(state["schema"]).add(DELETED, "boolean").add(_VERSION, "long"), names)
+
+    def _load(self, schema: StructType, names: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self._journal.path, names))
+
 
-    def _load(self, entry: dict) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(self._journal.path(entry["name"]))
+def _scan_filter(wanted: Lookup) -> Column:
+    """A condition on the first key column that all wanted rows meet, and that Parquet can test against its index."""
+    key = column(wanted.keys[0])
+    values = [value for (value,) in wanted.table.select(key).take(_PUSHED_KEYS + 1)]
+    if len(values) <= _PUSHED_KEYS:
+        return key.isin([value for value in values if value is not None]) | key.isNull()
+    return key.between(*wanted.table.agg(F.min(key), F.max(key)).first()) | key.isNull()

@@ -7,10 +7,11 @@ import pytest
 
 from tabgrove.operators.relational import small_table
 from tabgrove.plans.corrections import PassengerTable, TicketRates
+from tabgrove.sources import keyed_table
 from tabgrove.sources.journal import Journal
 from tabgrove.sources.keyed_table import DELETED, KeyedTable
 from tabgrove.sources.scratch import scratch_folder, shared_folder
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, physical_plan
 
 FIELDS = "passenger_id long, survived int, ticket string"
 
@@ -28,14 +29,17 @@ def passengers(spark, tmp_path):
     return table
 
 
-def test_a_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path):
+@pytest.mark.parametrize("rewrite_share", [0, 1000])
+def test_a_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path, monkeypatch, rewrite_share):
+    monkeypatch.setattr(keyed_table, "REWRITE_SHARE", rewrite_share)
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3), {}
     for changes in ({1: "a", 2: "b", None: "c"}, {1: None, None: "d"}, {1: "e", 3: None}, {None: None}, {2: "f"}):
         rows = [(key, value, value is None) for key, value in changes.items()]
         table.upsert(small_table(spark, rows, f"key int, value string, {DELETED} boolean"))
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_rows(table.read(), expected.items())
-    assert_rows(table.read(only=small_table(spark, [(2,), (9,)], "key int")), [(2, "f")])
+    assert_rows(table.read(table.keys_of(small_table(spark, [(2,), (9,)], "key int"))), [(2, "f")])
+    assert_rows(table.read(version=2), [(2, "b"), (None, "d")])
     assert table.version() == 5 and [changes.count() for changes in table.changes_since(1)] == [2, 2, 1, 1]
 
 
@@ -70,6 +74,30 @@ def test_the_latest_record_wins_in_any_order_of_batches(spark, passengers, order
     assert all(changes.isEmpty() for changes in passengers.stored.changes_since(2))
 
 
+def test_a_small_merge_leaves_the_snapshot_unread(spark, tmp_path):
+    table = PassengerTable(spark, str(tmp_path))
+    table.stored.compact_after = 2
+    table.start_from(spark.range(50_000).selectExpr("id AS passenger_id", "0 AS survived", "md5(string(id)) AS ticket"))
+    snapshot = {path: path.read_bytes() for path in tmp_path.glob("snapshot-*/*.parquet")}
+    # The files are wiped on purpose, so that any read of them would fail.
+    for path, content in snapshot.items():
+        path.write_bytes(bytes(len(content)))
+    for day in (1, 2, 3):
+        table.merge(records(spark, (day, day, day == 3, day, 1, "A")))
+    for path, content in snapshot.items():
+        path.write_bytes(content)
+    assert_rows(table.current().groupBy("survived").count(), [(0, 49_997), (1, 2)])
+
+
+@pytest.mark.parametrize(("count", "pushed"), [(3, "In(id"), (1000, "GreaterThanOrEqual(id")])
+def test_wanted_keys_reach_the_scan(spread_out, tmp_path, count, pushed):
+    table = KeyedTable(spread_out, str(tmp_path), ["id"])
+    table.create(spread_out.range(5000))
+    found = table.read(table.keys_of(spread_out.range(100, 100 + count)))
+    assert pushed in physical_plan(found)
+    assert_rows(found, [(key,) for key in range(100, 100 + count)])
+
+
 def test_tallies_catch_up_on_the_changes_they_missed(spark, passengers, tmp_path):
     TicketRates(passengers, f"{tmp_path}/tickets").refresh()
     passengers.merge(records(spark, (1, 1, False, 3, None, "A"), (2, 1, False, 4, None, "C")))
