@@ -8,6 +8,9 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Decimals add up without rounding. These have 24 places, and take numbers below ten billion.
+_EXACT = "decimal(34, 24)"
+
 
 def first_match(rules: Sequence[tuple[Column, object]]) -> Column:
     """The label of the first (condition, label) rule that holds; null if none does."""
@@ -27,6 +30,22 @@ def row_mean(*values: Column) -> Column:
     return reduce(operator.add, values) / len(values)
 
 
+def exact_mean(value: Column) -> Column:
+    """Aggregate: the mean, from a sum in decimals, so that the order of the rows cannot tip a tie.
+
+    Values too large for that are averaged as doubles.
+    """
+    decimal = value.try_cast(_EXACT)
+    mean = F.try_divide(F.try_sum(decimal).cast("double"), F.count(value))
+    return F.coalesce(F.when(F.count(decimal) == F.count(value), mean), F.avg(value))
+
+
+def exact_row_mean(*values: Column) -> Column:
+    """`row_mean` with the result that `exact_mean` gives for the same values."""
+    total = reduce(lambda so_far, value: (so_far + value.try_cast(_EXACT)).try_cast(_EXACT), values, F.lit(0))
+    return F.coalesce(total.cast("double") / len(values), row_mean(*values))
+
+
 def shrunk_rate(rows: Column, positives: Column, prior: Column) -> Column:
     """A group's share of positives, pulled towards `prior` the smaller and the more mixed the group is.
 

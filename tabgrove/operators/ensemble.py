@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabgrove.functions.columns import column, columns, require_columns
 from tabgrove.functions.missing import present
+from tabgrove.functions.numeric import exact_mean
 from tabgrove.operators.folds import FOLD
 from tabgrove.operators.ordered import with_rank
 
@@ -15,15 +16,16 @@ def average_votes(votes: DataFrame, key: str, probability: str) -> DataFrame:
     """Per key, the `fold_count` of folds that voted and the plain mean of their votes as `probability`.
 
     A fold's vote is the mean of its distinct values, so a repeated row changes nothing and a fold that was retried
-    weighs no more than the others.
+    weighs no more than the others. The order of the rows changes no digit.
     """
     require_columns(votes, [key, FOLD, probability])
     return (
         votes.select(column(key), FOLD, present(votes, probability).alias("vote"))
+        .distinct()
         .groupBy(column(key), FOLD)
-        .agg(F.expr("avg(DISTINCT vote) AS vote"))
+        .agg(exact_mean(F.col("vote")).alias("vote"))
         .groupBy(column(key))
-        .agg(F.count("vote").cast("int").alias("fold_count"), F.avg("vote").alias("probability"))
+        .agg(F.count("vote").cast("int").alias("fold_count"), exact_mean(F.col("vote")).alias("probability"))
     )
 
 
@@ -43,7 +45,7 @@ def rank_by_mean(rows: DataFrame, groups: Sequence[str], item: str, value: str)
     """Per group and item: `fold_count`, `mean_<value>`, and `<value>_rank` from 1 by falling mean, then by item."""
     mean, rank = f"mean_{value}", f"{value}_rank"
     means = rows.groupBy(columns([*groups, item])).agg(
-        F.count(column(value)).cast("int").alias("fold_count"), F.avg(column(value)).alias(mean)
+        F.count(column(value)).cast("int").alias("fold_count"), exact_mean(column(value)).alias(mean)
     )
     ranked = with_rank(means, groups, [column(mean).desc(), column(item)], rank)
     return ranked.withColumn(rank, column(rank).cast("int"))

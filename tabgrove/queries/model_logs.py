@@ -9,6 +9,7 @@ from tabgrove.functions.missing import with_nulls
 from tabgrove.operators import ensemble, roc
 from tabgrove.operators.folds import DEFAULT_FOLDS, FOLD
 from tabgrove.plans.training import predict_from_votes
+from tabgrove.queries import shared_sql as sql
 from tabgrove.sources.csv_tables import read_csv
 from tabgrove.sources.scratch import scratch_folder
 from tabgrove.sources.tables import ID, LABEL, read_table
@@ -166,10 +167,10 @@ def fold_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ensemble.average_votes(read_table(spark, tables_dir, "fold_votes"), ID, "p1")
 
 
-FOLD_ENSEMBLE_SQL = """
-SELECT passenger_id, count(vote)::INT AS fold_count, avg(vote) AS probability
-FROM (SELECT passenger_id, fold, avg(DISTINCT p1) FILTER (NOT isnan(p1)) AS vote FROM fold_votes GROUP BY ALL)
-GROUP BY passenger_id
+FOLD_ENSEMBLE_SQL = f"""
+WITH {sql.FOLD_VOTES}
+SELECT passenger_id, count(vote)::INT AS fold_count, {sql.exact_mean("vote")} AS probability
+FROM votes GROUP BY passenger_id
 """
 
 
@@ -217,7 +218,7 @@ def rank_by_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RANK_BY_MEAN_SQL = f"""
-SELECT experiment_id, feature, count(*)::INT AS fold_count, avg(importance ORDER BY fold) AS mean_importance,
+SELECT experiment_id, feature, count(*)::INT AS fold_count, {sql.exact_mean("importance")} AS mean_importance,
     (row_number() OVER (PARTITION BY experiment_id ORDER BY mean_importance DESC, feature))::INT AS importance_rank
 FROM ({UNPIVOT_FOLDS_SQL}) GROUP BY experiment_id, feature
 """

@@ -146,3 +146,14 @@ def rank(value: str, among: str = "true") -> str:
     """The rank, from 0, of the value among the distinct non-null values of the rows `among` the same table."""
     up_to = f"count(DISTINCT {value}) FILTER ({among}) OVER (ORDER BY {value})"
     return f"CASE WHEN {value} IS NOT NULL THEN {up_to} - 1 END"
+
+
+def exact_mean(value: str) -> str:
+    """The mean from a sum in decimals, which no order of the rows changes."""
+    return f"sum({value}::VARCHAR::DECIMAL(34, 24))::VARCHAR::DOUBLE / count({value})"
+
+
+FOLD_VOTES = f"""votes AS (
+    SELECT passenger_id, fold, {exact_mean("p1")} AS vote
+    FROM (SELECT DISTINCT passenger_id, fold, CASE WHEN NOT isnan(p1) THEN p1 END AS p1 FROM fold_votes) GROUP BY ALL
+)"""

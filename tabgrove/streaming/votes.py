@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabgrove.functions.missing import present
-from tabgrove.functions.numeric import row_mean, threshold_predict
+from tabgrove.functions.numeric import exact_mean, exact_row_mean, threshold_predict
 from tabgrove.operators.folds import DEFAULT_FOLDS, FOLD
 from tabgrove.sources.keyed_table import KeyedTable
 from tabgrove.sources.tables import ID, LABEL, VOTES_SCHEMA
@@ -31,14 +31,15 @@ class VoteCombiner(StreamJob):
         return self.predictions.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        fold_votes = [F.avg(F.when(F.col(FOLD) == fold, F.col("p1"))) for fold in range(1, self.folds + 1)]
+        by_fold = {f"fold_{fold}": F.when(F.col(FOLD) == fold, F.col("p1")) for fold in range(1, self.folds + 1)}
         # Adding zero turns -0.0 into 0.0, which the state would otherwise take for another value.
         votes = stream.select(ID, FOLD, (present(stream, "p1") + 0.0).alias("p1"))
         usable = votes.where(F.col("p1").isNotNull() & F.col(FOLD).between(1, self.folds))
         complete = (
             first_occurrences(usable, votes.columns)
             .groupBy(ID)
-            .agg(row_mean(*fold_votes).alias("probability"))
+            .agg(*(exact_mean(vote).alias(name) for name, vote in by_fold.items()))
+            .select(ID, exact_row_mean(*map(F.col, by_fold)).alias("probability"))
             .where("probability IS NOT NULL")
             .withColumn(LABEL, threshold_predict(F.col("probability")))
         )
