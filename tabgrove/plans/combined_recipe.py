@@ -94,10 +94,10 @@ def with_own_features(passengers: DataFrame) -> DataFrame:
 def derive_features(cleaned: DataFrame) -> DataFrame:
     """Turn cleaned passengers of both splits into `DERIVED_COLUMNS`: the keys, the label and twelve features."""
     require_columns(cleaned, CLEAN_SCHEMA.names)
-    # Names are the widest column, and are not carried through the joins.
-    rows = with_own_features(cleaned).drop("full_name", "sibsp", "parch")
+    # Names are the widest column and costly to parse, so they are read once and not carried through the joins.
+    rows = materialize_columns(with_own_features(cleaned).drop("full_name", "sibsp", "parch"))
     bins, rated = run_concurrently(
-        cleaned.sparkSession, lambda: QuantileCut(QUANTILE_BINS).fit(cleaned), lambda: with_group_rates(rows)
+        cleaned.sparkSession, lambda: QuantileCut(QUANTILE_BINS).fit(rows), lambda: with_group_rates(rows)
     )
     return bins.transform(rated).select(*DERIVED_COLUMNS)
 

@@ -1,6 +1,7 @@
 """The cleaning and feature jobs over a data directory, which hand their work on as CSV folders.
 
     raw/train, raw/test      CSV files in a folder, or single files named train.csv and test.csv
+    tables/                  the raw files loaded by their headings, their quarantine, and their missing columns
     interim/                 all_clean, train_clean, test_clean and each split's quarantine of rejected lines
     processed/               X_train, X_test and y_train
 """
@@ -25,12 +26,13 @@ from tabgrove.operators.relational import (
 )
 from tabgrove.plans.cleaning import CLEAN_SCHEMA, clean_passengers
 from tabgrove.plans.combined_recipe import Matrix, combined_matrix
-from tabgrove.session import map_concurrently
+from tabgrove.session import map_concurrently, run_concurrently
 from tabgrove.sources import csv_lines, files, tables
+from tabgrove.sources.csv_records import read_records
 from tabgrove.sources.csv_tables import read_csv, read_csv_text, write_csv, write_split_csv
 from tabgrove.sources.journal import Journal
 from tabgrove.sources.scratch import materialize_columns
-from tabgrove.sources.tables import ID, LABEL
+from tabgrove.sources.tables import ID, LABEL, TRAIN_SCHEMA
 
 logger = logging.getLogger(__name__)
 
@@ -58,35 +60,61 @@ def _raw_path(spark: SparkSession, data_dir: str, split: str) -> str:
     raise FileNotFoundError(f"Found neither raw/{split} nor raw/{split}.csv in {data_dir}")
 
 
-def restore_raw_files(lines: DataFrame, data_dir: str) -> None:
-    """Write archived (split, line_text) rows back, unchanged, as the raw files of a new data directory."""
-
-    def write(split: str) -> None:
-        rows_of_split(lines, split).select("line_text").write.text(f"{data_dir}/raw/{split}")
-
-    map_concurrently(lines.sparkSession, write, (TRAIN, TEST))
+def raw_lines(spark: SparkSession, data_dir: str, splits: Sequence[str] = (TRAIN, TEST)) -> DataFrame:
+    """The records of the splits' raw files as (split, file_name, place, line_text)."""
+    parts = map_concurrently(spark, lambda split: read_records(spark, _raw_path(spark, data_dir, split)), splits)
+    return tagged_union(dict(zip(splits, parts)))
 
 
 def read_raw(spark: SparkSession, data_dir: str, splits: Sequence[str] = (TRAIN, TEST)) -> DataFrame:
     """The typed passengers of the splits' raw files, stacked. Rejected lines are written to each split's quarantine."""
-    lines = tagged_union({split: csv_lines.read_lines(spark, _raw_path(spark, data_dir, split)) for split in splits})
-    classified = csv_lines.classify_lines(lines)
+    return accept_lines(raw_lines(spark, data_dir, splits), data_dir, splits)
+
+
+def accept_lines(lines: DataFrame, data_dir: str, splits: Sequence[str] = (TRAIN, TEST)) -> DataFrame:
+    """`read_raw` for (split, file_name, line_text) rows. Lines of any further split are handled like test lines."""
+    classified = csv_lines.classify_lines(lines.select(SPLIT, "file_name", "line_text"))
     is_rejected = F.col("status") == csv_lines.REJECTED
     slimmed = {name: F.when(is_rejected, F.col(name)) for name in ("file_name", "line_text")}
     parsed = materialize_columns(classified.withColumns({"is_foreign": csv_lines.is_foreign_header(), **slimmed}))
     total, rejected, foreign_headers = parsed.agg(F.count("*"), *map(F.count_if, (is_rejected, "is_foreign"))).first()
     logger.info("Read %s raw lines, of which %s go to %s", total, rejected, QUARANTINE)
     if foreign_headers:
-        logger.warning("%s raw headers differ from the declared columns, which are read by position", foreign_headers)
+        logger.warning("%s raw headers differ from the declared columns; load such files by heading", foreign_headers)
 
     def set_aside(split: str) -> None:
-        bad_lines = csv_lines.rejected_lines(rows_of_split(parsed, split), keep=[SPLIT, "file_name"])
-        write_csv(bad_lines, f"{data_dir}/{QUARANTINE}/{split}")
+        own = parsed.where((F.col(SPLIT) == TRAIN) == (split == TRAIN))
+        write_csv(csv_lines.rejected_lines(own, keep=[SPLIT, "file_name"]), f"{data_dir}/{QUARANTINE}/{split}")
 
-    map_concurrently(spark, set_aside, splits)
+    map_concurrently(lines.sparkSession, set_aside, splits)
     return csv_lines.accepted_records(parsed)
 
 
+def load_by_heading(lines: DataFrame, tables_dir: str) -> DataFrame:
+    """Type (split, file_name, place, line_text) rows by each file's own headings, and return the passengers.
+
+    Replaces these in `tables_dir`: the tables `passengers_train` and `passengers_test`, of which the second takes all
+    other splits, and as CSV the `quarantine` and the `missing_columns` of each file that lacks some.
+    """
+    layouts = csv_lines.file_layouts(lines, F.col("place"))
+    origin = [name for name in lines.columns if name not in ("place", "line_text")]
+    classified = csv_lines.classify_by_heading(lines.drop("place"), layouts)
+    if_rejected = F.when(F.col("status") == csv_lines.REJECTED, F.col("line_text"))
+    parsed = materialize_columns(classified.withColumn("line_text", if_rejected))
+    passengers = csv_lines.accepted_records(parsed, keep=origin)
+    is_train = F.col(SPLIT) == TRAIN
+    train, test = (passengers.where(side).select(TRAIN_SCHEMA.names) for side in (is_train, ~is_train))
+    lacking = layouts.table.select(SPLIT, "file_name", F.explode("missing_columns").alias("missing_column"))
+    run_concurrently(
+        lines.sparkSession,
+        lambda: train.write.parquet(tables.table_path(tables_dir, "passengers_train"), mode="overwrite"),
+        lambda: test.drop(LABEL).write.parquet(tables.table_path(tables_dir, "passengers_test"), mode="overwrite"),
+        lambda: write_csv(csv_lines.rejected_lines(parsed, keep=origin), f"{tables_dir}/quarantine"),
+        lambda: write_csv(lacking, f"{tables_dir}/missing_columns"),
+    )
+    return passengers
+
+
 def read_input(
     spark: SparkSession, data_dir: str, tables_dir: str | None = None, splits: Sequence[str] = (TRAIN, TEST)
 ) -> DataFrame:
@@ -102,15 +130,19 @@ def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_cleaning(spark: SparkSession, data_dir: str | None = None, tables_dir: str | None = None) -> None:
     """Clean the raw files, or the typed Parquet tables in `tables_dir`, into the interim folders."""
     data_dir = resolve_data_dir(spark, data_dir)
-    passengers = read_input(spark, data_dir, tables_dir)
+    write_cleaned(read_input(spark, data_dir, tables_dir), data_dir)
+
+
+def write_cleaned(passengers: DataFrame, data_dir: str) -> None:
+    """Clean stacked passengers once and write the interim folders. Rows of a third split are in the combined one."""
     per_split = {TRAIN: f"{data_dir}/{TRAIN_CLEAN}", TEST: f"{data_dir}/{TEST_CLEAN}"}
-    write_split_csv(clean_passengers(passengers), f"{data_dir}/{ALL_CLEAN}", per_split)
+    write_split_csv(materialize_columns(clean_passengers(passengers)), f"{data_dir}/{ALL_CLEAN}", per_split)
 
 
 def run_features(spark: SparkSession, data_dir: str | None = None) -> Matrix:
     """Turn the cleaned passengers into the standardized train and test matrices, and the labels."""
     data_dir = resolve_data_dir(spark, data_dir)
-    matrix = combined_matrix(materialize_columns(read_cleaned(spark, data_dir)))
+    matrix = combined_matrix(read_cleaned(spark, data_dir))
     write_matrices(matrix, data_dir)
     return matrix
 

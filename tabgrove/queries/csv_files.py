@@ -1,6 +1,7 @@
 """Reading, checking and writing CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabgrove.operators.relational import SPLIT, TEST, TRAIN, tagged_union
@@ -10,7 +11,7 @@ from tabgrove.queries import shared_sql as sql
 from tabgrove.sources import csv_lines
 from tabgrove.sources.csv_tables import read_csv, write_csv, write_split_csv
 from tabgrove.sources.scratch import scratch_folder
-from tabgrove.sources.tables import ID, TRAIN_SCHEMA, read_passengers, read_table, read_train
+from tabgrove.sources.tables import CSV_HEADINGS, ID, TRAIN_SCHEMA, read_passengers, read_table, read_train
 
 _FIELDS = f"""list_transform(
     list_transform(
@@ -29,27 +30,31 @@ def _number(position: int, sql_type: str) -> str:
     return f"CASE WHEN regexp_full_match(cells[{position}], {pattern}) AND isfinite({number}) THEN {number} END"
 
 
-CLASSIFIED_LINES = f"""
-cut AS (
-    SELECT *, {_FIELDS} AS fields,
-        CASE WHEN split = 'train' THEN fields ELSE fields[:1] || [NULL] || fields[2:] END AS cells
-    FROM manifest_lines
-),
-typed AS (
+_TYPED = f"""typed AS (
     SELECT *, {_number(1, "BIGINT")} AS passenger_id, {_number(2, "INT")} AS survived, {_number(3, "INT")} AS pclass,
         cells[4] AS full_name, cells[5] AS sex, {_number(6, "DOUBLE")} AS age, {_number(7, "INT")} AS sibsp,
         {_number(8, "INT")} AS parch, cells[9] AS ticket, {_number(10, "DOUBLE")} AS fare, cells[11] AS cabin,
         cells[12] AS embarked
     FROM cut
+)"""
+
+_BAD_VALUES = """WHEN list_count(list_select(cells, [1, 2, 3, 6, 7, 8, 10]))
+                > list_count([passenger_id, survived, pclass, age, sibsp, parch, fare]) THEN 'bad_number'
+            WHEN passenger_id IS NULL THEN 'no_id'
+            WHEN split = 'train' AND coalesce(survived NOT IN (0, 1), true) THEN 'bad_label'"""
+
+CLASSIFIED_LINES = f"""
+cut AS (
+    SELECT *, {_FIELDS} AS fields,
+        CASE WHEN split = 'train' THEN fields ELSE fields[:1] || [NULL] || fields[2:] END AS cells
+    FROM manifest_lines
 ),
+{_TYPED},
 classified AS (
     SELECT * EXCLUDE (fields, cells),
         CASE WHEN {_OPEN_QUOTE} THEN 'open_quote'
             WHEN len(cells) <> 12 THEN 'field_count'
-            WHEN list_count(list_select(cells, [1, 2, 3, 6, 7, 8, 10]))
-                > list_count([passenger_id, survived, pclass, age, sibsp, parch, fare]) THEN 'bad_number'
-            WHEN passenger_id IS NULL THEN 'no_id'
-            WHEN split = 'train' AND coalesce(survived NOT IN (0, 1), true) THEN 'bad_label' END AS reason,
+            {_BAD_VALUES} END AS reason,
         CASE WHEN line_text = '' OR starts_with(line_text, 'PassengerId,') THEN 'skipped'
             WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status
     FROM typed
@@ -83,6 +88,33 @@ SELECT line_id, file_name, line_no, reason, line_text FROM classified WHERE stat
 """
 
 
+def csv_load_by_heading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw files by their own headings, whatever the order or number of their columns."""
+    lines = read_table(spark, tables_dir, "manifest_lines")
+    placed = lines.select("line_id", SPLIT, "file_name", F.struct("line_no", "line_id").alias("place"), "line_text")
+    return staged.load_by_heading(placed, scratch_folder(spark, "tables"))
+
+
+CSV_LOAD_BY_HEADING_SQL = f"""
+WITH lines AS (SELECT *, {_FIELDS} AS fields, {_OPEN_QUOTE} AS is_open FROM manifest_lines WHERE line_text <> ''),
+headed AS (
+    SELECT *, first(struct_pack(line_text, fields, is_open))
+        OVER (PARTITION BY split, file_name ORDER BY line_no, line_id) AS header
+    FROM lines
+),
+cut AS (
+    SELECT *, list_transform(
+        {list(CSV_HEADINGS.values())},
+        lambda name: CASE WHEN name <> 'Survived' OR split = 'train' THEN fields[list_position(header.fields, name)] END
+    ) AS cells
+    FROM headed
+    WHERE line_text <> header.line_text AND NOT is_open AND NOT header.is_open AND len(fields) = len(header.fields)
+),
+{_TYPED}
+SELECT line_id, split, file_name, {", ".join(TRAIN_SCHEMA.names)} FROM typed WHERE CASE {_BAD_VALUES} END IS NULL
+"""
+
+
 def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The type that each column of each raw file really has, to spot files that would break the declared schema."""
     return csv_lines.infer_types(read_table(spark, tables_dir, "manifest_lines"))
@@ -177,10 +209,9 @@ SPLIT_CSV_SINK_SQL = f"WITH {sql.CLEANED} SELECT * FROM cleaned"
 
 
 def prepare_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Restore the archived raw files to a data directory, run the cleaning job on it, and read its output back."""
+    """Run the cleaning job on the archived raw files, and read its combined output back."""
     data_dir = scratch_folder(spark, "data")
-    staged.restore_raw_files(read_table(spark, tables_dir, "manifest_lines"), data_dir)
-    staged.run_cleaning(spark, data_dir)
+    staged.write_cleaned(staged.accept_lines(read_table(spark, tables_dir, "manifest_lines"), data_dir), data_dir)
     return staged.read_cleaned(spark, data_dir)
 
 

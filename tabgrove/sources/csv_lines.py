@@ -9,7 +9,7 @@ the rest.
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
@@ -29,14 +29,6 @@ _INTEGER = r"-?[0-9]++"
 _DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, or of all files in a folder, as (file_name, line_text)."""
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    )
-
-
 def _is_wholly(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
@@ -111,7 +103,55 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     and be plain digits, with an optional minus and, for doubles, an optional fraction.
     """
     require_columns(lines, [SPLIT, "line_text"])
-    line, labelled = F.col("line_text"), F.col(SPLIT) == TRAIN
+    line = F.col("line_text")
+    faults = [(has_open_quote(line), "open_quote"), (F.col("_field_count") != len(TRAIN_SCHEMA), "field_count")]
+    is_skipped = (line == "") | line.startswith(f"{CSV_HEADINGS[ID]},")
+    return _judged(_with_field_texts(lines), faults, is_skipped).drop("_field_count")
+
+
+def file_layouts(lines: DataFrame, place: Column) -> Lookup:
+    """Per split and file: its `header`, which is the first line by `place` that is not empty, and what that says.
+
+    `positions` has the field of each passenger column, from 1 or else 0; of a repeated heading the first counts.
+    `missing_columns` are the required headings that the file lacks.
+    """
+    require_columns(lines, [SPLIT, "file_name", "line_text"])
+    headers = lines.groupBy(SPLIT, "file_name").agg(
+        F.min_by("line_text", F.when(F.col("line_text") != "", place)).alias("header"), F.count("*").alias("line_count")
+    )
+    headings, required = F.col("headings"), _required_headings(CSV_HEADINGS)
+
+    def position(heading: Column) -> Column:
+        return F.when(F.array_contains(required, heading), F.array_position(headings, heading).cast("int")).otherwise(0)
+
+    layouts = headers.withColumn("headings", split_fields(F.col("header"))).withColumns(
+        {
+            "positions": F.transform(F.lit(list(CSV_HEADINGS.values())), position),
+            "field_count": F.size(headings),
+            "missing_columns": F.array_except(required, F.coalesce(headings, F.array())),
+        }
+    )
+    return Lookup.of_groups(layouts.drop("headings"), [SPLIT, "file_name"], "line_count")
+
+
+def classify_by_heading(lines: DataFrame, layouts: Lookup) -> DataFrame:
+    """`classify_lines` with fields found by the `file_layouts`. A column without a heading is null.
+
+    Empty lines, the header and its copies are skipped. A line must have as many fields as its header.
+    """
+    line, header = F.col("line_text"), F.col("header")
+    cut = attach(lines, layouts).withColumns({"_fields": split_fields(line), "_regular": F.lit(False)})
+    texts = {name: F.expr(f"get(_fields, positions[{number}] - 1)") for number, name in enumerate(CSV_HEADINGS)}
+    faults = [
+        (has_open_quote(header), "bad_header"),
+        (has_open_quote(line), "open_quote"),
+        (F.size("_fields") != F.col("field_count"), "field_count"),
+    ]
+    return _judged(cut.withColumns(texts), faults, (line == "") | (line == header)).drop("_fields", *layouts.values)
+
+
+def _judged(texts: DataFrame, faults: Sequence[tuple[Column, str]], is_skipped: Column) -> DataFrame:
+    """Type the field texts and add `status` and `reason`. `faults` are the reasons that come before all others."""
     numbers = {}
     for field in TRAIN_SCHEMA:
         if not isinstance(field.dataType, StringType):
@@ -120,20 +160,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             numbers[field.name] = F.when(is_plain, text.try_cast(field.dataType))
     given = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in numbers))
     usable = F.expr(" + ".join(f"IF(abs(double({name})) < double('inf'), 1, 0)" for name in numbers))
-    typed = _with_field_texts(lines).withColumns({"_given": given, **numbers})
+    typed = texts.withColumns({"_given": given, **numbers})
 
     reason = first_match(
         [
-            (has_open_quote(line), "open_quote"),
-            (F.col("_field_count") != len(TRAIN_SCHEMA), "field_count"),
+            *faults,
             (usable < F.col("_given"), "bad_number"),
             (F.isnull(ID), "no_id"),
-            (labelled & ~F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False)), "bad_label"),
+            ((F.col(SPLIT) == TRAIN) & ~F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False)), "bad_label"),
         ]
     )
-    is_skipped = (line == "") | line.startswith(f"{CSV_HEADINGS[ID]},")
     status = F.when(is_skipped, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
-    judged = typed.withColumn("reason", reason).drop("_regular", "_field_count", "_given")
+    judged = typed.withColumn("reason", reason).drop("_regular", "_given")
     return with_column_once(judged, "status", status)
 
 
@@ -180,7 +218,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     A whole-number column with missing values counts as double. Lines that do not fit the file's header are left out.
     """
-    headers = Lookup.build(_file_headers(lines, ["file_name"]).drop("line_count"), ["file_name"])
+    headers = Lookup.of_unique(_file_headers(lines, ["file_name"]).drop("line_count"), ["file_name"])
     line, headings, value = F.col("line_text"), F.split("header", ","), F.col("value")
 
     candidates = attach(lines.select("file_name", "line_id", "line_text"), headers).where(

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +15,7 @@ from tabgrove.functions.missing import MISSING_WORDS
 from tabgrove.operators.relational import small_table
 from tabgrove.queries import csv_files
 from tabgrove.sources import csv_lines
+from tabgrove.sources.csv_records import read_records
 from tabgrove.sources.csv_tables import read_csv, write_csv, write_split_csv, write_submission
 from tests.helpers import assert_rows, csv_records, physical_plan
 
@@ -113,3 +115,21 @@ def test_a_new_submission_replaces_the_old(spark, tmp_path):
     for predictions in ([(1, 0), (2, 1)], [(3, 1), (4, None)]):
         write_submission(small_table(spark, predictions, "passenger_id long, survived int"), f"{tmp_path}/out")
     assert csv_records(tmp_path / "out") == (["PassengerId", "Survived"], [["3", "1"]])
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(10**8, 10_000), (700, 7)])
+def test_records_keep_quoted_line_breaks_wherever_a_file_is_split(spark, tmp_path, split_bytes, batch_rows):
+    pick, expected = random.Random(0), []
+    for name, pieces in (("plain.csv", ["a"] * 60 + ["\n"]), ("wild.csv", ["a", "é", ",", '"', "\n", "\r\n"])):
+        records = []
+        for number in range(300):
+            line = io.StringIO()
+            csv.writer(line).writerow([number, *("x" + "".join(pick.choices(pieces, k=4)) for _ in range(2))])
+            records += [line.getvalue()[:-2]] + [f'{number},"cut off', "", "plain", '"x, y",z'] * (number % 50 == 7)
+        (tmp_path / name).write_bytes("\r\n".join(records).encode())
+        expected += [(name, record) for record in records]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    assert read_records(session, str(tmp_path)).orderBy("file_name", "place").drop("place").collect() == expected
