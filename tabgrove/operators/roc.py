@@ -52,16 +52,22 @@ def steps_of_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     return running_totals(points, groups, "threshold", ["positives", "negatives", "points"], descending=True)
 
 
-def roc_points(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The (point_no, threshold, fpr, tpr) rows of each curve, from (0, 0). The rate of an absent class is null."""
+def roc_points(steps: DataFrame, groups: Sequence[str], with_counts: bool = False) -> DataFrame:
+    """The (point_no, threshold, fpr, tpr) rows of each curve, from (0, 0). The rate of an absent class is null.
+
+    `with_counts` puts the `true_positives` and `false_positives` before the rates.
+    """
     is_origin = F.explode(F.expr("IF(running_points = 1, array(true, false), array(false))"))
-    return steps.select("*", is_origin.alias("is_origin")).select(
+    points = steps.select("*", is_origin.alias("is_origin")).select(
         *columns(groups),
         F.expr("IF(is_origin, 0, running_points) AS point_no"),
         F.expr("IF(is_origin, NULL, threshold) AS threshold"),
+        F.expr("IF(is_origin, 0, running_positives) AS true_positives"),
+        F.expr("IF(is_origin, 0, running_negatives) AS false_positives"),
         F.expr("try_divide(IF(is_origin, 0, running_negatives), total_negatives) AS fpr"),
         F.expr("try_divide(IF(is_origin, 0, running_positives), total_positives) AS tpr"),
     )
+    return points if with_counts else points.drop("true_positives", "false_positives")
 
 
 def area_under_steps() -> Column:

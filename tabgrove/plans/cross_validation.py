@@ -68,6 +68,12 @@ class CrossValidation:
         """Each fold's validation curve, in the form of `roc_steps`."""
         return self.journal.spark.read.parquet(*self._paths("validation_curves"))
 
+    def fold_curves(self) -> DataFrame:
+        """Every point of each fold's validation curve, with the curve's area `auc`."""
+        areas = F.create_map(*(F.lit(fold[name]) for fold in self._folds() for name in (FOLD, "validation_auc")))
+        points = roc.roc_points(self.validation_steps(), [FOLD], with_counts=True)
+        return points.withColumn("auc", areas[F.col(FOLD)].cast("double"))
+
     def mean_curve(self) -> DataFrame:
         """The mean validation curve with its band, its area `mean_auc`, and the deviation of the folds' areas."""
         steps = self.validation_steps()

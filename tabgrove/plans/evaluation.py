@@ -21,14 +21,15 @@ from tabgrove.sources.scratch import materialize, materialize_columns
 from tabgrove.sources.tables import ID, LABEL
 
 
-def _training_set(matrix: Matrix, settings: ForestSettings) -> TrainingSet:
+def training_set(matrix: Matrix, settings: ForestSettings) -> TrainingSet:
+    """The train rows of a matrix, binned and counted as a forest learns from them."""
     labelled = rows_of_split(matrix.rows, TRAIN)
     return TrainingSet.of(labelled, FeatureSpace.learn(labelled, matrix.model.features, settings.max_bins), LABEL)
 
 
 def out_of_bag_scores(matrix: Matrix, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Grow one forest, and score each train row by the trees that did not sample it; `oob_score` is their accuracy."""
-    train = _training_set(matrix, settings)
+    train = training_set(matrix, settings)
     forest, members = run_concurrently(
         matrix.rows.sparkSession,
         lambda: grow_forest(train, settings),
@@ -67,7 +68,7 @@ def grow_until_settled(
     rows and settings goes on from there.
     """
     spark = matrix.rows.sparkSession
-    train = _training_set(matrix, settings)
+    train = training_set(matrix, settings)
     journal = Journal(spark, run_dir)
     identity = run_identity(
         train.digest, train.space.thresholds, matrix.model.feature_names, settings, trees_per_step, tolerance

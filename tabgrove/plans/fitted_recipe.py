@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabgrove.forest import ForestModel, ForestSettings, RandomForest
 from tabgrove.functions import passenger
 from tabgrove.functions.columns import require_columns
+from tabgrove.functions.missing import present
 from tabgrove.functions.numeric import threshold_predict
 from tabgrove.operators.folds import stratified_folds
 from tabgrove.plans.cleaning import fit_imputers
@@ -16,7 +17,7 @@ from tabgrove.plans.combined_recipe import ONE_HOT_FEATURES, ORDINAL_FEATURES, Q
 from tabgrove.session import run_concurrently
 from tabgrove.sources.journal import Journal
 from tabgrove.sources.scratch import materialize_columns
-from tabgrove.sources.tables import ID, LABEL
+from tabgrove.sources.tables import AGE_NOT_GIVEN, ID, LABEL
 from tabgrove.stages import MatrixEncoder, MatrixModel, QuantileBinner, Stage, TargetEncoder
 
 # The folds by which train rows get family codes that lack their own outcome.
@@ -81,20 +82,31 @@ def fit_recipe(train: DataFrame, on_unseen: str = "null") -> tuple[FittedRecipe,
 
 @dataclass(eq=False, repr=False)
 class PassengerModel(Stage, Model):
-    """A fitted recipe and the forest grown on its matrix. Adds `probability` and a 0/1 `prediction` to raw rows."""
+    """A fitted recipe, the forest grown on its matrix, and that forest's settings.
+
+    Adds `probability` and a 0/1 `prediction` to raw rows.
+    """
 
     recipe: FittedRecipe
     forest: ForestModel
+    settings: ForestSettings
 
     def _transform(self, passengers: DataFrame) -> DataFrame:
         scored = self.forest.transform(self.recipe.transform(passengers))
         return scored.withColumn("prediction", threshold_predict(F.col("probability")))
 
+    def score_records(self, records: DataFrame) -> DataFrame:
+        """Each feed `record` with its `probability` and `prediction`; both null if train never had its class."""
+        given = records.withColumns({"record": F.struct("*"), "age": present(records, "age", AGE_NOT_GIVEN)})
+        is_ranked = F.isnull("record.pclass") | F.col("pclass").isNotNull()
+        scores = (F.when(is_ranked, F.col(name)).alias(name) for name in ("probability", "prediction"))
+        return self.transform(given).select("record", *scores)
+
 
 def fit_model(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PassengerModel:
     """Learn the recipe and one forest from labelled passengers."""
     recipe, encoded = fit_recipe(train)
-    return PassengerModel(recipe, RandomForest(recipe.matrix.features, LABEL, settings).fit(encoded))
+    return PassengerModel(recipe, RandomForest(recipe.matrix.features, LABEL, settings).fit(encoded), settings)
 
 
 def publish_model(spark: SparkSession, model: PassengerModel, model_dir: str) -> None:

@@ -50,11 +50,12 @@ def train_and_predict(
 
 
 def write_reports(result: CrossValidation, output_dir: str) -> None:
-    """Write the numbers behind the two usual charts as CSV under `output_dir`: `importances` and `mean_roc`."""
+    """Write the numbers behind the usual charts as CSV under `output_dir`: `importances`, `mean_roc`, `fold_roc`."""
     run_concurrently(
         result.journal.spark,
         lambda: write_csv(result.ranked_importances(), f"{output_dir}/importances"),
         lambda: write_csv(result.mean_curve(), f"{output_dir}/mean_roc"),
+        lambda: write_csv(result.fold_curves(), f"{output_dir}/fold_roc"),
     )
 
 

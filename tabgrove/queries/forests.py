@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgrove.forest import ForestModel, ForestSettings, RandomForest
-from tabgrove.operators.relational import TRAIN, rows_of_split, small_table
-from tabgrove.plans import evaluation, training
+from tabgrove.forest import ForestModel, ForestSettings, grow_forest
+from tabgrove.operators.relational import small_table
+from tabgrove.plans import evaluation, training, tuning
 from tabgrove.plans.cross_validation import CrossValidation
 from tabgrove.plans.fitted_recipe import fit_model, load_model, publish_model
 from tabgrove.queries.recipes import full_matrix
@@ -17,8 +17,7 @@ REPORT_FOREST = ForestSettings(trees=20)
 
 
 def _grow(spark: SparkSession, tables_dir: str, settings: ForestSettings) -> ForestModel:
-    matrix = full_matrix(spark, tables_dir)
-    return RandomForest(matrix.model.features, LABEL, settings).fit(rows_of_split(matrix.rows, TRAIN))
+    return grow_forest(evaluation.training_set(full_matrix(spark, tables_dir), settings), settings)
 
 
 def _validate(spark: SparkSession, tables_dir: str, settings: ForestSettings) -> CrossValidation:
@@ -33,6 +32,14 @@ def forest_fit(spark: SparkSession, tables_dir: str, settings: ForestSettings =
     return forest.node_table(spark).drop("missing_right")
 
 
+def forest_null_routes(spark: SparkSession, tables_dir: str, settings: ForestSettings = REPORT_FOREST) -> DataFrame:
+    """Where each split of the saved `forest_fit` sends a missing value, and how many train rows take that route."""
+    train = evaluation.training_set(full_matrix(spark, tables_dir), settings)
+    path = f"{scratch_folder(spark, 'forest')}/model"
+    grow_forest(train, settings).write().session(spark).save(path)
+    return ForestModel.read().session(spark).load(path).null_routes(train)
+
+
 def feature_importances(spark: SparkSession, tables_dir: str, settings: ForestSettings = REPORT_FOREST) -> DataFrame:
     """Each matrix feature's share of the impurity decrease in the forest of `forest_fit`."""
     forest = _grow(spark, tables_dir, settings)
@@ -66,6 +73,19 @@ def roc_report(spark: SparkSession, tables_dir: str, settings: ForestSettings =
     return _validate(spark, tables_dir, settings).mean_curve()
 
 
+def fold_roc_curves(spark: SparkSession, tables_dir: str, settings: ForestSettings = REPORT_FOREST) -> DataFrame:
+    """Each fold forest's own validation ROC curve with its area: the five curves behind `roc_report`."""
+    return _validate(spark, tables_dir, settings).fold_curves()
+
+
+def fold_test_probabilities(
+    spark: SparkSession, tables_dir: str, settings: ForestSettings = REPORT_FOREST
+) -> DataFrame:
+    """Each fold forest's own probabilities for every test passenger, before `train_and_predict` averages them."""
+    votes = _validate(spark, tables_dir, settings).test_votes()
+    return votes.selectExpr(ID, "fold", "1 - probability AS p0", "probability AS p1")
+
+
 def train_and_predict(spark: SparkSession, tables_dir: str, settings: ForestSettings = REPORT_FOREST) -> DataFrame:
     """The whole flow: features, five fold forests, a written prediction file, and each test passenger's result."""
     train, test = read_train(spark, tables_dir), read_test(spark, tables_dir)
@@ -86,6 +106,11 @@ def out_of_fold_scores(spark: SparkSession, tables_dir: str, settings: ForestSet
     return evaluation.out_of_fold_scores(read_train(spark, tables_dir), settings)
 
 
+def tune_forest(spark: SparkSession, tables_dir: str, settings: ForestSettings = REPORT_FOREST) -> DataFrame:
+    """The held-out AUC of six pairs of depth and leaf size on five folds; the best is refitted and saved."""
+    return tuning.tune_forest(read_train(spark, tables_dir), scratch_folder(spark, "tuned"), settings)
+
+
 def recipe_comparison(spark: SparkSession, tables_dir: str, settings: ForestSettings = REPORT_FOREST) -> DataFrame:
     """Validation AUC and accuracy of the combined and the fitted recipe, on the same five folds."""
     train, test = read_train(spark, tables_dir), read_test(spark, tables_dir)
