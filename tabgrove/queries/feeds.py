@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.forest import ForestSettings
+from tabgrove.plans.backtest import backtest
 from tabgrove.plans.corrections import FamilyCodes, PassengerTable
-from tabgrove.plans.fitted_recipe import fit_model, publish_model
+from tabgrove.plans.fitted_recipe import fit_model, load_model, publish_model
 from tabgrove.plans.training import retrain
 from tabgrove.queries import shared_sql as sql
 from tabgrove.queries.csv_files import CLASSIFIED_LINES
@@ -13,6 +14,7 @@ from tabgrove.queries.forests import REPORT_FOREST
 from tabgrove.sources.scratch import scratch_folder
 from tabgrove.sources.tables import ID, LABEL, read_feed, read_table, read_train
 from tabgrove.streaming import (
+    DeliveryProfile,
     FeedCleaner,
     FeedProfile,
     FeedScorer,
@@ -86,6 +88,13 @@ def retrain_on_corrections(spark: SparkSession, tables_dir: str, settings: Fores
     return retrain(corrections_upsert(spark, tables_dir), scratch_folder(spark, "retrained"), settings)
 
 
+def model_backtest(spark: SparkSession, tables_dir: str, settings: ForestSettings = REPORT_FOREST) -> DataFrame:
+    """How a model published from train does on the feed's new passengers: overall, and by sex, class and day."""
+    folder, train = scratch_folder(spark, "backtest"), read_train(spark, tables_dir)
+    publish_model(spark, fit_model(train, settings), f"{folder}/model")
+    return backtest(load_model(spark, f"{folder}/model"), read_feed(spark, tables_dir), train, f"{folder}/report")
+
+
 def stream_manifest_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the raw lines into a typed table and a quarantine, and account for the lines of every file."""
     job = LineIngest(spark, scratch_folder(spark, "ingest"))
@@ -155,17 +164,39 @@ FROM records WHERE recorded_at IS NOT NULL GROUP BY 1
 """
 
 
+def stream_bounded_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed's deliveries into daily counts, remembering records for 48 hours and recovering later ones."""
+    job = DeliveryProfile(spark, scratch_folder(spark, "delivery-profile"))
+    return replay(job, read_table(spark, tables_dir, "feed_deliveries", job.schema), F.unix_seconds("delivered_at"))
+
+
+STREAM_BOUNDED_DEDUP_SQL = """
+WITH deliveries AS (
+    SELECT *, epoch_us(delivered_at) - epoch_us(received_at) > 48 * 3600000000 AS is_overdue,
+        row_number() OVER in_order = 1 AS is_first,
+        first(make_timestamp(epoch_us(recorded_at))::DATE) OVER in_order AS recorded_on
+    FROM feed_deliveries WINDOW in_order AS (PARTITION BY record_id, received_at ORDER BY delivered_at, delivery_id)
+)
+SELECT recorded_on, count(*) FILTER (is_first) AS record_count,
+    count(*) FILTER (is_first AND (age IS NULL OR isnan(age) OR age = -1)) AS missing_age,
+    count(*) FILTER (is_first AND (fare IS NULL OR isnan(fare))) AS missing_fare,
+    count(*) FILTER (is_first AND coalesce(cabin, '') = '') AS missing_cabin,
+    count(*) FILTER (is_first AND coalesce(embarked, '') = '') AS missing_embarked,
+    count(*) FILTER (is_first AND epoch_us(received_at) - epoch_us(recorded_at) > 3600000000) AS late_records,
+    count(*) AS delivery_count, count(*) FILTER (is_overdue) AS overdue_deliveries,
+    count(*) FILTER (is_first AND is_overdue) AS recovered_records
+FROM deliveries GROUP BY recorded_on
+"""
+
+
 def stream_fold_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the fold votes, in no particular order, and publish each passenger once all five folds have voted."""
     job = VoteCombiner(spark, scratch_folder(spark, "votes"))
     return replay(job, read_table(spark, tables_dir, "fold_votes"), F.hash(ID, "fold", "p1"))
 
 
-STREAM_FOLD_ENSEMBLE_SQL = """
-WITH votes AS (
-    SELECT passenger_id, fold, avg(DISTINCT p1) AS vote FROM fold_votes
-    WHERE NOT isnan(p1) AND fold BETWEEN 1 AND 5 GROUP BY ALL
-)
-SELECT passenger_id, avg(vote) AS probability, (avg(vote) >= 0.5)::INT AS survived
-FROM votes GROUP BY passenger_id HAVING count(*) = 5
+STREAM_FOLD_ENSEMBLE_SQL = f"""
+WITH {sql.FOLD_VOTES}
+SELECT passenger_id, {sql.exact_mean("vote")} AS probability, (probability >= 0.5)::INT AS survived
+FROM votes WHERE fold BETWEEN 1 AND 5 GROUP BY passenger_id HAVING count(vote) = 5
 """

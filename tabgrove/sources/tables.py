@@ -49,6 +49,9 @@ FEED_SCHEMA = StructType(
         *TRAIN_SCHEMA,
     ]
 )
+DELIVERIES_SCHEMA = StructType(
+    [StructField("delivery_id", LongType()), StructField("delivered_at", TimestampType()), *FEED_SCHEMA]
+)
 LINES_SCHEMA = "line_id bigint, split string, file_name string, line_no int, line_text string"
 VOTES_SCHEMA = "passenger_id bigint, fold int, p0 double, p1 double"
 

@@ -1,11 +1,13 @@
 """Structured Streaming jobs over records that keep arriving. Each goes on after a stop without loss or repeats."""
 
+from tabgrove.streaming.deliveries import DeliveryProfile
 from tabgrove.streaming.feed import FeedCleaner, FeedProfile, FeedScorer, TicketRateTracker
 from tabgrove.streaming.ingest import LineIngest
 from tabgrove.streaming.job import StreamJob, file_stream
 from tabgrove.streaming.votes import VoteCombiner
 
 __all__ = [
+    "DeliveryProfile",
     "FeedCleaner",
     "FeedProfile",
     "FeedScorer",

@@ -1,10 +1,11 @@
 """Jobs over the feed of passenger records, in which records come late, twice and out of order."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tabgrove.functions.dates import utc_date
 from tabgrove.functions.missing import present
 from tabgrove.plans.cleaning import deck_stage, fit_imputers
 from tabgrove.plans.corrections import PassengerTable, TicketRates
@@ -16,12 +17,20 @@ from tabgrove.sources.keyed_table import KeyedTable
 from tabgrove.sources.scratch import materialize
 from tabgrove.sources.tables import AGE_NOT_GIVEN, FEED_SCHEMA, ID
 from tabgrove.streaming.job import StreamJob
-from tabgrove.streaming.repeats import first_deliveries
+from tabgrove.streaming.repeats import first_occurrences
 
 # A record is late if it is received more than this long after it was made.
 LATE_AFTER_SECONDS = 3600
 
 
+def record_flags(records: DataFrame) -> dict[str, Column]:
+    """What the daily profiles count besides records: each kind of missing value, and coming late."""
+    markers = {"age": (AGE_NOT_GIVEN,), "fare": (), "cabin": ("",), "embarked": ("",)}
+    flags = {f"missing_{name}": present(records, name, *words).isNull() for name, words in markers.items()}
+    is_late = F.unix_micros("received_at") - F.unix_micros("recorded_at") > LATE_AFTER_SECONDS * 10**6
+    return flags | {"late_records": is_late}
+
+
 class FeedCleaner(StreamJob):
     """Keeps each feed passenger's current row, cleaned with statistics of `train`.
 
@@ -84,27 +93,23 @@ class TicketRateTracker(StreamJob):
 class FeedProfile(StreamJob):
     """Counts, per UTC day of recording, the distinct records, their missing values and those that came late.
 
-    `max_delay` bounds the state, as in `first_deliveries`.
+    Records may come in any order, so the state remembers every id. `DeliveryProfile` keeps a bounded one.
     """
 
     schema = FEED_SCHEMA
 
-    def __init__(self, spark: SparkSession, output_dir: str, max_delay: str | None = None):
+    def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.max_delay = max_delay
         self.days = KeyedTable(spark, f"{output_dir}/days", ["recorded_on"])
 
     def result(self) -> DataFrame:
         return self.days.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        markers = {"age": (AGE_NOT_GIVEN,), "fare": (), "cabin": ("",), "embarked": ("",)}
-        flags = {f"missing_{name}": present(stream, name, *words).isNull() for name, words in markers.items()}
-        flags["late_records"] = F.unix_micros("received_at") - F.unix_micros("recorded_at") > LATE_AFTER_SECONDS * 10**6
-        utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("recorded_at") / 86400).cast("int"))
+        flags, utc_day = record_flags(stream), utc_date(F.col("recorded_at"))
         dated = stream.where("recorded_at IS NOT NULL").withColumns({"recorded_on": utc_day, **flags})
         counts = (
-            first_deliveries(dated.select("record_id", "received_at", "recorded_on", *flags), self.max_delay)
+            first_occurrences(dated.select("record_id", "recorded_on", *flags), ["record_id"])
             .groupBy("recorded_on")
             .agg(F.count("*").alias("record_count"), *(F.count_if(name).alias(name) for name in flags))
         )
@@ -114,16 +119,14 @@ class FeedProfile(StreamJob):
 class FeedScorer(StreamJob):
     """Scores each record that is not a withdrawal once, with the model published in `model_dir`.
 
-    A record whose class the model never saw cannot be ranked, and goes to the quarantine instead. `max_delay` bounds
-    the state, as in `first_deliveries`.
+    A record whose class the model never saw cannot be ranked, and goes to the quarantine instead.
     """
 
     schema = FEED_SCHEMA
     _SCORES = "record_id bigint, passenger_id bigint, probability double, prediction int"
 
-    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str, max_delay: str | None = None):
+    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str):
         super().__init__(spark, output_dir)
-        self.max_delay = max_delay
         self.model = load_model(spark, model_dir)
         for table in ("scores", "quarantine"):
             files.make_folder(spark, f"{output_dir}/{table}")
@@ -141,18 +144,13 @@ class FeedScorer(StreamJob):
         return scored.unionByName(set_aside, allowMissingColumns=True)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        fresh = first_deliveries(stream.where("withdrawn IS NOT TRUE"), self.max_delay)
+        fresh = first_occurrences(stream.where("withdrawn IS NOT TRUE"), ["record_id"])
         return fresh.writeStream.foreachBatch(self._score)
 
     def _score(self, batch: DataFrame, batch_no: int) -> None:
-        records = materialize(batch)
-        given = records.withColumns({"record": F.struct("*"), "age": present(records, "age", AGE_NOT_GIVEN)})
-        unranked = F.col("record.pclass").isNotNull() & F.col("pclass").isNull()
-        scored = materialize(
-            self.model.transform(given).select(
-                "record_id", ID, "probability", "prediction", F.when(unranked, F.col("record")).alias("set_aside")
-            )
-        )
+        judged = self.model.score_records(materialize(batch))
+        set_aside = F.when(F.isnull("probability"), F.col("record")).alias("set_aside")
+        scored = materialize(judged.select("record.record_id", f"record.{ID}", "probability", "prediction", set_aside))
 
         def append(rows: DataFrame, table: str) -> None:
             # A batch that is delivered again after a stop lands in the same folder, so nothing is doubled.

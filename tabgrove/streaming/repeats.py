@@ -12,18 +12,6 @@ def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _thinned(stream, list(keys)).dropDuplicates(list(keys))
 
 
-def first_deliveries(records: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """Each feed record once, however often it is delivered.
-
-    If the source hands over every new record within `max_delay` (such as `"2 days"`) of its `received_at`, say so to
-    bound the state. A redelivery keeps its first `received_at`, so anything older than that is known to be one.
-    """
-    if max_delay is None:
-        return first_occurrences(records, ["record_id"])
-    recent = _thinned(records, ["record_id"]).withWatermark("received_at", max_delay)
-    return recent.dropDuplicates(["record_id", "received_at"])
-
-
 def _thinned(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Drop the repeats within each Arrow batch.
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tabgrove.sources.tables import FEED_SCHEMA, TEST_SCHEMA, TRAIN_SCHEMA
+from tabgrove.sources.tables import DELIVERIES_SCHEMA, FEED_SCHEMA, TEST_SCHEMA, TRAIN_SCHEMA
 from tests.helpers import NAN
 
 SURNAMES = ["Hot"] * 6 + ["O'Tam-Vel", "OTamVel", "hot", " Hot", "St. Ives"]
@@ -62,6 +62,19 @@ RAW_FILES = {
     ("test", "narrow.csv"): ['Name,"Age",sex,,PassengerId', "a,1,,2.5,3", "b,2,NA,-1,99999999999999999999"],
     ("train", "only_header.csv"): [TRAIN_HEADER.lower()],
     ("train", "blank_first.csv"): ["", "1", "2"],
+    ("train", "reordered.csv"): [
+        "",
+        'Fare,Note,"Name",Survived,Age,PassengerId,Age',
+        '512,x,"Two\nLines, Mr. A",1,30,41,old',
+        "dear,x,Word,1,30,42,1",
+        'Fare,Note,"Name",Survived,Age,PassengerId,Age',
+    ],
+    ("test", "open_header.csv"): ['PassengerId,"Name', "43,Lost"],
+    ("holdout", "third.csv"): [
+        TRAIN_HEADER.replace("Survived,", ""),
+        '44,3,"Two\nLines, Mr. B",male,,0,0,T,1,,S\r',
+        "45,3",
+    ],
 }
 
 
@@ -101,6 +114,15 @@ def _feed(pick: random.Random) -> list[dict]:
     return records
 
 
+def _deliveries(pick: random.Random, feed: list[dict]) -> list[dict]:
+    delays = [timedelta(hours=hours) for hours in (0, 0, 1, 48, 100, 900)] + [timedelta(hours=48, microseconds=1)]
+    losses = [{}, {}, {}, {"age": None}, {"recorded_at": None}]
+    return [
+        record | pick.choice(losses) | {"delivery_id": key, "delivered_at": record["received_at"] + pick.choice(delays)}
+        for key, record in zip(pick.sample(range(10_000), len(feed) + 40), feed + feed[:1] * 40)
+    ]
+
+
 def _cell(pick: random.Random) -> float | None:
     return pick.choice([pick.randrange(9) / 8] * 8 + [None, NAN])
 
@@ -129,7 +151,8 @@ def write_awkward_tables(folder: Path) -> None:
             [_passenger(pick, number) for number in range(230, 330)] + [_passenger(pick, 400) | {"sex": "other"}],
             to_arrow_schema(TEST_SCHEMA),
         ),
-        "passenger_feed": pa.Table.from_pylist(_feed(pick), to_arrow_schema(FEED_SCHEMA)),
+        "passenger_feed": pa.Table.from_pylist(feed := _feed(pick), to_arrow_schema(FEED_SCHEMA)),
+        "feed_deliveries": pa.Table.from_pylist(_deliveries(pick, feed), to_arrow_schema(DELIVERIES_SCHEMA)),
         "manifest_lines": table(
             [(number, *line) for number, line in enumerate(lines)],
             line_id="int64",

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tabgrove.forest import ForestSettings
 from tabgrove.operators.folds import stratified_folds
-from tabgrove.plans import cross_validation, evaluation
+from tabgrove.plans import cross_validation, evaluation, tuning
+from tabgrove.plans.backtest import backtest
 from tabgrove.plans.fitted_recipe import fit_model, load_model, publish_model
 from tabgrove.queries import feeds, forests, recipes
 from tabgrove.queries.catalog import all_queries
 from tabgrove.session import map_concurrently
-from tabgrove.sources.tables import read_test, read_train
-from tests.helpers import assert_rows, duck, frame, pair_auc, rows_of
+from tabgrove.sources.tables import read_feed, read_test, read_train
+from tests.helpers import assert_rows, csv_records, duck, frame, pair_auc, rows_of
 
 TINY = ForestSettings(trees=4, max_depth=2)
 
@@ -42,7 +43,7 @@ def stop_at_call(monkeypatch, module, name, number):
 def reports(spark, small_tables):
     """The result of each query that grows forests, by query."""
     queries = [query for query in all_queries().values() if query.__module__ == forests.__name__]
-    queries.append(feeds.retrain_on_corrections)
+    queries += [feeds.retrain_on_corrections, feeds.model_backtest]
     return dict(zip(queries, map_concurrently(spark, lambda query: frame(query(spark, small_tables)), queries)))
 
 
@@ -116,6 +117,96 @@ def test_roc_report(reports, sex_auc):
     assert curve["mean_auc"].min() > sex_auc
 
 
+def test_the_folds_own_curves_have_the_reported_areas_and_mean(reports):
+    folds, heights = reports[forests.cross_validate].set_index("fold"), []
+    for fold, curve in reports[forests.fold_roc_curves].sort_values("point_no").groupby("fold"):
+        assert list(curve["point_no"]) == list(range(len(curve))) and (curve["threshold"].diff()[2:] < 0).all()
+        counts, (rows, positives) = curve[["true_positives", "false_positives"]], folds.iloc[fold - 1, 1:3]
+        assert counts.iloc[[0, -1]].values.tolist() == [[0, 0], [positives, rows - positives]]
+        assert set(curve["auc"]) == {folds.loc[fold, "validation_auc"]}
+        assert np.trapezoid(curve["tpr"], curve["fpr"]) == pytest.approx(folds.loc[fold, "validation_auc"])
+        heights.append(np.interp(np.arange(1, 100) / 99, curve["fpr"], curve["tpr"]))
+    mean_curve = reports[forests.roc_report].sort_values("point_no")["mean_tpr"]
+    assert len(heights) == 5 and list(mean_curve[1:]) == pytest.approx(np.mean(heights, axis=0))
+
+
+def test_the_folds_own_votes_average_to_the_predictions(reports):
+    votes = reports[forests.fold_test_probabilities]
+    by_fold = votes.pivot(index="passenger_id", columns="fold", values="p1")
+    predicted = reports[forests.train_and_predict].set_index("passenger_id")["probability"].sort_index()
+    assert list(by_fold.mean(axis=1, skipna=False)) == pytest.approx(list(predicted))
+    assert len(by_fold.T.drop_duplicates()) == 5 and np.allclose(votes["p0"] + votes["p1"], 1)
+
+
+def test_null_routes_lead_every_train_row_down_the_published_trees(reports, spark, small_tables):
+    matrix = recipes.full_matrix(spark, small_tables)
+    rows = frame(matrix.model.expand(matrix.rows, keep=["split"])).query("split == 'train'")
+    nodes = reports[forests.forest_fit].merge(reports[forests.forest_null_routes], how="outer", validate="1:1")
+    assert nodes["null_child"].isna().equals(nodes["feature"].isna()) and nodes["null_rows"].sum() > 0
+    for _, tree in nodes.sort_values("node_no").groupby("tree_no"):
+        place = np.ones(len(rows), int)
+        for node in tree.dropna(subset="feature").itertuples():
+            here, values = place == node.node_no, rows[node.feature]
+            assert (node.train_rows, node.null_rows) == (here.sum(), values[here].isna().sum())
+            below = np.where(values.isna(), node.null_child, 2 * place + (values > node.threshold))
+            place = np.where(here, below, place)
+        assert set(place) == set(tree.dropna(subset="p1")["node_no"])
+
+
+def test_tuning_ranks_candidates_by_their_out_of_fold_areas(reports, train):
+    rows = reports[forests.tune_forest]
+    candidates = rows.groupby(["max_depth", "min_leaf_rows"])
+    assert list(candidates.groups) == [(5, 6), (5, 60), (7, 6), (7, 60), (9, 6), (9, 60)]
+    assert set(candidates["validation_rows"].sum()) == {len(train)}
+    assert list(rows["mean_auc"]) == pytest.approx(list(candidates["validation_auc"].transform("mean")))
+    assert list(rows["std_auc"]) == pytest.approx(list(candidates["validation_auc"].transform("std", ddof=0)))
+    ranked = rows.query("fold == 1").sort_values(["mean_auc", "max_depth"], ascending=[False, True])
+    assert list(ranked["candidate_rank"]) == [1, 2, 3, 4, 5, 6]
+    assert ranked["mean_auc"].min() > 0.7 and ranked["mean_auc"].nunique() > 1
+
+    scores = reports[forests.out_of_fold_scores].groupby("fold")
+    areas = [pair_auc(fold["survived"], fold["probability"]) for _, fold in scores]
+    assert list(candidates.get_group((7, 6)).sort_values("fold")["validation_auc"]) == pytest.approx(areas)
+
+
+def test_tuning_breaks_ties_and_publishes_the_winner(spark, awkward_tables, tmp_path):
+    tied = [(3, 500), (2, 400), (2, 500)]
+    report = tuning.tune_forest(read_train(spark, awkward_tables), str(tmp_path), TINY, tied, folds=2)
+    ranks = report.where("fold = 1").select("max_depth", "min_leaf_rows", "mean_auc", "candidate_rank")
+    assert_rows(ranks, [(2, 500, 0.5, 1), (2, 400, 0.5, 2), (3, 500, 0.5, 3)])
+    assert load_model(spark, str(tmp_path)).settings == replace(TINY, min_leaf_rows=500)
+
+
+def test_a_backtest_measures_the_new_labelled_passengers(spread_out, awkward_tables, tmp_path):
+    train, feed = read_train(spread_out, awkward_tables), read_feed(spread_out, awkward_tables)
+    model = fit_model(train, TINY)
+    report = backtest(model, feed, train, str(tmp_path))
+
+    new = f"""SELECT DISTINCT record_id, now.survived, now.sex, now.pclass::VARCHAR AS pclass, 'all' AS all,
+            make_timestamp(epoch_us(received_at))::DATE::VARCHAR AS received_on
+        FROM ({feeds.CORRECTIONS_UPSERT_SQL}) now JOIN passenger_feed USING (record_id)
+        WHERE now.survived IS NOT NULL AND now.passenger_id NOT IN (SELECT passenger_id FROM passengers_train)"""
+    scored = model.transform(feed.where("NOT pclass <=> 4").withColumn("age", F.expr("nullif(age, -1)")))
+    scores = frame(scored.select("record_id", "probability").distinct())
+    rows, expected = duck(awkward_tables).sql(new).to_arrow_table().to_pandas().merge(scores, how="left"), []
+    for segment in ("all", "sex", "pclass", "received_on"):
+        for category, group in rows.groupby(segment, dropna=False):
+            outcomes, score = group.dropna(subset="probability")[["survived", "probability"]].to_numpy().T
+            means = (score.mean(), ((score >= 0.5) == outcomes).mean()) if len(score) else (None, None)
+            area = pair_auc(outcomes, score) if len(set(outcomes)) == 2 else None
+            counts = len(group), len(score), int(outcomes.sum())
+            expected.append((segment, None if pd.isna(category) else category, *counts, *means, area))
+    assert_rows(report, expected)
+    assert len(csv_records(tmp_path)[1]) == len(expected)
+
+
+def test_the_published_model_holds_up_on_later_passengers(reports):
+    rows = reports[feeds.model_backtest].set_index(["segment", "category"])
+    assert len(rows.groupby("segment")[["labelled_rows", "scored_rows", "positives"]].sum().drop_duplicates()) == 1
+    assert rows.loc[("all", "all"), "auc"] > 0.65
+    assert rows["mean_probability"].isna().equals(rows["scored_rows"] == 0)
+
+
 def test_published_trees_apply_to_the_standardized_matrix(reports, spark, small_tables, sex_auc):
     matrix = recipes.full_matrix(spark, small_tables)
     rows = frame(matrix.model.expand(matrix.rows, keep=["survived"])).dropna()

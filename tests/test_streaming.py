@@ -1,22 +1,27 @@
 """Streaming jobs that are stopped at the worst moment: after writing a batch, but before recording that they did."""
 
+from datetime import timedelta
+from itertools import permutations
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabgrove.forest import ForestSettings
+from tabgrove.operators.ensemble import average_votes
+from tabgrove.operators.relational import small_table
 from tabgrove.plans.fitted_recipe import fit_model, publish_model
 from tabgrove.queries import csv_files, feeds
 from tabgrove.sources.tables import read_feed, read_table, read_train
 from tabgrove.streaming import (
+    DeliveryProfile,
     FeedCleaner,
     FeedProfile,
     FeedScorer,
     LineIngest,
     TicketRateTracker,
     VoteCombiner,
-    file_stream,
     repeats,
 )
 from tabgrove.streaming.replay import arrival_batches, replay
@@ -110,15 +115,59 @@ def test_ingested_lines_end_up_as_a_batch_read_would_have_them(spark, awkward_ta
     assert_rows(job.quarantine(), csv_files.csv_quarantine(spark, awkward_tables))
 
 
-def test_a_bounded_state_still_counts_old_redeliveries_once(spark, awkward_tables, tmp_path):
-    feed, job = read_feed(spark, awkward_tables), FeedProfile(spark, f"{tmp_path}/output", max_delay="1 hour")
-    for batch in [*arrival_batches(feed, F.unix_seconds("received_at"), 2), feed]:
+@pytest.mark.parametrize("hours", [0, 48])
+def test_a_bounded_state_counts_every_record_once_across_a_stop(spark, awkward_tables, tmp_path, monkeypatch, hours):
+    deliveries, apply = read_table(spark, awkward_tables, "feed_deliveries"), DeliveryProfile._apply
+
+    def apply_and_crash(*arguments):
+        apply(*arguments)
+        raise RuntimeError("stopped")
+
+    def catch_up():
+        job = DeliveryProfile(spark, f"{tmp_path}/output", timedelta(hours=hours), recover_every=1 + hours)
+        job.catch_up(f"{tmp_path}/inbox")
+        return job
+
+    for number, batch in enumerate(arrival_batches(deliveries, F.unix_seconds("delivered_at"), 2)):
         batch.write.parquet(f"{tmp_path}/inbox", mode="append")
-        query = job.start(file_stream(spark, f"{tmp_path}/inbox", job.schema))
-        query.awaitTermination()
-    assert_rows(job.result(), duck(awkward_tables).sql(feeds.STREAM_NULL_PROFILE_SQL).to_arrow_table())
-    remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
-    assert remembered["dedupe"] < 10
+        if number == 1:
+            with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+                patched.setattr(DeliveryProfile, "_apply", apply_and_crash)
+                catch_up()
+        job = catch_up()
+    statement = feeds.STREAM_BOUNDED_DEDUP_SQL.replace("48 *", f"{hours} *")
+    assert_rows(job.result(), duck(awkward_tables).sql(statement).to_arrow_table())
+    overdue = deliveries.where(f"delivered_at > received_at + INTERVAL {hours} HOURS")
+    assert_rows(job.overdue().select("delivery_id"), overdue.select("delivery_id"))
+    assert frame(job.result())["recovered_records"].sum() > 10
+
+
+def test_batches_no_longer_read_the_records_whose_bound_has_passed(spark, awkward_tables, tmp_path, monkeypatch):
+    one = read_table(spark, awkward_tables, "feed_deliveries").limit(1)
+    job, read_ledger, ledgers = DeliveryProfile(spark, f"{tmp_path}/output"), DeliveryProfile._ledger_from, []
+
+    def watched(*arguments):
+        ledgers.append(read_ledger(*arguments))
+        return ledgers[-1]
+
+    monkeypatch.setattr(DeliveryProfile, "_ledger_from", watched)
+    for day in range(1, 5):
+        # Each day brings its own record and that of the day before.
+        days = one.withColumn("record_id", F.explode(F.lit([day - 1, day]).cast("array<long>")))
+        times = {"received_at": F.col("record_id") * 86400, "delivered_at": F.lit(day * 86400)}
+        job._apply(days.withColumns({name: F.timestamp_seconds(time) for name, time in times.items()}), day)
+    assert [len({path.rpartition("/")[0] for path in ledger.inputFiles()}) for ledger in ledgers] == [0, 1, 1, 1]
+    assert_rows(job.result().select("record_count", "delivery_count"), [(5, 8)])
+
+
+def test_votes_that_average_one_half_predict_one_in_any_order(spark, tmp_path):
+    orders = list(enumerate(permutations([0.1, 0.3, 0.5, 0.7, 0.9])))
+    rows = [(number, fold, None, vote) for number, order in orders for fold, vote in enumerate(order, 1)]
+    rows += [(-1 - number, fold, None, vote) for number, order in orders for fold in range(1, 6) for vote in order]
+    votes = small_table(spark, rows, VoteCombiner.schema)
+    streamed = replay(VoteCombiner(spark, str(tmp_path)), votes, F.col("fold"), count=1)
+    assert rows_of(streamed.drop("passenger_id")) == [(0.5, 1)] * 240
+    assert rows_of(average_votes(votes, "passenger_id", "p1").drop("passenger_id")) == [(5, 0.5)] * 240
 
 
 def test_a_replay_sizes_its_state_by_the_history_and_leaves_the_session_as_it_was(spark, awkward_tables, tmp_path):
