@@ -1,20 +1,25 @@
 """The command line: each command starts one job over a data directory."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabgrove import __version__, streaming
 from tabgrove.forest import ForestSettings
 from tabgrove.operators.relational import SPLIT, TEST, TRAIN, rows_of_split
-from tabgrove.plans import staged, training
+from tabgrove.plans import staged, training, tuning
+from tabgrove.plans.backtest import backtest
 from tabgrove.plans.corrections import FamilyCodes, PassengerTable
 from tabgrove.plans.fitted_recipe import fit_model, load_model, publish_model
 from tabgrove.queries.catalog import all_queries
 from tabgrove.session import build_session
 from tabgrove.sources.csv_tables import write_csv, write_submission
+from tabgrove.streaming.deliveries import DEFAULT_MAX_DELAY
 
 STREAM_JOBS = {
     "ingest": streaming.LineIngest,
@@ -22,10 +27,15 @@ STREAM_JOBS = {
     "score": streaming.FeedScorer,
     "tickets": streaming.TicketRateTracker,
     "profile": streaming.FeedProfile,
+    "deliveries": streaming.DeliveryProfile,
     "votes": streaming.VoteCombiner,
 }
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    staged.load_by_heading(staged.raw_lines(spark, options.data_dir), f"{options.data_dir}/tables")
+
+
 def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:
     staged.run_stages(spark, options.data_dir, options.stages, options.tables_dir, options.force)
 
@@ -47,6 +57,18 @@ def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_model(spark, fit_model(train, ForestSettings(trees=options.trees)), f"{options.data_dir}/model")
 
 
+def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
+    (train,) = _read(spark, options, TRAIN)
+    candidates = list(product(options.depths, options.leaf_rows))
+    report = tuning.tune_forest(train, f"{options.data_dir}/model", ForestSettings(trees=options.trees), candidates)
+    write_csv(report, f"{options.data_dir}/output/tuning")
+
+
+def _backtest(spark: SparkSession, options: argparse.Namespace) -> None:
+    model, records = load_model(spark, f"{options.data_dir}/model"), spark.read.parquet(options.records)
+    backtest(model, records, *_read(spark, options, TRAIN), f"{options.data_dir}/output/backtest")
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     model = load_model(spark, f"{options.data_dir}/model")
     (test,) = _read(spark, options, TEST)
@@ -81,19 +103,28 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         case "clean" | "tickets" if not job_type.has_started(spark, output_dir):
             job = job_type(spark, output_dir, *_read(spark, options, TRAIN))
         case "score":
-            job = job_type(spark, output_dir, f"{options.data_dir}/model", options.max_delay)
-        case "profile":
+            job = job_type(spark, output_dir, f"{options.data_dir}/model")
+        case "deliveries":
             job = job_type(spark, output_dir, options.max_delay)
         case _:
             job = job_type(spark, output_dir)
-    job.start(streaming.file_stream(spark, options.inbox, job.schema), options.every).awaitTermination()
+    if options.every:
+        job.start(streaming.file_stream(spark, options.inbox, job.schema), options.every).awaitTermination()
+    else:
+        job.catch_up(options.inbox)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    rows = all_queries()[options.query](spark, options.tables_dir or options.data_dir)
+    query = all_queries()[options.query]
+    forest = [ForestSettings(trees=options.trees)] if "settings" in inspect.signature(query).parameters else []
+    rows = query(spark, options.tables_dir or options.data_dir, *forest)
     write_csv(rows, f"{options.data_dir}/reports/{options.query}")
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _listing(named: dict[str, object]) -> str:
     return "\n".join(f"{name}: {member.__doc__.splitlines()[0]}" for name, member in named.items())
 
@@ -112,6 +143,11 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(**defaults)
         return command
 
+    def add_trees(command: argparse.ArgumentParser) -> None:
+        command.add_argument("--trees", type=int, default=ForestSettings().trees, help="trees per forest")
+
+    add_command("load", "read the raw files by their headings into tables/, for use as --tables-dir", run=_load)
+
     for name, stages, summary in (
         ("clean", ["clean"], "fill missing values and write interim/"),
         ("features", ["features"], "turn interim/ into the matrices in processed/"),
@@ -125,8 +161,16 @@ def _parser() -> argparse.ArgumentParser:
         ("fit", _fit, "learn the train-only recipe and a forest, and publish them to model/"),
         ("retrain", _retrain, "fit on current/ instead of train, and write predictions/ for those without an outcome"),
     ):
-        command = add_command(name, summary, run=run)
-        command.add_argument("--trees", type=int, default=ForestSettings().trees, help="trees per forest")
+        add_trees(add_command(name, summary, run=run))
+
+    command = add_command("tune", "choose depth and leaf size by held-out AUC; publish the best to model/", run=_tune)
+    depths, leaf_rows = (sorted(set(values)) for values in zip(*tuning.CANDIDATES))
+    command.add_argument("--depths", type=int, nargs="+", default=depths, help="the depths to try")
+    command.add_argument("--leaf-rows", type=int, nargs="+", default=leaf_rows, help="the leaf sizes to try")
+    add_trees(command)
+
+    command = add_command("backtest", "judge model/ by later outcomes into output/backtest", run=_backtest)
+    command.add_argument("records", help="Parquet with feed records")
 
     add_command("score", "score the test rows with model/ into output/scored", run=_score)
 
@@ -141,10 +185,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("inbox", help="the folder in which Parquet files arrive")
     command.add_argument("--every", help="keep running at an interval such as '1 minute' (default: catch up and stop)")
-    command.add_argument("--max-delay", help="score and profile: forget record ids after a time such as '2 days'")
+    delay_help = "deliveries: the hours after which a record is forgotten and its deliveries are set aside"
+    command.add_argument("--max-delay", type=_hours, default=DEFAULT_MAX_DELAY, help=delay_help)
 
     command = add_command("report", "write a query's result to reports/ as CSV", _listing(all_queries()), run=_report)
     command.add_argument("query", choices=all_queries(), metavar="query", help="one of the names below")
+    add_trees(command)
     return parser
 
 

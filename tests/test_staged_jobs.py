@@ -14,7 +14,7 @@ from tabgrove.plans import staged
 from tabgrove.plans.cleaning import clean_passengers
 from tabgrove.plans.fitted_recipe import fit_model
 from tabgrove.plans.training import validate_forests
-from tabgrove.queries import feeds
+from tabgrove.queries import csv_files, feeds
 from tabgrove.session import run_concurrently
 from tabgrove.sources.tables import CSV_HEADINGS, read_feed, read_passengers
 from tabgrove.streaming import FeedScorer
@@ -166,3 +166,38 @@ def test_a_header_in_another_order_is_reported(spark, tmp_path, caplog):
     (tmp_path / "raw/test.csv").write_text("PassengerId,Pclass,Sex,Name,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\n")
     assert staged.read_raw(spark, str(tmp_path), ["test"]).isEmpty()
     assert "1 raw headers differ" in caplog.text
+
+
+def test_the_load_command_reads_files_by_their_headings(spark, tmp_path):
+    # The passengers and the broken lines are made up.
+    (tmp_path / "raw/train").mkdir(parents=True)
+    lines = ["", "Fare,Name,Survived,PassengerId,Age", '512,"Two\nLines, Mr. A",1,1,30', '9,"Cut', "9,B,2,2,30"]
+    (tmp_path / "raw/train/a.csv").write_text("\n".join(lines))
+    (tmp_path / "raw/test.csv").write_text(f"{','.join(reversed(CSV_HEADINGS.values()))}\nS,,5,T,0,0,7,male,C,3,x,3")
+    for _ in range(2):
+        cli.main(["--data-dir", str(tmp_path), "load"])
+
+    loaded = read_passengers(spark, f"{tmp_path}/tables").select("split", "survived", "full_name", "age", "fare", "sex")
+    assert_rows(loaded, [("train", 1, "Two\nLines, Mr. A", 30, 512, None), ("test", None, "C", 7, 5, "male")])
+    set_aside = sorted(csv_records(tmp_path / "tables/quarantine")[1])
+    assert set_aside == [["train", "a.csv", "bad_label", "9,B,2,2,30"], ["train", "a.csv", "open_quote", '9,"Cut']]
+    lacking = ["Cabin", "Embarked", "Parch", "Pclass", "Sex", "SibSp", "Ticket"]
+    assert sorted(csv_records(tmp_path / "tables/missing_columns")[1]) == [["train", "a.csv", name] for name in lacking]
+
+
+def test_cleaning_keeps_every_accepted_line_and_its_values(spark, awkward_tables):
+    unfilled = ["split", "passenger_id", "survived", "pclass", "full_name", "sex", "sibsp", "parch", "ticket"]
+    cleaned = csv_files.prepare_job(spark, awkward_tables)
+    assert_rows(cleaned.select(unfilled), csv_files.csv_scan(spark, awkward_tables).select(unfilled))
+    assert_rows(cleaned.where("split = 'holdout'").select("full_name", "embarked"), [("Two\nLines, Mr. B", "S\r")])
+
+
+@pytest.mark.parametrize(("options", "trees"), [([], 1750), (["--trees", "3"], 3)])
+def test_a_report_grows_as_many_trees_as_asked(spark, tmp_path, monkeypatch, options, trees):
+    def count_trees(session, tables_dir, settings=None):
+        """One row per tree."""
+        return session.range(settings.trees)
+
+    monkeypatch.setattr(cli, "all_queries", lambda: {"count_trees": count_trees})
+    cli.main(["--data-dir", str(tmp_path), "report", "count_trees", *options])
+    assert len(csv_records(tmp_path / "reports/count_trees")[1]) == trees
