@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from tabgrove.llm import arrays
 from tabgrove.llm.arrays import Words
 from tabgrove.llm.expressions import WORD_PATTERN, document_id
-from tabgrove.llm.steps import store_measured
-from tabgrove.operators.lookup import Lookup
+from tabgrove.llm.steps import store, store_measured
 from tabgrove.sources import files
 
+# The ids of the examples and the weights are broadcast, so both are limited in number.
+MAX_EXAMPLES = 2**21
+MAX_WEIGHTS = 2**26
+
 _CLASSES = 2
 _STRIP_ROWS = 2**13
 _STRIPS_SCHEMA = "strip long, shard long, weights binary"
@@ -48,6 +51,10 @@ class ClassifierSettings:
     max_gram: int = 4
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.max_examples > MAX_EXAMPLES or 2**self.bucket_bits * self.dimensions > MAX_WEIGHTS:
+            raise ValueError(f"There may be {MAX_EXAMPLES} examples and {MAX_WEIGHTS} weights at most")
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -115,9 +122,7 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings)
     agreed = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).where(F.col("label").isin(0, 1))
     present = agreed.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     drawn = present.orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id").limit(settings.max_examples)
-    sample = Lookup.build(drawn, ["doc_id"])
-    labelled = texts.join(sample.table.hint(sample.join_strategy(docs.sparkSession)), "doc_id")
-    worded = labelled.where(F.col("text").rlike(WORD_PATTERN))
+    worded = texts.join(F.broadcast(store(drawn)), "doc_id").where(F.col("text").rlike(WORD_PATTERN))
     return worded.groupBy("doc_id", F.col("label").cast("int").alias("label")).agg(F.min("text").alias("text"))
 
 
