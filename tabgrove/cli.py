@@ -33,7 +33,7 @@ STREAM_JOBS = {
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    staged.load_by_heading(staged.raw_lines(spark, options.data_dir), f"{options.data_dir}/tables")
+    staged.load_by_heading(staged.raw_lines(spark, options.data_dir), options.data_dir)
 
 
 def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:

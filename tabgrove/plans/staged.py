@@ -38,7 +38,7 @@ logger = logging.getLogger(__name__)
 
 ALL_CLEAN, TRAIN_CLEAN, TEST_CLEAN = "interim/all_clean", "interim/train_clean", "interim/test_clean"
 X_TRAIN, X_TEST, Y_TRAIN = "processed/X_train", "processed/X_test", "processed/y_train"
-QUARANTINE = "interim/quarantine"
+QUARANTINE, TABLES = "interim/quarantine", "tables"
 
 STAGE_OUTPUTS = {"clean": (ALL_CLEAN, TRAIN_CLEAN, TEST_CLEAN), "features": (X_TRAIN, X_TEST, Y_TRAIN)}
 
@@ -90,12 +90,13 @@ def accept_lines(lines: DataFrame, data_dir: str, splits: Sequence[str] = (TRAIN
     return csv_lines.accepted_records(parsed)
 
 
-def load_by_heading(lines: DataFrame, tables_dir: str) -> DataFrame:
+def load_by_heading(lines: DataFrame, data_dir: str) -> DataFrame:
     """Type (split, file_name, place, line_text) rows by each file's own headings, and return the passengers.
 
-    Replaces these in `tables_dir`: the tables `passengers_train` and `passengers_test`, of which the second takes all
+    Writes to `TABLES` in the data directory: `passengers_train` and `passengers_test`, of which the second takes all
     other splits, and as CSV the `quarantine` and the `missing_columns` of each file that lacks some.
     """
+    tables_dir = f"{data_dir}/{TABLES}"
     layouts = csv_lines.file_layouts(lines, F.col("place"))
     origin = [name for name in lines.columns if name not in ("place", "line_text")]
     classified = csv_lines.classify_by_heading(lines.drop("place"), layouts)

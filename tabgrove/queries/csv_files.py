@@ -92,7 +92,7 @@ def csv_load_by_heading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw files by their own headings, whatever the order or number of their columns."""
     lines = read_table(spark, tables_dir, "manifest_lines")
     placed = lines.select("line_id", SPLIT, "file_name", F.struct("line_no", "line_id").alias("place"), "line_text")
-    return staged.load_by_heading(placed, scratch_folder(spark, "tables"))
+    return staged.load_by_heading(placed, scratch_folder(spark, "data"))
 
 
 CSV_LOAD_BY_HEADING_SQL = f"""
