@@ -5,8 +5,10 @@ the robust centre of its group, so a source of tables may keep symbols that woul
 Everything runs as Spark SQL expressions.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,19 +102,19 @@ def text_statistics(text: Column) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Sorting brings equal windows together, so a text of any length costs little more than its words."""
     count = F.size(words) - (REPEAT_WINDOW - 1)
-    windows = F.arrays_zip(*(F.slice(words, step + 1, count) for step in range(REPEAT_WINDOW)))
-    placed = F.zip_with(
-        windows, F.sequence(F.lit(0), count - 1), lambda window, at: F.struct(window.alias("window"), at.alias("at"))
-    )
+    parts = [F.slice(words, step + 1, count) for step in range(REPEAT_WINDOW)]
+    # The fields of a window are its words and then its place. A nested struct would sort many times slower.
+    windows = F.arrays_zip(*parts, F.sequence(F.lit(0), count - 1))
+    *word_fields, at = map(str, range(REPEAT_WINDOW + 1))
 
     def covered(ordered: Column) -> Column:
         def repeats_next(place: Column) -> Column:
-            return ordered[place]["window"] == ordered[place + 1]["window"]
+            return reduce(operator.and_, (ordered[place][word] == ordered[place + 1][word] for word in word_fields))
 
         def words_of_both(place: Column) -> Column:
-            return F.array(*(ordered[place + side]["at"] + step for side in (0, 1) for step in range(REPEAT_WINDOW)))
+            return F.array(*(ordered[place + side][at] + step for side in (0, 1) for step in range(REPEAT_WINDOW)))
 
         repeated = F.filter(F.sequence(F.lit(0), count - 2), repeats_next)
         return F.size(F.array_distinct(F.flatten(F.transform(repeated, words_of_both))))
 
-    return F.when(count >= 2, let(F.sort_array(placed), covered)).otherwise(0)
+    return F.when(count >= 2, let(F.sort_array(windows), covered)).otherwise(0)
