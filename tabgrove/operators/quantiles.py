@@ -34,6 +34,11 @@ def group_quantiles(rows: DataFrame, value: str, groups: Sequence[str], steps: C
         .groupBy(*columns(groups), "_value")
         .agg(F.count("*").alias("_rows"))
     )
+    return quantiles_of_counts(counts, groups, steps, parts)
+
+
+def quantiles_of_counts(counts: DataFrame, groups: Sequence[str], steps: Column, parts: Column) -> DataFrame:
+    """`group_quantiles` for a table with the number of `_rows` of each group and distinct `_value`."""
     # A value matters if a multiple of (total - 1) / parts lies less than one position away from its rows.
     gap = F.expr("greatest(total__rows - 1, 1)")
     is_near = F.pmod(F.col("running__rows") * parts - 1, gap) < (F.col("_rows") + 1) * parts

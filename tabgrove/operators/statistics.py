@@ -70,6 +70,11 @@ def group_modes(rows: DataFrame, value: str, groups: Sequence[str], output: str)
     require_columns(rows, [value, *groups])
     values = rows.select(*columns(groups), present(rows, value).alias("_value")).where("_value IS NOT NULL")
     counts = values.groupBy(*columns(groups), "_value").agg(F.count("*").alias("_rows"))
+    return modes_of_counts(counts, groups, output)
+
+
+def modes_of_counts(counts: DataFrame, groups: Sequence[str], output: str) -> DataFrame:
+    """`group_modes` for a table with the number of `_rows` of each group and distinct `_value`."""
     return counts.groupBy(columns(groups)).agg(_commonest(F.col("_value"), F.col("_rows")).alias(output))
 
 

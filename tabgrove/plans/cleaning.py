@@ -14,7 +14,7 @@ from tabgrove.operators.relational import SPLIT, TRAIN, rows_of_split
 from tabgrove.operators.statistics import count_missing, with_whole_keys
 from tabgrove.sources.tables import LABEL, TRAIN_SCHEMA
 from tabgrove.stages import FunctionTransformer, GroupImputer, ModeImputer
-from tabgrove.stages.compose import fit_side_by_side
+from tabgrove.stages.impute import fit_together
 
 # The columns whose groups supply a missing age and a missing fare.
 AGE_GROUPS = ("sex", "pclass")
@@ -46,7 +46,7 @@ def deck_stage() -> FunctionTransformer:
 def fit_imputers(train: DataFrame, age_marker: float | None = None) -> PipelineModel:
     """Learn the fills for age, fare and port from train alone, to apply them to any later rows."""
     imputers = [age_imputer(missing_marker=age_marker), fare_imputer(), ModeImputer("embarked")]
-    return PipelineModel(fit_side_by_side([(imputer, train) for imputer in imputers]))
+    return PipelineModel(fit_together(train, [(imputer, F.lit(True)) for imputer in imputers]))
 
 
 def clean_passengers(passengers: DataFrame, fare_splits: Sequence[str] = (TRAIN,)) -> DataFrame:
@@ -56,14 +56,12 @@ def clean_passengers(passengers: DataFrame, fare_splits: Sequence[str] = (TRAIN,
     """
     require_columns(passengers, [SPLIT, *TRAIN_SCHEMA.names])
     rows = with_nulls(passengers, missing_text=("",))
-    imputers = fit_side_by_side(
-        [
-            (age_imputer(), rows_of_split(rows, TRAIN)),
-            (fare_imputer(), rows.where(F.col(SPLIT).isin(*fare_splits))),
-            (ModeImputer("embarked"), rows),
-        ]
-    )
-    return PipelineModel([*imputers, deck_stage()]).transform(rows).select(CLEAN_SCHEMA.names)
+    fits = [
+        (age_imputer(), F.col(SPLIT) == TRAIN),
+        (fare_imputer(), F.col(SPLIT).isin(*fare_splits)),
+        (ModeImputer("embarked"), F.lit(True)),
+    ]
+    return PipelineModel([*fit_together(rows, fits), deck_stage()]).transform(rows).select(CLEAN_SCHEMA.names)
 
 
 def profile_missing(passengers: DataFrame) -> DataFrame:

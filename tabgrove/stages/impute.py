@@ -2,19 +2,28 @@
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.errors import check_choice
 from tabgrove.functions.columns import column, columns, require_columns
 from tabgrove.functions.missing import present
 from tabgrove.operators.lookup import Lookup, attach
-from tabgrove.operators.quantiles import group_medians
+from tabgrove.operators.quantiles import group_medians, quantiles_of_counts
+from tabgrove.operators.relational import union_all
 from tabgrove.operators.sketches import sketch_accuracy
-from tabgrove.operators.statistics import approx_group_medians, group_means, group_modes, with_whole_keys
+from tabgrove.operators.statistics import (
+    approx_group_medians,
+    group_means,
+    group_modes,
+    modes_of_counts,
+    with_whole_keys,
+)
+from tabgrove.sources.scratch import materialize
 from tabgrove.stages.base import Stage
 
 _STATISTIC = "_statistic"
@@ -84,15 +93,11 @@ class _Imputer(Stage, Estimator):
         def learn(groups: Sequence[str]) -> Lookup:
             return Lookup.of_unique(self._statistics(with_whole_keys(values, groups), groups), groups)
 
-        return ImputerModel(
-            self.target,
-            learn(self.groups),
-            self.missing_marker,
-            self.output,
-            self.filled_flag,
-            overall=learn([]) if self.groups and self.on_unseen == "overall" else None,
-            must_fill=self.on_unseen == "error",
-        )
+        return self._model(learn(self.groups), learn([]) if self.groups and self.on_unseen == "overall" else None)
+
+    def _model(self, statistics: Lookup, overall: Lookup | None = None) -> ImputerModel:
+        settings = self.missing_marker, self.output, self.filled_flag
+        return ImputerModel(self.target, statistics, *settings, overall, must_fill=self.on_unseen == "error")
 
 
 @dataclass(eq=False)
@@ -130,3 +135,47 @@ class ModeImputer(_Imputer):
 
     def _statistics(self, values: DataFrame, groups: Sequence[str]) -> DataFrame:
         return group_modes(values, self.target, groups, _STATISTIC)
+
+
+def fit_together(rows: DataFrame, fits: Sequence[tuple[GroupImputer | ModeImputer, Column]]) -> list[ImputerModel]:
+    """Fit imputers of modes and exact medians, each on the rows that meet its condition, from one scan of the rows."""
+    imputers = [imputer for imputer, _ in fits]
+    medians = [number for number, imputer in enumerate(imputers) if isinstance(imputer, GroupImputer)]
+    is_exact = all((imputers[number].strategy, imputers[number].rank_error) == ("median", None) for number in medians)
+    if not is_exact or any(imputer.on_unseen == "overall" for imputer in imputers):
+        raise ValueError("Only modes and exact medians without an overall fallback can be fitted together")
+    keys = list(dict.fromkeys(name for imputer in imputers for name in imputer.groups))
+    require_columns(rows, [*keys, *(imputer.target for imputer in imputers)])
+    counts, number = _count_values(rows, fits, keys), F.col("_imputer")
+
+    def counts_of(value: Column) -> DataFrame:
+        return counts.select(number, *columns(keys), value.alias("_value"), "_rows").where("_value IS NOT NULL")
+
+    groups = ["_imputer", *keys]
+    outputs = {position: "quantile" if position in medians else f"_mode_{position}" for position in range(len(fits))}
+    parts = [modes_of_counts(counts_of(F.col(f"_value_{n}")), groups, outputs[n]) for n in outputs if n not in medians]
+    if medians:
+        numbers = F.coalesce(*(F.col(f"_value_{position}").cast("double") for position in medians))
+        parts.append(quantiles_of_counts(counts_of(numbers), groups, steps=F.lit([1]), parts=F.lit(2)).drop("step"))
+    stored = Lookup.of_unique(union_all(parts), groups)
+
+    def statistics(position: int, keys: Sequence[str]) -> Lookup:
+        statistic = F.col(outputs[position]).alias(_STATISTIC)
+        table = stored.table.where(number == position).select(*columns(keys), statistic)
+        return replace(stored, table=table, keys=list(keys))
+
+    return [imputer._model(statistics(position, imputer.groups)) for position, imputer in enumerate(imputers)]
+
+
+def _count_values(rows: DataFrame, fits: Sequence[tuple[_Imputer, Column]], keys: Sequence[str]) -> DataFrame:
+    """Count each row once per `_imputer`, with the keys and values that are not that imputer's own blanked out."""
+    number, own = F.col("_imputer"), {}
+    for key in keys:
+        users = [position for position, (imputer, _) in enumerate(fits) if key in imputer.groups]
+        own[key] = F.when(number.isin(users), column(key))
+    for position, (imputer, condition) in enumerate(fits):
+        is_learned = reduce(lambda so_far, key: so_far & column(key).isNotNull(), imputer.groups, condition)
+        value = present(rows, imputer.target, *_markers(imputer.missing_marker))
+        own[f"_value_{position}"] = F.when((number == position) & is_learned, value)
+    stacked = rows.withColumn("_imputer", F.explode(F.lit(list(range(len(fits))))))
+    return materialize(stacked.withColumns(own).groupBy(number, *columns(own)).agg(F.count("*").alias("_rows")))

@@ -28,6 +28,7 @@ from tabgrove.stages import (
     TargetEncoder,
     vocabulary,
 )
+from tabgrove.stages.impute import fit_together
 from tests.helpers import NAN, assert_rows, rows_of
 
 
@@ -69,6 +70,24 @@ def test_tied_modes_go_to_the_smallest(values):
     assert_rows(model.transform(values([None, "q"], "string")), [("b",), ("q",)])
 
 
+def test_imputers_fitted_together_read_the_rows_once_and_learn_the_same(any_session):
+    reads = any_session.sparkContext.accumulator(0)
+    counted = any_session.sparkContext.range(60, numSlices=2).map(lambda number: reads.add(1) or (number,))
+    columns = ("id", "nullif(id % 4, 3) AS g", "nullif(id % 7, 0) AS x", "IF(id % 5 = 0, NULL, string(id % 3)) AS y")
+    rows = counted.toDF("id long").selectExpr(*columns)
+    fits = [
+        (GroupImputer("x", ["g"], strategy="median", missing_marker=1), F.col("id") < 40),
+        (GroupImputer("g", strategy="median", output="h"), F.lit(True)),
+        (ModeImputer("y", ["g"]), F.col("id") > 9),
+    ]
+    together = PipelineModel(fit_together(rows, fits))
+    assert reads.value == 60
+    apart = PipelineModel([imputer.fit(rows.where(condition)) for imputer, condition in fits])
+    assert_rows(together.transform(rows), apart.transform(rows))
+    with pytest.raises(ValueError, match="exact medians"):
+        fit_together(rows, [(GroupImputer("x"), F.lit(True))])
+
+
 def test_bad_settings_are_refused():
     for build in (
         lambda: GroupImputer("x", strategy="mode"),
