@@ -42,6 +42,8 @@ def any_session(request) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the tables in sf0.001", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
