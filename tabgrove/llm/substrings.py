@@ -31,7 +31,7 @@ from tabgrove.session import shuffle_width
 # The seeds of one anchor are extended in lanes of about this many, each with its own copy of the earliest one.
 SEEDS_PER_LANE = 512
 
-_SEEDS_SCHEMA = "anchor long, lanes int, doc_id long, variant long, lead int, excerpt string, starts array<int>"
+_SEEDS_SCHEMA = "anchor long, lanes int, doc_id long, variant int, lead int, excerpt string, starts array<int>"
 _CUT_SCHEMA = "n_words long, n_removed long, repeats array<struct<start: int, end: int, origin: long>>, text string"
 
 
@@ -46,6 +46,11 @@ class RepeatSettings:
         if not 1 <= self.anchor_words <= self.min_words:
             raise ValueError("anchor_words must be between 1 and min_words")
 
+    @property
+    def flank_words(self) -> int:
+        """The words that a window has on both sides of its anchor together."""
+        return self.min_words - self.anchor_words
+
 
 def find_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """Per row: `doc_id`, `n_words`, `n_removed`, the maximal `repeats`, and the `text` without them.
@@ -66,9 +71,10 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 
 def _with_cut(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
     # The variant tells apart different texts under one id.
-    texts = docs.select(whole_row(docs), document_id(), F.xxhash64("text").alias("variant"), "text")
+    texts = docs.select(whole_row(docs), document_id(), F.hash("text").alias("variant"), "text")
     identified = texts.drop("row").where(F.col("doc_id").isNotNull())
-    extended = store(_extend(_seeds(identified, _shared_anchors(identified, settings), settings), settings))
+    seeds = store(_seeds(identified, _shared_anchors(identified, settings), settings))
+    extended = store(_extend(seeds, settings))
 
     matches = extended.where(F.col("origin").isNotNull()).unionByName(_reseed(extended, settings), True)
     placed = matches.withColumn("at", F.explode("starts"))
@@ -107,7 +113,10 @@ def _with_first_document(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _seeds(texts: DataFrame, shared_anchors: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Each shared anchor inside the excerpt that its windows span, `lead` words in, and where that excerpt `starts`."""
+    """Each shared anchor with the `excerpt` that its windows span, and the places where that `starts` in a document.
+
+    The anchor's hash speaks for its words, so the excerpt has a mark in their place, after `lead` words.
+    """
 
     def seeds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches):
@@ -118,14 +127,16 @@ def _seeds(texts: DataFrame, shared_anchors: DataFrame, settings: RepeatSettings
             wanted = pa.array(_per_text(shared.field("anchor").to_numpy(), owner))
             entry = pc.index_in(_per_text(found.hashes, found.text_of), wanted)
             seeds = np.flatnonzero(entry.is_valid().to_numpy(zero_copy_only=False))
-            text, begin = found.text_of[seeds], found.begins[seeds]
+            text, begin, place = found.text_of[seeds], found.begins[seeds], found.places[seeds]
+            after = place + settings.anchor_words
+            flanks = words.passages(begin, place - begin), words.passages(after, found.ends[seeds] - after)
             occurrences = {
                 "anchor": found.hashes[seeds],
                 "lanes": shared.field("lanes").take(entry.drop_null()),
                 "doc_id": chunk["doc_id"].take(text),
                 "variant": chunk["variant"].take(text),
-                "lead": (found.places[seeds] - begin).astype(np.int32),
-                "excerpt": words.passages(begin, found.ends[seeds] - begin),
+                "lead": (place - begin).astype(np.int32),
+                "excerpt": pc.ascii_trim(pc.binary_join_element_wise(*flanks, " _ "), " "),
             }
             placed = pa.table({**occurrences, "start": (begin - words.first[text]).astype(np.int32)})
             distinct = placed.group_by(list(occurrences), use_threads=False).aggregate([("start", "list")])
@@ -136,7 +147,7 @@ def _seeds(texts: DataFrame, shared_anchors: DataFrame, settings: RepeatSettings
 
 def _extend(seeds: DataFrame, settings: RepeatSettings) -> DataFrame:
     """Match each seed's words `low` to `high` with an earlier `origin`, and list the windows that stay `unreached`."""
-    lanes, size = F.col("lanes"), settings.min_words
+    lanes, size = F.col("lanes"), settings.flank_words + 1
     its_lanes = F.when(lanes < 0, F.sequence(F.lit(0), -lanes - 1)).otherwise(F.array(F.pmod(F.hash("doc_id"), lanes)))
     lane = Window.partitionBy("anchor", "lane").orderBy("doc_id", "lead", "excerpt")
     earliest = F.first(F.struct("doc_id", "lead", "excerpt")).over(lane.rowsBetween(Window.unboundedPreceding, 0))
@@ -147,13 +158,14 @@ def _extend(seeds: DataFrame, settings: RepeatSettings) -> DataFrame:
     unreached = F.filter(F.sequence(F.lit(0), F.size("words") - size), lambda at: (at < low) | (at + size > high))
 
     def window(at: Column) -> Column:
-        content = F.unhex(F.md5(F.array_join(F.slice("words", at + 1, size), " ")))
-        return F.struct(at.alias("low"), content.alias("content"))
+        content = F.concat_ws(" ", "anchor", F.col("lead") - at, F.slice("words", at + 1, size))
+        return F.struct(at.alias("low"), F.unhex(F.md5(content)).alias("content"))
 
     is_repeat = (high - low >= size) & (F.col("first.doc_id") < F.col("doc_id"))
     origin = F.when(is_repeat, F.col("first.doc_id")).alias("origin")
     windows = F.transform(unreached, window).alias("unreached")
-    return compared.select("doc_id", "variant", "starts", low, high, origin, windows)
+    high_in_text = (high + settings.anchor_words - 1).alias("high")
+    return compared.select("doc_id", "variant", "starts", low, high_in_text, origin, windows)
 
 
 def _agreeing_words() -> Column:
@@ -188,7 +200,7 @@ class _Anchors:
     """The winnowed anchors of some texts: hash, text, first word, and the words that the anchor's windows span."""
 
     def __init__(self, words: Words, settings: RepeatSettings):
-        choices = settings.min_words - settings.anchor_words + 1
+        choices = settings.flank_words + 1
         grams = np.append(words.gram_hashes(settings.anchor_words), np.zeros(choices, np.uint64)).view(np.int64)
         windows = np.flatnonzero(words.remaining >= settings.min_words)
         chosen = windows + np.lib.stride_tricks.sliding_window_view(grams, choices).argmin(axis=1)[windows]
