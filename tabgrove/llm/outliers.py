@@ -32,7 +32,8 @@ def fit_estimates(points: DataFrame, floors: Sequence[float], support: float) ->
     size = len(floors)
     if not 0.5 <= support < 1 or min(floors) <= 0:
         raise ValueError("The support must lie in [0.5, 1), and all floors must be positive")
-    points = points.select("group", "point")
+    # Where the estimates are too many to broadcast, this hash spreads the points of a large group over tasks.
+    points = points.select("group", "point", F.hash("*").alias("content"))
     moments = [F.sum(F.expr(term)).alias(name) for name, term in _moment_terms(size).items()]
     # One start has the covariance of all points, the other only the floors.
     whole = points.groupBy("group").agg(*moments).selectExpr("*", "n AS rows", "double('inf') AS before")
