@@ -127,21 +127,23 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings)
 
 
 def _run_epoch(examples: DataFrame, weights: np.ndarray, epoch: int, settings: ClassifierSettings) -> np.ndarray:
+    """Shards send how they changed the weights in half precision, and each epoch's shuffle is released after it."""
     start = examples.sparkSession.sparkContext.broadcast(weights)
 
     def train(shard: pa.Table) -> pa.Table:
         trained = start.value.copy()
         _descend(trained, shard.sort_by("doc_id"), epoch, settings)
-        return _strips(trained, shard["shard"][0].as_py())
+        return _strips((trained - start.value).astype("<f2"), shard["shard"][0].as_py())
 
     def average(versions: pa.Table) -> pa.Table:
-        values = [np.frombuffer(version.as_buffer(), "<f4") for version in versions.sort_by("shard")["weights"]]
-        return pa.table({"strip": versions["strip"][:1], "shard": [0], "weights": [np.mean(values, axis=0).tobytes()]})
+        changes = [np.frombuffer(version.as_buffer(), "<f2") for version in versions.sort_by("shard")["weights"]]
+        mean = np.mean(changes, axis=0, dtype="<f4")
+        return pa.table({"strip": versions["strip"][:1], "shard": [0], "weights": [mean.tobytes()]})
 
-    trained = examples.groupBy("shard").applyInArrow(train, _STRIPS_SCHEMA)
-    averaged = _collect_weights(trained.groupBy("strip").applyInArrow(average, _STRIPS_SCHEMA), settings)
+    per_shard = examples.groupBy("shard").applyInArrow(train, _STRIPS_SCHEMA)
+    change = _collect_weights(store(per_shard.groupBy("strip").applyInArrow(average, _STRIPS_SCHEMA)), settings)
     start.unpersist()
-    return averaged
+    return weights + change
 
 
 def _descend(weights: np.ndarray, shard: pa.Table, epoch: int, settings: ClassifierSettings) -> None:
