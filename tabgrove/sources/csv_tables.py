@@ -34,17 +34,18 @@ def read_csv(
     schema: StructType | None = None,
     keys: Sequence[str] = (),
     missing_words: tuple[str, ...] = MISSING_WORDS,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read a CSV file or folder with headers.
 
     The columns of `schema` are matched by name. Without one, types are inferred from all values, at the cost of one
     more pass. `keys` must be present and come first; a blank first heading stands for the first of them. Files whose
-    headers disagree fail the job.
+    headers disagree fail the job. If no field has `line_breaks`, say so, and a large file is split between tasks.
     """
     first, *others = read_csv_text(spark, path).columns
     first_heading, first_name = ("", keys[0] if keys else first) if first == _BLANK_FIRST_HEADING else (first, first)
     headings = StructType([StructField(heading, StringType()) for heading in (first_heading, *others)])
-    checked = _reader(spark).schema(headings).option("enforceSchema", False).csv(path)
+    checked = _reader(spark).schema(headings).options(enforceSchema=False, multiLine=line_breaks).csv(path)
     text = with_nulls(checked.toDF(first_name, *others), missing_words)
     schema = schema or _infer_schema(text)
     require_columns(text, [*keys, *schema.names])

@@ -133,3 +133,12 @@ def test_records_keep_quoted_line_breaks_wherever_a_file_is_split(spark, tmp_pat
     session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     assert read_records(session, str(tmp_path)).orderBy("file_name", "place").drop("place").collect() == expected
+
+
+def test_a_large_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("id,name\n" + "".join(f'{number},"a, b"\n' for number in range(2000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    rows = read_csv(session, str(tmp_path), line_breaks=False)
+    assert rows.rdd.getNumPartitions() > 4
+    assert_rows(rows, [(number, "a, b") for number in range(2000)])
