@@ -33,8 +33,10 @@ BINS_PER_PASS = 4_000_000
 # Fewer lots led down a tree than this do not pay for starting a task.
 _MIN_DESCENTS_PER_TASK = 2**19
 
-# A node without a split makes at least so many further draws in one pass.
+# A node without a split makes at least so many further draws in one pass. Where one task does a whole pass, a few more
+# draws cost less than another pass, so every node starts with several. Neither number changes a tree.
 _REDRAWS_AT_ONCE = 16
+_FIRST_DRAWS_IN_ONE_TASK = 3
 
 
 def trees_per_pass(space: FeatureSpace, settings: ForestSettings) -> int:
@@ -65,9 +67,10 @@ def _grow_together(train: TrainingSet, settings: ForestSettings, trees: pd.DataF
     binning, usable = train.space.binning(), train.usable_features(settings.min_leaf_rows)
     draws = FeatureDraws(usable, settings.features_tried(len(train.space.features)), settings.seed)
     nodes = trees.assign(node_no=1, **dict.fromkeys(COUNTS, 0), **UNSPLIT, drawn=0).reset_index(drop=True)
+    first_draws = _FIRST_DRAWS_IN_ONE_TASK if train.lot_count * len(trees) <= _MIN_DESCENTS_PER_TASK else 1
     while len(waiting := nodes[_may_split(nodes, settings) & (nodes["drawn"] < draws.count)]):
         done = waiting["drawn"].to_numpy()
-        wanted = np.where(done == 0, 1, np.minimum(np.maximum(done, _REDRAWS_AT_ONCE), draws.count - done))
+        wanted = np.minimum(np.where(done == 0, first_draws, np.maximum(done, _REDRAWS_AT_ONCE)), draws.count - done)
         bins = wanted * draws.size * binning.widths[usable].mean()
         fits = np.cumsum(bins) - bins < BINS_PER_PASS
         trials = draws.trials(waiting[fits], done[fits], wanted[fits])
@@ -113,7 +116,7 @@ class FeatureDraws:
     def trials(self, nodes: pd.DataFrame, first: np.ndarray, counts: np.ndarray) -> Trials:
         """For each node, by its index, the features of `counts` draws from the `first` on.
 
-        Draw 0 is a sample by Floyd's algorithm. The others go once round all features, from a random start.
+        Draw 0 is a sample by Floyd's algorithm. The others cycle once through all features, from a random start.
         """
         row = np.repeat(np.arange(len(nodes)), counts)
         draw = first[row] + np.arange(len(row)) - (np.cumsum(counts) - counts)[row]

@@ -207,6 +207,7 @@ def test_null_routes_count_all_rows_that_pass(spark, train, forest, members):
 
 def test_trees_do_not_depend_on_layout_or_on_how_they_are_batched(spread_out, forest, monkeypatch):
     monkeypatch.setattr(training, "BINS_PER_PASS", 200)
+    monkeypatch.setattr(training, "_MIN_DESCENTS_PER_TASK", 300)
     monkeypatch.setattr(split_choice, "_COUNTS_PER_TASK", 20)
     rows = sample(spread_out).repartition(11)
     other = TrainingSet.of(rows, FeatureSpace.learn(rows, FEATURES, SETTINGS.max_bins), "y", "fold")
