@@ -1,9 +1,11 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tabgrove.queries.catalog import all_queries
 from tests.helpers import assert_rows, duck, physical_plan
@@ -17,7 +19,27 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, spread_out, small_tables, awkward_tables):
+def step_plans(spark):
+    """The plans of all rows that the queries checkpoint or write on the way to their results."""
+    plans = []
+
+    def recording(store, stored_rows):
+        def record_and_store(owner, *arguments, **options):
+            plans.append(physical_plan(stored_rows(owner)))
+            return store(owner, *arguments, **options)
+
+        return record_and_store
+
+    frame_type = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint, lambda rows: rows))
+        for name in ("parquet", "csv"):
+            patched.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name), lambda writer: writer._df))
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, spread_out, small_tables, awkward_tables, step_plans):
     """Per selected query and folder of tables, its coming rows and plan. Tiny jobs mostly wait, so many run at once."""
 
     def run(name, session, tables_dir):
@@ -35,11 +57,13 @@ def runs(request, spark, spread_out, small_tables, awkward_tables):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(runs, name):
+def test_query_matches_its_statement(runs, step_plans, name):
     for tables_dir, run in runs[name].items():
         actual, plan = run.result()
         expected = duck(tables_dir).sql(STATEMENTS[name]).to_arrow_table()
         assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
         assert actual.num_rows > 0
         assert_rows(actual, expected)
-        assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+        step_plans.append(plan)
+    while step_plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", step_plans.pop())
