@@ -1,6 +1,7 @@
 """Whole batches of texts as flat NumPy arrays, so that tasks never loop over words in Python."""
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -15,17 +16,19 @@ _BYTES_PER_ROW = 256
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+_BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 
-def row_runs(*texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut parallel columns of text into runs of whole rows with about `size` bytes."""
+
+def row_runs(*texts: pa.Array) -> Iterator[slice]:
+    """Cut parallel columns of text into runs of whole rows with about `CHUNK_BYTES`."""
     lengths = sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) for column in texts)
-    cuts = np.flatnonzero(np.diff(np.cumsum(lengths + _BYTES_PER_ROW) // size)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths + _BYTES_PER_ROW) // CHUNK_BYTES)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(lengths)]) if start < stop)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the size of their `text`."""
-    return (batch[run] for batch in batches for run in row_runs(batch["text"], size=size))
+    return (batch[run] for batch in batches for run in row_runs(batch["text"]))
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -39,6 +42,12 @@ def spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets_of(sizes)[run]
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each start, that number and those after it up to its size, end to end."""
+    offsets = offsets_of(sizes)
+    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit numbers one to one to others that look random."""
     values = (values ^ (values >> 30)) * _SCRAMBLERS[0]
@@ -76,24 +85,33 @@ class Words:
         self.starts, self.ends = self._edges[::2], self._edges[1::2]
         self.first = np.searchsorted(self.starts, self.text_offsets)
         self.counts = np.diff(self.first)
-        self.text_of = np.repeat(np.arange(len(texts)), self.counts)
-        self.remaining = self.first[1:][self.text_of] - np.arange(len(self.starts))
+        self._eights = np.ndarray(len(self.data) + 8, "<u8", np.append(self.data, np.zeros(16, np.uint8)), strides=(1,))
+
+    @cached_property
+    def text_of(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
+    @cached_property
+    def remaining(self) -> np.ndarray:
+        """For every word, the words of its text from there on."""
+        return self.first[1:][self.text_of] - np.arange(len(self.starts))
+
+    def load(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The bytes at each start as one number: as many as its size says, but none to eight."""
+        return self._eights[starts] & _BYTE_MASKS.take(sizes, mode="clip")
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, read eight bytes at a time."""
-        padded = np.append(self.data, np.zeros(8, np.uint8))
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         lengths = self.ends - self.starts
 
-        def load(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
-            unused_bits = (64 - 8 * np.minimum(left, 8)).view(np.uint64)
-            return scramble((eights[starts] << unused_bits) + left.view(np.uint64) * GOLDEN)
+        def hashed(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            return scramble(self.load(starts, left) + left.view(np.uint64) * GOLDEN)
 
-        hashes = load(self.starts, lengths)
+        hashes = hashed(self.starts, lengths)
         long = np.flatnonzero(lengths > 8)
         owner, part = spread((lengths[long] - 1) // 8)
         word, skipped = long[owner], 8 * (part + 1)
-        np.add.at(hashes, word, load(self.starts[word] + skipped, lengths[word] - skipped))
+        np.add.at(hashes, word, hashed(self.starts[word] + skipped, lengths[word] - skipped))
         return hashes
 
     def gram_hashes(self, size: int) -> np.ndarray:
@@ -107,7 +125,9 @@ class Words:
 
     def passages(self, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
         """Runs of words, each joined by single blanks."""
-        passage, place = spread(sizes)
+        return pc.binary_join(list_column(self.spelled(ranges(starts, sizes)), sizes), " ")
+
+    def spelled(self, numbers: np.ndarray) -> pa.Array:
+        """The words with these numbers."""
         words_and_gaps = binary_column(self.data, np.append(self._edges, len(self.data)))
-        words = words_and_gaps.take(2 * (starts[passage] + place))
-        return pc.binary_join(list_column(words, sizes), b" ").view(pa.string())
+        return words_and_gaps.take(2 * numbers).view(pa.string())

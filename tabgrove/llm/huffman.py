@@ -4,8 +4,9 @@ import numpy as np
 
 from tabgrove.llm import arrays
 
-# The decoding table has an entry for every pattern of the longest code's bits.
+# The decoding table has an entry for every pattern of the longest code's bits: an id, and below it the code's length.
 MAX_CODE_BITS = 24
+_LENGTH_BITS = 5
 
 
 def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
@@ -43,15 +44,17 @@ class HuffmanCode:
         entries = 1 << (self._table_bits - lengths[ordered].astype(np.int64))
         self._top_aligned = np.zeros(len(lengths), np.uint64)
         self._top_aligned[ordered] = arrays.offsets_of(entries)[:-1].view(np.uint64) << (64 - self._table_bits)
-        self._table = np.repeat(ordered.astype("<u4"), entries)
+        self._table = np.repeat((ordered << _LENGTH_BITS | lengths[ordered]).astype("<u4"), entries)
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The bits of one or more ids, and the checkpoints: the bit offset of every `checkpoint_ids`-th id."""
         bits = arrays.offsets_of(self._lengths.take(ids))
         starts = bits[:-1]
-        placed = self._top_aligned.take(ids) >> (starts & 31).view(np.uint64)
+        shifts = (starts & 31).view(np.uint64)
+        placed = self._top_aligned.take(ids) >> shifts
         # Codes are shorter than 32 bits, so one starts in every 32-bit word and none reaches beyond the next.
-        pairs = np.bitwise_or.reduceat(placed, np.flatnonzero(np.diff(starts >> 5, prepend=-1)))
+        last_in_word = np.append(np.flatnonzero(shifts[1:] < shifts[:-1]), -1)
+        pairs = np.diff(np.cumsum(placed, out=placed).take(last_in_word), prepend=np.uint64(0))
         words = np.append(pairs >> 32, np.uint64(0))
         words[1:] |= pairs & 0xFFFFFFFF
         return words.astype(">u4").tobytes()[: (bits[-1] + 7) // 8], starts[:: self._stride]
@@ -61,10 +64,9 @@ class HuffmanCode:
         first_run = start // self._stride
         bit = checkpoints[first_run : -(-stop // self._stride)].astype(np.int64)
         padded = payload + bytes(self._stride * MAX_CODE_BITS // 8 + 4)
-        four_bytes = np.ndarray(len(padded) - 3, ">u4", padded, strides=(1,))
-        ids = np.empty((self._stride, len(bit)), "<u4")
-        for step in ids:
-            pattern = four_bytes[bit >> 3] >> (32 - self._table_bits - (bit & 7)) & (2**self._table_bits - 1)
-            self._table.take(pattern, out=step, mode="clip")
-            bit += self._lengths.take(step)
-        return ids.T.ravel()[start - first_run * self._stride : stop - first_run * self._stride]
+        four_bytes = np.ndarray(len(padded) - 3, ">u4", padded, strides=(1,)).astype(np.int64)
+        entries = np.empty((self._stride, len(bit)), "<u4")
+        for step in entries:
+            pattern = four_bytes.take(bit >> 3) >> (32 - self._table_bits - (bit & 7)) & (2**self._table_bits - 1)
+            bit += self._table.take(pattern, out=step, mode="clip") & (2**_LENGTH_BITS - 1)
+        return entries.T.ravel()[start - first_run * self._stride : stop - first_run * self._stride] >> _LENGTH_BITS

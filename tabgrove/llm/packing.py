@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabgrove.llm import arrays
 from tabgrove.llm.expressions import document_id, whole_row
 from tabgrove.llm.steps import store_measured
-from tabgrove.llm.tokenizing import CHUNK_BYTES, DocumentEncoder
+from tabgrove.llm.tokenizing import DocumentEncoder
 
 SEQUENCE_TOKENS = 4096
 
@@ -30,7 +30,7 @@ def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = SEQUEN
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.text_chunks(batches, CHUNK_BYTES):
+        for chunk in arrays.text_chunks(batches):
             ids, offsets = encoder.encode(chunk["text"])
             document, piece = arrays.spread(-(-np.diff(offsets) // capacity))
             borders = np.append(offsets[document] + piece * capacity, len(ids))

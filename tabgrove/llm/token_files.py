@@ -18,7 +18,7 @@ from tabgrove.llm import arrays
 from tabgrove.llm.expressions import document_id, text_or_empty
 from tabgrove.llm.huffman import HuffmanCode, code_lengths
 from tabgrove.llm.steps import store
-from tabgrove.llm.tokenizing import CHUNK_BYTES, DocumentEncoder
+from tabgrove.llm.tokenizing import DocumentEncoder
 from tabgrove.sources import files
 
 _BLOCKS_SCHEMA = (
@@ -100,7 +100,7 @@ def _plain_blocks(docs: DataFrame, encoder: DocumentEncoder, block_ids: int, id_
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for chunk in arrays.text_chunks(batches, CHUNK_BYTES):
+        for chunk in arrays.text_chunks(batches):
             ids, offsets = encoder.encode(chunk["text"])
             _, documents = np.unique(offsets[:-1] // block_ids, return_counts=True)
             borders = offsets[arrays.offsets_of(documents)]

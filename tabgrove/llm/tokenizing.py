@@ -1,28 +1,36 @@
 """Token ids of whole batches of texts, from a tokenizer file of the `tokenizers` library."""
 
 import os
-from collections.abc import Sequence
-from itertools import chain
+import re
+import string
+from array import array
+from collections.abc import Iterable, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tabgrove.llm import arrays
+from tabgrove.llm.arrays import Words
 
 # Ids travel between steps as binary columns of this type, which `numpy.frombuffer` reads without a copy.
 ID_TYPE = np.dtype("<u4")
 
-CHUNK_BYTES = 2**22
-MAX_REMEMBERED_WORDS = 1_500_000
-_TEXTS_PER_CALL = 512
+# A worker remembers words in so many slots, and starts afresh once their ids are this many: about 150 MB in all.
+MEMORY_SLOTS = 2**22
+MEMORY_IDS = 2**24
+_KEY_BYTES = 15
 
 # Made-up text that a tokenizer encodes differently word by word if white space means anything to it.
 _PROBE = " The quick  fox's\n\n12 34,\tit's (né) New York 東京 ... !\r\nEnd "
 
+# A plain word has only letters of Latin-1, and perhaps punctuation after them.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}]{{0,4}})")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, which defaults to the one that TOKENIZER_DIR names."""
@@ -40,8 +48,8 @@ class DocumentEncoder:
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = _load(definition)
-        by_words = _encode_each(tokenizer, _PROBE.split()).flatten()
-        self.is_wordwise = by_words == _encode_each(tokenizer, [_PROBE]).flatten()
+        whole, *by_words = _encode_each(tokenizer, [_PROBE, *_PROBE.split()])
+        self.is_wordwise = whole == [token for ids in by_words for token in ids]
         self.end_id = end_id
         self.vocabulary_size = max(*tokenizer.get_vocab().values(), end_id) + 1
         # A worker keeps a broadcast value between tasks, so what it adds to this one stays too.
@@ -53,41 +61,79 @@ class DocumentEncoder:
         if "tokenizer" not in state:
             state["tokenizer"] = _load(state["definition"])
             state["words"] = _WordMemory(state["tokenizer"])
-        texts = texts.cast(pa.string()).fill_null("")
         if self.is_wordwise:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.values.dictionary_encode()
-            encoded = state["words"].ids_of(coded.dictionary).take(coded.indices)
-            offsets = encoded.offsets.take(words.offsets).to_numpy()
+            ids, offsets = state["words"].encode(Words(texts))
         else:
-            encoded = _encode_each(state["tokenizer"], texts.to_pylist())
-            offsets = encoded.offsets.to_numpy()
-        ids = np.insert(encoded.values.to_numpy(), offsets[1:], self.end_id)
-        return ids.astype(ID_TYPE, copy=False), offsets + np.arange(len(offsets))
+            ids, offsets = _flattened(_encode_each(state["tokenizer"], texts.fill_null("").to_pylist()))
+        return np.insert(ids, offsets[1:], self.end_id).astype(ID_TYPE, copy=False), offsets + np.arange(len(offsets))
 
 
 class _WordMemory:
-    """The ids of the words seen so far. When it is full it keeps the older half, which has the common words."""
+    """A hash table of the ids of words, looked up for a whole batch at once. A new word takes over its slot.
+
+    A word's key is its bytes and its length, so no two words are ever confused. Longer words are not remembered.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._encoder = _WordEncoder(tokenizer)
+        self._forget()
+
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and the offsets of their texts."""
+        if len(self._ids) > MEMORY_IDS:
+            self._forget()
+        lengths = words.ends - words.starts
+        head = words.load(words.starts, lengths)
+        tail = words.load(words.starts + 8, lengths - 8) << 8 | np.minimum(lengths, _KEY_BYTES + 1).view(np.uint64)
+        slots = (arrays.scramble(head + tail * arrays.GOLDEN) & (MEMORY_SLOTS - 1)).view(np.int64)
+        known_head, known_tail, spans = self._slots.take(slots, axis=0).T
+
+        missed = np.flatnonzero((known_head != head) | (known_tail != tail))
+        coded = words.spelled(missed).dictionary_encode()
+        ids, offsets = _flattened(map(self._encoder.encode, coded.dictionary.to_numpy(zero_copy_only=False)))
+        spans[missed] = ((len(self._ids) + offsets[:-1]) << 32 | np.diff(offsets))[coded.indices]
+        self._ids.frombytes(ids.tobytes())
+        kept = missed[lengths[missed] <= _KEY_BYTES]
+        self._slots[slots[kept]] = np.column_stack([head[kept], tail[kept], spans[kept]])
+
+        starts, sizes = (spans >> 32).view(np.int64), (spans & 0xFFFFFFFF).view(np.int64)
+        all_ids = np.frombuffer(self._ids, np.uint32).take(arrays.ranges(starts, sizes))
+        return all_ids, arrays.offsets_of(sizes)[words.first]
+
+    def _forget(self) -> None:
+        """A slot holds the two halves of a key, and the start and number of the word's ids."""
+        self._slots, self._ids = np.zeros((MEMORY_SLOTS, 3), np.uint64), array("I")
+
+
+class _WordEncoder:
+    """Hands plain words straight to the tokenizer's model, since normalizing and splitting cost more than merging.
+
+    The spelling of each letter for the model is taken from the tokenizer. The shortcut is used only if it gives the
+    tokenizer's own ids for every letter at the start, inside and at the end of a word, every mark and added token.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._pages: list[tuple[pa.Array, pa.Array]] = []
-
-    def ids_of(self, distinct_words: pa.Array) -> pa.Array:
-        known = pa.chunked_array([words for words, _ in self._pages], pa.string())
-        place = pc.index_in(known, distinct_words)
-        places = place.drop_null().to_numpy()
-        known_ids = pa.chunked_array([ids for _, ids in self._pages], pa.list_(pa.uint32())).filter(place.is_valid())
-
-        new_places = np.flatnonzero(np.bincount(places, minlength=len(distinct_words)) == 0)
-        new_words = distinct_words.take(new_places)
-        new_ids = _encode_each(self._tokenizer, new_words.to_pylist())
-        if len(known) + len(new_words) > MAX_REMEMBERED_WORDS:
-            filled = np.cumsum([len(words) for words, _ in self._pages])
-            del self._pages[np.searchsorted(filled, MAX_REMEMBERED_WORDS // 2) :]
-        if len(new_words):
-            self._pages.append((new_words, new_ids))
-        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.concatenate([places, new_places])))
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._spelled(letter) for letter in _LETTERS}
+        self._ending = lru_cache(maxsize=2**12)(self._in_full)
+        probes = [f"{letter}n{letter * 2}E{letter}{ending}" for letter in _LETTERS for ending in ("", ".")]
+        probes += [f"Word{mark * count}" for mark in string.punctuation for count in (1, 3)]
+        probes += [_LETTERS * 10, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
+        is_faithful = all(self._by_shortcut(word) == self._in_full(word) for word in probes)
+        self.encode = self._by_shortcut if is_faithful else self._in_full
+
+    def _by_shortcut(self, word: str) -> list[int]:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._merge(plain[1].translate(self._spelling))] + self._ending(plain[2])
+        return self._in_full(word)
+
+    def _in_full(self, word: str) -> list[int]:
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _spelled(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer is not None else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal)) if splitter is not None else normal
 
 
 def _load(definition: str) -> Tokenizer:
@@ -99,10 +145,13 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.Array:
-    parts = [pa.array([], pa.list_(pa.uint32()))]
-    for start in range(0, len(texts), _TEXTS_PER_CALL):
-        encodings = tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        parts.append(arrays.list_column(np.fromiter(chain.from_iterable(ids), np.uint32), list(map(len, ids))))
-    return pa.concat_arrays(parts)
+def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _flattened(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    values, offsets = array("I"), [0]
+    for ids in encoded:
+        values.fromlist(ids)
+        offsets.append(len(values))
+    return np.frombuffer(values, np.uint32), np.array(offsets)
