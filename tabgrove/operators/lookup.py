@@ -97,6 +97,11 @@ class Lookup:
         """The same lookup with other names for its columns."""
         return replace(self, table=self.table.withColumnsRenamed(names), keys=[names.get(k, k) for k in self.keys])
 
+    def spread_like(self, rows: DataFrame) -> Self:
+        """The same lookup with the hot keys of `rows`. A stream cannot be probed, so pass rows that it brought before."""
+        (hot_keys,), _ = _probe(rows, [self])
+        return replace(self, hot_keys=hot_keys)
+
     def join_strategy(self, spark: SparkSession) -> str:
         """The hint for the cheapest kind of join that the lookup's size allows."""
         if self.size_bytes <= broadcast_limit(spark):
@@ -109,6 +114,7 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
     A lookup within the session's broadcast limit is broadcast. A larger one is joined by shuffle, after one pass over
     the keys of `rows` that finds the hot keys of all such lookups; the rows of a hot key are spread over many tasks.
+    For a stream, the hot keys are those from `Lookup.spread_like`.
     """
     if not lookups:
         return rows
@@ -172,16 +178,22 @@ def _prepared_for(rows: DataFrame, lookups: Sequence[Lookup]) -> list[Lookup]:
     others = [lookup for lookup in lookups if not lookup.hot_keys]
     if not others or rows.isStreaming:
         return ready + [replace(lookup, hot_keys=HotKeys({})) for lookup in others]
-    hashes = F.posexplode(F.array(*(_key_hash(lookup, lookup.keys) for lookup in others))).alias("lookup_no", "hash")
-    probed = rows.sample(_PROBED_SHARE, seed=0).select(hashes).groupBy("lookup_no", "hash").count()
-    counts, (probes,) = materialize_measured(probed, F.expr("coalesce(sum(IF(lookup_no = 0, count, 0)), 0)"))
-    for number, lookup in enumerate(others):
-        hot_keys = HotKeys.among(counts.where(F.col("lookup_no") == number), F.col("hash"), F.col("count"), probes)
-        is_oversize = lookup.size_bytes > max(HASH_TABLE_BYTES, _OVERSIZE_BYTES_PER_ROW * probes / _PROBED_SHARE)
+    found, row_count = _probe(rows, others)
+    for lookup, hot_keys in zip(others, found):
+        is_oversize = lookup.size_bytes > max(HASH_TABLE_BYTES, _OVERSIZE_BYTES_PER_ROW * row_count)
         ready.append(replace(_cut_down(lookup, rows) if is_oversize else lookup, hot_keys=hot_keys))
     return ready
 
 
+def _probe(rows: DataFrame, lookups: Sequence[Lookup]) -> tuple[list[HotKeys], float]:
+    """From one pass: the hot keys of each lookup in `rows`, and about how many rows there are."""
+    hashes = F.posexplode(F.array(*(_key_hash(lookup, lookup.keys) for lookup in lookups))).alias("lookup_no", "hash")
+    probed = rows.sample(_PROBED_SHARE, seed=0).select(hashes).groupBy("lookup_no", "hash").count()
+    counts, (probes,) = materialize_measured(probed, F.expr("coalesce(sum(IF(lookup_no = 0, count, 0)), 0)"))
+    per_lookup = (counts.where(F.col("lookup_no") == number) for number in range(len(lookups)))
+    return [HotKeys.among(own, F.col("hash"), F.col("count"), probes) for own in per_lookup], probes / _PROBED_SHARE
+
+
 def _cut_down(lookup: Lookup, rows: DataFrame) -> Lookup:
     used = Lookup.of_unique(rows.select(columns(lookup.keys)).distinct(), lookup.keys, lookup.null_is_key)
     return Lookup.of_unique(rows_with_keys(lookup.table, used), lookup.keys, lookup.null_is_key)
@@ -199,9 +211,10 @@ def _salted_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     entries, matches = _entries_and_matches(lookup)
     hot = lookup.hot_keys
     if hot.ways:
-        # The salt comes from the row's content, so a task that is run again sends each row to the same place.
+        # The partition tells equal rows apart. Their order plays no part, so a task that is run again salts them alike.
         content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*columns(content)), hot.ways_of(_key_hash(lookup, lookup.keys))))
+        draw = F.hash(F.spark_partition_id(), *columns(content))
+        rows = rows.withColumn("_salt", F.pmod(draw, hot.ways_of(_key_hash(lookup, lookup.keys))))
         copies = hot.ways_of(_key_hash(lookup, _entry_keys(lookup)))
         entries = entries.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
         matches.append(F.col("_salt") == F.col("_copy"))

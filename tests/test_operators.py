@@ -55,6 +55,25 @@ def test_hot_keys_are_joined_by_many_tasks(spread_out):
     assert largest_partition(joined) < 10_000
 
 
+def test_equal_rows_of_a_hot_key_are_joined_by_many_tasks(spread_out):
+    rows = spread_out.range(0, 30_000, 1, 30).selectExpr("id DIV 30000 AS key")
+    joined = lookup_join(rows, small_table(spread_out, [(0, "found")], "key long, value string"), ["key"])
+    assert largest_partition(joined) < 15_000
+    assert_rows(joined.groupBy("value").count(), [("found", 30_000)])
+
+
+def test_a_stream_spreads_the_keys_that_were_hot_in_earlier_rows(spread_out, tmp_path):
+    earlier, batches = skewed(spread_out), []
+    earlier.write.parquet(f"{tmp_path}/rows")
+    counts = Lookup.build(earlier.groupBy("key").count(), ["key"]).spread_like(earlier)
+    joined = attach(spread_out.readStream.schema(earlier.schema).parquet(f"{tmp_path}/rows"), counts)
+    writer = joined.writeStream.foreachBatch(lambda rows, _: batches.append((largest_partition(rows), rows_of(rows))))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    ((largest, rows),) = batches
+    assert largest < 10_000
+    assert Counter(count for *_, count in rows) == {1: 10_000, 10_000: 10_000, None: 10_000}
+
+
 def test_hot_groups_get_their_own_aggregates_from_many_tasks(spread_out):
     counted = group_frequency(skewed(spread_out), ["key"], "rows")
     assert largest_partition(counted) < 10_000
