@@ -23,7 +23,7 @@ from tabgrove.llm.components import LINKS_SCHEMA, connected_components
 from tabgrove.llm.expressions import document_id, text_or_empty, whole_row
 from tabgrove.llm.shingles import Shingles, probability_jaccard
 from tabgrove.llm.steps import group_lookup, store
-from tabgrove.operators.lookup import attach
+from tabgrove.operators.lookup import Lookup, attach, screen_by_keys
 
 # Signatures that agree this many standard deviations less than the threshold asks for are not worth verifying.
 _ESTIMATE_MARGIN = 6
@@ -68,16 +68,24 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = Ne
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
-    """One row of each class's first document. Of the rows without an id, one stays per distinct text."""
-    later = _links_to_first(docs, settings).select(F.col("node").alias("key"), F.lit(True).alias("has_id"))
-    rows = docs.select(
-        whole_row(docs),
-        F.coalesce(document_id(), F.xxhash64(text_or_empty())).alias("key"),
-        F.col("doc_id").isNotNull().alias("has_id"),
-    )
-    place = F.row_number().over(Window.partitionBy("key", "has_id").orderBy(F.xxhash64("row.text")))
-    single = rows.withColumn("place", place).where("place = 1")
-    return single.join(later, ["key", "has_id"], "left_anti").select("row.*")
+    """One row of each class's first document. Of the rows without an id, one stays per distinct text.
+
+    A row is contested if its id is null, repeated or later in a class. The others are screened off before the shuffle.
+    """
+    later = _links_to_first(docs, settings).select(F.col("node").alias("doc_id"))
+    ids = docs.select(document_id()).union(later).groupBy("doc_id").count()
+    contested = Lookup.of_unique(ids.where("count > 1 OR doc_id IS NULL").drop("count"), ["doc_id"], null_is_key=True)
+    suspects, alone = screen_by_keys(docs.select(whole_row(docs), document_id()), contested)
+
+    def key(text_hash: Column) -> Column:
+        # As one struct, the key lets the window and the join share a shuffle.
+        return F.struct("doc_id", text_hash.cast("long").alias("text_hash"))
+
+    text_hash = F.when(F.col("doc_id").isNull(), F.xxhash64(F.coalesce("row.text", F.lit(""))))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row.text")))
+    single = suspects.withColumn("key", key(text_hash)).withColumn("place", place).where("place = 1")
+    first = single.join(later.select(key(F.lit(None)).alias("key")), "key", "left_anti")
+    return alone.select("row.*").union(first.select("row.*"))
 
 
 def _links_to_first(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:

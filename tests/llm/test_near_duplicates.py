@@ -15,7 +15,8 @@ from tabgrove.llm.components import LINKS_SCHEMA, connected_components
 from tabgrove.llm.near_duplicates import NearDuplicateSettings, drop_near_duplicates, near_duplicate_classes
 from tabgrove.llm.shingles import Shingles
 from tabgrove.operators.relational import small_table
-from tests.helpers import assert_rows
+from tabgrove.sources.scratch import materialize_columns
+from tests.helpers import assert_rows, physical_plan
 from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents, edited, prose, words_of
 
 FEW_WORDS = st.lists(st.sampled_from("abc"), max_size=30).map(" ".join)
@@ -99,12 +100,21 @@ def test_a_crowd_around_the_threshold(spark):
     assert_matches_all_pairs(spark, rows, NearDuplicateSettings(block_shingles=2000))
 
 
-def test_one_row_of_each_class_stays(spark):
-    one, other = prose(1, 200), prose(2, 200)
-    docs = documents(spark, [(5, one), (5, one), (6, edited(one, [9], 0)), (7, other), (None, other), (None, other)])
+def test_one_row_of_each_class_stays(any_session):
+    one, other, near = prose(1, 200), prose(2, 200), edited(prose(1, 200), [9], 0)
+    staying = [(5, one), (7, other), (None, other), (None, one), (None, None)]
+    docs = documents(any_session, [*staying, (5, one), (6, near), (6, near), (8, other), (None, other), (None, None)])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept, [(*row, "en", "web", *CLASHING_NAMES) for row in [(5, one), (7, other), (None, other)]])
+    assert_rows(kept, [(*row, "en", "web", *CLASHING_NAMES) for row in staying])
+
+
+def test_documents_without_a_copy_stay_without_being_shuffled(spark):
+    docs = materialize_columns(documents(spark, [(1, prose(1, 50)), (2, prose(1, 50)), (3, prose(3, 50))]))
+    kept = drop_near_duplicates(docs)
+    first_branch = physical_plan(kept).partition("FileScan")[0]
+    assert "Union" in first_branch and "Exchange" not in first_branch
+    assert_rows(kept.select("doc_id"), [(1,), (3,)])
 
 
 def test_components_of_a_graph_that_no_task_sees_whole(spread_out):
