@@ -98,7 +98,7 @@ class Lookup:
         return replace(self, table=self.table.withColumnsRenamed(names), keys=[names.get(k, k) for k in self.keys])
 
     def spread_like(self, rows: DataFrame) -> Self:
-        """The same lookup with the hot keys of `rows`. A stream cannot be probed, so pass rows that it brought before."""
+        """The same lookup with the hot keys of `rows`. A stream cannot be probed, so pass its earlier rows."""
         (hot_keys,), _ = _probe(rows, [self])
         return replace(self, hot_keys=hot_keys)
 

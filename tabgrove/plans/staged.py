@@ -106,10 +106,14 @@ def load_by_heading(lines: DataFrame, data_dir: str) -> DataFrame:
     is_train = F.col(SPLIT) == TRAIN
     train, test = (passengers.where(side).select(TRAIN_SCHEMA.names) for side in (is_train, ~is_train))
     lacking = layouts.table.select(SPLIT, "file_name", F.explode("missing_columns").alias("missing_column"))
+
+    def write_table(rows: DataFrame, name: str) -> None:
+        rows.write.parquet(files.vacated(rows.sparkSession, tables.table_path(tables_dir, name)))
+
     run_concurrently(
         lines.sparkSession,
-        lambda: train.write.parquet(tables.table_path(tables_dir, "passengers_train"), mode="overwrite"),
-        lambda: test.drop(LABEL).write.parquet(tables.table_path(tables_dir, "passengers_test"), mode="overwrite"),
+        lambda: write_table(train, "passengers_train"),
+        lambda: write_table(test.drop(LABEL), "passengers_test"),
         lambda: write_csv(csv_lines.rejected_lines(parsed, keep=origin), f"{tables_dir}/quarantine"),
         lambda: write_csv(lacking, f"{tables_dir}/missing_columns"),
     )

@@ -10,6 +10,7 @@ from tabgrove.functions.columns import column, require_columns
 from tabgrove.functions.missing import MISSING_WORDS, with_nulls
 from tabgrove.operators.relational import SPLIT, keys_first, rows_of_split
 from tabgrove.session import map_concurrently
+from tabgrove.sources import files
 from tabgrove.sources.tables import CSV_HEADINGS, ID, LABEL
 
 # RFC 4180: quotes are doubled rather than escaped with a backslash, and blanks belong to the field.
@@ -23,9 +24,10 @@ _BLANK_FIRST_HEADING = "_c0"
 
 
 def write_csv(rows: DataFrame, path: str, headings: Sequence[str] | None = None) -> None:
-    """Write a folder of CSV files with headers, replacing the output of an earlier run."""
+    """Write a folder of CSV files with headers, in place of an earlier output, which is set aside and not deleted."""
     headed = rows.toDF(*headings) if headings else rows
-    headed.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(path, mode="overwrite")
+    writer = headed.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
+    writer.csv(files.vacated(rows.sparkSession, path))
 
 
 def read_csv(

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Where replaced outputs are kept. Spark's readers pass over a folder whose name starts with an underscore.
+REPLACED = "_replaced"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -42,6 +45,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def vacated(spark: SparkSession, path: str) -> str:
+    """`path`, free for a new output. Whatever lay there is kept in the folder `REPLACED` beside it."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        shelf = f"{file_system.makeQualified(location).getParent().toString()}/{REPLACED}"
+        make_folder(spark, shelf)
+        move(spark, path, f"{shelf}/{location.getName()}-{uuid.uuid4().hex}")
+    return path
+
+
 def write_json(spark: SparkSession, path: str, content: object) -> None:
     """Create a JSON file that readers see either whole or not at all."""
     folder, _, name = path.rpartition("/")

@@ -154,7 +154,7 @@ class FeedScorer(StreamJob):
 
         def append(rows: DataFrame, table: str) -> None:
             # A batch that is delivered again after a stop lands in the same folder, so nothing is doubled.
-            rows.write.parquet(f"{self.output_dir}/{table}/batch_no={batch_no}", mode="overwrite")
+            rows.write.parquet(files.vacated(self.spark, f"{self.output_dir}/{table}/batch_no={batch_no}"))
 
         run_concurrently(
             self.spark,

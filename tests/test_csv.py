@@ -142,3 +142,13 @@ def test_a_large_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path)
     rows = read_csv(session, str(tmp_path), line_breaks=False)
     assert rows.rdd.getNumPartitions() > 4
     assert_rows(rows, [(number, "a, b") for number in range(2000)])
+
+
+def test_replacing_an_output_deletes_nothing(spark, tmp_path):
+    write_csv(spark.range(2), f"{tmp_path}/out")
+    (tmp_path / "out" / "notes.txt").write_text("by hand")
+    write_csv(spark.range(7, 8), f"{tmp_path}/out/")
+    assert_rows(read_csv(spark, f"{tmp_path}/out"), [(7,)])
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert (earlier / "notes.txt").read_text() == "by hand"
+    assert sorted(csv_records(earlier)[1]) == [["0"], ["1"]]
