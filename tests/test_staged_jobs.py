@@ -16,6 +16,7 @@ from tabgrove.plans.fitted_recipe import fit_model
 from tabgrove.plans.training import validate_forests
 from tabgrove.queries import csv_files, feeds
 from tabgrove.session import run_concurrently
+from tabgrove.sources import csv_tables
 from tabgrove.sources.tables import CSV_HEADINGS, read_feed, read_passengers
 from tabgrove.streaming import FeedScorer
 from tests.helpers import assert_rows, csv_records, duck
@@ -94,6 +95,14 @@ def test_a_class_found_only_in_test_stops_the_feature_job(spark, data_dir):
     assert not (data_dir / "processed").exists()
 
 
+def test_a_wide_output_is_cut_into_files_of_fewer_records(spark, tmp_path):
+    wide = spark.range(50_000, numPartitions=1).selectExpr("id", *(f"0 AS c{number}" for number in range(99)))
+    csv_tables.write_csv(wide, f"{tmp_path}/wide")
+    records = [len(path.read_text().splitlines()) - 1 for path in (tmp_path / "wide").glob("*.csv")]
+    assert sorted(records) == [10_000, 40_000]
+    assert csv_tables.read_csv_text(spark, f"{tmp_path}/wide").select("id").distinct().count() == 50_000
+
+
 def test_the_data_directory_must_exist(spark, tmp_path, monkeypatch):
     monkeypatch.delenv("DATA_DIR", raising=False)
     with pytest.raises(ValueError, match="DATA_DIR"):
