@@ -12,12 +12,14 @@ from tabgrove.forest import ForestSettings
 from tabgrove.operators.relational import rows_of_split
 from tabgrove.plans import staged
 from tabgrove.plans.cleaning import clean_passengers
+from tabgrove.plans.combined_recipe import Matrix
 from tabgrove.plans.fitted_recipe import fit_model
 from tabgrove.plans.training import validate_forests
 from tabgrove.queries import csv_files, feeds
 from tabgrove.session import run_concurrently
 from tabgrove.sources import csv_tables
 from tabgrove.sources.tables import CSV_HEADINGS, read_feed, read_passengers
+from tabgrove.stages import MatrixEncoder
 from tabgrove.streaming import FeedScorer
 from tests.helpers import assert_rows, csv_records, duck
 
@@ -38,6 +40,24 @@ def data_dir(tmp_path, small_tables) -> Path:
     return tmp_path
 
 
+@pytest.fixture(scope="module")
+def wide_matrix(spark) -> Matrix:
+    """600 train and 300 test rows in one partition, with 39 made-up titles that each hold a line break."""
+    rows = spark.range(900, numPartitions=1).selectExpr(
+        "IF(id < 600, 'train', 'test') AS split",
+        "id AS passenger_id",
+        "IF(id < 600, int(id % 2), NULL) AS survived",
+        "concat('Jr,', chr(10), id % 39) AS title",
+    )
+    model = MatrixEncoder(one_hot=["title"]).fit(rows_of_split(rows, "train"))
+    return Matrix(model.transform(rows), model)
+
+
+def assert_reads_back(matrix: Matrix, folder: Path) -> None:
+    expected = matrix.model.expand(matrix.rows, keep=["split", "passenger_id", "survived"])
+    assert_rows(staged.read_matrices(matrix.rows.sparkSession, str(folder)), expected)
+
+
 def append_line(path: Path, line: str) -> None:
     with path.open("a") as file:
         file.write(line + "\n")
@@ -103,6 +123,13 @@ def test_a_wide_output_is_cut_into_files_of_fewer_records(spark, tmp_path):
     assert csv_tables.read_csv_text(spark, f"{tmp_path}/wide").select("id").distinct().count() == 50_000
 
 
+def test_a_wide_matrix_reads_back_whole_from_files_of_bounded_size(wide_matrix, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_tables, "FIELDS_PER_FILE", 4000)
+    staged.write_matrices(wide_matrix, str(tmp_path))
+    assert [len(list((tmp_path / name).glob("*.csv"))) for name in staged.STAGE_OUTPUTS["features"]] == [6, 3, 1]
+    assert_reads_back(wide_matrix, tmp_path)
+
+
 def test_the_data_directory_must_exist(spark, tmp_path, monkeypatch):
     monkeypatch.delenv("DATA_DIR", raising=False)
     with pytest.raises(ValueError, match="DATA_DIR"):
