@@ -26,7 +26,7 @@ from tabgrove.operators.relational import (
 )
 from tabgrove.plans.cleaning import CLEAN_SCHEMA, clean_passengers
 from tabgrove.plans.combined_recipe import Matrix, combined_matrix
-from tabgrove.session import map_concurrently, run_concurrently
+from tabgrove.session import WIDE_ROW_DEFAULTS, map_concurrently, run_concurrently, temporary_settings
 from tabgrove.sources import csv_lines, files, tables
 from tabgrove.sources.csv_records import read_records
 from tabgrove.sources.csv_tables import read_csv, read_csv_text, write_csv, write_split_csv
@@ -42,6 +42,9 @@ QUARANTINE, TABLES = "interim/quarantine", "tables"
 
 STAGE_OUTPUTS = {"clean": (ALL_CLEAN, TRAIN_CLEAN, TEST_CLEAN), "features": (X_TRAIN, X_TEST, Y_TRAIN)}
 
+# Matrices with more fields than this in all, or about 200 MB of text, are written compressed.
+MAX_PLAIN_FIELDS = 10_000_000
+
 
 def resolve_data_dir(spark: SparkSession, data_dir: str | None) -> str:
     """The given directory, or else the one in the `DATA_DIR` environment variable. It must exist."""
@@ -153,15 +156,22 @@ def run_features(spark: SparkSession, data_dir: str | None = None) -> Matrix:
 
 
 def write_matrices(matrix: Matrix, data_dir: str) -> None:
-    """Write the processed folders: each split's id and features under their exact names, and the train labels."""
+    """Write the processed folders: each split's id and features under their exact names, and the train labels.
+
+    More rows bring more rare categories, and each adds the same digits to nearly every record, so the text of a matrix
+    grows faster than its rows. Large matrices are therefore gzipped, which leaves very little of those repeats.
+    """
     train, labels = split_features_label(rows_of_split(matrix.rows, TRAIN), ID, LABEL)
     headings = [ID, *matrix.model.feature_names]
+    compression = "gzip" if matrix.rows.count() * len(headings) > MAX_PLAIN_FIELDS else None
     outputs = [
-        (matrix.model.expand(rows, keep=[ID], as_text=True), f"{data_dir}/{name}", headings)
+        (matrix.model.expand(rows, keep=[ID], as_text=True), f"{data_dir}/{name}", headings, compression)
         for name, rows in ((X_TRAIN, train), (X_TEST, rows_of_split(matrix.rows, TEST)))
     ]
     outputs.append((labels, f"{data_dir}/{Y_TRAIN}", None))
-    map_concurrently(matrix.rows.sparkSession, lambda output: write_csv(*output), outputs)
+    spark = matrix.rows.sparkSession
+    with temporary_settings(spark, {}, defaults=WIDE_ROW_DEFAULTS):
+        map_concurrently(spark, lambda output: write_csv(*output), outputs)
 
 
 def read_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The JVM only interprets longer methods, so Spark is to split them, as it may need to for a wide matrix.
+WIDE_ROW_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,8 +25,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A recipe generates more classes than the default cache of 100 holds, and folds repeat them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM only interprets longer methods, so Spark is to split them, as it may need to for a wide matrix.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **WIDE_ROW_DEFAULTS,
 }
 
 MAX_CONCURRENT_JOBS = 8

@@ -25,12 +25,15 @@ FIELDS_PER_FILE = 4_000_000
 _BLANK_FIRST_HEADING = "_c0"
 
 
-def write_csv(rows: DataFrame, path: str, headings: Sequence[str] | None = None) -> None:
-    """Write a folder of CSV files with headers, in place of an earlier output, which is set aside and not deleted."""
+def write_csv(rows: DataFrame, path: str, headings: Sequence[str] | None = None, compression: str | None = None) -> None:
+    """Write a folder of CSV files with headers, in place of an earlier output, which is set aside and not deleted.
+
+    `compression` names one of Spark's codecs, such as `gzip`. Readers tell it from the ending of the files.
+    """
     headed = rows.toDF(*headings) if headings else rows
     records = max(1, min(RECORDS_PER_FILE, FIELDS_PER_FILE // len(headed.columns)))
     writer = headed.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=records)
-    writer.csv(files.vacated(rows.sparkSession, path))
+    writer.csv(files.vacated(rows.sparkSession, path), compression=compression)
 
 
 def read_csv(

@@ -1,6 +1,7 @@
 """The jobs over a data directory, and the command line that starts them."""
 
 import csv
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -130,6 +131,17 @@ def test_a_wide_matrix_reads_back_whole_from_files_of_bounded_size(wide_matrix,
     assert_reads_back(wide_matrix, tmp_path)
 
 
+def test_a_large_matrix_is_compressed_and_keeps_its_text(spark, wide_matrix, tmp_path, monkeypatch):
+    staged.write_matrices(wide_matrix, f"{tmp_path}/small")
+    monkeypatch.setattr(staged, "MAX_PLAIN_FIELDS", 900 * 40 - 1)
+    staged.write_matrices(wide_matrix, f"{tmp_path}/large")
+    for name in (staged.X_TRAIN, staged.X_TEST):
+        (plain,), (packed,) = tmp_path.glob(f"small/{name}/*.csv"), tmp_path.glob(f"large/{name}/*.csv.gz")
+        assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+        assert 20 * packed.stat().st_size < plain.stat().st_size
+    assert_reads_back(wide_matrix, tmp_path / "large")
+
+
 def test_the_data_directory_must_exist(spark, tmp_path, monkeypatch):
     monkeypatch.delenv("DATA_DIR", raising=False)
     with pytest.raises(ValueError, match="DATA_DIR"):
