@@ -4,7 +4,9 @@ This module travels to the executors with each job, so it imports nothing else f
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,21 @@ _TABLE_BITS = 18
 _PAIRS_PER_BLOCK = 2**14
 _BINS_PER_BLOCK = 2**21
 
+# A task gathers about this many lots before it counts them, or fewer if they have more bins than this in all.
+_LOTS_PER_PILE = 2**18
+_BINS_PER_PILE = 2**24
+
+# Sources share a joint table while they have no more combinations of values than this.
+_JOINT_LEVELS = 2**9
+
+# Joint tables pay off from this many lots on, unless a tree's tables have more than so many cells for each lot.
+_MIN_JOINT_LOTS = 2**12
+_JOINT_CELLS_PER_LOT = 32
+
+# A joint table keeps rows and draws in the two halves of one number. Neither half overflows with this many rows.
+_HALF_BITS = 32
+_MAX_JOINT_ROWS = 2**27
+
 
 def random_bits(*parts: np.ndarray | int) -> np.ndarray:
     """64 pseudo-random bits per element that depend on nothing but `parts`, by the SplitMix64 mixing function."""
@@ -90,14 +107,19 @@ def _first_draws(salts: np.ndarray, stretch_hashes: np.ndarray) -> np.ndarray:
     return ((salts[:, None] * stretch_hashes) >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
 
 
+def _stretches(lots: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each lot's first stretch; and each stretch's lot, hash and length."""
+    counts = -(-sizes // _STRETCH_ROWS)
+    firsts, lot = np.cumsum(counts) - counts, np.repeat(np.arange(len(lots)), counts)
+    stretch = np.arange(len(lot)) - firsts[lot]
+    return firsts, lot, random_bits(lots[lot], stretch), np.minimum(sizes[lot] - stretch * _STRETCH_ROWS, _STRETCH_ROWS)
+
+
 def _lot_samples(
     trees: Trees, lots: np.ndarray, sizes: np.ndarray, running: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For blocks of trees: per tree and lot, the number of distinct rows that are sampled, and their draws."""
-    counts = -(-sizes // _STRETCH_ROWS)
-    firsts, lot = np.cumsum(counts) - counts, np.repeat(np.arange(len(lots)), counts)
-    stretch = np.arange(len(lot)) - firsts[lot]
-    hashes, lengths = random_bits(lots[lot], stretch), np.minimum(sizes[lot] - stretch * _STRETCH_ROWS, _STRETCH_ROWS)
+    firsts, lot, hashes, lengths = _stretches(lots, sizes)
     for block in _tree_blocks(trees, len(lot)):
         first = _first_draws(trees.salts[block], hashes)
         totals = running.take(first + lengths, axis=0) - running.take(first, axis=0)
@@ -133,51 +155,222 @@ def _descend(trees: Trees, bins: np.ndarray, row_starts: np.ndarray, nodes: np.n
     return nodes
 
 
+class _JointTables:
+    """A few tables of counts by several sources at once, whose margins hold the bins of every feature.
+
+    A source's levels are the bins of a number, or else one for each category that is a feature and 0 for all others.
+    """
+
+    def __init__(self, binning: Binning):
+        self._categories, self._levels = {}, {}
+        for source in np.unique(binning.sources):
+            own = binning.sources == source
+            self._categories[source] = listed = np.unique(binning.categories[own])
+            self._levels[source] = int(binning.widths[own].max()) if listed[0] < 0 else len(listed) + 1
+
+        self._groups, self.sizes = [], []
+        for source, levels in sorted(self._levels.items(), key=lambda item: -item[1]):
+            at = next((n for n, size in enumerate(self.sizes) if size * levels <= _JOINT_LEVELS), len(self.sizes))
+            if at == len(self.sizes):
+                self._groups.append([])
+                self.sizes.append(1)
+            self._groups[at].append(source)
+            self.sizes[at] *= levels
+
+        # Per feature and bin, its row among the `margins`. No row misses a category, so that bin gets the last.
+        first, total, self.slots = {}, 0, np.full((len(binning.widths), binning.widths.max()), -1, np.int32)
+        for source in (source for group in self._groups for source in group):
+            first[source], total = total, total + self._levels[source]
+        for slots, source, category, width in zip(self.slots, *binning):
+            if category < 0:
+                slots[:width] = first[source] + np.arange(width)
+            else:
+                slot = first[source] + self._level(source, category)
+                slots[1:width] = total + slot, slot
+
+    def _level(self, source: int, codes: np.ndarray) -> np.ndarray:
+        listed = self._categories[source]
+        if listed[0] < 0:
+            return codes
+        level = np.searchsorted(listed, codes, side="right")
+        return level * (listed.take(level - 1) == codes)
+
+    def cells(self, codes: np.ndarray) -> list[np.ndarray]:
+        """Per table, each row's cell."""
+        return [
+            np.ravel_multi_index([self._level(source, codes[:, source]) for source in group], self._shape(group))
+            for group in self._groups
+        ]
+
+    def margins(self, tables: list[np.ndarray]) -> np.ndarray:
+        """From tables with a column per node: the count of each level, of all but each level, and last a zero."""
+        sums = []
+        for group, table in zip(self._groups, tables):
+            for levels in self._shape(group):
+                cube = table.reshape(levels, -1, table.shape[1])
+                sums.append(cube.sum(axis=1))
+                table = cube.sum(axis=0)
+        levels, total = np.vstack(sums), sums[0].sum(axis=0)
+        return np.vstack([levels, total - levels, np.zeros_like(total)])
+
+    def _shape(self, group: list[int]) -> list[int]:
+        return [self._levels[source] for source in group]
+
+
+def _paths(
+    trees: Trees, root: int, goes_right: Callable[[int, int], np.ndarray], rows: int
+) -> tuple[np.ndarray, dict[int, int]]:
+    """The path of each row and of each leaf of a tree, with a bit per right turn. Sets of rows are packed bits."""
+    turns = np.zeros((trees.depth, -(-rows // 8)), np.uint8)
+    leaves, pending = {}, [(root, 0, 0, np.full(turns.shape[1], 255, np.uint8))]
+    while pending:
+        node, level, path, here = pending.pop()
+        if (left := trees.left.item(node)) == node:
+            leaves[node] = path
+            continue
+        right = here & goes_right(trees.bin_column.item(node), trees.last_left_bin.item(node))
+        turns[level] |= right
+        pending += [(left, level + 1, path, here ^ right), (left + 1, level + 1, path | 1 << level, right)]
+    paths = np.zeros(rows, np.min_scalar_type(2**trees.depth - 1))
+    for turn in turns[::-1]:
+        paths += paths
+        paths += np.unpackbits(turn, count=rows)
+    return paths.astype(np.int64), leaves
+
+
+def _right_turns(codes: np.ndarray, binning: Binning) -> Callable[[int, int], np.ndarray]:
+    """For the test of a node, the rows that it sends right, as packed bits. Trees share most of their tests."""
+    by_source = np.ascontiguousarray(codes.T)
+
+    @cache
+    def goes_right(bin_column: int, last_left_bin: int) -> np.ndarray:
+        missing_right, feature = divmod(bin_column, len(binning.sources))
+        own, category = by_source[binning.sources[feature]], binning.categories[feature]
+        bins = own if category < 0 else np.uint8(1) + (own == category)
+        return np.packbits((bins > last_left_bin) | (bins == MISSING_BIN) if missing_right else bins > last_left_bin)
+
+    return goes_right
+
+
+class _BinCounter:
+    """The sampled rows, and the draws of each label, per trial and bin. Both ways of adding lots count alike."""
+
+    def __init__(self, trees: Trees, trials: Trials):
+        self._trees, self._trials = trees, trials
+        self._columns = np.searchsorted(trees.features, trials.features)
+        self._widths = trees.binning.widths[self._columns]
+        self._ends = np.cumsum(self._widths)
+        self._starts = self._ends - self._widths
+        self._trial_counts = np.bincount(trials.nodes, minlength=len(trees.left))
+        self._first_trials = np.cumsum(self._trial_counts) - self._trial_counts
+        self._rows, self._draws = np.zeros(self._ends[-1], np.int64), np.zeros((2, self._ends[-1]), np.int64)
+        self._running = np.cumsum(np.vstack([(0, 0), np.column_stack([_DRAWS > 0, _DRAWS])]), axis=0, dtype=np.int32)
+        self._packed = (self._running[:, 0].astype(np.int64) << _HALF_BITS) + self._running[:, 1]
+        self._joint = _JointTables(trees.binning)
+
+    def add(self, pile: pa.Table, held_out: np.ndarray) -> None:
+        """Count the lots for each tree that does not hold out their fold."""
+        codes, depth = pile["codes"].combine_chunks(), self._trees.depth
+        columns = lots, sizes, labels, folds = [pile[name].to_numpy() for name in ("lot", "rows", "label", "fold")]
+        enough = max(_MIN_JOINT_LOTS, sum(self._joint.sizes) * 2**depth / _JOINT_CELLS_PER_LOT)
+        if len(pile) < enough or sizes.sum() > _MAX_JOINT_ROWS:
+            for part, block in _code_blocks(codes, self._trees.binning):
+                self._add_by_trial(held_out, block, *(values[part] for values in columns))
+            return
+        codes = codes.flatten().to_numpy().reshape(len(pile), -1)
+        cells, (_, lot, hashes, lengths) = self._joint.cells(codes), _stretches(lots, sizes)
+        for fold, label in product(np.unique(held_out), (0, 1)):
+            kept = np.flatnonzero(((folds != fold) & (labels == label)).take(lot))
+            owners = lot.take(kept)
+            goes_right = _right_turns(codes.take(owners, axis=0), self._trees.binning)
+            stretches = hashes.take(kept), lengths.take(kept), [each.take(owners) << depth for each in cells]
+            for tree in np.flatnonzero(held_out == fold):
+                self._add_jointly(tree, label, goes_right, *stretches)
+
+    def _add_jointly(
+        self, tree: int, label: int, goes_right: Callable, hashes: np.ndarray, lengths: np.ndarray, cells: list
+    ) -> None:
+        """Count stretches once per joint table, however many features the tree's nodes try."""
+        trees, joint = self._trees, self._joint
+        paths, leaves = _paths(trees, trees.roots.item(tree), goes_right, len(hashes))
+        nodes = np.array(sorted(node for node in leaves if self._trial_counts[node]), np.int64)
+        first = _first_draws(trees.salts[[tree]], hashes)[0]
+        weights = self._packed.take(first + lengths) - self._packed.take(first)
+        tables, wanted = [], [leaves[node] for node in nodes.tolist()]
+        for size, cell_starts in zip(joint.sizes, cells):
+            table = np.zeros((size, 2**trees.depth), np.int64)
+            np.add.at(table.ravel(), cell_starts + paths, weights)
+            tables.append(table.take(wanted, axis=1))
+
+        trial = np.arange(*np.searchsorted(self._trials.nodes, [min(leaves), max(leaves) + 1]))
+        if len(trial):
+            span = slice(self._starts[trial[0]], self._ends[trial[-1]])
+            node = np.repeat(np.arange(len(nodes)), self._trial_counts[nodes]).repeat(self._widths[trial])
+            trial = trial.repeat(self._widths[trial])
+            slot = joint.slots[self._columns[trial], np.arange(span.start, span.stop) - self._starts[trial]]
+            counts = joint.margins(tables)[slot, node]
+            self._rows[span] += counts >> _HALF_BITS
+            self._draws[label, span] += counts & (2**_HALF_BITS - 1)
+
+    def _add_by_trial(self, held_out: np.ndarray, codes: np.ndarray, *columns: np.ndarray) -> None:
+        """Count lots once per trial of the node that they reach, which needs no tables."""
+        trees, trial_counts, (lots, sizes, labels, folds) = self._trees, self._trial_counts, columns
+        bins, label_starts = _bins(codes, trees.binning), labels * len(self._rows)
+        last_slots = set(np.unique(trial_counts).tolist())
+        for block, rows, draws in _lot_samples(trees, lots, sizes, self._running):
+            sampled = np.flatnonzero((rows > 0) & (held_out[block, None] != folds))
+            tree, lot = np.divmod(sampled, len(bins))
+            row_starts = lot * bins.shape[1]
+            nodes = _descend(trees, bins, row_starts, trees.roots[block].take(tree))
+            pairs = nodes, row_starts, label_starts.take(lot), rows.take(sampled), draws.take(sampled)
+            for slot in range(max(last_slots)):
+                if slot == 0 or slot in last_slots:
+                    goes_on = np.flatnonzero(trial_counts.take(pairs[0]) > slot)
+                    pairs = nodes, row_starts, label_start, rows, draws = [each.take(goes_on) for each in pairs]
+                    trial = self._first_trials.take(nodes)
+                cells = self._starts[slot:].take(trial) + bins.take(row_starts + self._columns[slot:].take(trial))
+                np.add.at(self._rows, cells, rows)
+                np.add.at(self._draws.ravel(), label_start + cells, draws)
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """One row of counts per trial and occupied bin."""
+        occupied = np.flatnonzero(self._rows)
+        for cells in np.array_split(occupied, 1 + len(occupied) // 2**18):
+            trial = np.searchsorted(self._ends, cells, side="right")
+            yield pa.record_batch(
+                {
+                    "node": self._trials.nodes[trial].astype(np.int32),
+                    "draw": self._trials.draws[trial].astype(np.int32),
+                    "feature": self._trials.features[trial].astype(np.int32),
+                    "bin": (cells - self._starts[trial]).astype(np.int32),
+                    "rows": self._rows[cells],
+                    "negatives": self._draws[0, cells],
+                    "positives": self._draws[1, cells],
+                }
+            )
+
+
+def _piles(batches: Iterator[pa.RecordBatch], binning: Binning) -> Iterator[pa.Table]:
+    pile, lots = [], 0
+    for batch in filter(len, batches):
+        limit = min(_LOTS_PER_PILE, 1 + _BINS_PER_PILE // (len(binning.sources) + len(batch["codes"][0])))
+        for start in range(0, len(batch), limit):
+            pile.append(batch.slice(start, limit))
+            if (lots := lots + len(pile[-1])) >= limit:
+                yield pa.Table.from_batches(pile)
+                pile, lots = [], 0
+    if pile:
+        yield pa.Table.from_batches(pile)
+
+
 def count_bins(
     batches: Iterator[pa.RecordBatch], trees: Trees, held_out: np.ndarray, trials: Trials
 ) -> Iterator[pa.RecordBatch]:
     """Pre-aggregate a partition of lots into one row of counts per trial and occupied bin."""
-    columns = np.searchsorted(trees.features, trials.features)
-    ends = np.cumsum(trees.binning.widths[columns])
-    starts = ends - trees.binning.widths[columns]
-    trial_counts = np.bincount(trials.nodes, minlength=len(trees.left))
-    first_trials, last_slots = np.cumsum(trial_counts) - trial_counts, set(trial_counts.tolist())
-    row_counters, draw_counters = np.zeros(ends[-1], np.int64), np.zeros((2, ends[-1]), np.int64)
-    running = np.cumsum(np.vstack([(0, 0), np.column_stack([_DRAWS > 0, _DRAWS])]), axis=0, dtype=np.int32)
-
-    for batch in batches:
-        for part, codes in _code_blocks(batch["codes"], trees.binning):
-            lots, sizes, labels, folds = (batch[name].to_numpy()[part] for name in ("lot", "rows", "label", "fold"))
-            bins, label_starts = _bins(codes, trees.binning), labels * ends[-1]
-            for block, rows, draws in _lot_samples(trees, lots, sizes, running):
-                sampled = np.flatnonzero((rows > 0) & (held_out[block, None] != folds))
-                tree, lot = np.divmod(sampled, len(bins))
-                row_starts = lot * bins.shape[1]
-                nodes = _descend(trees, bins, row_starts, trees.roots[block].take(tree))
-                pairs = nodes, row_starts, label_starts.take(lot), rows.take(sampled), draws.take(sampled)
-                for slot in range(trial_counts.max()):
-                    if slot == 0 or slot in last_slots:
-                        goes_on = np.flatnonzero(trial_counts.take(pairs[0]) > slot)
-                        pairs = nodes, row_starts, label_start, rows, draws = [each.take(goes_on) for each in pairs]
-                        trial = first_trials.take(nodes)
-                    cells = starts[slot:].take(trial) + bins.take(row_starts + columns[slot:].take(trial))
-                    np.add.at(row_counters, cells, rows)
-                    np.add.at(draw_counters.ravel(), label_start + cells, draws)
-
-    occupied = np.flatnonzero(row_counters)
-    for cells in np.array_split(occupied, 1 + len(occupied) // 2**18):
-        trial = np.searchsorted(ends, cells, side="right")
-        yield pa.record_batch(
-            {
-                "node": trials.nodes[trial].astype(np.int32),
-                "draw": trials.draws[trial].astype(np.int32),
-                "feature": trials.features[trial].astype(np.int32),
-                "bin": (cells - starts[trial]).astype(np.int32),
-                "rows": row_counters[cells],
-                "negatives": draw_counters[0, cells],
-                "positives": draw_counters[1, cells],
-            }
-        )
+    counter = _BinCounter(trees, trials)
+    for pile in _piles(batches, trees.binning):
+        counter.add(pile, held_out)
+    yield from counter.batches()
 
 
 def count_visits(batches: Iterator[pa.RecordBatch], trees: Trees) -> Iterator[pa.RecordBatch]:

@@ -215,6 +215,28 @@ def test_trees_do_not_depend_on_layout_or_on_how_they_are_batched(spread_out, fo
     assert regrown.nodes.equals(forest.nodes)
 
 
+def test_many_lots_are_counted_in_joint_tables_with_the_same_result(spark, monkeypatch):
+    def count_both_ways(train, settings, binning, nodes, trials):
+        trees = trees_of(nodes, binning, settings.seed, trials.features)
+        held_out, counts = nodes["held_out"].to_numpy(np.int32)[trees.roots], []
+        for least_lots, other_way in ((kernels._MIN_JOINT_LOTS, "_add_by_trial"), (len(lots) + 1, "_add_jointly")):
+            with monkeypatch.context() as patched:
+                patched.setattr(kernels, "_MIN_JOINT_LOTS", least_lots)
+                patched.delattr(kernels._BinCounter, other_way)
+                counts.append(list(kernels.count_bins(iter(lots.to_batches(1000)), trees, held_out, trials)))
+        assert counts[0] == counts[1]
+        return try_splits(train, settings, binning, nodes, trials)
+
+    varied = sample(spark, 0, 30_000).selectExpr("*", "nullif(pmod(hash(id, 5), 50), 0) AS d")
+    rows = varied.union(varied.where("id < 5").crossJoin(spark.range(700).select()))
+    features = [*FEATURES, *(Feature(f"d_{number}", "d", number) for number in range(3, 40, 2))]
+    train = TrainingSet.of(rows, FeatureSpace.learn(rows, features, SETTINGS.max_bins), "y", "fold")
+    lots, try_splits = train.lots.toArrow(), training._try_splits
+    monkeypatch.setattr(training, "_try_splits", count_both_ways)
+    for forest in grow_without_folds(train, SETTINGS, [1, 2]).values():
+        assert forest.nodes.to_pandas()["node_no"].max() >= 2**SETTINGS.max_depth
+
+
 def test_a_fold_forest_knows_nothing_of_the_labels_in_its_fold(spark, train):
     flipped = sample(spark).selectExpr("* EXCEPT (y)", "IF(fold = 2, 1 - y, y) AS y")
     before = grow_without_folds(train, SETTINGS, [1, 2])
