@@ -42,6 +42,9 @@ _JOINT_CELLS_PER_LOT = 32
 _HALF_BITS = 32
 _MAX_JOINT_ROWS = 2**27
 
+# With this many rows for each leaf that a tree may have, they go down it faster as sets of bits than one by one.
+_MIN_ROWS_PER_LEAF = 2**7
+
 
 def random_bits(*parts: np.ndarray | int) -> np.ndarray:
     """64 pseudo-random bits per element that depend on nothing but `parts`, by the SplitMix64 mixing function."""
@@ -414,3 +417,63 @@ def collect_votes(trees: Trees, leaf_rates: np.ndarray, codes: pa.ListArray, *lo
         total[part] = run_total.take(run_of_row)
     fields = {"probability": total / len(trees.roots), "oob_trees": oob_trees, "oob_votes": oob_votes}
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _leaves(trees: Trees, codes: np.ndarray, pairs_per_tree: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """For blocks of trees: per tree and row, the leaf that the row reaches."""
+    if len(codes) < _MIN_ROWS_PER_LEAF * 2**trees.depth:
+        bins = _bins(codes, trees.binning)
+        row_starts = np.arange(len(bins)) * bins.shape[1]
+        for block in _tree_blocks(trees, pairs_per_tree):
+            yield block, _descend(trees, bins, row_starts, trees.roots[block, None].repeat(len(bins), axis=1))
+        return
+    goes_right, leaf_of_path = _right_turns(codes, trees.binning), np.zeros(2**trees.depth, np.int64)
+    for tree, root in enumerate(trees.roots.tolist()):
+        paths, leaves = _paths(trees, root, goes_right, len(codes))
+        leaf_of_path[list(leaves.values())] = list(leaves)
+        yield slice(tree, tree + 1), leaf_of_path.take(paths)[None]
+
+
+def _score_stretches(
+    trees: Trees, leaf_rates: np.ndarray, codes: np.ndarray, labels: np.ndarray, hashes: np.ndarray, lengths: np.ndarray
+) -> dict[str, np.ndarray]:
+    """Per stretch: its score, its rows of each label, those with out-of-bag votes, and those that such votes hit."""
+    firsts, stretch = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(lengths)), lengths)
+    row_hashes, places = hashes.take(stretch), np.arange(len(stretch)) - firsts.take(stretch)
+    total, oob_votes, oob_trees = np.zeros(len(codes)), np.zeros(len(stretch)), np.zeros(len(stretch), np.int32)
+    for block, leaves in _leaves(trees, codes, len(stretch)):
+        votes = leaf_rates.take(leaves)
+        unseen = _DRAWS.take(_first_draws(trees.salts[block], row_hashes) + places) == 0
+        total += votes.sum(axis=0)
+        oob_trees += unseen.sum(axis=0, dtype=np.int32)
+        oob_votes += (votes.take(stretch, axis=1) * unseen).sum(axis=0)
+    is_hit = (oob_trees > 0) & ((oob_votes / np.maximum(oob_trees, 1) > 0.5) == labels.take(stretch))
+    return {
+        "threshold": total / len(trees.roots),
+        "positives": lengths * labels,
+        "negatives": lengths * (1 - labels),
+        "oob_rows": np.add.reduceat(oob_trees > 0, firsts, dtype=np.int64),
+        "oob_hits": np.add.reduceat(is_hit, firsts, dtype=np.int64),
+    }
+
+
+def score_lots(
+    batches: Iterator[pa.RecordBatch], forests: dict[int, tuple[Trees, np.ndarray]]
+) -> Iterator[pa.RecordBatch]:
+    """Score a partition of lots with the trees and leaf rates of each fold, into one row per forest and stretch."""
+    widest = max((trees.binning for trees, _ in forests.values()), key=lambda binning: len(binning.sources))
+    rows_at_once = min(_LOTS_PER_PILE, 1 + 2 * _BINS_PER_BLOCK // len(widest.sources))
+    for pile in _piles(batches, widest):
+        codes = pile["codes"].combine_chunks().flatten().to_numpy().reshape(len(pile), -1)
+        lots, sizes, labels, folds = (pile[name].to_numpy() for name in ("lot", "rows", "label", "fold"))
+        for part in _runs_of_about(sizes, rows_at_once):
+            _, lot, hashes, lengths = _stretches(lots[part], sizes[part])
+            stretches = codes[part].take(lot, axis=0), labels[part].take(lot), hashes, lengths
+            for fold, forest in forests.items():
+                side = {"fold": np.full(len(lot), fold, np.int32), "held_out": folds[part].take(lot) == fold}
+                yield pa.record_batch(side | _score_stretches(*forest, *stretches))
+
+
+def _runs_of_about(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // total, prepend=-1))
+    return map(slice, starts, [*starts[1:], len(sizes)])

@@ -1,5 +1,6 @@
 """A grown forest: its votes, its out-of-bag votes, its importances and its trees."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from tabgrove.forest.kernels import Trees, collect_votes, count_visits
+from tabgrove.forest.kernels import Trees, collect_votes, count_visits, score_lots
 from tabgrove.forest.layout import LEAF, UNSPLIT, trees_of
 from tabgrove.forest.space import CODES, FeatureSpace
 from tabgrove.forest.training_set import TrainingSet
@@ -67,8 +68,7 @@ class ForestModel(Stage, Model):
         With `out_of_bag`, the rows must be members of the forest's `TrainingSet`, and the struct also counts the
         `oob_trees` that did not sample the row and sums their `oob_votes`.
         """
-        nodes = self._sorted_nodes()
-        trees, rates = self._trees(nodes), _rates(nodes)
+        trees, rates = self._trees_and_rates()
 
         @F.arrow_udf(_VOTES)
         def forest_votes(*inputs: pa.Array) -> pa.Array:
@@ -125,6 +125,10 @@ class ForestModel(Stage, Model):
     def _trees(self, sorted_nodes: pd.DataFrame) -> Trees:
         return trees_of(sorted_nodes, self.space.binning(), self.seed)
 
+    def _trees_and_rates(self) -> tuple[Trees, np.ndarray]:
+        nodes = self._sorted_nodes()
+        return self._trees(nodes), _rates(nodes)
+
     def _sorted_nodes(self) -> pd.DataFrame:
         return self.nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")]).to_pandas()
 
@@ -132,6 +136,18 @@ class ForestModel(Stage, Model):
         return self.space.with_codes(rows).withColumn(self.output, self.votes()["probability"]).drop(CODES)
 
 
+def count_scores(forests: Mapping[int, ForestModel], train: TrainingSet) -> DataFrame:
+    """Score all rows of `train` with the forest of every `fold`, and count them by `held_out` and score `threshold`.
+
+    The counts are `positives`, `negatives`, the `oob_rows` that have out-of-bag votes, and the `oob_hits` of those.
+    """
+    voters = {fold: forest._trees_and_rates() for fold, forest in forests.items()}
+    counts = ("positives", "negatives", "oob_rows", "oob_hits")
+    schema = "fold int, held_out boolean, threshold double, " + ", ".join(f"{count} bigint" for count in counts)
+    scored = train.lots.mapInArrow(lambda batches: score_lots(batches, voters), schema)
+    return scored.groupBy("fold", "held_out", "threshold").agg(*(F.sum(count).alias(count) for count in counts))
+
+
 def _rates(nodes: pd.DataFrame) -> np.ndarray:
     """Each node's share of label 1. A tree that sampled no row at all votes like the roots of the others."""
     weights = nodes["negatives"] + nodes["positives"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabgrove.forest import FeatureSpace, ForestModel, ForestSettings, TrainingSet, grow_without_folds, trees_per_pass
-from tabgrove.forest.model import oob_hit, oob_probability
+from tabgrove.forest.model import count_scores
 from tabgrove.forest.space import CODES
 from tabgrove.functions.numeric import row_mean, threshold_predict
 from tabgrove.operators import roc
@@ -155,7 +155,7 @@ def _evaluate(forests: dict[int, ForestModel], train: TrainingSet, test: DataFra
     """Write the forests' validation curves and test votes to `folder`, and return each fold's measures."""
 
     def validate() -> list[Row]:
-        steps = materialize(roc.steps_of_counts(_count_scores(forests, train), [FOLD, "held_out"]))
+        steps = materialize(roc.steps_of_counts(count_scores(forests, train), [FOLD, "held_out"]))
         steps.where("held_out").drop("held_out", "oob_rows", "oob_hits").write.parquet(f"{folder}/validation_curves")
         return _measure(steps).collect()
 
@@ -167,26 +167,6 @@ def _evaluate(forests: dict[int, ForestModel], train: TrainingSet, test: DataFra
     return [row.asDict() | {"importances": forests[row[FOLD]].importances()} for row in measured]
 
 
-def _count_scores(forests: dict[int, ForestModel], train: TrainingSet) -> DataFrame:
-    """Score all train rows with every forest, and count them by forest, side of its fold and score."""
-    per_forest = [
-        F.struct(F.lit(fold).alias("forest"), forest.votes(out_of_bag=True).alias("votes"))
-        for fold, forest in forests.items()
-    ]
-    hit = oob_hit(oob_probability(F.col("votes")), F.col("label"))
-    return (
-        train.members()
-        .select("label", "fold", F.inline(F.array(*per_forest)))
-        .groupBy(*map(F.expr, ("forest AS fold", "forest = fold AS held_out", "votes.probability AS threshold")))
-        .agg(
-            F.expr("count_if(label = 1) AS positives"),
-            F.expr("count_if(label = 0) AS negatives"),
-            F.count(hit).alias("oob_rows"),
-            F.sum(hit).alias("oob_hits"),
-        )
-    )
-
-
 def _measure(steps: DataFrame) -> DataFrame:
     right = F.when(threshold_predict(F.col("threshold")) == 1, F.col("positives")).otherwise(F.col("negatives"))
     sides = steps.groupBy(FOLD, "held_out").agg(

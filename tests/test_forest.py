@@ -10,10 +10,12 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from tabgrove.forest import FeatureSpace, ForestModel, ForestSettings, RandomForest, TrainingSet, kernels, training
 from tabgrove.forest import splits as split_choice
 from tabgrove.forest.layout import LEAF, trees_of
+from tabgrove.forest.model import count_scores, oob_hit, oob_probability
 from tabgrove.forest.training import FeatureDraws, grow_forest, grow_without_folds
 from tabgrove.stages import Feature
 from tests.helpers import assert_rows, frame, pair_auc, physical_plan, rows_of
@@ -244,6 +246,23 @@ def test_a_fold_forest_knows_nothing_of_the_labels_in_its_fold(spark, train):
     assert after[2].nodes.equals(before[2].nodes) and not after[1].nodes.equals(before[1].nodes)
 
 
+@pytest.mark.parametrize("rows_per_leaf", [0, 10_000])
+def test_scores_counted_by_lot_are_those_of_the_single_rows(spark, monkeypatch, rows_per_leaf):
+    monkeypatch.setattr(kernels, "_MIN_ROWS_PER_LEAF", rows_per_leaf)
+    monkeypatch.setattr(kernels, "_LOTS_PER_PILE", 50)
+    rows = sample(spark).union(sample(spark, 0, 5).crossJoin(spark.range(300).select()))
+    train = TrainingSet.of(rows, FeatureSpace.learn(rows, FEATURES, SETTINGS.max_bins), "y", "fold")
+    forests = grow_without_folds(train, SETTINGS, [1, 2])
+    counted = count_scores(forests, train)
+
+    hit = oob_hit(oob_probability(F.col("votes")), F.col("label"))
+    counts = F.sum("label"), F.sum(1 - F.col("label")), F.count(hit), F.count_if(hit == 1)
+    for fold, forest in forests.items():
+        voted = train.members().withColumn("votes", forest.votes(out_of_bag=True))
+        expected = voted.groupBy(F.col("fold") == fold, "votes.probability").agg(*counts)
+        assert rows_of(counted.where(F.col("fold") == fold).drop("fold")) == rows_of(expected)
+
+
 def test_a_huge_group_of_equal_rows_is_cut_into_lots(spark):
     rows = spark.range(100_000).selectExpr("id", "int(id < 10) AS x", "int(id < 10) AS y")
     train = TrainingSet.of(rows, FeatureSpace.learn(rows, ["x"], 8), "y")
