@@ -16,8 +16,8 @@ from tabgrove.sources.tables import CSV_HEADINGS, ID, LABEL
 # RFC 4180: quotes are doubled rather than escaped with a backslash, and blanks belong to the field.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A file whose fields may hold line breaks cannot be split between tasks, so no file is allowed to grow large, whether by
-# its records or by their width. This many numbers take up to 100 MB.
+# A file whose fields may hold line breaks cannot be split between tasks, so no file is allowed to grow large, whether
+# by its records or by their width. This many numbers take up to 100 MB.
 RECORDS_PER_FILE = 1_000_000
 FIELDS_PER_FILE = 4_000_000
 
@@ -25,7 +25,9 @@ FIELDS_PER_FILE = 4_000_000
 _BLANK_FIRST_HEADING = "_c0"
 
 
-def write_csv(rows: DataFrame, path: str, headings: Sequence[str] | None = None, compression: str | None = None) -> None:
+def write_csv(
+    rows: DataFrame, path: str, headings: Sequence[str] | None = None, compression: str | None = None
+) -> None:
     """Write a folder of CSV files with headers, in place of an earlier output, which is set aside and not deleted.
 
     `compression` names one of Spark's codecs, such as `gzip`. Readers tell it from the ending of the files.

@@ -292,6 +292,15 @@ def test_importances_single_out_the_features_that_matter(forest):
     assert min(shares["a"], shares["b"], shares["c_1"]) > shares["noise"]
 
 
+@pytest.mark.parametrize("lots_per_pile", [3, 1000])
+def test_importances_are_the_same_from_joint_tables(train, forest, monkeypatch, lots_per_pile):
+    monkeypatch.setattr(kernels, "_MIN_JOINT_LOTS", 0)
+    monkeypatch.setattr(kernels, "_JOINT_CELLS_PER_LOT", np.inf)
+    monkeypatch.setattr(kernels, "_LOTS_PER_PILE", lots_per_pile)
+    regrown = grow_forest(train, SETTINGS)
+    assert regrown.nodes.equals(forest.nodes) and regrown.importances() == forest.importances()
+
+
 def test_a_loaded_forest_scores_exactly_alike(spark, forest, tmp_path):
     forest.save(f"{tmp_path}/forest")
     loaded = ForestModel.load(f"{tmp_path}/forest")
