@@ -26,7 +26,7 @@ from tabgrove.operators.relational import (
 )
 from tabgrove.plans.cleaning import CLEAN_SCHEMA, clean_passengers
 from tabgrove.plans.combined_recipe import Matrix, combined_matrix
-from tabgrove.session import WIDE_ROW_DEFAULTS, map_concurrently, run_concurrently, temporary_settings
+from tabgrove.session import WIDE_ROW_DEFAULTS, broadcast_limit, map_concurrently, run_concurrently, temporary_settings
 from tabgrove.sources import csv_lines, files, tables
 from tabgrove.sources.csv_records import read_records
 from tabgrove.sources.csv_tables import read_csv, read_csv_text, write_csv, write_split_csv
@@ -181,7 +181,10 @@ def read_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
         text = read_csv_text(spark, f"{data_dir}/{output}")
         return text.select([column(name).cast("bigint" if name == ID else number_type) for name in text.columns])
 
-    return stack_splits(read(Y_TRAIN, "int").join(read(X_TRAIN, "double"), ID), read(X_TEST, "double"))
+    # Left to go by the size of the files, Spark takes a gzipped matrix for the small side and broadcasts all its rows.
+    labels_are_few = files.size_bytes(spark, f"{data_dir}/{Y_TRAIN}") <= broadcast_limit(spark)
+    labels = read(Y_TRAIN, "int").hint("broadcast" if labels_are_few else "merge")
+    return stack_splits(labels.join(read(X_TRAIN, "double"), ID), read(X_TEST, "double"))
 
 
 def run_stages(

@@ -21,6 +21,10 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 RECORDS_PER_FILE = 1_000_000
 FIELDS_PER_FILE = 4_000_000
 
+# Spark fills a task with files by their stored size, by default with up to 32, however much text they unpack to. That
+# many files of this many numbers hold up to 800 MB.
+FIELDS_PER_COMPRESSED_FILE = 1_000_000
+
 # What Spark calls a first column that has no heading.
 _BLANK_FIRST_HEADING = "_c0"
 
@@ -33,7 +37,8 @@ def write_csv(
     `compression` names one of Spark's codecs, such as `gzip`. Readers tell it from the ending of the files.
     """
     headed = rows.toDF(*headings) if headings else rows
-    records = max(1, min(RECORDS_PER_FILE, FIELDS_PER_FILE // len(headed.columns)))
+    fields = FIELDS_PER_COMPRESSED_FILE if compression else FIELDS_PER_FILE
+    records = max(1, min(RECORDS_PER_FILE, fields // len(headed.columns)))
     writer = headed.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=records)
     writer.csv(files.vacated(rows.sparkSession, path), compression=compression)
 

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from tabgrove import cli
 from tabgrove.errors import MissingColumnsError, UnseenCategoryWarning
 from tabgrove.forest import ForestSettings
+from tabgrove.functions.columns import columns
 from tabgrove.operators.relational import rows_of_split
 from tabgrove.plans import staged
 from tabgrove.plans.cleaning import clean_passengers
@@ -22,7 +24,7 @@ from tabgrove.sources import csv_tables
 from tabgrove.sources.tables import CSV_HEADINGS, read_feed, read_passengers
 from tabgrove.stages import MatrixEncoder
 from tabgrove.streaming import FeedScorer
-from tests.helpers import assert_rows, csv_records, duck
+from tests.helpers import assert_rows, csv_records, duck, physical_plan
 
 
 class Stopped(Exception):
@@ -142,6 +144,33 @@ def test_a_large_matrix_is_compressed_and_keeps_its_text(spark, wide_matrix, tmp
     assert_reads_back(wide_matrix, tmp_path / "large")
 
 
+def test_compressed_files_do_not_pile_up_their_text_in_one_task(spark, tmp_path):
+    # Tasks are filled to the brim, as they are for a large output, and have room for two small files each.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    wide = session.range(50_000, numPartitions=1).selectExpr("id", *(f"0 AS c{number}" for number in range(99)))
+    csv_tables.write_csv(wide, f"{tmp_path}/wide", compression="gzip")
+    rows = csv_tables.read_csv_text(session, f"{tmp_path}/wide")
+    per_task = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert_rows(per_task.select("count"), [(10_000,), (20_000,), (20_000,)])
+    assert_rows(rows.selectExpr("bigint(id)"), wide.select("id"))
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [("10m", ["survived"]), ("2k", [])])
+def test_a_compressed_matrix_is_never_broadcast(spark, wide_matrix, tmp_path, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(staged, "MAX_PLAIN_FIELDS", 0)
+    staged.write_matrices(wide_matrix, str(tmp_path))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    whole = staged.read_matrices(session, str(tmp_path))
+    kept = columns(whole.columns[:4])
+    plan = physical_plan(whole.select(kept))
+    assert re.findall(r"BroadcastExchange.*?FileScan csv \[passenger_id#\d+,(\w+)", plan, re.DOTALL) == broadcast
+    expected = wide_matrix.model.expand(wide_matrix.rows, keep=["split", "passenger_id", "survived"])
+    assert_rows(whole.select(kept), expected.select(kept))
+
+
 def test_the_data_directory_must_exist(spark, tmp_path, monkeypatch):
     monkeypatch.delenv("DATA_DIR", raising=False)
     with pytest.raises(ValueError, match="DATA_DIR"):
